@@ -1,0 +1,43 @@
+"""The audit trail of computed values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.provenance import is_computed
+from ledgerloom.model import COMPANY_YEAR, FACT_KEY
+from ledgerloom.normalize.fallbacks import (
+    STANDARD_FALLBACKS,
+    Fallback,
+    apply_fallbacks,
+    with_helpers,
+)
+from ledgerloom.normalize.resolution import AnnualScope, resolve_annual
+from ledgerloom.sources.tables import InputTables
+from ledgerloom.tag_map import TagMap
+
+
+def fallback_lineage(
+    datapoints: DataFrame,
+    tag_map: TagMap,
+    fallbacks: Sequence[Fallback] = STANDARD_FALLBACKS,
+    scope: AnnualScope = AnnualScope(),
+) -> DataFrame:
+    """Every value that a formula fills, with the formula and the filing of its first input."""
+    involved = {name for rule in fallbacks for name in (rule.target, *rule.inputs)}
+    needed = with_helpers(tag_map, fallbacks).where(lambda item: item.name in involved)
+    return (
+        apply_fallbacks(resolve_annual(datapoints, needed, scope), COMPANY_YEAR, fallbacks)
+        .select(*COMPANY_YEAR, F.explode_outer("items").alias("line_item", "fact"))
+        .select(*FACT_KEY, "fact.*")
+        .where(is_computed())
+    )
+
+
+def run_fallback_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that the standard formulas fill, and where their inputs were filed."""
+    tables = InputTables(spark, data_dir)
+    return fallback_lineage(tables.datapoints, tables.tag_map)

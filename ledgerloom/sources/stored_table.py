@@ -1,0 +1,142 @@
+"""A Parquet table that jobs can change without a reader ever seeing half of a change.
+
+Overwriting a Parquet folder deletes it before the new files exist. Here every change is an
+ordinary Spark write to a new numbered subfolder, and counts from the moment Spark marks that write
+as finished. A job that stops midway leaves an unmarked folder, which readers ignore. A table has
+one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerloom.operators.selection import last_per_group
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.literals import literal_table
+
+# Readers merge at most this many changes; the next one folds them all into one full copy.
+MAX_PENDING_CHANGES = 24
+
+_ALL, _KEYS, _PARTITION = "all", "keys", "partition"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_ALL}|{_KEYS}|{_PARTITION})(?:-(.+))?")
+
+
+class _Change(NamedTuple):
+    number: int
+    scope: str
+    partition: str | None
+    folder: str
+
+
+class StoredTable:
+    """A table at `path` whose `key` is unique and never null.
+
+    Nothing is ever deleted, so a DataFrame from `read` keeps its contents while the table moves
+    on. `unused_folders` tells a retention policy what it may drop.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
+        self._key = list(key)
+        self._partition_by = partition_by
+        self._files = Files(spark, path)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_changes())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole contents."""
+        self._write(rows.select(*self._columns), _ALL, self._partition_by)
+
+    def replace_partition(self, value: int | str, rows: DataFrame) -> None:
+        """Replace one partition with its share of `rows`. No other file is touched."""
+        share = rows.where(F.col(self._partition_by) == value).select(*self._columns)
+        self._write(share, f"{_PARTITION}-{value}", self._partition_by)
+        self._compact_if_due()
+
+    def upsert(self, rows: DataFrame, remove_if: str | None = None) -> DataFrame:
+        """Add or replace rows by key, writing only those rows, and return them as written.
+
+        `remove_if` names a boolean column of `rows`; where it is true, the key is removed instead.
+        """
+        removed = F.col(remove_if) if remove_if else F.lit(False)
+        folder = self._write(rows.select(*self._columns, removed.alias("_removed")), _KEYS)
+        self._compact_if_due()
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def compact(self) -> None:
+        """Fold all pending changes into one full copy, which is the cheapest to read."""
+        self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The contents as of now; no rows if nothing was ever written."""
+        changes = self._live_changes()
+        settled, upserts = [], []
+        for place, change in enumerate(changes):
+            rows = self._scan(change, later=changes[place + 1 :])
+            (upserts if change.scope == _KEYS else settled).append(rows)
+        if upserts:
+            upserted = reduce(DataFrame.union, upserts)
+            settled = [rows.join(upserted, self._key, "left_anti") for rows in settled]
+            if len(upserts) > 1:
+                values = [name for name in upserted.columns if name not in self._key]
+                upserted = last_per_group(upserted, self._key, ["_change"], values)
+            settled.append(upserted.where(~F.col("_removed")))
+        if not settled:
+            return literal_table(self._spark, [], self._schema)
+        return reduce(DataFrame.unionByName, settled).select(*self._columns)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which no new reader will open."""
+        live = self._live_changes()
+        return [change.folder for change in self._all_changes() if change not in live]
+
+    def _scan(self, change: _Change, later: Sequence[_Change]) -> DataFrame:
+        rows = self._spark.read.schema(f"{self._schema}, _removed boolean").parquet(change.folder)
+        replaced = [other.partition for other in later if other.scope == _PARTITION]
+        if replaced:
+            rows = rows.where(~F.col(self._partition_by).cast("string").isin(replaced))
+        return rows.withColumn("_change", F.lit(change.number))
+
+    def _write(self, rows: DataFrame, label: str, partition_by: str | None = None) -> str:
+        number = max((change.number for change in self._all_changes()), default=0) + 1
+        folder = f"{self.path}/{number:08d}-{label}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=partition_by)
+        return folder
+
+    def _compact_if_due(self) -> None:
+        if len(self._live_changes()) > MAX_PENDING_CHANGES:
+            self.compact()
+
+    def _all_changes(self) -> list[_Change]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
+        return [_Change(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
+
+    def _live_changes(self) -> list[_Change]:
+        """The last finished full copy and the finished changes after it, oldest first."""
+        live = []
+        for change in reversed(self._all_changes()):
+            if self._files.exists(f"{change.folder}/_SUCCESS"):
+                live.append(change)
+                if change.scope == _ALL:
+                    break
+        return live[::-1]
