@@ -73,8 +73,7 @@ def subsector_classifier(facts: DataFrame, companies: DataFrame, output_dir: str
             IndexToString(inputCol="prediction", outputCol="predicted_subsector", labels=subsectors),
         ]
         model = Pipeline(stages=stages).fit(numbering.transform(training))
-        store_model(model, output_dir, "subsector")
-        predicted = model.transform(examples)
+        predicted = store_model(model, output_dir, "subsector").transform(examples)
     placed = predicted.select("ticker", "subsector", "held_out", "predicted_subsector")
     is_right = F.equal_null("subsector", "predicted_subsector").cast("double")
     measures = placed.where("held_out").agg(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,5 +20,11 @@ def feature_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.array(*values, *gaps)).alias("features")
 
 
-def store_model(model: MLWritable, output_dir: str, name: str) -> None:
-    model.write().overwrite().save(f"{output_dir}/models/{name}")
+def store_model(model: Model, output_dir: str, name: str) -> Model:
+    """Store a fitted model and load it again, so that what scores is exactly what was stored.
+
+    The loaded copy also lacks the training summary, which cannot always be sent to executors.
+    """
+    path = f"{output_dir}/models/{name}"
+    model.write().overwrite().save(path)
+    return type(model).load(path)

@@ -104,8 +104,7 @@ def revenue_growth_model(
         predicted = future.withColumn("prediction", F.lit(0.0))
     else:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        store_model(model, output_dir, "revenue_growth")
-        predicted = model.transform(future)
+        predicted = store_model(model, output_dir, "revenue_growth").transform(future)
     growth = F.exp(clip(F.col("prediction"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
     forecasts = predicted.select(
         "ticker",
@@ -155,8 +154,8 @@ def loss_risk_model(
     outcomes, losses = training.agg(F.count("*"), F.count_if("actual_loss")).first()
     if 0 < losses < outcomes:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-        store_model(model, output_dir, "loss_risk")
-        future, chance = model.transform(future), vector_to_array(F.col("probability"))[1]
+        future = store_model(model, output_dir, "loss_risk").transform(future)
+        chance = vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((losses + 1) / (outcomes + 2))
     risks = future.select("ticker", "forecast_year", "actual_loss", chance.alias("loss_probability"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.ingest.documents import CORRUPT
+from ledgerloom.ingest.documents import CORRUPT, with_status, with_ticker
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.normalize.incremental import normalize_changes, normalized_table
 from ledgerloom.normalize.statements import statement_facts
@@ -19,7 +19,7 @@ from ledgerloom.workspace import new_folder
 
 
 def corrupt_documents(spark: SparkSession, output_dir: str) -> BatchLog:
-    """The corrupt landings that were their company's newest when they arrived."""
+    """Every corrupt landing of a company file, current or not."""
     return BatchLog(spark, f"{output_dir}/quarantine/corrupt_landings", LANDING_SCHEMA)
 
 
@@ -28,15 +28,15 @@ def normalize_landings(
 ) -> DataStreamWriter:
     """A newer landing replaces its company's facts, or removes them if it is corrupt.
 
-    An older landing that arrives late changes nothing and is not even parsed.
+    An older landing that arrives late changes nothing.
     """
     table = normalized_table(landings.sparkSession, output_dir)
     quarantined = corrupt_documents(landings.sparkSession, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        written = normalize_changes(table, batch, companies, tag_map)
-        corrupt = written.where(F.col("status") == CORRUPT)
-        quarantined.append(batch.join(corrupt, "landing_id", "left_semi"), batch_id)
+        corrupt = with_status(with_ticker(batch)).where(F.col("status") == CORRUPT)
+        quarantined.append(corrupt.select(*batch.columns), batch_id)
+        normalize_changes(table, batch, companies, tag_map)
 
     return for_each_batch(landings, store, output_dir)
 

@@ -149,7 +149,7 @@ def _with_confidence(mapped: DataFrame, unmapped: DataFrame, output_dir: str) ->
         return unmapped.withColumn("confidence", sum(map(F.col, EVIDENCE)) / len(EVIDENCE))
     features = array_to_vector(F.array(*EVIDENCE)).alias("features")
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(mapped.select("label", features))
-    store_model(model, output_dir, "tag_mapping")
+    model = store_model(model, output_dir, "tag_mapping")
     confidence = vector_to_array(F.col("probability"))[1]
     return model.transform(unmapped.select("*", features)).withColumn("confidence", confidence)
 

@@ -29,8 +29,9 @@ Keep = Literal["first", "last"]
 
 
 class Admission(NamedTuple):
-    """`accepted` rows are ready to store. `rejected` ones are as offered, plus a `reason`."""
+    """`accepted` rows are ready to store. `rejected` ones are as `offered`, plus a `reason`."""
 
+    offered: DataFrame
     accepted: DataFrame
     rejected: DataFrame
 
@@ -39,7 +40,8 @@ def admit_companies(roster: DataFrame) -> Admission:
     """Accept each ticker's first roster entry that is complete and fits the company dimension."""
     checked = roster.withColumn("reason", first_broken([not_null("cik"), *company_rules()]))
     entries, rejected = _settle_repeats(checked, ["ticker"], "entry_id", "first")
-    return Admission(entries.selectExpr("ticker", "name AS company_name", "subsector"), rejected)
+    companies = entries.selectExpr("ticker", "name AS company_name", "subsector")
+    return Admission(roster, companies, rejected)
 
 
 def admit_statement_rows(
@@ -79,11 +81,14 @@ def _with_reason(
 
 
 def _admit(checked: DataFrame, keep: Keep) -> Admission:
-    accepted, rejected = _settle_repeats(materialize(checked), FACT_KEY, "row_id", keep)
-    return Admission(as_facts(accepted), rejected)
+    checked = materialize(checked)
+    accepted, rejected = _settle_repeats(checked, FACT_KEY, "row_id", keep)
+    return Admission(checked.drop("reason"), as_facts(accepted), rejected)
 
 
-def _settle_repeats(checked: DataFrame, key: Sequence[str], identity: str, keep: Keep) -> Admission:
+def _settle_repeats(
+    checked: DataFrame, key: Sequence[str], identity: str, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
     """Of the sound rows with one key, accept the first or the last and reject the others."""
     sound = checked.where(F.isnull("reason")).drop("reason")
     pick = first_per_group if keep == "first" else last_per_group
@@ -92,4 +97,4 @@ def _settle_repeats(checked: DataFrame, key: Sequence[str], identity: str, keep:
     rejected = checked.where(F.isnotnull("reason")).unionByName(
         repeats.select(*sound.columns, F.lit(REPEATED_KEY).alias("reason"))
     )
-    return Admission(accepted, rejected)
+    return accepted, rejected

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.roster import require_entries
@@ -28,10 +28,10 @@ def load_dimensions(warehouse: Warehouse, roster: DataFrame, tag_map: TagMap) ->
 
 def load_facts(warehouse: Warehouse, facts: Admission) -> bool:
     """Replace the facts, quarantine the rejected rows and tell whether the counts reconcile."""
-    quarantine(facts.rejected, warehouse.output_dir, "facts")
-    sent = Observation()
-    warehouse.facts.replace(facts.accepted.observe(sent, F.count("*").alias("rows")))
-    return reconcile_counts("fact_financials", sent.get["rows"], warehouse.facts.read().count())
+    rejected = quarantine(facts.rejected, warehouse.output_dir, "facts")
+    warehouse.facts.replace(facts.accepted)
+    accepted = facts.offered.count() - rejected.count()
+    return reconcile_counts("fact_financials", accepted, warehouse.facts.read().count())
 
 
 def run_load_warehouse(

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerloom.session import build_session
+from tests.building import write_inputs
+from tests.hostile import hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,8 @@ def large_dir(data_root: Path) -> str:
 def out(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))

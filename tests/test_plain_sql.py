@@ -21,3 +21,9 @@ STATED_JOBS = {
 def test_job_agrees_on_the_sample_tables(spark, small_dir, statement):
     result = STATED_JOBS[statement](spark, small_dir)
     assert assert_matches_sql(result, plain_sql(statement), small_dir) > 0
+
+
+@pytest.mark.parametrize("statement", STATED_JOBS)
+def test_job_agrees_on_hostile_tables(spark, hostile_dir, statement):
+    result = STATED_JOBS[statement](spark, hostile_dir)
+    assert assert_matches_sql(result, plain_sql(statement), hostile_dir) > 0
