@@ -5,25 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import with_dates
-from ledgerloom.model import US_GAAP, USD
+from ledgerloom.functions.dates import valid_date, with_dates
+from ledgerloom.model import FIGURE, US_GAAP
+from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.sources.tables import InputTables
 
-FIGURE = ["ticker", "tag", "start_date", "end_date"]
-
-
-def dollar_amounts(datapoints: DataFrame) -> DataFrame:
-    """The US GAAP datapoints in dollars that have a value, of every form, year and tag."""
-    is_dollars = (F.col("taxonomy") == US_GAAP) & (F.col("unit") == USD)
-    return datapoints.where(is_dollars & F.isnotnull("val"))
-
-
-def figure_datapoints(datapoints: DataFrame) -> DataFrame:
-    """Dollar amounts with a readable period, keyed by `FIGURE`. An instant starts as it ends."""
-    dated = with_dates(dollar_amounts(datapoints), "start_date", "end_date")
-    start = F.when(F.isnull("period_start"), F.col("end_date")).otherwise(F.col("start_date"))
-    return dated.withColumn("start_date", start).dropna(subset=["start_date", "end_date"])
-
 
 def restated_values(datapoints: DataFrame) -> DataFrame:
     """Figures whose latest filed value differs from the first; a change undone is no restatement."""
@@ -52,19 +38,29 @@ def restated_values(datapoints: DataFrame) -> DataFrame:
 
 
 def filing_index(datapoints: DataFrame) -> DataFrame:
-    """One row per filing, with its size and the days from its period end to its filing date."""
-    dated = with_dates(datapoints.where(F.isnotnull("accn")), "end_date", "filed_date")
-    filed_date = F.min("filed_date")
-    report_end = F.max(F.when(F.col("taxonomy") == US_GAAP, F.col("end_date")))
-    return dated.groupBy("ticker", "accn").agg(
+    """One row per filing, with its size and the days from its period end to its filing date.
+
+    A filing's `point_id`s lie close together, so they are counted exactly as bits in words of 64,
+    and the shuffle carries a few rows per filing instead of one per datapoint.
+    """
+    filing = ["ticker", "accn"]
+    filed = datapoints.where(F.isnotnull("accn"))
+    report_end = F.when(F.col("taxonomy") == US_GAAP, valid_date("period_end"))
+    words = filed.groupBy(*filing, "form", "fy", "filed", F.shiftright("point_id", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(point_id & 63))))").alias("points"),
+        F.max(report_end).alias("report_end"),
+    )
+    filed_date = F.min(valid_date("filed"))
+    filings = words.groupBy(*filing).agg(
         F.min("form").alias("form"),
         F.min("fy").alias("fy"),
         filed_date.alias("filed_date"),
-        report_end.alias("report_end"),
-        F.datediff(filed_date, report_end).alias("lag_days"),
-        F.count_distinct("point_id").alias("datapoint_count"),
-        F.count_distinct("tag").alias("tag_count"),
+        F.max("report_end").alias("report_end"),
+        F.datediff(filed_date, F.max("report_end")).alias("lag_days"),
+        F.sum("points").alias("datapoint_count"),
     )
+    tags = filed.groupBy(*filing).agg(F.count_distinct("tag").alias("tag_count"))
+    return filings.join(tags, filing)
 
 
 def heavy_filers_and_tags(datapoints: DataFrame, min_percent: int = 1) -> DataFrame:

@@ -9,8 +9,9 @@ REPORT_PLACES = 4
 
 # Amounts have four decimals, so they are whole numbers of these units.
 _UNITS_PER_AMOUNT = 10_000
-# Digits of a computed fraction beyond this place are floating-point noise.
-_TRUSTED_PLACES = 12
+# How far floating-point noise may move a computed fraction: absolutely, and relative to its size.
+_NOISE = 5e-13
+_RELATIVE_NOISE = 5e-16
 
 
 def _column(value: Column | str) -> Column:
@@ -38,9 +39,11 @@ def rounded_ratio(numerator: Column | str, divisor: Column | str) -> Column:
 def round_fraction(fraction: Column | str) -> Column:
     """Round a computed double for a report, with halves away from zero.
 
-    Noise is shed first, so that 0.40125 - 0.3, stored as 0.10124999..., still counts as a half.
+    A nudge outwards lets 0.40125 - 0.3, stored as 0.10124999..., still count as a half.
     """
-    return F.round(F.round(fraction, _TRUSTED_PLACES), REPORT_PLACES)
+    scale = 10**REPORT_PLACES
+    nudged = _column(fraction) * (1 + _RELATIVE_NOISE) + F.signum(fraction) * _NOISE
+    return F.rint(nudged * scale) / scale + 0.0
 
 
 def compound_rate(last: Column, first: Column, years: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.barrier import with_columns_once
+
 # Year, month and day with 4, 1-2 and 1-2 digits. The calendar has no year zero.
 _DATE_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 
@@ -18,13 +20,8 @@ def valid_date(column: str) -> Column:
 
 
 def with_dates(datapoints: DataFrame, *names: str) -> DataFrame:
-    """Add the named ones of `start_date`, `end_date` and `filed_date`, null where invalid.
-
-    They come out of a one-row generator so that each is parsed once. The optimizer would copy a
-    plain projection into every later filter that mentions it.
-    """
-    dates = F.struct(*[valid_date(_TEXT_COLUMN[name]).alias(name) for name in names])
-    return datapoints.select("*", F.inline(F.array(dates)))
+    """Add the named ones of `start_date`, `end_date` and `filed_date`, null where invalid."""
+    return with_columns_once(datapoints, {name: valid_date(_TEXT_COLUMN[name]) for name in names})
 
 
 def span_days() -> Column:

@@ -26,6 +26,8 @@ RATIOS = {
     "cash_flow_quality_ratio": ("operating_cash_flow", "net_income"),
     "cash_flow_margin": ("operating_cash_flow", "total_revenue"),
     "equity_ratio": ("total_equity", "total_assets"),
+    "asset_turnover": ("total_revenue", "total_assets"),
+    "equity_multiplier": ("total_assets", "total_equity"),
 }
 
 MARGINS = ["gross_margin", "net_margin"]

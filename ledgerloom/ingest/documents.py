@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.model import MONEY
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.operators.selection import last_per_group
 from ledgerloom.sources.document_files import DOCUMENT_SUFFIX
 from ledgerloom.sources.outputs import write_table
@@ -47,15 +48,14 @@ def _parse(documents: DataFrame, **members: str) -> DataFrame:
 
     `from_json` stops after the first value and ignores whatever follows. So the payload is parsed
     as the first element of an array whose second is a marker, which the parser reaches only if the
-    payload is exactly one complete value. The generator keeps the optimizer from parsing again for
-    each filter on the result.
+    payload is exactly one complete value.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "_end": "boolean"}.items())
     framed = F.concat(F.lit("["), "payload", F.lit(', {"_end": true}]'))
     parsed = F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
     document, marker = F.get("_parsed", 0), F.get("_parsed", 1)
     is_sound = (F.size("_parsed") == 2) & document.isNotNull() & marker["_end"]
-    return documents.withColumn("_parsed", F.explode(F.array(parsed))).select(
+    return with_columns_once(documents, {"_parsed": parsed}).select(
         *documents.columns,
         F.when(is_sound, PARSED).otherwise(CORRUPT).alias("status"),
         *[F.when(is_sound, document[name]).alias(name) for name in members],

@@ -16,29 +16,6 @@ BALANCE_SHEET = "balance_sheet"
 CASH_FLOW_STATEMENT = "cash_flow_statement"
 STATEMENT_TYPES = [INCOME_STATEMENT, BALANCE_SHEET, CASH_FLOW_STATEMENT]
 
-STANDARD_ITEMS = [
-    "total_revenue",
-    "cost_of_revenue",
-    "gross_profit",
-    "operating_income",
-    "net_income",
-    "research_and_development_expense",
-    "sga_expense",
-    "diluted_eps",
-    "total_assets",
-    "total_liabilities",
-    "total_equity",
-    "cash_and_equivalents",
-    "current_assets",
-    "current_liabilities",
-    "total_debt_long_term",
-    "operating_cash_flow",
-    "investing_cash_flow",
-    "financing_cash_flow",
-    "capital_expenditures",
-    "depreciation_and_amortization",
-]
-
 # Labels as filings spell them. They are always matched exactly.
 US_GAAP = "us-gaap"
 USD = "USD"
@@ -48,10 +25,14 @@ QUARTERLY_FORM = "10-Q"
 
 # Shortest and longest period, in days, that counts as a year. It admits 52- and 53-week years.
 FULL_YEAR_DAYS = (330, 380)
+# Fewest and most days between the same closing date in two consecutive years.
+ONE_YEAR_APART_DAYS = (358, 372)
 
 COMPANY_YEAR = ["ticker", "fiscal_year"]
 FACT_KEY = [*COMPANY_YEAR, "line_item"]
 FACT_COLUMNS = [*FACT_KEY, "value", "source_tag"]
+# One measured amount, however often it was filed.
+FIGURE = ["ticker", "tag", "start_date", "end_date"]
 PEER_GROUP = ["subsector", "fiscal_year"]
 
 

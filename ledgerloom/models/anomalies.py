@@ -5,85 +5,91 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.model import COMPANY_YEAR, PEER_GROUP, STANDARD_ITEMS
-from ledgerloom.operators.order_statistics import with_ranks
+from ledgerloom.model import COMPANY_YEAR, PEER_GROUP
+from ledgerloom.operators.order_statistics import descending_rank, with_ranks
+from ledgerloom.operators.reshape import company_years_with
 from ledgerloom.operators.skew import join_group_values
 from ledgerloom.sources.tables import InputTables
+from ledgerloom.tag_map import STANDARD_ITEMS
 from ledgerloom.workspace import materialize
 
 OVERALL_SIZE = "overall_size"
 
-_MIN_YEARS = 3
-_MIN_PEERS = 5
+_AMOUNTS = [item for item in STANDARD_ITEMS if item != "diluted_eps"]
+_MEASURES = [*_AMOUNTS, OVERALL_SIZE]
+
+_MIN_OTHER_YEARS = 2
+_MIN_PEERS = 4
 # No measure is taken to be steadier than this, so a flat history cannot inflate a small move.
 _MIN_SPREAD = 0.1
-# What turns a median absolute deviation and an interquartile range into a standard deviation.
-_MAD_TO_SIGMA = 1.4826
-_IQR_TO_SIGMA = 0.7413
-_SKETCH_ACCURACY = 400
 
 
 def statement_anomaly_scores(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per company-year with figures, ranked from 1 within its year, most unusual first.
 
-    `history_score` and `peer_score` are the root mean square of the statement's robust z-scores
-    against the company's other years and against its subsector; each is null without enough to
-    compare with. `anomaly_score` is their mean, and `most_unusual_item` says where to look.
+    `history_score` and `peer_score` are the root mean square of the statement's z-scores against
+    the company's other years and against the others in its subsector; each is null without enough
+    to compare with. `anomaly_score` is their mean, and `most_unusual_item` says where to look.
     """
-    z_scores = _with_peer_z(materialize(_with_history_z(_measures(facts)).join(companies, "ticker", "left")))
-    history, peers = (F.sqrt(F.avg(F.pow(name, 2))) for name in ("history_z", "peer_z"))
-    strength = F.greatest(F.abs("history_z"), F.abs("peer_z"))
-    scores = materialize(
-        z_scores.groupBy(*COMPANY_YEAR, "subsector").agg(
-            history.alias("history_score"),
-            peers.alias("peer_score"),
-            F.coalesce((history + peers) / 2, history, peers, F.lit(0.0)).alias("anomaly_score"),
-            F.max_by("item", F.when(strength > 0, F.struct(strength, "item"))).alias("most_unusual_item"),
-        )
+    measures = _measures(materialize(_statements(facts).join(companies, "ticker", "left")))
+    peer_group, own_years = [*PEER_GROUP, "measure"], Window.partitionBy("ticker", "measure")
+    moments = [F.count("reading"), F.sum("reading"), F.sum(F.col("reading") ** 2)]
+    peers = measures.groupBy(*peer_group).agg(*moments).toDF(*peer_group, "n", "total", "squares")
+    history_z = _z_among_others(*[moment.over(own_years) for moment in moments], _MIN_OTHER_YEARS)
+    peer_z = _z_among_others(F.col("n"), F.col("total"), F.col("squares"), _MIN_PEERS)
+    z_scores = (
+        join_group_values(measures, peers, peer_group, spread_by="ticker")
+        .select(*measures.columns, peer_z.alias("peer_z"))
+        .repartition("ticker")
+        .withColumn("history_z", history_z)
     )
-    rank = F.col("value_count") - F.col("smaller") - F.col("equal") + 1
+    scores = materialize(z_scores.groupBy(*COMPANY_YEAR, "subsector").agg(*_scores()))
     ranked = with_ranks(scores, ["fiscal_year"], "anomaly_score", spread_by="ticker")
-    return ranked.select(*scores.columns, rank.alias("rank_in_year"))
-
+    return ranked.select(*scores.columns, descending_rank().alias("rank_in_year"))
 
-def _measures(facts: DataFrame) -> DataFrame:
-    """A statement's shape, as each amount against its median amount, and its overall size.
-
-    One figure in the wrong unit changes the shape; a whole statement in the wrong unit, the size.
-    """
-    amounts = [item for item in STANDARD_ITEMS if item != "diluted_eps"]
-    value = F.col("value").cast("double")
-    known = facts.where(F.col("line_item").isin(amounts) & value.isNotNull())
-    statements = known.repartition("ticker").groupBy(*COMPANY_YEAR).agg(
-        F.map_from_entries(F.collect_list(F.struct("line_item", value))).alias("amounts"),
-        F.coalesce(F.median(F.when(value != 0, F.abs(value))), F.lit(1.0)).alias("size"),
-    )
-    shape = F.transform_values(
-        "amounts", lambda _, amount: F.signum(amount) * F.log1p(F.abs(amount) / F.col("size"))
-    )
-    measures = F.map_concat(shape, F.create_map(F.lit(OVERALL_SIZE), F.log("size")))
-    return statements.select(*COMPANY_YEAR, F.explode(measures).alias("item", "measure"))
 
+def _statements(facts: DataFrame) -> DataFrame:
+    """Each company-year's `amounts`, and its `size`: the middle one of those that are not zero."""
+    amounts = F.array(*_AMOUNTS).cast("array<double>").alias("amounts")
+    magnitudes = F.sort_array(F.filter(F.transform("amounts", F.abs), lambda amount: amount > 0))
+    middle = F.get(magnitudes, F.shiftright(F.size(magnitudes), 1))
+    wide = company_years_with(facts, _AMOUNTS).select(*COMPANY_YEAR, amounts)
+    return wide.withColumn("size", middle)
 
-def _z_score(centre: Column, sigma: Column) -> Column:
-    return (F.col("measure") - centre) / F.greatest(sigma, F.lit(_MIN_SPREAD))
 
+def _measures(statements: DataFrame) -> DataFrame:
+    """A `reading` per `measure`: each amount against the size on a log scale, and the size itself.
 
-def _with_history_z(measures: DataFrame) -> DataFrame:
-    own_years = Window.partitionBy("ticker", "item")
-    usual = F.when(F.count("*").over(own_years) >= _MIN_YEARS, F.median("measure").over(own_years))
-    sigma = F.median(F.abs(F.col("measure") - F.col("usual"))).over(own_years) * _MAD_TO_SIGMA
-    centred = measures.withColumn("usual", usual)
-    return centred.select(*measures.columns, _z_score(F.col("usual"), sigma).alias("history_z"))
+    One figure in the wrong unit moves its own reading; a whole statement in the wrong unit, the last.
+    """
+    amount, size = F.col("amount"), F.col("size")
+    shape = F.signum(amount) * F.log1p(F.abs(amount) / F.coalesce(size, F.lit(1.0)))
+    reading = F.when(F.col("measure") < len(_AMOUNTS), shape).otherwise(F.log(size))
+    return (
+        statements.select("*", F.posexplode(F.array_append("amounts", size)).alias("measure", "amount"))
+        .where(amount.isNotNull())
+        .select(*COMPANY_YEAR, "subsector", "measure", reading.alias("reading"))
+    )
 
 
-def _with_peer_z(measures: DataFrame) -> DataFrame:
-    group, quartiles = [*PEER_GROUP, "item"], F.col("quartiles")
-    sketch = F.percentile_approx("measure", [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
-    norms = measures.groupBy(*group).agg(F.when(F.count("*") >= _MIN_PEERS, sketch).alias("quartiles"))
-    peer_z = _z_score(quartiles[1], (quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA)
-    compared = join_group_values(measures, norms.dropna(), group, spread_by="ticker")
-    return compared.withColumn("peer_z", peer_z)
+def _z_among_others(count: Column, total: Column, squares: Column, min_others: int) -> Column:
+    """The reading's z-score in its group. It is left out itself, or an outlier would mask itself."""
+    reading, others = F.col("reading"), count - 1
+    mean = (total - reading) / others
+    variance = (squares - reading**2 - others * mean**2) / (others - 1)
+    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
+    return F.when(others >= min_others, (reading - mean) / spread)
+
+
+def _scores() -> list[Column]:
+    history, peers = (F.sqrt(F.avg(F.col(name) ** 2)) for name in ("history_z", "peer_z"))
+    strength = F.nullif(F.greatest(F.abs("history_z"), F.abs("peer_z")), F.lit(0.0))
+    return [
+        history.alias("history_score"),
+        peers.alias("peer_score"),
+        F.coalesce((history + peers) / 2, history, peers, F.lit(0.0)).alias("anomaly_score"),
+        F.get(F.lit(_MEASURES), F.max_by("measure", strength)).alias("most_unusual_item"),
+    ]
 
 
 def run_statement_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

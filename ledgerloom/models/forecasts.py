@@ -16,7 +16,7 @@ from ledgerloom.functions.arithmetic import clip
 from ledgerloom.functions.metrics import company_history, in_year, ratio_inputs, ratios
 from ledgerloom.model import COMPANY_YEAR
 from ledgerloom.models.features import feature_vector, store_model
-from ledgerloom.operators.order_statistics import with_ranks
+from ledgerloom.operators.order_statistics import average_rank, with_ranks
 from ledgerloom.operators.reshape import company_years_with
 from ledgerloom.sources.outputs import write_summary
 from ledgerloom.sources.tables import InputTables
@@ -169,7 +169,7 @@ def _risk_measures(risks: DataFrame) -> DataFrame:
     ranked = with_ranks(tested, ["forecast_year"], "loss_probability", spread_by="ticker")
     loss = F.col("actual_loss").cast("double")
     losses, profits, share = F.sum(loss), F.sum(1 - loss), F.avg(loss)
-    rank_sum = F.sum(loss * (F.col("smaller") + (F.col("equal") + 1) / 2))
+    rank_sum = F.sum(loss * average_rank())
     return ranked.groupBy("forecast_year").agg(
         F.count("*").alias("tested"),
         F.try_divide(rank_sum - losses * (losses + 1) / 2, losses * profits).alias("area_under_roc"),

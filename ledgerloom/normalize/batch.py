@@ -17,7 +17,7 @@ from ledgerloom.sources.csv_files import statement_folders, write_statements
 from ledgerloom.sources.document_files import read_bundles, write_bundles
 from ledgerloom.sources.outputs import write_summary, write_table
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.workspace import materialize, new_folder
+from ledgerloom.workspace import materialize, new_folder, side_by_side
 
 
 def normalization_summary(outcomes: DataFrame, years: FiscalYears) -> DataFrame:
@@ -48,11 +48,14 @@ def write_run_outputs(
 
     `normalized` is read several times, so it should be stored or materialized.
     """
-    write_statements(statement_facts(normalized), output_dir)
     outcomes = company_outcomes(companies, normalized)
     skipped = outcomes.where(F.col("status") != PARSED).select("ticker", "status", "landing_id")
-    write_table(skipped, output_dir, "skipped_companies")
-    summary = materialize(normalization_summary(outcomes, years))
+    *_, summary = side_by_side(
+        normalized.sparkSession,
+        lambda: write_statements(statement_facts(normalized), output_dir),
+        lambda: write_table(skipped, output_dir, "skipped_companies"),
+        lambda: materialize(normalization_summary(outcomes, years)),
+    )
     locations = [F.lit(path).alias(name) for name, path in statement_folders(output_dir).items()]
     located = summary.withColumn("output_files", F.struct(*locations))
     write_summary(located, output_dir, "normalization_summary")

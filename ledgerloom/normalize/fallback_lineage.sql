@@ -1,8 +1,2 @@
-WITH reported AS (
-    FROM {{normalize/resolve_annual}}
-    UNION ALL BY NAME
-    SELECT ticker, fiscal_year, tag AS line_item, val AS value
-    FROM {{normalize/resolve_instant}}
-    WHERE tag = 'LiabilitiesNoncurrent' AND val IS NOT NULL
-)
+WITH reported AS {{normalize/reported_values}}
 FROM {{normalize/computed_values}}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.provenance import COMPUTED_PREFIX
 from ledgerloom.model import BALANCE_SHEET, MONEY
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.tag_map import LineItem, TagMap
 
 
@@ -90,5 +91,5 @@ def apply_fallbacks(
     items = F.map_from_entries(F.collect_list(entry))
     filled = resolved.groupBy(*company_year).agg(items.alias("items"))
     for rule in fallbacks:
-        filled = filled.withColumn("items", rule.fill(F.col("items")))
+        filled = with_columns_once(filled, {"items": rule.fill(F.col("items"))})
     return filled

@@ -1,4 +1,4 @@
-"""The audit trail of computed values."""
+"""Clean statements and their audit trail, straight from the flat datapoint feed."""
 
 from __future__ import annotations
 
@@ -8,18 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.provenance import is_computed
-from ledgerloom.model import COMPANY_YEAR, FACT_KEY
+from ledgerloom.model import COMPANY_YEAR, FACT_KEY, FiscalYears
 from ledgerloom.normalize.fallbacks import (
     STANDARD_FALLBACKS,
     Fallback,
     apply_fallbacks,
     with_helpers,
 )
-from ledgerloom.normalize.resolution import AnnualScope, resolve_annual
+from ledgerloom.normalize.resolution import (
+    AnnualScope,
+    annual_winners,
+    resolve_annual,
+    value_and_tag,
+)
+from ledgerloom.normalize.statements import complete_statements, statement_facts
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 
 
+def resolve_statement(
+    datapoints: DataFrame,
+    tag_map: TagMap,
+    fallbacks: Sequence[Fallback] = STANDARD_FALLBACKS,
+    scope: AnnualScope = AnnualScope(),
+) -> DataFrame:
+    """A reported, computed or missing fact per line item, for each company-year with a candidate.
+
+    The rules are those for documents, so a team that receives only the feed gets the same facts.
+    """
+    winners = annual_winners(datapoints, with_helpers(tag_map, fallbacks), value_and_tag(), scope)
+    facts = complete_statements(F.col("items"), F.col("fiscal_year"), tag_map).alias("facts")
+    return statement_facts(apply_fallbacks(winners, COMPANY_YEAR, fallbacks).select("ticker", facts))
+
+
 def fallback_lineage(
     datapoints: DataFrame,
     tag_map: TagMap,
@@ -37,6 +58,14 @@ def fallback_lineage(
     )
 
 
+def run_resolve_statement(
+    spark: SparkSession, data_dir: str, years: FiscalYears = FiscalYears()
+) -> DataFrame:
+    """Build clean annual statements from the datapoint feed instead of from documents."""
+    tables = InputTables(spark, data_dir)
+    return resolve_statement(tables.datapoints, tables.tag_map, scope=AnnualScope(years))
+
+
 def run_fallback_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the standard formulas fill, and where their inputs were filed."""
     tables = InputTables(spark, data_dir)

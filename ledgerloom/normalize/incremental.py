@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from ledgerloom.normalize.statements import NORMALIZED_SCHEMA, normalize_documen
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import cached, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def normalized_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -44,8 +47,11 @@ def normalize_changes(
         .join(stored, "ticker", "left")
         .where(F.isnull("stored") | (F.struct(*LANDING_ORDER) > F.col("stored")))
     )
-    documents = with_ticker(landings.join(newer, "landing_id", "left_semi"))
-    return table.upsert(normalize_documents(documents.repartition("ticker"), tag_map, scope))
+    with cached(newer.select("landing_id")) as wanted:
+        # Once Spark has seen their size, it broadcasts a few ids instead of moving every payload.
+        log.info("%d documents changed", wanted.count())
+        documents = with_ticker(landings.join(wanted, "landing_id", "left_semi"))
+        return table.upsert(normalize_documents(documents.repartition("ticker"), tag_map, scope))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:

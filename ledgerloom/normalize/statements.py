@@ -39,11 +39,12 @@ def normalize_documents(
     """Turn each company's document into one row of `NORMALIZED_SCHEMA`.
 
     A sound document, even an empty one, gets a fact for every year and line item: reported,
-    computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once, and
-    documents that arrive partitioned by ticker are not shuffled again.
+    computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once, and only
+    its candidates are shuffled: once, or not at all if the documents are partitioned by ticker.
     """
     parsed = with_facts(documents.select("ticker", *LANDING_ORDER, "payload"))
-    candidates = _candidates(parsed, with_helpers(tag_map, fallbacks), scope)
+    # A ticker's candidates all come from one row, so one task can always take them again.
+    candidates = _candidates(parsed, with_helpers(tag_map, fallbacks), scope).repartition("ticker")
     document_year = [*_DOCUMENT, "fy"]
     winners = first_per_group(
         candidates, [*document_year, "line_item"], preference(), value_and_tag()
@@ -54,8 +55,28 @@ def normalize_documents(
         .groupBy(*_DOCUMENT)
         .agg(F.map_from_entries(F.collect_list(year_entry)).alias("years"))
     )
-    grid = _complete_grid(F.col("years"), tag_map, scope.years)
-    return by_document.select(*_DOCUMENT, F.when(F.col("status") == PARSED, grid).alias("facts"))
+    every_year = F.transform(
+        scope.years.as_array(),
+        lambda year: complete_statements(F.col("years")[year], year, tag_map),
+    )
+    facts = F.when(F.col("status") == PARSED, F.flatten(every_year))
+    return by_document.select(*_DOCUMENT, facts.alias("facts"))
+
+
+def complete_statements(items: Column, year: Column, tag_map: TagMap) -> Column:
+    """An array with a fact for every line item, from a year's `items`. A gap is null, not zero."""
+
+    def fact(item: Column) -> Column:
+        found = items[item["line_item"]]
+        return F.struct(
+            item["statement_type"].alias("statement_type"),
+            year.alias("fiscal_year"),
+            item["line_item"].alias("line_item"),
+            found["value"].alias("value"),
+            F.coalesce(found["source_tag"], F.lit(MISSING)).alias("source_tag"),
+        )
+
+    return F.transform(tag_map.as_array(), fact)
 
 
 def statement_facts(normalized: DataFrame, *carried: str) -> DataFrame:
@@ -79,22 +100,3 @@ def _candidates(parsed: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataF
     )
     supplies_item = (F.col("tag") == F.col("item_tag")) & (F.col("unit") == F.col("item_unit"))
     return dated.join(priorities, supplies_item & scope.covers_filing() & scope.fits_item(), "left")
-
-
-def _complete_grid(items_by_year: Column, tag_map: TagMap, years: FiscalYears) -> Column:
-    """An array with a fact for each year and line item. A gap is null, never zero."""
-
-    def fact(year: Column, item: Column) -> Column:
-        found = items_by_year[year][item["line_item"]]
-        return F.struct(
-            item["statement_type"].alias("statement_type"),
-            year.alias("fiscal_year"),
-            item["line_item"].alias("line_item"),
-            found["value"].alias("value"),
-            F.coalesce(found["source_tag"], F.lit(MISSING)).alias("source_tag"),
-        )
-
-    def statements(year: Column) -> Column:
-        return F.transform(tag_map.as_array(), lambda item: fact(year, item))
-
-    return F.flatten(F.transform(years.as_array(), statements))

@@ -88,17 +88,24 @@ def _block_search(
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by(identity)
         own = np.arange(block.num_rows)
-        axes = [block[name].to_numpy() for name in coordinates]
-        squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in axes)
-        squared[own, own] = np.inf
+        points = np.column_stack([block[name] for name in coordinates])
+        centred = points - points.mean(axis=0)
+        # Squared distances less a constant per row, which is enough to order each row.
+        remoteness = centred @ (-2 * centred.T)
+        remoteness += (centred**2).sum(axis=1)
+        remoteness[own, own] = np.inf
         nearest = np.empty((min(count, len(own) - 1), len(own)), dtype=np.int64)
-        distances = np.empty(nearest.shape)
-        for rank in range(len(nearest)):
-            nearest[rank] = squared.argmin(axis=1)
-            distances[rank] = np.sqrt(squared[own, nearest[rank]])
-            squared[own, nearest[rank]] = np.inf
-        found = block.select([group, identity]).take(np.tile(own, len(nearest)))
-        found = found.append_column("neighbour", block[identity].take(nearest.ravel()))
-        return found.append_column("distance", pa.array(distances.ravel()))
+        for choice in nearest:
+            choice[:] = remoteness.argmin(axis=1)
+            remoteness[own, choice] = np.inf
+        seekers, found = np.tile(own, len(nearest)), nearest.ravel()
+        return pa.table(
+            {
+                group: block[group].take(seekers),
+                identity: block[identity].take(seekers),
+                "neighbour": block[identity].take(found),
+                "distance": np.linalg.norm(points[seekers] - points[found], axis=1),
+            }
+        )
 
     return search

@@ -17,16 +17,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import LANE, with_lane
+from ledgerloom.operators.skew import LANE, shuffle_partitions, with_lane
 
-# Bands are evenly spaced on a log scale, each about 0.025% of its values wide, down to 1e-9.
-_BANDS_PER_LOG_UNIT = 4096
+# Bands are evenly spaced on a log scale. A larger cluster gets narrower ones: values within a tenth
+# of each other still fill about as many bands as there are shuffle partitions.
+_BANDS_PER_PARTITION = 10
 _SMALLEST_SCALE = 1e-9
 _NULL_BAND = 2**31 - 1
 
 
-def _log_band(value: str) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BANDS_PER_LOG_UNIT
+def _log_band(rows: DataFrame, value: str) -> Column:
+    bands_per_log_unit = _BANDS_PER_PARTITION * shuffle_partitions(rows)
+    return F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * bands_per_log_unit
 
 
 def _counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str], band: Column) -> DataFrame:
@@ -66,7 +68,7 @@ def values_at(
     def covers(start: Column, size: Column, position: Column) -> Column:
         return (start <= position) & (position < start + size)
 
-    counts = _counts(rows, keys, [value], _log_band(value))
+    counts = _counts(rows, keys, [value], _log_band(rows, value))
     band_start, band_size, count = F.col("_band_start"), F.col("_band_size"), F.col("count")
     # A group's first band is always kept, so that no group goes missing from the result.
     is_wanted = reduce(
@@ -74,8 +76,8 @@ def values_at(
         [covers(band_start, band_size, position) for position in positions.values()],
         band_start == 0,
     )
-    nearby = counts.join(_bands(counts, keys).where(is_wanted), [*keys, "_band"])
-    up_to_value = F.sum(count).over(Window.partitionBy(*keys, "_band").orderBy(value))
+    nearby = counts.join(_bands(counts, keys).where(is_wanted), ["_band", *keys])
+    up_to_value = F.sum(count).over(Window.partitionBy("_band", *keys).orderBy(value))
     placed = nearby.withColumn("_start", band_start + up_to_value - count)
     picks = [
         F.max(F.when(covers(F.col("_start"), count, position), F.col(value))).alias(name)
@@ -111,10 +113,10 @@ def with_ranks(
     tell apart can bring their own `band`: an integer that never falls as the value rises.
     """
     laned = with_lane(rows, spread_by)
-    counts = _counts(laned, keys, [value, LANE], _log_band(value) if band is None else band)
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    counts = _counts(laned, keys, [value, LANE], _log_band(rows, value) if band is None else band)
+    in_band = Window.partitionBy("_band", *keys).orderBy(value)
     equal = F.sum("count").over(in_band.rangeBetween(Window.currentRow, Window.currentRow))
-    standings = counts.join(_bands(counts, keys), [*keys, "_band"]).select(
+    standings = counts.join(_bands(counts, keys), ["_band", *keys]).select(
         *keys,
         value,
         LANE,
@@ -123,9 +125,19 @@ def with_ranks(
         "value_count",
         "row_count",
     )
-    return laned.join(standings, [*keys, value, LANE], "left").drop(LANE)
+    return laned.join(standings, [value, *keys, LANE], "left").drop(LANE)
 
 
 def percent_rank(out_of: str) -> Column:
     """`smaller` over `out_of - 1`, from the columns of `with_ranks`; 0 in a group of one."""
     return F.col("smaller") / F.greatest(F.col(out_of) - 1, F.lit(1))
+
+
+def average_rank() -> Column:
+    """The rank from 1 upwards, equal values sharing the mean of their places."""
+    return F.col("smaller") + (F.col("equal") + 1) / 2
+
+
+def descending_rank() -> Column:
+    """One more than the number of greater values."""
+    return F.col("value_count") - F.col("smaller") - F.col("equal") + 1

@@ -8,6 +8,8 @@ crowded elements, and these are only looked up afterwards, for pairs that can st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +19,27 @@ from ledgerloom.workspace import materialize
 # An element with more holders than this is crowded.
 CROWD = 16
 
+_ELEMENT = ["print_1", "print_2"]
 _PAIR = ["owner", "size", "needed", "partner", "partner_size"]
 
 
 def overlapping_sets(
-    memberships: DataFrame, min_shared: int, min_percent: int, crowd: int = CROWD
+    memberships: DataFrame,
+    owner: str,
+    element: Sequence[str],
+    min_shared: int,
+    min_percent: int,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Pairs of sets that share `min_shared` elements and `min_percent` of the smaller set.
 
-    `memberships` has the columns `owner` (the set) and `element`; repeats count once. The result
-    has `owner, size, partner, partner_size, shared`, with the smaller set as the owner.
+    `owner` names the set and the `element` columns a member of it, which travels as a 128-bit
+    fingerprint. Repeats count once. The result has `owner, size, partner, partner_size, shared`,
+    with the smaller set as the owner.
     """
-    shared = materialize(_shared_elements(memberships.distinct(), min_shared, min_percent))
+    fingerprint = [F.xxhash64(F.lit(half), *element).alias(half) for half in _ELEMENT]
+    members = memberships.where(F.isnotnull(owner)).select(*fingerprint, F.col(owner).alias("owner"))
+    shared = materialize(_shared_elements(members.distinct(), min_shared, min_percent))
     quiet, crowded = shared.where(F.col("holders") <= crowd), shared.where(F.col("holders") > crowd)
     if crowded.isEmpty():
         pairs = _count_meetings(quiet, quiet)
@@ -43,18 +54,18 @@ def _shared_elements(members: DataFrame, min_shared: int, min_percent: int) -> D
     """Memberships of elements with several `holders`, with the set's `size` and `needed` overlap."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     holders = F.count("*").alias("holders")
-    shared = with_group_aggregates(members, ["element"], [holders], "owner", F.col("holders") > 1)
+    shared = with_group_aggregates(members, _ELEMENT, [holders], "owner", F.col("holders") > 1)
     large_enough = sizes.where(F.col("size") >= min_shared)
     needed = F.greatest(F.ceil(F.col("size") * min_percent / 100), F.lit(min_shared))
-    sized = join_group_values(shared, large_enough, ["owner"], "element", "inner")
+    sized = join_group_values(shared, large_enough, ["owner"], _ELEMENT[0], "inner")
     return sized.withColumn("needed", needed)
 
 
 def _count_meetings(searched: DataFrame, members: DataFrame) -> DataFrame:
     """How many of each owner's `searched` elements every larger set holds."""
-    partners = members.select("element", "owner", "size").toDF("element", "partner", "partner_size")
+    partners = members.selectExpr(*_ELEMENT, "owner AS partner", "size AS partner_size")
     is_larger = F.struct("size", "owner") < F.struct("partner_size", "partner")
-    meetings = searched.join(partners, "element").where(is_larger)
+    meetings = searched.join(partners, _ELEMENT).where(is_larger)
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
@@ -75,17 +86,17 @@ def _mark_held_back(crowded: DataFrame, min_shared: int) -> DataFrame:
         .agg(F.min("holders").alias("cutoff"))
     )
     held_back = F.coalesce(F.col("holders") >= F.col("cutoff"), F.lit(False))
-    marked = join_group_values(crowded, cutoffs, ["owner"], "element")
+    marked = join_group_values(crowded, cutoffs, ["owner"], _ELEMENT[0])
     return marked.withColumn("held_back", held_back).drop("cutoff")
 
 
 def _add_held_back(pairs: DataFrame, marked: DataFrame) -> DataFrame:
     """Complete the counts of the pairs that can still qualify."""
-    held = marked.where("held_back").select("owner", "element")
+    held = marked.where("held_back").select("owner", *_ELEMENT)
     reserve = held.groupBy("owner").agg(F.count("*").alias("reserve"))
     best_case = F.col("shared") + F.coalesce("reserve", F.lit(0))
     viable = materialize(pairs.join(reserve, "owner", "left").where(best_case >= F.col("needed")))
-    partners = marked.select(F.col("owner").alias("partner"), "element")
-    found = viable.join(held, "owner").join(partners, ["partner", "element"], "left_semi")
+    partners = marked.select(F.col("owner").alias("partner"), *_ELEMENT)
+    found = viable.join(held, "owner").join(partners, [*_ELEMENT, "partner"], "left_semi")
     counts = viable.select(*_PAIR, "shared").union(found.select(*_PAIR, F.lit(1)))
     return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

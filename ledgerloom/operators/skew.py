@@ -12,16 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 32
 LANE = "_lane"
 
+# The lanes that a group uses are noted in the bits of one long.
+_MAX_LANES = 64
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over, and so how finely to split a group."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def _lanes(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows), _MAX_LANES)
+
 
 def with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn(LANE, F.pmod(F.xxhash64(spread_by), F.lit(LANES)).cast("int"))
+    return rows.withColumn(LANE, F.pmod(F.xxhash64(spread_by), F.lit(_lanes(rows))).cast("int"))
 
 
-def _in_every_lane(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+def _in_every_lane(per_group: DataFrame, lanes: int) -> DataFrame:
+    return per_group.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
 
 def join_group_values(
@@ -29,7 +42,7 @@ def join_group_values(
 ) -> DataFrame:
     """Join one row per group onto the group's many rows, which differ in `spread_by`."""
     laned = with_lane(rows, spread_by)
-    return laned.join(_in_every_lane(per_group), [*keys, LANE], how).drop(LANE)
+    return laned.join(_in_every_lane(per_group, _lanes(rows)), [*keys, LANE], how).drop(LANE)
 
 
 def with_group_aggregates(
@@ -49,7 +62,7 @@ def with_group_aggregates(
     groups = laned.groupBy(*keys).agg(used_lanes, *aggregates)
     if having is not None:
         groups = groups.where(having)
-    copies = _in_every_lane(groups).where(F.getbit("_used", LANE) == 1)
+    copies = _in_every_lane(groups, _lanes(rows)).where(F.getbit("_used", LANE) == 1)
     return laned.join(copies, [*keys, LANE]).drop(LANE, "_used")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.metrics import ratio_inputs, ratios
 from ledgerloom.model import COMPANY_YEAR
-from ledgerloom.operators.order_statistics import with_ranks
+from ledgerloom.operators.order_statistics import average_rank, with_ranks
 from ledgerloom.operators.reshape import company_years_with, spread
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize
@@ -40,7 +40,7 @@ def ratio_correlations(facts: DataFrame, names: Sequence[str] = CORRELATED_RATIO
     correlation = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
     return (
         with_ranks(observations.dropna(), [*pair, "side"], "ratio", spread_by="ticker")
-        .withColumn("average_rank", F.col("smaller") + (F.col("equal") + 1) / 2)
+        .withColumn("average_rank", average_rank())
         .groupBy(*pair, "ticker")
         .agg(*spread(["a", "b"], "side", "average_rank"))
         .groupBy(*pair)

@@ -11,7 +11,7 @@ from ledgerloom.functions.arithmetic import ratio
 from ledgerloom.functions.metrics import CORE_RATIOS, MARGINS, ratio_inputs, ratios
 from ledgerloom.model import BALANCE_SHEET, COMPANY_YEAR, FACT_KEY, PEER_GROUP
 from ledgerloom.operators.order_statistics import group_median, percent_rank, values_at, with_ranks
-from ledgerloom.operators.reshape import company_years_with, every_company_year, spread
+from ledgerloom.operators.reshape import company_years_with, every_company_year, gather, spread
 from ledgerloom.operators.skew import join_group_values
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
@@ -27,8 +27,8 @@ def peer_ratios(facts: DataFrame, companies: DataFrame, names: Sequence[str]) ->
     return (
         company_years_with(facts, ratio_inputs(names))
         .join(companies, "ticker")
-        .select(*member, F.explode(F.map_from_arrays(F.lit(list(names)), F.array(*ratios(names)))))
-        .toDF(*member, "metric", "ratio")
+        .select(*member, *ratios(names))
+        .select(*member, gather(names, "metric", "ratio"))
         .where(F.isnotnull("ratio"))
     )
 

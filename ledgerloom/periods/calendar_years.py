@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import span_days
+from ledgerloom.functions.metrics import in_year
+from ledgerloom.model import COMPANY_YEAR, ONE_YEAR_APART_DAYS
 from ledgerloom.normalize.resolution import AnnualScope, annual_winners
-from ledgerloom.operators.selection import first_per_group
+from ledgerloom.operators.selection import first_per_group, last_per_group
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 
@@ -39,6 +41,31 @@ def calendar_year_alignment(
     )
 
 
+def fiscal_year_ends(
+    datapoints: DataFrame, tag_map: TagMap, scope: AnnualScope = AnnualScope()
+) -> DataFrame:
+    """The day on which each company's fiscal year closed: the end that most of its items share.
+
+    `is_shifted` marks a year that did not close about a year after the one before it. Growth across
+    it compares periods that overlap or leave a gap.
+    """
+    winners = annual_winners(datapoints, tag_map, ["end_date"], scope).dropna()
+    votes = winners.repartition("ticker").groupBy(*COMPANY_YEAR, "end_date").count()
+    chosen = [F.col("end_date").alias("year_end"), F.col("count").alias("items_agreeing")]
+    days = F.datediff("year_end", in_year(-1, "year_end"))
+    return (
+        last_per_group(votes, COMPANY_YEAR, ["count", "end_date"], chosen)
+        .withColumn("days_since_prior_end", days)
+        .withColumn("is_shifted", ~F.col("days_since_prior_end").between(*ONE_YEAR_APART_DAYS))
+    )
+
+
+def run_fiscal_year_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each company's fiscal years closed, and where the year end moved."""
+    tables = InputTables(spark, data_dir)
+    return fiscal_year_ends(tables.datapoints, tables.tag_map)
+
+
 def run_calendar_year_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread fiscal-year flows over calendar years."""
     tables = InputTables(spark, data_dir)

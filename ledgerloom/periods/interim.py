@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.audits.feed import FIGURE, dollar_amounts
 from ledgerloom.functions.dates import span_days, with_dates
-from ledgerloom.model import ANNUAL_FORM, FULL_YEAR_DAYS, QUARTERLY_FORM
+from ledgerloom.model import (
+    ANNUAL_FORM,
+    FIGURE,
+    FULL_YEAR_DAYS,
+    ONE_YEAR_APART_DAYS,
+    QUARTERLY_FORM,
+)
+from ledgerloom.normalize.amounts import dollar_amounts
 from ledgerloom.operators.selection import first_per_group, last_per_group, latest_first, nulls_last
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize
@@ -15,7 +21,6 @@ from ledgerloom.workspace import materialize
 # Shortest and longest spans, in days.
 QUARTER_DAYS = (80, 100)
 YEAR_TO_DATE_DAYS = (80, 290)
-YEAR_EARLIER_DAYS = (358, 372)
 
 _SERIES = ["ticker", "tag"]
 
@@ -71,7 +76,7 @@ def trailing_twelve_months(datapoints: DataFrame) -> DataFrame:
         periods.where(span_days().between(*YEAR_TO_DATE_DAYS))
         .join(bases, year_start)
         .join(comparatives, [*_SERIES, "base_start"])
-        .where(F.datediff("end_date", "earlier_end").between(*YEAR_EARLIER_DAYS))
+        .where(F.datediff("end_date", "earlier_end").between(*ONE_YEAR_APART_DAYS))
     )
     total = F.col("base_val") + F.col("val") - F.col("earlier_val")
     return last_per_group(matches, FIGURE, ["earlier_end"], [total.alias("ttm_value")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_facts
 from ledgerloom.warehouse.load import load_dimensions, load_facts
 from ledgerloom.warehouse.star import Warehouse
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -104,14 +105,17 @@ class FilingsToReports:
 
     def _report(self) -> None:
         facts, companies = self.warehouse.facts.read(), self.warehouse.companies.read()
-        reports = {
-            "cash_flow_analysis": standard.cash_flow_analysis(facts, companies),
-            "core_ratios": standard.core_ratios(facts, companies),
-            "trend_analysis": standard.trend_analysis(facts, companies, self._years),
-            "peer_ranking": standard.peer_ranking(facts, companies),
-        }
-        for name, report in reports.items():
-            export_report(report, self._output_dir, name)
+
+        def export(report: Callable[..., DataFrame], *options: object) -> None:
+            export_report(report(facts, companies, *options), self._output_dir, report.__name__)
+
+        side_by_side(
+            self._spark,
+            lambda: export(standard.cash_flow_analysis),
+            lambda: export(standard.core_ratios),
+            lambda: export(standard.trend_analysis, self._years),
+            lambda: export(standard.peer_ranking),
+        )
 
     def _finished(self) -> list[str]:
         """The finished stages. A record that is torn, or is for other settings, counts for none."""

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.provenance import MISSING, is_computed
-from ledgerloom.model import COMPANY_YEAR, FACT_KEY, STANDARD_ITEMS, FiscalYears
+from ledgerloom.model import COMPANY_YEAR, FACT_KEY, FiscalYears
 from ledgerloom.operators.reshape import spread
 from ledgerloom.reports.margins import REPORT_HEAD
 from ledgerloom.sources.outputs import write_table
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.tag_map import TagMap
+from ledgerloom.tag_map import STANDARD_ITEMS, TagMap
 from ledgerloom.workspace import new_folder
 
 

@@ -9,7 +9,7 @@ from ledgerloom.functions.arithmetic import round_fraction
 from ledgerloom.functions.metrics import MARGINS
 from ledgerloom.model import PEER_GROUP
 from ledgerloom.operators.order_statistics import group_median, percent_rank, with_ranks
-from ledgerloom.operators.reshape import spread
+from ledgerloom.operators.reshape import gather, spread
 from ledgerloom.operators.skew import join_group_values
 
 REPORT_HEAD = ["ticker", "company_name", "subsector", "fiscal_year"]
@@ -17,7 +17,7 @@ REPORT_HEAD = ["ticker", "company_name", "subsector", "fiscal_year"]
 
 def subsector_medians(margins: DataFrame) -> DataFrame:
     """Each peer group's exact median margins, and its size with null margins counted."""
-    values = margins.unpivot(PEER_GROUP, MARGINS, "metric", "margin")
+    values = margins.select(*PEER_GROUP, gather(MARGINS, "metric", "margin"))
     return (
         group_median(values, [*PEER_GROUP, "metric"], "margin", "median")
         .groupBy(*PEER_GROUP)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import metrics
 from ledgerloom.model import PEER_GROUP
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.operators.reshape import every_company_year
 from ledgerloom.operators.skew import join_group_values
 from ledgerloom.reports.margins import REPORT_HEAD, compare_with_peers, subsector_medians
@@ -63,14 +64,25 @@ def publish_metrics(facts: DataFrame, companies: DataFrame) -> DataFrame:
     return _publish(company_year_metrics(publish_financials(facts), companies), METRICS_VIEW)
 
 
+def _margins(metrics_view: DataFrame) -> DataFrame:
+    """The margins in a form that lets the ranks, the medians and the rows share one scan.
+
+    Spark reuses a shuffle only between identical plans. Computing both margins at once keeps each
+    reader from pruning the other's, and the filter is one that their joins would add unevenly.
+    """
+    keyed = metrics_view.where("subsector IS NOT NULL AND fiscal_year IS NOT NULL")
+    both = with_columns_once(keyed, {name: F.col(name) for name in metrics.MARGINS})
+    return both.select(*REPORT_HEAD, *metrics.MARGINS)
+
+
 def publish_medians(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    return _publish(subsector_medians(publish_metrics(facts, companies)), MEDIANS_VIEW)
+    return _publish(subsector_medians(_margins(publish_metrics(facts, companies))), MEDIANS_VIEW)
 
 
 def publish_semantic_layer(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Publish all four views and return the top one, the peer comparison."""
     medians = publish_medians(facts, companies)
-    margins = facts.sparkSession.table(METRICS_VIEW).select(*REPORT_HEAD, *metrics.MARGINS)
+    margins = _margins(facts.sparkSession.table(METRICS_VIEW))
     return _publish(compare_with_peers(margins, medians), PEER_COMPARISON_VIEW)
 
 

@@ -29,7 +29,10 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
         connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
-        return cls(spark, spark.conf.get(URL_SETTING, EMBEDDED_URL), connections)
+        url = spark.conf.get(URL_SETTING, None)
+        if not url and spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls(spark, url or EMBEDDED_URL, connections)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create the table or empty it, keeping its grants and indexes, and insert `rows`."""

@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.model import MONEY
+from ledgerloom.sources.csv_files import LOSSLESS_CSV
 from ledgerloom.sources.document_files import LANDING_SCHEMA, read_company_files
 from ledgerloom.sources.files import Files
-from ledgerloom.tag_map import TagMap
+from ledgerloom.tag_map import STANDARD_TAG_MAP, TagMap
 
 # Timestamps are UTC and carry no zone, so no result depends on the session's time zone.
 SCHEMAS = {
@@ -39,19 +40,28 @@ class InputTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def _has(self, name: str) -> bool:
+        return Files(self.spark, self.folder).exists(f"{self.folder}/{name}")
+
     @property
     def roster(self) -> DataFrame:
-        """The hand-kept list of companies to process."""
+        """The hand-kept list of companies to process, which may also be kept as `roster.csv`."""
+        if self._has("roster.csv"):
+            reader = self.spark.read.options(**LOSSLESS_CSV, mode="FAILFAST", enforceSchema=False)
+            return reader.csv(f"{self.folder}/roster.csv", SCHEMAS["roster"])
         return self.read("roster")
 
     @cached_property
     def tag_map(self) -> TagMap:
-        return TagMap.from_table(self.read("tag_map"))
+        """The folder's own tag map, or else the standard one."""
+        if self._has("tag_map.parquet"):
+            return TagMap.from_table(self.read("tag_map"))
+        return STANDARD_TAG_MAP
 
     @property
     def landings(self) -> DataFrame:
         """One row per landed file: the `raw_documents` table, or else the files in `raw/`."""
-        if Files(self.spark, self.folder).exists(f"{self.folder}/raw_documents.parquet"):
+        if self._has("raw_documents.parquet"):
             return self.read("raw_documents")
         return read_company_files(self.spark, f"{self.folder}/raw")
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.audits.feed import FIGURE, figure_datapoints
-from ledgerloom.model import MONEY
+from ledgerloom.model import FIGURE, MONEY
+from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.operators.skew import with_previous
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
@@ -85,5 +85,5 @@ def run_stream_restatement_alerts(
     """Stream the feed in and return the alerts that stand after its last row."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_restatement_alerts, output_dir=output_dir)
-    replay(tables.datapoints, "point_id", job, output_dir)
+    replay(tables.datapoints.drop("accn", "fy", "fp", "form", "filed"), "point_id", job, output_dir)
     return restatement_alerts(spark, output_dir).read()

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.audits.feed import dollar_amounts
 from ledgerloom.functions.metrics import ratios
 from ledgerloom.model import FACT_KEY, MONEY
+from ledgerloom.normalize.amounts import dollar_amounts
 from ledgerloom.normalize.resolution import annual_winners, mapped_datapoints, value_and_tag
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import SCHEMAS, InputTables
@@ -73,7 +73,7 @@ def run_stream_resolve_annual(
     """Stream the feed in and return the stored annual values."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_annual_values, tag_map=tables.tag_map, output_dir=output_dir)
-    replay(tables.datapoints, "point_id", job, output_dir)
+    replay(tables.datapoints.drop("accn", "fp", "received_at"), "point_id", job, output_dir)
     return annual_values(spark, output_dir).read()
 
 
@@ -83,5 +83,6 @@ def run_stream_filing_margins(
     """Stream the feed in and return the stored net margins of each filing."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_filing_margins, tag_map=tables.tag_map, output_dir=output_dir)
-    replay(tables.datapoints, "point_id", job, output_dir)
+    feed = tables.datapoints.drop("fy", "fp", "form", "filed", "received_at")
+    replay(feed, "point_id", job, output_dir)
     return filing_margins(spark, output_dir).read()

@@ -16,8 +16,8 @@ from ledgerloom.functions.dates import valid_date, with_dates
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import SCHEMAS, InputTables
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sinks import BatchLog, cached, for_each_batch
-from ledgerloom.workspace import new_folder
+from ledgerloom.streaming.sinks import BatchLog, for_each_batch
+from ledgerloom.workspace import cached, new_folder
 
 CLEAN = "clean"
 LATE_AFTER_DAYS = 7
@@ -69,7 +69,7 @@ def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Count the datapoints, filings, companies and late arrivals of each week and form.
 
     Distinct counts cannot be added up, so a batch is reduced to one receipt per filing and week,
-    and only the weeks that it touched are counted again from the receipts.
+    and only the range of weeks that it touched is counted again from the receipts.
     """
     receipts = BatchLog(feed.sparkSession, f"{output_dir}/receipts", _RECEIPT_SCHEMA)
     activity = weekly_activity(feed.sparkSession, output_dir)
@@ -78,9 +78,9 @@ def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
         per_filing = batch.groupBy(*_WEEK_AND_FORM, "ticker", "accn").agg(
             F.count("*").alias("points"), F.count_if("is_late").alias("late")
         )
-        # The calendar bounds this list. As a constant it lets the scan skip other weeks' files.
-        weeks = receipts.append(per_filing, batch_id).agg(F.collect_set("week_start")).first()[0]
-        touched = receipts.read().where(F.col("week_start").isin(weeks))
+        arrived, week = receipts.append(per_filing, batch_id), F.col("week_start")
+        # As constants, the limits let the scan skip the files of other weeks.
+        touched = receipts.read().where(week.between(*arrived.agg(F.min(week), F.max(week)).first()))
         counts = touched.groupBy(*_WEEK_AND_FORM).agg(
             F.sum("points").alias("datapoint_count"),
             F.count_distinct("ticker", "accn").alias("filings"),
@@ -105,8 +105,9 @@ def run_stream_ingest_datapoints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed in and count what was stored, by day of arrival and status."""
-    feed, output_dir = InputTables(spark, data_dir).datapoints, output_dir or new_folder(spark, "stream")
-    replay(feed, "point_id", partial(ingest_datapoints, output_dir=output_dir), output_dir)
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
+    job = partial(ingest_datapoints, output_dir=output_dir)
+    replay(tables.datapoints, "point_id", job, output_dir)
     return (
         clean_datapoints(spark, output_dir)
         .read()
@@ -120,6 +121,7 @@ def run_stream_filing_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed in and return its stored weekly counts."""
-    feed, output_dir = InputTables(spark, data_dir).datapoints, output_dir or new_folder(spark, "stream")
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
+    feed = tables.datapoints.select("point_id", "ticker", "accn", "form", "filed", "received_at")
     replay(feed, "point_id", partial(monitor_activity, output_dir=output_dir), output_dir)
     return weekly_activity(spark, output_dir).read()

@@ -14,10 +14,10 @@ from ledgerloom.reports.margins import subsector_medians
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import SCHEMAS, InputTables
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sinks import BatchLog, cached, for_each_batch
+from ledgerloom.streaming.sinks import BatchLog, for_each_batch
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import as_facts, check_statement_rows
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import cached, new_folder
 
 _MEDIANS_SCHEMA = (
     "subsector string, fiscal_year int, median_gross_margin double, median_net_margin double, "

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.model import BALANCE_SHEET, USD
+from ledgerloom.model import BALANCE_SHEET, CASH_FLOW_STATEMENT, INCOME_STATEMENT, USD
 from ledgerloom.sources.literals import literal_table
 
 MAX_LINE_ITEMS = 5_000
@@ -101,3 +101,57 @@ class TagMap:
         return literal_table(spark, rows, LINE_ITEM_SCHEMA).withColumn(
             "display_name", F.coalesce("display_name", "line_item")
         )
+
+
+# The US GAAP tags that supply each standard line item, the preferred one first.
+_STANDARD_TAGS = {
+    INCOME_STATEMENT: {
+        "total_revenue": (
+            "RevenueFromContractWithCustomerExcludingAssessedTax",
+            "RevenueFromContractWithCustomerIncludingAssessedTax",
+            "Revenues",
+            "SalesRevenueNet",
+        ),
+        "cost_of_revenue": ("CostOfGoodsAndServicesSold", "CostOfRevenue", "CostOfGoodsSold"),
+        "gross_profit": ("GrossProfit",),
+        "operating_income": ("OperatingIncomeLoss",),
+        "net_income": ("NetIncomeLoss", "ProfitLoss"),
+        "research_and_development_expense": ("ResearchAndDevelopmentExpense",),
+        "sga_expense": ("SellingGeneralAndAdministrativeExpense",),
+        "diluted_eps": ("EarningsPerShareDiluted",),
+    },
+    BALANCE_SHEET: {
+        "total_assets": ("Assets",),
+        "total_liabilities": ("Liabilities",),
+        "total_equity": (
+            "StockholdersEquity",
+            "StockholdersEquityIncludingPortionAttributableToNoncontrollingInterest",
+        ),
+        "cash_and_equivalents": (
+            "CashAndCashEquivalentsAtCarryingValue",
+            "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents",
+        ),
+        "current_assets": ("AssetsCurrent",),
+        "current_liabilities": ("LiabilitiesCurrent",),
+        "total_debt_long_term": ("LongTermDebtNoncurrent", "LongTermDebt"),
+    },
+    CASH_FLOW_STATEMENT: {
+        "operating_cash_flow": ("NetCashProvidedByUsedInOperatingActivities",),
+        "investing_cash_flow": ("NetCashProvidedByUsedInInvestingActivities",),
+        "financing_cash_flow": ("NetCashProvidedByUsedInFinancingActivities",),
+        "capital_expenditures": ("PaymentsToAcquirePropertyPlantAndEquipment",),
+        "depreciation_and_amortization": (
+            "DepreciationDepletionAndAmortization",
+            "DepreciationAmortizationAndAccretionNet",
+        ),
+    },
+}
+
+STANDARD_TAG_MAP = TagMap(
+    tuple(
+        LineItem(name, statement_type, tags)
+        for statement_type, items in _STANDARD_TAGS.items()
+        for name, tags in items.items()
+    )
+)
+STANDARD_ITEMS = tuple(STANDARD_TAG_MAP.names)

@@ -47,10 +47,11 @@ def suggest_tag_mappings(
     evidence = materialize(_evidence(figures, tag_map))
     is_mapped = F.col("tag").isin(tag_map.tags)
     scored = _with_confidence(evidence.where(is_mapped), evidence.where(~is_mapped), output_dir)
-    shown = ["line_item", "confidence", "companies", "gaps_filled", *EVIDENCE]
+    shown = ["line_item", "confidence", "gaps_filled", *EVIDENCE]
     best = first_per_group(scored, ["tag"], [-F.col("confidence"), "line_item"], shown)
     is_proposed = (F.col("confidence") >= MIN_CONFIDENCE) & (F.col("companies") >= MIN_COMPANIES)
-    return best.withColumn("is_proposed", is_proposed)
+    users = figures.groupBy("tag").agg(F.count_distinct("ticker").alias("companies"))
+    return best.join(users, "tag").withColumn("is_proposed", is_proposed)
 
 
 def _annual_figures(datapoints: DataFrame, scope: AnnualScope) -> DataFrame:
@@ -100,7 +101,6 @@ def _evidence(figures: DataFrame, tag_map: TagMap) -> DataFrame:
         .withColumn("line_item", F.explode(F.when(F.col("is_instant"), balances).otherwise(flows)))
         .groupBy("tag", "line_item")
         .agg(
-            F.count_distinct("ticker").alias("companies"),
             F.count_if(now.isNull()).alias("gaps_filled"),
             (F.count_if(now.isNull() | (now == value)) / (F.count("*") + _DOUBT)).alias("no_conflict"),
             (F.count_if(is_steady) / (F.count(before) + _DOUBT)).alias("continuity"),
@@ -120,7 +120,7 @@ def _evidence(figures: DataFrame, tag_map: TagMap) -> DataFrame:
                 "label": F.array_contains("tags", F.col("tag")).cast("double"),
             }
         )
-        .select("tag", "line_item", "companies", "gaps_filled", *EVIDENCE, "label")
+        .select("tag", "line_item", "gaps_filled", *EVIDENCE, "label")
         .fillna(0.0, EVIDENCE)
     )
 

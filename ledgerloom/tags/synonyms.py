@@ -26,13 +26,12 @@ def tag_synonym_candidates(
         & F.isnotnull("accn")
         & F.isnotnull("period_end")
     )
-    memberships = usable.select(F.col("tag").alias("owner"), F.struct(*_CELL).alias("element"))
     sides = [
         F.struct(F.col(tag).alias("tag"), F.col(size).alias("cells"))
         for tag, size in (("owner", "size"), ("partner", "partner_size"))
     ]
     first, second = F.least(*sides), F.greatest(*sides)
-    return overlapping_sets(memberships, min_cells, min_percent).select(
+    return overlapping_sets(usable, "tag", _CELL, min_cells, min_percent).select(
         first["tag"].alias("tag_a"),
         second["tag"].alias("tag_b"),
         F.col("shared").alias("shared_cells"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.model import ANNUAL_FORM, US_GAAP, USD
-from ledgerloom.operators.order_statistics import with_ranks
+from ledgerloom.operators.order_statistics import descending_rank, with_ranks
 from ledgerloom.sources.outputs import write_table
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
@@ -33,9 +33,8 @@ def unmapped_tag_usage(datapoints: DataFrame, tag_map: TagMap) -> DataFrame:
             F.max("fy").alias("last_fy"),
         )
     )
-    rank = F.col("value_count") - F.col("smaller") - F.col("equal") + 1
     ranked = with_ranks(usage, ["taxonomy"], "companies", spread_by="tag")
-    return ranked.select(*usage.columns, rank.alias("usage_rank")).drop("taxonomy")
+    return ranked.select(*usage.columns, descending_rank().alias("usage_rank")).drop("taxonomy")
 
 
 def yearly_tag_sketches(datapoints: DataFrame) -> DataFrame:

@@ -13,25 +13,31 @@ from ledgerloom.sources.tables import SCHEMAS, InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import Admission, admit_companies, admit_statement_rows
 from ledgerloom.warehouse.star import Warehouse, reconcile_counts
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import new_folder, side_by_side
 
 
 def load_dimensions(warehouse: Warehouse, roster: DataFrame, tag_map: TagMap) -> DataFrame:
     """Replace both dimensions, quarantine the rejected roster entries and give the companies."""
     require_entries(roster)
     companies = admit_companies(roster)
-    quarantine(companies.rejected, warehouse.output_dir, "roster")
-    warehouse.companies.replace(companies.accepted)
-    warehouse.line_items.replace(tag_map.dimension(roster.sparkSession))
+    side_by_side(
+        warehouse.spark,
+        lambda: quarantine(companies.rejected, warehouse.output_dir, "roster"),
+        lambda: warehouse.companies.replace(companies.accepted),
+        lambda: warehouse.line_items.replace(tag_map.dimension(warehouse.spark)),
+    )
     return warehouse.companies.read()
 
 
 def load_facts(warehouse: Warehouse, facts: Admission) -> bool:
     """Replace the facts, quarantine the rejected rows and tell whether the counts reconcile."""
-    rejected = quarantine(facts.rejected, warehouse.output_dir, "facts")
-    warehouse.facts.replace(facts.accepted)
-    accepted = facts.offered.count() - rejected.count()
-    return reconcile_counts("fact_financials", accepted, warehouse.facts.read().count())
+    offered, rejected, _ = side_by_side(
+        warehouse.spark,
+        facts.offered.count,
+        lambda: quarantine(facts.rejected, warehouse.output_dir, "facts").count(),
+        lambda: warehouse.facts.replace(facts.accepted),
+    )
+    return reconcile_counts("fact_financials", offered - rejected, warehouse.facts.read().count())
 
 
 def run_load_warehouse(

@@ -19,6 +19,7 @@ class Warehouse:
     """The three tables under `<output_dir>/warehouse`."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.spark = spark
         self.output_dir = output_dir
         root = f"{output_dir}/warehouse"
         self.companies = StoredTable(

@@ -15,8 +15,10 @@ from tests.hostile import hostile_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that any dependence on the session's time zone shows.

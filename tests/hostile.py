@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from ledgerloom.model import STANDARD_ITEMS
+from ledgerloom.tag_map import STANDARD_ITEMS
 from tests.building import TAG_MAP, datapoint, document, line, money
 
 TICKERS = ["AAA", "aaa", "AAA ", "", "B,B", 'Q"T', "Ünï", "😀x", "～z", "A/B", "NULL", "_x", "TOOLONGTICKER"]

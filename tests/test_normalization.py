@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,15 +15,16 @@ from ledgerloom.ingest.roster import run_validate_roster
 from ledgerloom.model import FiscalYears
 from ledgerloom.normalize.batch import run_normalize_financials
 from ledgerloom.normalize.fallbacks import STANDARD_FALLBACKS, Fallback
+from ledgerloom.normalize.feed import fallback_lineage
 from ledgerloom.normalize.incremental import (
     normalize_changes,
     normalized_table,
     run_incremental_normalization,
 )
-from ledgerloom.normalize.lineage import fallback_lineage
 from ledgerloom.normalize.resolution import resolve_annual
 from ledgerloom.normalize.statements import normalize_documents, statement_facts
-from ledgerloom.tag_map import LineItem, TagMap
+from ledgerloom.sources.tables import InputTables
+from ledgerloom.tag_map import STANDARD_TAG_MAP, LineItem, TagMap
 from tests.building import (
     TAG_MAP,
     company,
@@ -179,15 +181,19 @@ def test_a_rerun_replaces_the_statements_and_the_summary(spark, inputs, out):
     }
 
 
-def test_a_plain_download_folder_can_stand_in_for_the_landings(spark, inputs, out, tmp_path):
+def test_a_roster_file_and_a_download_folder_are_enough(spark, out, tmp_path):
     folder = tmp_path / "downloads"
     (folder / "raw").mkdir(parents=True)
-    for table in ("roster.parquet", "tag_map.parquet"):
-        (folder / table).write_bytes(Path(inputs, table).read_bytes())
-    (folder / "raw/GOOD_companyfacts.json").write_text(document(filing(Sales=100), indent=2))
+    (folder / "roster.csv").write_text('entry_id,ticker,name,cik,subsector\n1,A B,"A, Inc.",7,Chips')
+    (folder / "raw/A B_companyfacts.json").write_text(document(filing(Revenues=100), indent=2))
     (folder / "raw/notes.json").write_text("{}")
-    facts = run_normalize_financials(spark, str(folder), out)
-    assert rows_of(facts.dropna(), "ticker", "line_item", "value") == [("GOOD", "total_revenue", 100)]
+    facts = run_normalize_financials(spark, str(folder), out).dropna()
+    assert rows_of(facts, "ticker", "line_item", "value") == [("A B", "total_revenue", 100)]
+
+
+def test_the_standard_tag_map_is_that_of_the_sample_tables(spark, tiny_dir):
+    sample = {replace(item, display_name=None) for item in InputTables(spark, tiny_dir).tag_map}
+    assert sample == set(STANDARD_TAG_MAP)
 
 
 def test_incremental_runs_touch_only_changed_documents(spark, inputs, out):

@@ -112,7 +112,8 @@ def test_overlap_search_is_exact_however_much_is_held_back(spark, crowd):
         for a, b in combinations(by_size, 2)
         if (shared := len(sets[a] & sets[b])) >= 3 and shared * 100 >= 20 * len(sets[a])
     ]
-    assert sorted(rows_of(overlapping_sets(memberships, 3, 20, crowd))) == sorted(expected)
+    found = overlapping_sets(memberships, "owner", ["element"], 3, 20, crowd)
+    assert sorted(rows_of(found)) == sorted(expected)
 
 
 def test_neighbours_are_nearly_all_the_true_ones(spark):
