@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import valid_date, with_dates
+from ledgerloom.functions.id_sets import bit_of, word_of
 from ledgerloom.model import FIGURE, US_GAAP
 from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.sources.tables import InputTables
 
 
 def restated_values(datapoints: DataFrame) -> DataFrame:
-    """Figures whose latest filed value differs from the first; a change undone is no restatement."""
+    """Figures whose latest filed value differs from the first. A change undone does not count."""
     filed = with_dates(figure_datapoints(datapoints), "filed_date").where(F.isnotnull("filed_date"))
     filing = F.struct("filed_date", "point_id", "val")
     return (
@@ -38,16 +39,12 @@ def restated_values(datapoints: DataFrame) -> DataFrame:
 
 
 def filing_index(datapoints: DataFrame) -> DataFrame:
-    """One row per filing, with its size and the days from its period end to its filing date.
-
-    A filing's `point_id`s lie close together, so they are counted exactly as bits in words of 64,
-    and the shuffle carries a few rows per filing instead of one per datapoint.
-    """
+    """One row per filing, with its size and the days from its period end to its filing date."""
     filing = ["ticker", "accn"]
     filed = datapoints.where(F.isnotnull("accn"))
     report_end = F.when(F.col("taxonomy") == US_GAAP, valid_date("period_end"))
-    words = filed.groupBy(*filing, "form", "fy", "filed", F.shiftright("point_id", 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(point_id & 63))))").alias("points"),
+    words = filed.groupBy(*filing, "form", "fy", "filed", word_of("point_id")).agg(
+        F.bit_count(F.bit_or(bit_of("point_id"))).alias("points"),
         F.max(report_end).alias("report_end"),
     )
     filed_date = F.min(valid_date("filed"))

@@ -101,7 +101,8 @@ def _solution(term: str, identity: Identity, value: Column, steps: Column | int)
 
 def _income_solutions() -> list[Column]:
     """Gross profit from either income identity, and with it the last unknown of the other."""
-    from_above, from_below = REVENUE.solve_for("gross_profit"), GROSS_PROFIT.solve_for("gross_profit")
+    from_above = REVENUE.solve_for("gross_profit")
+    from_below = GROSS_PROFIT.solve_for("gross_profit")
     given = {"gross_profit": F.coalesce("gross_profit", from_above, from_below)}
     steps = F.when(F.isnull("gross_profit"), 2).otherwise(1)
     return [

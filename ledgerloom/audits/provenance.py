@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import percentage, ratio
+from ledgerloom.functions.metrics import item_history
 from ledgerloom.functions.provenance import is_computed, is_direct, is_missing, provenance
 from ledgerloom.model import COMPANY_YEAR, FACT_COLUMNS, FACT_KEY
 from ledgerloom.normalize.fallbacks import STANDARD_FALLBACKS, Fallback
@@ -20,10 +21,6 @@ from ledgerloom.workspace import materialize
 _BREAKDOWNS = ["line_item", "fiscal_year", "subsector"]
 
 
-def _item_history() -> WindowSpec:
-    return Window.partitionBy("ticker", "line_item").orderBy("fiscal_year")
-
-
 def provenance_coverage(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Reported, computed and missing facts: overall, and by line item, year and subsector."""
     counts = {
@@ -51,7 +48,7 @@ def provenance_coverage(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 def gap_runs(facts: DataFrame) -> DataFrame:
     """Stretches of consecutive years in which an item is null, and the values on either side."""
-    history, year = _item_history(), F.col("fiscal_year")
+    history, year = item_history(), F.col("fiscal_year")
     is_gap = F.isnull("value")
     value_year = F.when(~is_gap, year)
     later = history.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -84,7 +81,7 @@ def tag_switches(facts: DataFrame) -> DataFrame:
         "previous_tag": "source_tag",
         "previous_value": "value",
     }
-    lagged = [F.lag(column).over(_item_history()).alias(name) for name, column in earlier.items()]
+    lagged = [F.lag(column).over(item_history()).alias(name) for name, column in earlier.items()]
     change = ratio(F.col("value") - F.col("previous_value"), "previous_value")
     return (
         facts.where(is_direct())

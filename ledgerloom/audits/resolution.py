@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
+from ledgerloom.functions.metrics import item_history
 from ledgerloom.model import AMENDED_ANNUAL_FORM, COMPANY_YEAR, FACT_KEY
 from ledgerloom.normalize.incremental import fact_changes
 from ledgerloom.normalize.resolution import (
@@ -34,9 +35,9 @@ def _by_tag_alone(datapoints: DataFrame, tag_map: TagMap) -> DataFrame:
 def resolution_funnel(
     datapoints: DataFrame, tag_map: TagMap, scope: AnnualScope = AnnualScope()
 ) -> DataFrame:
-    """Per line item, the datapoints that each filter rejects, each tie-break beats, and that win."""
+    """Per line item: how many datapoints fail each filter, lose each tie-break, or win."""
 
-    def fails(test):
+    def fails(test: Column) -> Column:
         return ~test.eqNullSafe(True)
 
     rejection = (
@@ -59,7 +60,7 @@ def resolution_funnel(
         "priority", latest_first("end_date"), *nulls_last("filed")
     )
 
-    def behind_on(name):
+    def behind_on(name: str) -> Column:
         return ~F.equal_null(name, F.first(name).over(contest))
 
     loss = (
@@ -141,8 +142,7 @@ def stale_period_audit(
     """
     columns = [F.col("tag").alias("source_tag"), "end_date"]
     winners = annual_winners(datapoints, tag_map, columns, scope).where(F.isnotnull("end_date"))
-    item_history = Window.partitionBy("ticker", "line_item").orderBy("fiscal_year")
-    prior_end = F.max("end_date").over(item_history.rangeBetween(-1, -1))
+    prior_end = F.max("end_date").over(item_history().rangeBetween(-1, -1))
     # A ticker has at most one winner per year and item, so one shuffle serves both windows.
     return (
         winners.repartition("ticker")

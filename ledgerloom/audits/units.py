@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.metrics import item_history
 from ledgerloom.model import FACT_COLUMNS
 from ledgerloom.sources.tables import InputTables
 
@@ -18,8 +19,11 @@ def unit_scale_errors(facts: DataFrame, max_factor: float = 3.0) -> DataFrame:
     value's sign and lie within `max_factor` of `suggested_value`, so neither a real jump in scale
     nor a result that merely swings through zero is flagged.
     """
-    history, value = Window.partitionBy("ticker", "line_item").orderBy("fiscal_year"), F.col("value")
-    sides = {"previous_value": F.lag(value).over(history), "next_value": F.lead(value).over(history)}
+    value = F.col("value")
+    sides = {
+        "previous_value": F.lag(value).over(item_history()),
+        "next_value": F.lead(value).over(item_history()),
+    }
     amount = value.cast("double")
     thousands = F.round(F.log(_UNIT_STEP, amount / F.col("previous_value"))).cast("int")
     suggested = F.col("suggested_value")

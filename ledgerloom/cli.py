@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    build = commands.add_parser("build", parents=[reads], help="Run the stages from filings to reports.")
+    build = commands.add_parser("build", parents=[reads], help="Go from filings to reports.")
     _add_option(build, "output_dir", required=True)
     _add_option(build, "years", default=FiscalYears())
     build.add_argument("--resume", action="store_true", help="skip the stages that have finished")
@@ -66,7 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in all_jobs().items():
         summary = f"[{package_of(job)}] {purpose_of(job)}"
-        command = commands.add_parser(name, parents=[answers], help=summary, description=job.__doc__)
+        command = commands.add_parser(
+            name, parents=[answers], help=summary, description=job.__doc__
+        )
         for option in list(inspect.signature(job).parameters)[2:]:
             _add_option(command, option, default=argparse.SUPPRESS)
         command.set_defaults(action=_job, job=job)

@@ -27,3 +27,8 @@ def with_dates(datapoints: DataFrame, *names: str) -> DataFrame:
 def span_days() -> Column:
     """Days from `start_date` to `end_date`."""
     return F.datediff("end_date", "start_date")
+
+
+def minute_number(timestamp: str) -> Column:
+    """Whole minutes from 1970 to a timestamp without a zone, whatever the session's time zone."""
+    return F.expr(f"bigint({timestamp} - TIMESTAMP_NTZ '1970-01-01') div 60")

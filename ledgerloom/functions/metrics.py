@@ -66,6 +66,11 @@ def company_history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("fiscal_year")
 
 
+def item_history() -> WindowSpec:
+    """The same for long facts: one line item's years within a company."""
+    return Window.partitionBy("ticker", "line_item").orderBy("fiscal_year")
+
+
 def in_year(offset: int, value: Column | str) -> Column:
     """The company's `value` exactly `offset` years away; null if it skipped that year."""
     return F.max(value).over(company_history().rangeBetween(offset, offset))

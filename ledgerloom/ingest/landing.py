@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.documents import ABSENT, CORRUPT, PARSED, current_documents, with_status
 from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FiscalYears
-from ledgerloom.sources.document_files import LANDING_SCHEMA
-from ledgerloom.sources.outputs import quarantine, write_summary
+from ledgerloom.sources.outputs import quarantine, write_summary, write_table
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder
@@ -19,7 +19,7 @@ from ledgerloom.workspace import materialize, new_folder
 
 def raw_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """Each company's current document, unchanged. Corrupt ones lie in a partition of their own."""
-    schema = f"ticker string, {LANDING_SCHEMA}, status string"
+    schema = f"ticker string, {SCHEMAS['raw_documents']}, status string"
     return StoredTable(spark, f"{output_dir}/raw_documents", schema, ["ticker"], "status")
 
 
@@ -37,18 +37,39 @@ def company_outcomes(companies: DataFrame, documents: DataFrame) -> DataFrame:
     return companies.join(documents, "ticker", "left").fillna({"status": ABSENT})
 
 
+def write_failures(outcomes: DataFrame, output_dir: str, name: str) -> None:
+    """Write the companies whose document is absent or corrupt as a table."""
+    failures = outcomes.where(F.col("status") != PARSED)
+    write_table(failures.select("ticker", "cik", "status", "landing_id"), output_dir, name)
+
+
+def roll_call(title: str, member: Column, by_name: bool) -> Column:
+    """`<title>_count` of the rows with a `member`, or with `by_name` their sorted list as `title`.
+
+    A list has to fit into one row, which allows for some millions of companies. So the jobs that
+    build tables only count, and leave the names to `write_failures`.
+    """
+    if by_name:
+        return F.sort_array(F.collect_list(member)).alias(title)
+    return F.count(member).alias(f"{title}_count")
+
+
 def summarize_ingestion(
-    outcomes: DataFrame, years: FiscalYears, started_at: datetime, output_dir: str
+    outcomes: DataFrame,
+    years: FiscalYears,
+    started_at: datetime,
+    output_dir: str,
+    by_name: bool = False,
 ) -> DataFrame:
-    """Write and return the one-row summary that lists who succeeded and who failed, and why."""
+    """Write and return the one-row summary of who succeeded and who failed."""
     succeeded = F.col("status") == PARSED
     failure = F.struct("ticker", "cik", F.col("status").alias("error"))
     summary = materialize(
         outcomes.agg(
             *years.as_columns(),
             F.count("*").alias("total_companies"),
-            F.sort_array(F.collect_list(F.when(succeeded, F.col("ticker")))).alias("succeeded"),
-            F.sort_array(F.collect_list(F.when(~succeeded, failure))).alias("failed"),
+            roll_call("succeeded", F.when(succeeded, F.col("ticker")), by_name),
+            roll_call("failed", F.when(~succeeded, failure), by_name),
         )
     )
     timing = {
@@ -84,4 +105,4 @@ def run_extraction_summary(
     companies = admit_roster(tables.roster, output_dir)
     documents = with_status(current_documents(tables.landings, companies))
     outcomes = company_outcomes(companies, documents)
-    return summarize_ingestion(outcomes, years, started_at, output_dir)
+    return summarize_ingestion(outcomes, years, started_at, output_dir, by_name=True)

@@ -60,20 +60,21 @@ def _statements(facts: DataFrame) -> DataFrame:
 def _measures(statements: DataFrame) -> DataFrame:
     """A `reading` per `measure`: each amount against the size on a log scale, and the size itself.
 
-    One figure in the wrong unit moves its own reading; a whole statement in the wrong unit, the last.
+    A figure in the wrong unit moves its own reading; a whole statement in the wrong unit, the size.
     """
     amount, size = F.col("amount"), F.col("size")
     shape = F.signum(amount) * F.log1p(F.abs(amount) / F.coalesce(size, F.lit(1.0)))
     reading = F.when(F.col("measure") < len(_AMOUNTS), shape).otherwise(F.log(size))
+    numbered = F.posexplode(F.array_append("amounts", size)).alias("measure", "amount")
     return (
-        statements.select("*", F.posexplode(F.array_append("amounts", size)).alias("measure", "amount"))
+        statements.select("*", numbered)
         .where(amount.isNotNull())
         .select(*COMPANY_YEAR, "subsector", "measure", reading.alias("reading"))
     )
 
 
 def _z_among_others(count: Column, total: Column, squares: Column, min_others: int) -> Column:
-    """The reading's z-score in its group. It is left out itself, or an outlier would mask itself."""
+    """The reading's z-score among the rest of its group, so that an outlier cannot mask itself."""
     reading, others = F.col("reading"), count - 1
     mean = (total - reading) / others
     variance = (squares - reading**2 - others * mean**2) / (others - 1)

@@ -30,6 +30,7 @@ _SHARES = {
     "total_assets": ["total_equity", "current_assets", "cash_and_equivalents"],
 }
 _MAX_SHARE = 5.0
+_PREDICTED = "predicted_subsector"
 # A subsector needs this share of the training companies to be predicted, so there are at most 500.
 _MIN_CLASS_SHARE = 0.002
 
@@ -65,17 +66,17 @@ def subsector_classifier(facts: DataFrame, companies: DataFrame, output_dir: str
     subsectors = _learnable_subsectors(training)
     if len(subsectors) < 2:
         only = F.lit(subsectors[0] if subsectors else None).cast("string")
-        predicted = examples.withColumn("predicted_subsector", only)
+        predicted = examples.withColumn(_PREDICTED, only)
     else:
         numbering = StringIndexerModel.from_labels(subsectors, "subsector", "label", "skip")
         stages = [
             LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4),
-            IndexToString(inputCol="prediction", outputCol="predicted_subsector", labels=subsectors),
+            IndexToString(labels=subsectors, inputCol="prediction", outputCol=_PREDICTED),
         ]
         model = Pipeline(stages=stages).fit(numbering.transform(training))
         predicted = store_model(model, output_dir, "subsector").transform(examples)
-    placed = predicted.select("ticker", "subsector", "held_out", "predicted_subsector")
-    is_right = F.equal_null("subsector", "predicted_subsector").cast("double")
+    placed = predicted.select("ticker", "subsector", "held_out", _PREDICTED)
+    is_right = F.equal_null("subsector", _PREDICTED).cast("double")
     measures = placed.where("held_out").agg(
         F.count("*").alias("held_out"), F.avg(is_right).alias("accuracy")
     )

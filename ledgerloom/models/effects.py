@@ -38,13 +38,14 @@ def _swings(margins: DataFrame) -> DataFrame:
     """The effect of each subsector and year.
 
     Spark adds up the equations' coefficients, so a subsector of any size reaches `solve` as one row
-    per two years. Each company ties all of its years together with a weight of one over their number.
+    per pair of years. A company ties its years together with a weight of one over their number.
     """
     company = Window.partitionBy("ticker")
     surplus = F.col("gross_margin") - F.avg("gross_margin").over(company)
     weight = 1 / F.size("years")
     coefficients = (
-        margins.withColumns({"surplus": surplus, "years": F.collect_list("fiscal_year").over(company)})
+        margins.withColumn("surplus", surplus)
+        .withColumn("years", F.collect_list("fiscal_year").over(company))
         .withColumn("other_year", F.explode("years"))
         .groupBy(*PEER_GROUP, "other_year")
         .agg(F.sum(weight).alias("tie"), F.sum(F.col("surplus") * weight).alias("surplus"))

@@ -64,7 +64,8 @@ def revenue_trend_forecast(facts: DataFrame, horizon: int = 3, min_years: int =
 def _growth_examples(facts: DataFrame) -> DataFrame:
     """Per company-year with revenue: its growth so far and, as `label`, the next year's."""
     history, year, log_revenue = company_history(), F.col("fiscal_year"), F.log("value")
-    last_step = (log_revenue - F.lag(log_revenue).over(history)) / (year - F.lag(year).over(history))
+    years_apart = year - F.lag(year).over(history)
+    last_step = (log_revenue - F.lag(log_revenue).over(history)) / years_apart
     # A short history says little, so its average is drawn towards zero.
     usual = F.sum("last_growth").over(history) / (F.count("last_growth").over(history) + 1)
     next_step = F.log("actual_revenue") - log_revenue
@@ -113,9 +114,10 @@ def revenue_growth_model(
         "actual_revenue",
         (F.col("base_revenue") * growth).alias("forecast_revenue"),
     )
+    guesses = {"median_log_error": "forecast_revenue", "no_growth_error": "base_revenue"}
     errors = [
         F.percentile_approx(F.abs(F.log(guess) - F.log("actual_revenue")), 0.5).alias(name)
-        for name, guess in [("median_log_error", "forecast_revenue"), ("no_growth_error", "base_revenue")]
+        for name, guess in guesses.items()
     ]
     tested = forecasts.where(F.col("actual_revenue") > 0)
     measures = tested.agg(F.count("*").alias("tested"), *errors)
@@ -158,21 +160,24 @@ def loss_risk_model(
         chance = vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((losses + 1) / (outcomes + 2))
-    risks = future.select("ticker", "forecast_year", "actual_loss", chance.alias("loss_probability"))
+    risks = future.select(
+        "ticker", "forecast_year", "actual_loss", chance.alias("loss_probability")
+    )
     write_summary(_risk_measures(risks), output_dir, "loss_risk_measures")
     return risks
 
 
 def _risk_measures(risks: DataFrame) -> DataFrame:
-    """Per forecast year: the area under the ROC curve, and the squared error beside a constant's."""
+    """Per year: the area under the ROC curve, and the squared error beside that of a constant."""
     tested = risks.where(F.isnotnull("actual_loss"))
     ranked = with_ranks(tested, ["forecast_year"], "loss_probability", spread_by="ticker")
     loss = F.col("actual_loss").cast("double")
     losses, profits, share = F.sum(loss), F.sum(1 - loss), F.avg(loss)
     rank_sum = F.sum(loss * average_rank())
+    pairs_in_order = rank_sum - losses * (losses + 1) / 2
     return ranked.groupBy("forecast_year").agg(
         F.count("*").alias("tested"),
-        F.try_divide(rank_sum - losses * (losses + 1) / 2, losses * profits).alias("area_under_roc"),
+        F.try_divide(pairs_in_order, losses * profits).alias("area_under_roc"),
         F.avg(F.pow(F.col("loss_probability") - loss, 2)).alias("squared_error"),
         (share * (1 - share)).alias("squared_error_of_constant"),
     )

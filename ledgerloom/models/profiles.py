@@ -41,18 +41,19 @@ def ratio_profiles(facts: DataFrame) -> DataFrame:
 def nearest_peers(profiles: DataFrame, count: int = 5) -> DataFrame:
     """Each profile's most similar companies in the same year, whatever their subsector."""
     found = nearest_neighbours(materialize(profiles), "fiscal_year", "ticker", PROFILE, count)
-    return found.selectExpr(*COMPANY_YEAR, "rank AS peer_rank", "neighbour AS peer_ticker", "distance")
+    peers = found.select(*COMPANY_YEAR, "rank", "neighbour", "distance")
+    return peers.withColumnsRenamed({"rank": "peer_rank", "neighbour": "peer_ticker"})
 
 
 def cluster_peer_groups(profiles: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Peer groups by k-means over all years, with each profile's distance from its group's mean."""
     points = materialize(profiles).withColumn("features", array_to_vector(F.array(*PROFILE)))
     if points.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=2e-3, predictionCol="cluster_id")
-        assigned = k_means.fit(points).transform(points)
-    centres = assigned.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in PROFILE])
+        return points.selectExpr(*COMPANY_YEAR, "0 AS cluster_id", "0D AS distance")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=2e-3, predictionCol="cluster_id")
+    assigned = k_means.fit(points).transform(points)
+    means = [F.avg(name).alias(f"mean_{name}") for name in PROFILE]
+    centres = assigned.groupBy("cluster_id").agg(*means)
     distance = F.sqrt(sum(F.pow(F.col(name) - F.col(f"mean_{name}"), 2) for name in PROFILE))
     # There are at most `clusters` centres.
     members = assigned.join(F.broadcast(centres), "cluster_id")
@@ -60,7 +61,7 @@ def cluster_peer_groups(profiles: DataFrame, clusters: int = 8, seed: int = 1) -
 
 
 def ratio_components(profiles: DataFrame) -> DataFrame:
-    """The principal components of the profiles, each signed so that its largest loading is positive.
+    """The profiles' principal components, each signed so that its largest loading is positive.
 
     Spark reduces the profiles to their covariance matrix. Too few distinct profiles to span all
     four directions give no rows.
@@ -74,7 +75,7 @@ def ratio_components(profiles: DataFrame) -> DataFrame:
         for number, (variance, vector) in enumerate(zip(variances[::-1], vectors.T[::-1]), start=1):
             loadings = vector * np.sign(vector[np.abs(vector).argmax()])
             share = variance / variances.sum()
-            rows += [(number, name, value, variance, share) for name, value in zip(PROFILE, loadings)]
+            rows += [(number, *loading, variance, share) for loading in zip(PROFILE, loadings)]
     return literal_table(profiles.sparkSession, rows, _COMPONENT_SCHEMA)
 
 

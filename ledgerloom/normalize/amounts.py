@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
-from ledgerloom.model import US_GAAP, USD
+from ledgerloom.model import USD, US_GAAP
 
 
 def dollar_amounts(datapoints: DataFrame) -> DataFrame:

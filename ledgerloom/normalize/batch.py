@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arithmetic import percentage
 from ledgerloom.functions.provenance import is_computed, is_direct, is_missing
 from ledgerloom.ingest.documents import PARSED, current_documents, with_ticker
-from ledgerloom.ingest.landing import company_outcomes
+from ledgerloom.ingest.landing import company_outcomes, roll_call, write_failures
 from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FiscalYears
 from ledgerloom.normalize.resolution import AnnualScope
 from ledgerloom.normalize.statements import normalize_documents, statement_facts
 from ledgerloom.sources.csv_files import statement_folders, write_statements
 from ledgerloom.sources.document_files import read_bundles, write_bundles
-from ledgerloom.sources.outputs import write_summary, write_table
+from ledgerloom.sources.outputs import write_summary
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder, side_by_side
 
 
-def normalization_summary(outcomes: DataFrame, years: FiscalYears) -> DataFrame:
-    """One row that counts a run's values by provenance and names the companies it skipped.
+def normalization_summary(outcomes: DataFrame, years: FiscalYears, by_name: bool) -> DataFrame:
+    """One row that counts a run's values by provenance, and the companies that it skipped.
 
     `outcomes` has a row per roster company, with its document's `status` and `facts`.
     """
@@ -32,7 +32,7 @@ def normalization_summary(outcomes: DataFrame, years: FiscalYears) -> DataFrame:
     counts = rows.agg(
         *years.as_columns(),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("total_companies"),
-        F.sort_array(F.collect_list(skipped)).alias("companies_skipped"),
+        roll_call("companies_skipped", skipped, by_name),
         F.count("place").alias("total_values_attempted"),
         F.count_if(is_direct()).alias("resolved_directly"),
         F.count_if(is_computed()).alias("resolved_via_fallback"),
@@ -42,19 +42,22 @@ def normalization_summary(outcomes: DataFrame, years: FiscalYears) -> DataFrame:
 
 
 def write_run_outputs(
-    normalized: DataFrame, companies: DataFrame, years: FiscalYears, output_dir: str
+    normalized: DataFrame,
+    companies: DataFrame,
+    years: FiscalYears,
+    output_dir: str,
+    by_name: bool = False,
 ) -> DataFrame:
     """Write the statements, the skipped companies and the summary, and return the summary.
 
     `normalized` is read several times, so it should be stored or materialized.
     """
     outcomes = company_outcomes(companies, normalized)
-    skipped = outcomes.where(F.col("status") != PARSED).select("ticker", "status", "landing_id")
     *_, summary = side_by_side(
         normalized.sparkSession,
         lambda: write_statements(statement_facts(normalized), output_dir),
-        lambda: write_table(skipped, output_dir, "skipped_companies"),
-        lambda: materialize(normalization_summary(outcomes, years)),
+        lambda: write_failures(outcomes, output_dir, "skipped_companies"),
+        lambda: materialize(normalization_summary(outcomes, years, by_name)),
     )
     locations = [F.lit(path).alias(name) for name, path in statement_folders(output_dir).items()]
     located = summary.withColumn("output_files", F.struct(*locations))
@@ -93,4 +96,4 @@ def run_normalization_summary(
     companies = admit_roster(tables.roster, output_dir)
     documents = current_documents(tables.landings, companies)
     normalized = materialize(normalize_documents(documents, tables.tag_map, AnnualScope(years)))
-    return write_run_outputs(normalized, companies, years, output_dir)
+    return write_run_outputs(normalized, companies, years, output_dir, by_name=True)

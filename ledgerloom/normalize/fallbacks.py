@@ -47,10 +47,11 @@ class Fallback:
         return reduce(operator.sub, map(value_of, self.subtract), total)
 
     def fill(self, items: Column) -> Column:
-        """A map of line item to fact, with the target added if it is missing and can be computed."""
+        """Add the target to a map of line item to fact, if it is missing and can be computed."""
         value = self.evaluate(lambda name: items[name]["value"]).try_cast(MONEY)
         fact = items[self.add[0]].withField("value", value)
-        entry = F.create_map(F.lit(self.target), fact.withField("source_tag", F.lit(self.source_tag)))
+        fact = fact.withField("source_tag", F.lit(self.source_tag))
+        entry = F.create_map(F.lit(self.target), fact)
         is_fillable = items[self.target].isNull() & value.isNotNull()
         return F.when(is_fillable, F.map_concat(items, entry)).otherwise(items)
 
@@ -86,7 +87,7 @@ def apply_fallbacks(
     `resolved` has one row per company-year and `line_item`, so the tag map bounds the map's size.
     Its other columns, `value` and `source_tag` among them, make up the fact.
     """
-    fact = F.struct(*[name for name in resolved.columns if name not in [*company_year, "line_item"]])
+    fact = F.struct(*resolved.drop(*company_year, "line_item").columns)
     entry = F.when(F.isnotnull("line_item") & F.isnotnull("value"), F.struct("line_item", fact))
     items = F.map_from_entries(F.collect_list(entry))
     filled = resolved.groupBy(*company_year).agg(items.alias("items"))

@@ -38,7 +38,8 @@ def resolve_statement(
     """
     winners = annual_winners(datapoints, with_helpers(tag_map, fallbacks), value_and_tag(), scope)
     facts = complete_statements(F.col("items"), F.col("fiscal_year"), tag_map).alias("facts")
-    return statement_facts(apply_fallbacks(winners, COMPANY_YEAR, fallbacks).select("ticker", facts))
+    filled = apply_fallbacks(winners, COMPANY_YEAR, fallbacks)
+    return statement_facts(filled.select("ticker", facts))
 
 
 def fallback_lineage(

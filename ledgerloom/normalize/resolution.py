@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import span_days, with_dates
-from ledgerloom.model import ANNUAL_FORM, FACT_KEY, FULL_YEAR_DAYS, US_GAAP, USD, FiscalYears
+from ledgerloom.model import ANNUAL_FORM, FACT_KEY, FULL_YEAR_DAYS, USD, US_GAAP, FiscalYears
 from ledgerloom.normalize.fallbacks import STANDARD_FALLBACKS, with_helpers
 from ledgerloom.operators.selection import Columns, first_per_group, latest_first, nulls_last
 from ledgerloom.sources.tables import InputTables

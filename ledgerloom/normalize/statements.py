@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import with_dates
 from ledgerloom.functions.provenance import MISSING
 from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, flatten_facts, with_facts
-from ledgerloom.model import FACT_COLUMNS, MONEY, FiscalYears
+from ledgerloom.model import FACT_COLUMNS, MONEY
 from ledgerloom.normalize.fallbacks import (
     STANDARD_FALLBACKS,
     Fallback,

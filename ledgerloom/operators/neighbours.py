@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.order_statistics import with_ranks
 
-CURVES = 5
+CURVES = 3
 # A block has between this many points and twice as many, unless its whole group has fewer.
 BLOCK_SIZE = 384
 

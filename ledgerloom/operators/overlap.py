@@ -38,7 +38,8 @@ def overlapping_sets(
     with the smaller set as the owner.
     """
     fingerprint = [F.xxhash64(F.lit(half), *element).alias(half) for half in _ELEMENT]
-    members = memberships.where(F.isnotnull(owner)).select(*fingerprint, F.col(owner).alias("owner"))
+    members = memberships.select(*fingerprint, F.col(owner).alias("owner"))
+    members = members.where(F.isnotnull("owner"))
     shared = materialize(_shared_elements(members.distinct(), min_shared, min_percent))
     quiet, crowded = shared.where(F.col("holders") <= crowd), shared.where(F.col("holders") > crowd)
     if crowded.isEmpty():
@@ -51,7 +52,7 @@ def overlapping_sets(
 
 
 def _shared_elements(members: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Memberships of elements with several `holders`, with the set's `size` and `needed` overlap."""
+    """Memberships of elements with several `holders`, with set `size` and `needed` overlap."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     holders = F.count("*").alias("holders")
     shared = with_group_aggregates(members, _ELEMENT, [holders], "owner", F.col("holders") > 1)

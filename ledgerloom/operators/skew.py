@@ -80,7 +80,7 @@ def with_previous(
     theirs ended.
     """
     carried = F.struct(*columns)
-    piece = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    piece = Window.partitionBy("_stretch", *keys).orderBy(*order)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     linked = rows.withColumn("_stretch", stretch).withColumns(
         {"_within": F.lag(carried).over(piece), "_ending": F.last(carried).over(whole_piece)}

@@ -18,14 +18,17 @@ from ledgerloom.workspace import materialize_as_table, new_folder
 _NOISE = 1e-12
 
 
-def clipped_peer_benchmarks(facts: DataFrame, companies: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def clipped_peer_benchmarks(
+    facts: DataFrame, companies: DataFrame, sigmas: float = 3.0
+) -> DataFrame:
     """Each peer group's net margins after sigma clipping, repeated until it removes nothing.
 
     What is left of a group is always an interval, so a pass stores only one row per group and
     leaves the margins as they are. Groups drop out of the loop as they settle.
     """
     folder = new_folder(facts.sparkSession, "clipping")
-    margins = materialize_as_table(peer_ratios(facts, companies, ["net_margin"]), f"{folder}/margins")
+    margins = peer_ratios(facts, companies, ["net_margin"])
+    margins = materialize_as_table(margins, f"{folder}/margins")
     mean, low, high = F.avg("ratio"), F.min("ratio"), F.max("ratio")
     reach = F.when(low < high, F.stddev_samp("ratio") * (sigmas + _NOISE))
     measures = [

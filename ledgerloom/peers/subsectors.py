@@ -45,7 +45,8 @@ def subsector_rollup(facts: DataFrame, companies: DataFrame) -> DataFrame:
         F.when(F.grouping("subsector") == 1, "all").otherwise("subsector").alias("group_kind"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
-    return totals.select("fiscal_year", "group_kind", "subsector", *measures).fillna({"subsector": ""})
+    subsector = F.coalesce("subsector", F.lit("")).alias("subsector")
+    return totals.select("fiscal_year", "group_kind", subsector, *measures)
 
 
 def subsector_leaders(facts: DataFrame, companies: DataFrame, count: int = 5) -> DataFrame:
@@ -86,7 +87,8 @@ def approx_peer_quantiles(
     estimates = (
         values.groupBy(*group)
         .agg(F.count("*").alias("companies"), sketch.alias("sketch"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "sketch")).alias("pct", "near"))
+        .withColumn("by_percent", F.map_from_arrays(F.lit(list(percents)), "sketch"))
+        .select(*group, "companies", F.explode("by_percent").alias("pct", "near"))
     )
     as_amount = F.col("near").try_cast(MONEY)
     is_large = (value >= _EXACT_AS_DOUBLE) | (value <= -_EXACT_AS_DOUBLE)

@@ -26,7 +26,8 @@ def calendar_year_alignment(
     # A series has one winner per year, so one shuffle can serve both groupings below.
     series = ["ticker", "line_item"]
     reported = winners.where(F.isnotnull("val")).repartition(*series)
-    periods = first_per_group(reported, [*series, "end_date"], ["fiscal_year"], ["val", "start_date"])
+    period = [*series, "end_date"]
+    periods = first_per_group(reported, period, ["fiscal_year"], ["val", "start_date"])
     first_day = F.greatest("start_date", F.expr("make_date(calendar_year, 1, 1)"))
     last_day = F.least("end_date", F.expr("make_date(calendar_year, 12, 31)"))
     days = F.datediff(last_day, first_day) + 1

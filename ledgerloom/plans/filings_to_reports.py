@@ -14,6 +14,7 @@ from ledgerloom.ingest.landing import (
     land_documents,
     raw_table,
     summarize_ingestion,
+    write_failures,
 )
 from ledgerloom.ingest.roster import admit_roster, roster_companies
 from ledgerloom.model import FiscalYears
@@ -25,10 +26,10 @@ from ledgerloom.reports import standard
 from ledgerloom.reports.semantic import publish_semantic_layer
 from ledgerloom.sources.csv_files import export_report
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.warehouse.admission import admit_facts
-from ledgerloom.warehouse.load import load_dimensions, load_facts
-from ledgerloom.warehouse.star import Warehouse
+from ledgerloom.warehouse.admission import admit_companies, admit_facts
+from ledgerloom.warehouse.load import load_warehouse
 from ledgerloom.workspace import new_folder, side_by_side
 
 log = logging.getLogger(__name__)
@@ -85,20 +86,22 @@ class FilingsToReports:
         companies = admit_roster(self._tables.roster, self._output_dir)
         documents = land_documents(self._tables.landings, companies, self._output_dir)
         outcomes = company_outcomes(companies, documents)
+        write_failures(outcomes, self._output_dir, "failed_companies")
         summarize_ingestion(outcomes, self._years, started_at, self._output_dir)
 
     def _normalize(self) -> None:
         documents = raw_table(self._spark, self._output_dir).read()
         table = normalized_table(self._spark, self._output_dir)
-        table.replace(normalize_documents(documents, self._tables.tag_map, AnnualScope(self._years)))
+        scope = AnnualScope(self._years)
+        table.replace(normalize_documents(documents, self._tables.tag_map, scope))
         companies = roster_companies(self._tables.roster)
         write_run_outputs(table.read(), companies, self._years, self._output_dir)
 
     def _load(self) -> None:
-        tag_map = self._tables.tag_map
-        companies = load_dimensions(self.warehouse, self._tables.roster, tag_map)
-        facts = statement_facts(normalized_table(self._spark, self._output_dir).read())
-        load_facts(self.warehouse, admit_facts(facts, companies, tag_map))
+        tag_map, companies = self._tables.tag_map, admit_companies(self._tables.roster)
+        statements = statement_facts(normalized_table(self._spark, self._output_dir).read())
+        facts = admit_facts(statements, companies.accepted, tag_map)
+        load_warehouse(self.warehouse, companies, tag_map, facts)
 
     def _publish(self) -> None:
         publish_semantic_layer(self.warehouse.facts.read(), self.warehouse.companies.read())

@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("ledgerloom")
     if master:

@@ -28,11 +28,13 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and spark.sparkContext.master.partition("[")[0] != "local":
+        """The database that the session names or, in a local session, the embedded one."""
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or EMBEDDED_URL, connections)
+        # More writers than this only queue up for the embedded database's locks.
+        return cls(spark, EMBEDDED_URL, connections=2)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create the table or empty it, keeping its grants and indexes, and insert `rows`."""

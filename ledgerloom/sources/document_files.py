@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.schemas import SCHEMAS
+
 DOCUMENT_SUFFIX = "_companyfacts.json"
-LANDING_SCHEMA = "landing_id bigint, file_name string, landed_at timestamp_ntz, payload string"
 
-_BUNDLE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_BUNDLE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # By default the reader refuses a payload of more than 20 million characters.
+    "maxStringLen": 2**31 - 1,
+}
 
 
 def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,5 +38,5 @@ def write_bundles(landings: DataFrame, output_dir: str) -> None:
 
 
 def read_bundles(spark: SparkSession, output_dir: str) -> DataFrame:
-    reader = spark.read.schema(LANDING_SCHEMA).options(**_BUNDLE_OPTIONS, mode="FAILFAST")
-    return reader.json(f"{output_dir}/document_files")
+    reader = spark.read.options(**_BUNDLE_OPTIONS, mode="FAILFAST")
+    return reader.json(f"{output_dir}/document_files", SCHEMAS["raw_documents"])

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
-from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.tag_map import LINE_ITEM_SCHEMA
 
-log = logging.getLogger(__name__)
-
 
 class Warehouse:
     """The three tables under `<output_dir>/warehouse`."""
@@ -40,19 +35,3 @@ class Warehouse:
             .join(self.line_items.read(), "line_item")
             .select(*FACT_COLUMNS, "company_name", "subsector", "statement_type", "display_name")
         )
-
-
-def control_totals() -> list[Column]:
-    """Aggregates that show whether facts arrived whole: rows, gaps and the exact sum."""
-    return [
-        F.count("*").alias("fact_rows"),
-        F.count_if(F.isnull("value")).alias("null_values"),
-        F.sum("value").cast("decimal(38,4)").alias("value_sum"),
-    ]
-
-
-def reconcile_counts(table: str, expected: int, actual: int) -> bool:
-    """Whether a table holds the rows that were sent to it. A mismatch only warns."""
-    if expected != actual:
-        log.warning("%s holds %d rows, but %d were expected", table, actual, expected)
-    return expected == actual

@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas."""
+"""Where jobs find their input tables."""
 
 from __future__ import annotations
 
@@ -7,28 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.model import MONEY
 from ledgerloom.sources.csv_files import LOSSLESS_CSV
-from ledgerloom.sources.document_files import LANDING_SCHEMA, read_company_files
+from ledgerloom.sources.document_files import read_company_files
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.tag_map import STANDARD_TAG_MAP, TagMap
 
-# Timestamps are UTC and carry no zone, so no result depends on the session's time zone.
-SCHEMAS = {
-    "roster": "entry_id bigint, ticker string, name string, cik bigint, subsector string",
-    "tag_map": "line_item string, statement_type string, display_name string, tags array<string>, "
-    "unit string",
-    "raw_documents": LANDING_SCHEMA,
-    "datapoints": "point_id bigint, ticker string, taxonomy string, tag string, unit string, "
-    f"period_start string, period_end string, val {MONEY}, accn string, fy int, fp string, "
-    "form string, filed string, received_at timestamp_ntz",
-    "statement_rows": "row_id bigint, statement_type string, ticker string, fiscal_year string, "
-    "line_item string, value string, source_tag string",
-    "dim_company": "ticker string, company_name string, subsector string",
-    "fact_financials": f"ticker string, fiscal_year int, line_item string, value {MONEY}, "
-    "source_tag string",
-}
-
 
 @dataclass(frozen=True)
 class InputTables:
@@ -40,9 +25,6 @@ class InputTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def _has(self, name: str) -> bool:
-        return Files(self.spark, self.folder).exists(f"{self.folder}/{name}")
-
     @property
     def roster(self) -> DataFrame:
         """The hand-kept list of companies to process, which may also be kept as `roster.csv`."""
@@ -77,8 +59,17 @@ class InputTables:
 
     @property
     def companies(self) -> DataFrame:
-        return self.read("dim_company")
+        return self._warehouse.companies.read() if self._warehouse else self.read("dim_company")
 
     @property
     def facts(self) -> DataFrame:
-        return self.read("fact_financials")
+        return self._warehouse.facts.read() if self._warehouse else self.read("fact_financials")
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        """The tables that a load left in the folder, so that its output can be the next input."""
+        is_load_output = self._has("warehouse") and not self._has("fact_financials.parquet")
+        return Warehouse(self.spark, self.folder) if is_load_output else None
+
+    def _has(self, name: str) -> bool:
+        return Files(self.spark, self.folder).exists(f"{self.folder}/{name}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom.functions.dates import minute_number
 from ledgerloom.model import FIGURE, MONEY
 from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.operators.skew import with_previous
@@ -59,13 +60,13 @@ def _of_same_figures(history: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _alert_changes(sightings: DataFrame, batch_id: int) -> DataFrame:
-    """Alerts to store or withdraw: those of the batch's new rows and of the rows that follow them."""
+    """Alerts to store or withdraw: those of the batch's new rows and of the rows after them."""
     distinct = sightings.groupBy(*_SIGHTING).agg((F.min("batch") == batch_id).alias("is_new"))
     ordered = with_previous(
         distinct,
         keys=FIGURE,
         order=["received_at", "point_id"],
-        stretch=F.col("received_at").cast("date"),
+        stretch=minute_number("received_at"),
         columns=["point_id", "val", "is_new"],
     )
     is_alert = F.col("val") != F.col("previous.val")

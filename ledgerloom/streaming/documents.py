@@ -10,7 +10,7 @@ from ledgerloom.ingest.documents import CORRUPT, with_status, with_ticker
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.normalize.incremental import normalize_changes, normalized_table
 from ledgerloom.normalize.statements import statement_facts
-from ledgerloom.sources.document_files import LANDING_SCHEMA
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
@@ -20,7 +20,7 @@ from ledgerloom.workspace import new_folder
 
 def corrupt_documents(spark: SparkSession, output_dir: str) -> BatchLog:
     """Every corrupt landing of a company file, current or not."""
-    return BatchLog(spark, f"{output_dir}/quarantine/corrupt_landings", LANDING_SCHEMA)
+    return BatchLog(spark, f"{output_dir}/quarantine/corrupt_landings", SCHEMAS["raw_documents"])
 
 
 def normalize_landings(

@@ -16,8 +16,9 @@ from ledgerloom.functions.metrics import ratios
 from ledgerloom.model import FACT_KEY, MONEY
 from ledgerloom.normalize.amounts import dollar_amounts
 from ledgerloom.normalize.resolution import annual_winners, mapped_datapoints, value_and_tag
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
-from ledgerloom.sources.tables import SCHEMAS, InputTables
+from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import for_each_batch
 from ledgerloom.tag_map import TagMap

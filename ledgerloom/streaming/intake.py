@@ -1,20 +1,23 @@
 """Take the datapoint feed in exactly once, and watch how it flows.
 
-A redelivery can come at any time, so every `point_id` stays in the state store. Use RocksDB for
-it, which keeps that state on disk.
+A redelivery can come at any time, so a state store would have to hold every `point_id` for ever.
+These jobs consult their own stored tables instead. A copy has the `received_at` of its original,
+so only the days that a batch touches need to be read.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import valid_date, with_dates
+from ledgerloom.functions.id_sets import bit_of, word_of
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
-from ledgerloom.sources.tables import SCHEMAS, InputTables
+from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
 from ledgerloom.workspace import cached, new_folder
@@ -22,10 +25,14 @@ from ledgerloom.workspace import cached, new_folder
 CLEAN = "clean"
 LATE_AFTER_DAYS = 7
 
-_CHECKED_SCHEMA = f"{SCHEMAS['datapoints']}, start_date date, end_date date, status string"
+_CHECKED_SCHEMA = (
+    f"{SCHEMAS['datapoints']}, received_date date, start_date date, end_date date, status string"
+)
 _WEEK_AND_FORM = ["week_start", "form"]
+_RECEIPT_KEY = [*_WEEK_AND_FORM, "ticker", "accn", "word"]
 _RECEIPT_SCHEMA = (
-    "week_start date, form string, ticker string, accn string, points bigint, late bigint"
+    "week_start date, form string, ticker string, accn string, word bigint, points bigint, "
+    "late bigint"
 )
 _ACTIVITY_SCHEMA = (
     "week_start date, form string, datapoint_count bigint, filings bigint, companies bigint, "
@@ -33,6 +40,15 @@ _ACTIVITY_SCHEMA = (
 )
 
 
+def _received_date() -> Column:
+    return F.col("received_at").cast("date")
+
+
+def _in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range that `column` has in `rows`. Being constant, it skips other files."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def clean_datapoints(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, f"{output_dir}/datapoints", _CHECKED_SCHEMA)
 
@@ -41,6 +57,13 @@ def unusable_datapoints(spark: SparkSession, output_dir: str) -> BatchLog:
     return BatchLog(spark, f"{output_dir}/quarantine/datapoints", _CHECKED_SCHEMA)
 
 
+def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each new datapoint. An anti join would be moved ahead of dropping the copies."""
+    known = stored.select("point_id", F.lit(True).alias("known"))
+    looked_up = batch.dropDuplicates(["point_id"]).join(known, "point_id", "left")
+    return looked_up.where(F.isnull("known")).drop("known")
+
+
 def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append each datapoint once: to the clean table, or to the quarantine with its fault."""
     clean = clean_datapoints(feed.sparkSession, output_dir)
@@ -53,12 +76,14 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            clean.append(batch.where(F.col("status") == CLEAN), batch_id)
-            unusable.append(batch.where(F.col("status") != CLEAN), batch_id)
+        could_match = (F.col("batch") < batch_id) & _in_range_of(batch, "received_date")
+        stored = clean.read().union(unusable.read()).where(could_match)
+        dated = with_dates(_not_yet_stored(batch, stored), "start_date", "end_date")
+        with cached(dated.withColumn("status", status)) as checked:
+            clean.append(checked.where(F.col("status") == CLEAN), batch_id)
+            unusable.append(checked.where(F.col("status") != CLEAN), batch_id)
 
-    first_seen = with_dates(feed.dropDuplicates(["point_id"]), "start_date", "end_date")
-    return for_each_batch(first_seen.withColumn("status", status), store, output_dir)
+    return for_each_batch(feed.withColumn("received_date", _received_date()), store, output_dir)
 
 
 def weekly_activity(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -68,37 +93,38 @@ def weekly_activity(spark: SparkSession, output_dir: str) -> StoredTable:
 def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Count the datapoints, filings, companies and late arrivals of each week and form.
 
-    Distinct counts cannot be added up, so a batch is reduced to one receipt per filing and week,
-    and only the range of weeks that it touched is counted again from the receipts.
+    Distinct counts cannot be added up. So a batch is reduced to receipts, which hold each filing's
+    ids as bits, and the weeks that it touched are counted again from all of their receipts.
     """
     receipts = BatchLog(feed.sparkSession, f"{output_dir}/receipts", _RECEIPT_SCHEMA)
     activity = weekly_activity(feed.sparkSession, output_dir)
 
+    def merged(rows: DataFrame) -> DataFrame:
+        id_sets = [F.bit_or(name).alias(name) for name in ("points", "late")]
+        return rows.groupBy(*_RECEIPT_KEY).agg(*id_sets)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        per_filing = batch.groupBy(*_WEEK_AND_FORM, "ticker", "accn").agg(
-            F.count("*").alias("points"), F.count_if("is_late").alias("late")
-        )
-        arrived, week = receipts.append(per_filing, batch_id), F.col("week_start")
-        # As constants, the limits let the scan skip the files of other weeks.
-        touched = receipts.read().where(week.between(*arrived.agg(F.min(week), F.max(week)).first()))
+        arrived = receipts.append(merged(batch), batch_id)
+        touched = merged(receipts.read().where(_in_range_of(arrived, "week_start")))
         counts = touched.groupBy(*_WEEK_AND_FORM).agg(
-            F.sum("points").alias("datapoint_count"),
+            F.sum(F.bit_count("points")).alias("datapoint_count"),
             F.count_distinct("ticker", "accn").alias("filings"),
             F.count_distinct("ticker").alias("companies"),
-            F.sum("late").alias("late_count"),
+            F.sum(F.bit_count("late")).alias("late_count"),
         )
         activity.upsert(counts)
 
-    day = F.col("received_at").cast("date")
+    is_late = F.datediff(_received_date(), valid_date("filed")) > LATE_AFTER_DAYS
     arrivals = feed.select(
-        "point_id",
+        F.trunc(_received_date(), "week").alias("week_start"),
+        F.coalesce("form", F.lit("UNKNOWN")).alias("form"),
         "ticker",
         "accn",
-        F.trunc(day, "week").alias("week_start"),
-        F.coalesce("form", F.lit("UNKNOWN")).alias("form"),
-        (F.datediff(day, valid_date("filed")) > LATE_AFTER_DAYS).alias("is_late"),
+        word_of("point_id"),
+        bit_of("point_id").alias("points"),
+        F.when(is_late, bit_of("point_id")).otherwise(0).alias("late"),
     )
-    return for_each_batch(arrivals.dropDuplicates(["point_id"]), store, output_dir)
+    return for_each_batch(arrivals, store, output_dir)
 
 
 def run_stream_ingest_datapoints(
@@ -112,7 +138,7 @@ def run_stream_ingest_datapoints(
         clean_datapoints(spark, output_dir)
         .read()
         .union(unusable_datapoints(spark, output_dir).read())
-        .groupBy(F.col("received_at").cast("date").alias("received_date"), "status")
+        .groupBy("received_date", "status")
         .agg(F.count("*").alias("datapoint_count"))
     )
 

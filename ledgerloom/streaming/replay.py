@@ -21,7 +21,7 @@ def replay(
     output_dir: str,
     file_format: str = "parquet",
 ) -> None:
-    """Stream every row of `table` through `job`, in deliveries that ignore the time order.
+    """Stream every row of `table` through `job`, in deliveries of rising `identity`.
 
     Each delivery is moved into `<output_dir>/inbox`; the job takes it in and stops, and resumes
     from its checkpoint for the next. An interrupted replay carries on where it was, and a live
@@ -30,7 +30,10 @@ def replay(
     spark, options = table.sparkSession, LOSSLESS_CSV if file_format == "csv" else {}
     files, waiting, inbox = Files(spark, output_dir), f"{output_dir}/waiting", f"{output_dir}/inbox"
     if not files.exists(inbox):
-        dealt = table.withColumn("delivery", F.pmod(F.xxhash64(identity), F.lit(DELIVERIES)))
+        shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
+        cuts = table.approxQuantile(identity, shares, relativeError=0.02)
+        delivery = sum(((F.col(identity) > cut).cast("int") for cut in cuts), F.lit(0))
+        dealt = table.withColumn("delivery", delivery)
         dealt.write.save(waiting, file_format, "overwrite", partitionBy="delivery", **options)
         files.make_folder(inbox)
     reader = spark.readStream.options(**options, recursiveFileLookup=True)

@@ -11,8 +11,9 @@ from ledgerloom.model import FACT_KEY, PEER_GROUP
 from ledgerloom.operators.reshape import every_company_year
 from ledgerloom.operators.selection import last_per_group
 from ledgerloom.reports.margins import subsector_medians
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
-from ledgerloom.sources.tables import SCHEMAS, InputTables
+from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
 from ledgerloom.tag_map import TagMap
@@ -70,8 +71,9 @@ class ContinuousLoad:
         """Compute the medians again for the years and subsectors that the batch touched."""
         # Well-formed years lie in 2000..2100, which bounds this list.
         years = sound.agg(F.collect_set("fiscal_year")).first()[0]
-        subsectors = self._companies.join(sound.select("ticker").distinct(), "ticker")
-        touched = subsectors.select("subsector").distinct().select(F.xxhash64("subsector").alias("id"))
+        filers = self._companies.join(sound.select("ticker").distinct(), "ticker")
+        # The hash gives this side a shuffle of its own, so that a large subsector can be split.
+        touched = filers.select("subsector").distinct().select(F.xxhash64("subsector").alias("id"))
         members = self._companies.join(touched, F.xxhash64("subsector") == F.col("id"), "left_semi")
         facts = self.facts.read().where(F.col("fiscal_year").isin(years))
         self.medians.upsert(_medians(facts, members))

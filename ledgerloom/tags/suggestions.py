@@ -18,13 +18,13 @@ from ledgerloom.model import COMPANY_YEAR, FACT_KEY
 from ledgerloom.models.features import store_model
 from ledgerloom.normalize.resolution import AnnualScope, preference_within_tag
 from ledgerloom.operators.selection import first_per_group
-from ledgerloom.operators.skew import join_group_values
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.workspace import materialize, new_folder
 
-MIN_CONFIDENCE = 0.5
+# Below one half, because a person vets each proposal and a missed alias costs more than a look.
+MIN_CONFIDENCE = 0.3
 MIN_COMPANIES = 2
 
 EVIDENCE = ["no_conflict", "continuity", "size_fit", "sign_fit", "name_fit"]
@@ -94,15 +94,17 @@ def _evidence(figures: DataFrame, tag_map: TagMap) -> DataFrame:
         tag_map.where(lambda item, kind=kind: item.is_instant == kind).as_array()["line_item"]
         for kind in (True, False)
     )
-    now, before = F.try_element_at("items", "line_item"), F.try_element_at("earlier_items", "line_item")
+    now = F.try_element_at("items", "line_item")
+    before = F.try_element_at("earlier_items", "line_item")
+    agrees = now.isNull() | (now == value)
     is_steady = F.abs(value / before - 1) <= _STEADY_STEP
     observed = (
-        join_group_values(figures, statements, COMPANY_YEAR, spread_by="tag")
+        figures.join(statements, COMPANY_YEAR, "left")
         .withColumn("line_item", F.explode(F.when(F.col("is_instant"), balances).otherwise(flows)))
         .groupBy("tag", "line_item")
         .agg(
             F.count_if(now.isNull()).alias("gaps_filled"),
-            (F.count_if(now.isNull() | (now == value)) / (F.count("*") + _DOUBT)).alias("no_conflict"),
+            (F.count_if(agrees) / (F.count("*") + _DOUBT)).alias("no_conflict"),
             (F.count_if(is_steady) / (F.count(before) + _DOUBT)).alias("continuity"),
             size.alias("size"),
             negative.alias("negative"),
@@ -148,7 +150,8 @@ def _with_confidence(mapped: DataFrame, unmapped: DataFrame, output_dir: str) ->
     if not 0 < matches < pairs:
         return unmapped.withColumn("confidence", sum(map(F.col, EVIDENCE)) / len(EVIDENCE))
     features = array_to_vector(F.array(*EVIDENCE)).alias("features")
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(mapped.select("label", features))
+    examples = mapped.select("label", features)
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
     model = store_model(model, output_dir, "tag_mapping")
     confidence = vector_to_array(F.col("probability"))[1]
     return model.transform(unmapped.select("*", features)).withColumn("confidence", confidence)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.model import ANNUAL_FORM, US_GAAP, USD
+from ledgerloom.model import ANNUAL_FORM, USD, US_GAAP
 from ledgerloom.operators.order_statistics import descending_rank, with_ranks
 from ledgerloom.sources.outputs import write_table
 from ledgerloom.sources.tables import InputTables
@@ -40,7 +40,7 @@ def unmapped_tag_usage(datapoints: DataFrame, tag_map: TagMap) -> DataFrame:
 def yearly_tag_sketches(datapoints: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the companies and filings of each taxonomy, tag and `fy`."""
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         # The sketch ignores empty text, so it is given a hash of the text instead.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
 

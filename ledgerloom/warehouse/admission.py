@@ -41,7 +41,7 @@ def admit_companies(roster: DataFrame) -> Admission:
     checked = roster.withColumn("reason", first_broken([not_null("cik"), *company_rules()]))
     entries, rejected = _settle_repeats(checked, ["ticker"], "entry_id", "first")
     companies = entries.selectExpr("ticker", "name AS company_name", "subsector")
-    return Admission(roster, companies, rejected)
+    return Admission(roster, materialize(companies), rejected)
 
 
 def admit_statement_rows(
@@ -64,7 +64,8 @@ def check_statement_rows(rows: DataFrame, companies: DataFrame, tag_map: TagMap)
 
 def as_facts(rows: DataFrame) -> DataFrame:
     """Well-formed lines as typed facts with their `row_id`. Halves go away from zero."""
-    typed = {"fiscal_year": F.col("fiscal_year").try_cast("int"), "value": F.col("value").try_cast(MONEY)}
+    types = {"fiscal_year": "int", "value": MONEY}
+    typed = {name: F.col(name).try_cast(kind) for name, kind in types.items()}
     return rows.withColumns(typed).select(*FACT_COLUMNS, "row_id")
 
 

@@ -78,7 +78,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], identity: str) -> DataFra
 
 
 def _records(rows: DataFrame, table: str, identity: str, *columns: Column | str) -> DataFrame:
-    return rows.select(F.lit(table).alias("table_name"), F.col(identity).alias("record_id"), *columns)
+    record = [F.lit(table).alias("table_name"), F.col(identity).alias("record_id")]
+    return rows.select(*record, *columns)
 
 
 def check_primary_keys(roster: DataFrame, statement_rows: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def check_foreign_keys(statement_rows: DataFrame, roster: DataFrame, tag_map: Ta
             F.lit(column).alias("column_name"), F.col(column).alias("unknown_value")
         ).agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
 
-    value = F.col("unknown_value")
-    tickers = usage("ticker").join(roster, value == F.col("ticker"), "left_anti")
+    value, listed = F.col("unknown_value"), roster.select("ticker").distinct()
+    tickers = usage("ticker").join(listed, value == F.col("ticker"), "left_anti")
     return tickers.union(usage("line_item").where(~value.isin(tag_map.names)))
 
 

@@ -9,32 +9,29 @@ from ledgerloom.ingest.roster import require_entries
 from ledgerloom.model import FACT_COLUMNS, STATEMENT_TYPES
 from ledgerloom.sources.csv_files import read_statements, write_statements
 from ledgerloom.sources.outputs import quarantine
-from ledgerloom.sources.tables import SCHEMAS, InputTables
+from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.star import Warehouse
+from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import Admission, admit_companies, admit_statement_rows
-from ledgerloom.warehouse.star import Warehouse, reconcile_counts
+from ledgerloom.warehouse.reconcile import reconcile_counts
 from ledgerloom.workspace import new_folder, side_by_side
 
 
-def load_dimensions(warehouse: Warehouse, roster: DataFrame, tag_map: TagMap) -> DataFrame:
-    """Replace both dimensions, quarantine the rejected roster entries and give the companies."""
-    require_entries(roster)
-    companies = admit_companies(roster)
-    side_by_side(
-        warehouse.spark,
-        lambda: quarantine(companies.rejected, warehouse.output_dir, "roster"),
-        lambda: warehouse.companies.replace(companies.accepted),
-        lambda: warehouse.line_items.replace(tag_map.dimension(warehouse.spark)),
-    )
-    return warehouse.companies.read()
+def load_warehouse(
+    warehouse: Warehouse, companies: Admission, tag_map: TagMap, facts: Admission
+) -> bool:
+    """Replace all three tables with what was admitted and quarantine the rest.
 
-
-def load_facts(warehouse: Warehouse, facts: Admission) -> bool:
-    """Replace the facts, quarantine the rejected rows and tell whether the counts reconcile."""
-    offered, rejected, _ = side_by_side(
+    Tells whether the stored facts reconcile with the rows offered less those rejected.
+    """
+    offered, rejected, *_ = side_by_side(
         warehouse.spark,
         facts.offered.count,
         lambda: quarantine(facts.rejected, warehouse.output_dir, "facts").count(),
+        lambda: quarantine(companies.rejected, warehouse.output_dir, "roster"),
+        lambda: warehouse.companies.replace(companies.accepted),
+        lambda: warehouse.line_items.replace(tag_map.dimension(warehouse.spark)),
         lambda: warehouse.facts.replace(facts.accepted),
     )
     return reconcile_counts("fact_financials", offered - rejected, warehouse.facts.read().count())
@@ -45,11 +42,13 @@ def run_load_warehouse(
 ) -> DataFrame:
     """Load the statement files, the roster and the tag map, replacing the warehouse's contents."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "load")
+    require_entries(tables.roster)
     write_statements(tables.statement_rows, output_dir)
     rows = read_statements(spark, output_dir, SCHEMAS["statement_rows"])
+    companies = admit_companies(tables.roster)
+    facts = admit_statement_rows(rows, companies.accepted, tables.tag_map)
     warehouse = Warehouse(spark, output_dir)
-    companies = load_dimensions(warehouse, tables.roster, tables.tag_map)
-    load_facts(warehouse, admit_statement_rows(rows, companies, tables.tag_map))
+    load_warehouse(warehouse, companies, tables.tag_map, facts)
     return warehouse.described_facts()
 
 

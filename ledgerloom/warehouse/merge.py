@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY
 from ledgerloom.sources.outputs import quarantine
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_companies, admit_statement_rows
-from ledgerloom.warehouse.star import Warehouse
 from ledgerloom.workspace import materialize, new_folder
 
 _HISTORY_SCHEMA = (

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.sources.outputs import quarantine
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import admit_statement_rows
-from ledgerloom.warehouse.star import Warehouse, control_totals
+from ledgerloom.warehouse.reconcile import control_totals
 from ledgerloom.workspace import new_folder
 
 _ATTEMPT_SCHEMA = (
@@ -57,7 +58,9 @@ def run_strict_warehouse_refresh(
     warehouse.facts.replace(tables.facts)
     rows, outcomes = tables.statement_rows, []
     for attempt in (1, 2):
-        violations = refresh_all_or_nothing(warehouse, rows, tables.companies, tables.tag_map, attempt)
+        violations = refresh_all_or_nothing(
+            warehouse, rows, tables.companies, tables.tag_map, attempt
+        )
         faults = violations.count()
         stored = warehouse.facts.read().agg(*control_totals()).first()
         total = stored.value_sum or Decimal(0)

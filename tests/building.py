@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.tag_map import LineItem, TagMap
 
 TAG_MAP = TagMap(
@@ -140,8 +140,8 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         rows = {"tag_map": items, **tables}.get(name, [])
-        table = _arrow(name, rows)
-        pq.write_table(table.drop("unit") if name == "tag_map" else table, folder / f"{name}.parquet")
+        table = _arrow(name, rows).drop(["unit"] if name == "tag_map" else [])
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.schemas import SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -12,7 +12,9 @@ from datetime import date, datetime, timedelta
 from ledgerloom.tag_map import STANDARD_ITEMS
 from tests.building import TAG_MAP, datapoint, document, line, money
 
-TICKERS = ["AAA", "aaa", "AAA ", "", "B,B", 'Q"T', "Ünï", "😀x", "～z", "A/B", "NULL", "_x", "TOOLONGTICKER"]
+TICKERS = [
+    "AAA", "aaa", "AAA ", "", "B,B", 'Q"T', "Ünï", "😀x", "～z", "A/B", "NULL", "_x", "TOOLONGTICKER",
+]
 SUBSECTORS = ["Chips", "Chips", "Chips", "chips", "Chips ", "", "Ré,seaux"]
 CORRUPT_PAYLOADS = [
     None, "", "[]", "null", "7", "{} x", "{}{}", "{},{}", "{}]", "{'facts': {}}", '{"facts": {',
@@ -24,6 +26,7 @@ EMPTY_PAYLOADS = [
 ]
 
 _TAGS = [*TAG_MAP.tags, "LiabilitiesNoncurrent", "Stray", "stray", "Other"]
+_OTHER_FORMS = ["10-Q", "10-Q", "10-K/A", "10-K/A", "10-k", "UNKNOWN", None]
 _BAD_DATES = [None, "", "2021", "2021-02-30", "2021-09-30T00:00", " 2021-09-30", "2021-09-30\n"]
 _AMOUNTS = [0, 1, 57, 100, 100, 200, 300, 800, 800, -100, -57, "0.5", "1234.25", 10**14]
 
@@ -55,7 +58,7 @@ def _datapoint(rng: random.Random, point_id: int, ticker: str) -> dict:
         period_end=_date_text(rng, end),
         accn=_usually(rng, f"a-{year}", [None, "", "b"]),
         fy=_usually(rng, year, [None, 2011]),
-        form=_usually(rng, "10-K", ["10-Q", "10-Q", "10-K/A", "10-K/A", "10-k", "UNKNOWN", None], 0.4),
+        form=_usually(rng, "10-K", _OTHER_FORMS, odds=0.4),
         filed=_date_text(rng, filed),
         received_at=datetime.combine(filed, datetime.min.time()) + delay,
     )
@@ -80,7 +83,8 @@ def _landings(rng: random.Random) -> list[dict]:
         points = [_datapoint(rng, 0, "") for _ in range(400)]
         for _ in range(rng.choice([0, 1, 1, 2, 4])):
             sound = document(rng.choices(points, k=400), indent=rng.choice([None, 1]))
-            landed_at = datetime(2025, 1, 1) + timedelta(microseconds=rng.choice([-10**13, -1, 0, 1]))
+            offset = timedelta(microseconds=rng.choice([-(10**13), -1, 0, 1]))
+            landed_at = datetime(2025, 1, 1) + offset
             payload = _usually(rng, sound, CORRUPT_PAYLOADS + EMPTY_PAYLOADS, odds=0.35)
             landings.append({"file_name": name, "landed_at": landed_at, "payload": payload})
     shuffled = rng.sample(landings, len(landings))
@@ -112,7 +116,7 @@ def _statement_rows(rng: random.Random) -> list[dict]:
             statement_type=_usually(rng, "income_statement", ["balance_sheet", "", "a/b=c"]),
             ticker=_usually(rng, f"T{rng.randint(0, 35)}", [*TICKERS, None], odds=0.3),
             fiscal_year=_usually(rng, str(rng.randint(2021, 2024)), years),
-            line_item=_usually(rng, rng.choice(TAG_MAP.names), [None, "", "Total_revenue", "i" * 51]),
+            line_item=_usually(rng, rng.choice(TAG_MAP.names), [None, "", "Net_income", "i" * 51]),
             source_tag=_usually(rng, "Tag", [None, "", 'a,"b"\r\nc ', "t" * 150, "t" * 151]),
         )
         for row_id in rng.sample(range(10_000), 2_000)
@@ -126,7 +130,7 @@ def _facts(rng: random.Random) -> list[dict]:
             "ticker": ticker,
             "fiscal_year": year,
             "line_item": item,
-            "value": money(_usually(rng, rng.choice(_AMOUNTS[:-1]), [None, None, None, 10**6], 0.2)),
+            "value": money(_usually(rng, rng.choice(_AMOUNTS[:-1]), [None] * 3 + [10**6], 0.2)),
             "source_tag": _usually(rng, "Tag", tags, odds=0.3),
         }
         for ticker in [*TICKERS, *map("T{}".format, range(10, 90))]

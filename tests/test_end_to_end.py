@@ -11,6 +11,7 @@ from ledgerloom.model import FiscalYears
 from ledgerloom.plans import filings_to_reports
 from ledgerloom.plans.filings_to_reports import FilingsToReports
 from ledgerloom.reports.semantic import PEER_COMPARISON_VIEW
+from ledgerloom.reports.standard import run_core_ratios
 
 
 def test_a_failed_run_resumes_at_the_stage_that_failed(spark, tiny_dir, out, monkeypatch):
@@ -18,12 +19,14 @@ def test_a_failed_run_resumes_at_the_stage_that_failed(spark, tiny_dir, out, mon
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(filings_to_reports, "load_facts", fail)
+        patch.setattr(filings_to_reports, "load_warehouse", fail)
         FilingsToReports(spark, tiny_dir, out).run()
     assert FilingsToReports(spark, tiny_dir, out).run(resume=True) == ["load", "publish", "report"]
     reports = {path.name for path in Path(out, "reports").iterdir()}
     assert reports == {"cash_flow_analysis", "core_ratios", "trend_analysis", "peer_ranking"}
 
+    assert run_core_ratios(spark, out).count() > 0
+
     spark.catalog.dropTempView(PEER_COMPARISON_VIEW)
     assert FilingsToReports(spark, tiny_dir, out).run(resume=True) == []
     assert spark.catalog.tableExists(PEER_COMPARISON_VIEW)

@@ -35,7 +35,8 @@ def test_rounded_ratio_agrees_with_exact_fractions_around_halves(spark):
     pairs = []
     for _ in range(2_000):
         scale = rng.choice([-1, 1]) * rng.randint(1, 10**8)
-        pairs.append(((2 * rng.randint(-9999, 9999) + 1) * scale + rng.randint(-1, 1), 20_000 * scale))
+        half = 2 * rng.randint(-9999, 9999) + 1
+        pairs.append((half * scale + rng.randint(-1, 1), 20_000 * scale))
 
     def exact(top, bottom):
         quotient = Fraction(top, bottom) * 10_000
@@ -55,7 +56,8 @@ def test_ratio_has_no_negative_zero(spark):
 
 def test_round_fraction_sees_through_floating_point_noise(spark):
     values = [(0.40125 - 0.3,), (0.3 - 0.40125,), (0.1012499,), (None,)]
-    assert evaluate(spark, round_fraction("x"), values, "x double") == [0.1013, -0.1013, 0.1012, None]
+    found = evaluate(spark, round_fraction("x"), values, "x double")
+    assert found == [0.1013, -0.1013, 0.1012, None]
 
 
 def test_percentage_takes_halves_to_even(spark):
@@ -72,9 +74,10 @@ def test_clip_keeps_null(spark):
 def test_only_whole_real_dates_are_valid(spark):
     valid = ["2021-09-30", "2021-9-30", "2020-2-29"]
     invalid = [None, "", "2021", "2021-09", "2021-02-29", "2021-09-30T00:00", " 2021-09-30"]
-    invalid += ["2021-09-30\n", "2021-09-3 ", "2021-09-3T", "02021-9-30", "0000-01-01", "٢٠٢١-09-30"]
+    invalid += ["2021-09-30\n", "2021-09-3 ", "2021-09-3T", "02021-9-30", "0000-01-01", "٢٠٢١-9-30"]
     found = evaluate(spark, valid_date("x"), [(text,) for text in valid + invalid], "x string")
-    assert found == [date(2021, 9, 30), date(2021, 9, 30), date(2020, 2, 29)] + [None] * len(invalid)
+    assert found[:3] == [date(2021, 9, 30), date(2021, 9, 30), date(2020, 2, 29)]
+    assert found[3:] == [None] * len(invalid)
 
 
 def test_a_year_range_cannot_run_backwards():

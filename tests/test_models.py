@@ -51,8 +51,10 @@ def test_loss_probabilities_separate_later_losses(spark, small_dir, out):
     lost = tested.actual_loss.astype(float)
     assert area_under_roc(tested) >= 0.85
     assert ((tested.loss_probability - lost) ** 2).mean() < lost.var(ddof=0)
-    written = {row["forecast_year"]: row["area_under_roc"] for row in read_json(f"{out}/loss_risk_measures")}
-    assert written == pytest.approx({y: area_under_roc(rows) for y, rows in tested.groupby("forecast_year")})
+    measures = read_json(f"{out}/loss_risk_measures")
+    written = {row["forecast_year"]: row["area_under_roc"] for row in measures}
+    by_year = {year: area_under_roc(rows) for year, rows in tested.groupby("forecast_year")}
+    assert written == pytest.approx(by_year)
     assert LogisticRegressionModel.load(f"{out}/models/loss_risk").numClasses == 2
 
 
@@ -63,7 +65,8 @@ def test_forecasts_do_not_look_ahead(spark, tiny_dir, out, model):
         return dict(rows_of(result, "ticker", result.columns[-1]))
 
     facts = InputTables(spark, tiny_dir).facts
-    assert forecasts_for_2022(facts) == pytest.approx(forecasts_for_2022(facts.where("fiscal_year <= 2021")))
+    without_future = facts.where("fiscal_year <= 2021")
+    assert forecasts_for_2022(facts) == pytest.approx(forecasts_for_2022(without_future))
 
 
 def test_the_classifier_beats_naming_the_largest_subsector(spark, large_dir, out):
@@ -79,7 +82,8 @@ def test_the_classifier_beats_naming_the_largest_subsector(spark, large_dir, out
 
 @pytest.fixture(scope="module")
 def points(small_dir):
-    return duck(small_dir).sql(plain_sql("models/ratio_profiles")).df().set_index(["ticker", "fiscal_year"])
+    table = duck(small_dir).sql(plain_sql("models/ratio_profiles")).df()
+    return table.set_index(["ticker", "fiscal_year"])
 
 
 def test_profiles_agree_with_their_sql(spark, hostile_dir):
@@ -108,7 +112,8 @@ def test_clusters_are_tight_and_settled(spark, small_dir, points):
 
 def test_components_rebuild_the_covariance_matrix(spark, small_dir, points):
     result = profiles.run_ratio_components(spark, small_dir).toPandas()
-    vectors = result.pivot(index="metric", columns="component", values="loading").loc[points.columns]
+    loadings = result.pivot(index="metric", columns="component", values="loading")
+    vectors = loadings.loc[points.columns]
     variances = result.groupby("component").component_variance.first()
     np.testing.assert_allclose((vectors * variances) @ vectors.T, points.cov(), atol=1e-12)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(4), atol=1e-12)
@@ -120,7 +125,8 @@ def test_components_rebuild_the_covariance_matrix(spark, small_dir, points):
 def test_tags_hidden_from_the_map_are_proposed_again(spark, small_dir, out):
     tables = InputTables(spark, small_dir)
     hidden = {item.tags[-1]: item.name for item in tables.tag_map if len(item.tags) > 1}
-    shorter = TagMap(tuple(replace(item, tags=item.tags[:-1] or item.tags) for item in tables.tag_map))
+    shortened = [replace(item, tags=item.tags[:-1] or item.tags) for item in tables.tag_map]
+    shorter = TagMap(tuple(shortened))
     suggestions = suggest_tag_mappings(tables.datapoints, shorter, out)
     proposed = dict(rows_of(suggestions.where("is_proposed"), "tag", "line_item"))
     assert len(hidden) >= 5
@@ -148,7 +154,8 @@ def test_unit_errors_rank_as_the_most_unusual_statements(spark):
         ("T3", 2021, "total_assets", 1),
         ("T7", 2022, OVERALL_SIZE, 1),
     ]
-    assert rows_of(scores.where("ticker = 'UNLISTED'"), "anomaly_score", "peer_score") == [(0, None)]
+    unlisted = scores.where("ticker = 'UNLISTED'")
+    assert rows_of(unlisted, "anomaly_score", "peer_score") == [(0, None)]
 
 
 @pytest.mark.parametrize("name", [*MODEL_JOBS, "suggest_tag_mappings"])

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.audits.resolution import tag_map_backfill
 from ledgerloom.ingest.documents import with_status, with_ticker
@@ -23,6 +24,7 @@ from ledgerloom.normalize.incremental import (
 )
 from ledgerloom.normalize.resolution import resolve_annual
 from ledgerloom.normalize.statements import normalize_documents, statement_facts
+from ledgerloom.sources.document_files import read_bundles, write_bundles
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import STANDARD_TAG_MAP, LineItem, TagMap
 from tests.building import (
@@ -50,7 +52,7 @@ RESOLUTION_CASES = {
     "330 days": ([(1, {"period_end": "2020-11-26"})], 1),
     "380 days": ([(1, {"period_end": "2021-1-15"})], 1),
     "381 days": ([(1, {"period_end": "2021-1-16"})], None),
-    "comparative and quarter": ([(90, LAST_YEAR), (30, {"period_start": "2020-10-01"}), (100, {})], 100),
+    "shorter and older": ([(90, LAST_YEAR), (30, {"period_start": "2020-10-01"}), (100, {})], 100),
     "refiled": ([(105, {"filed": "2021-06-01"}), (100, {})], 100),
     "no filing date": ([(1, {"filed": None}), (2, {})], 2),
     "full tie": ([(7, {}), (8, {})], 7),
@@ -63,7 +65,8 @@ RESOLUTION_CASES = {
 
 
 def filing(**values_by_tag):
-    return [datapoint(n, value, tag=tag, accn=tag) for n, (tag, value) in enumerate(values_by_tag.items())]
+    figures = enumerate(values_by_tag.items())
+    return [datapoint(n, value, tag=tag, accn=tag) for n, (tag, value) in figures]
 
 
 def normalize(spark, points_by_ticker):
@@ -74,7 +77,7 @@ def normalize(spark, points_by_ticker):
 
 def test_feed_and_documents_resolve_each_case_alike(spark):
     points = {
-        name: [datapoint(n, value, ticker=name, **changes) for n, (value, changes) in enumerate(case)]
+        name: [datapoint(n, val, ticker=name, **changes) for n, (val, changes) in enumerate(case)]
         for name, (case, _) in RESOLUTION_CASES.items()
     }
     expected = {name: value for name, (_, value) in RESOLUTION_CASES.items() if value}
@@ -101,8 +104,9 @@ def test_fallbacks_chain_but_never_replace_or_guess(spark):
 
 
 def test_a_user_can_add_a_fallback_rule(spark):
-    rules = [*STANDARD_FALLBACKS, Fallback("cost_of_revenue", ("total_revenue",), ("gross_profit",))]
-    filled = fallback_lineage(frame(spark, "datapoints", filing(Sales=100, Gross=30)), TAG_MAP, rules)
+    own_rule = Fallback("cost_of_revenue", ("total_revenue",), ("gross_profit",))
+    feed = frame(spark, "datapoints", filing(Sales=100, Gross=30))
+    filled = fallback_lineage(feed, TAG_MAP, [*STANDARD_FALLBACKS, own_rule])
     assert rows_of(filled, "value", "source_tag", "accession_number") == [
         (70, "COMPUTED: total_revenue - gross_profit", "Sales")
     ]
@@ -116,7 +120,8 @@ def test_backfill_shows_what_an_edit_adds_changes_and_removes(spark):
             *TAG_MAP.where(lambda item: item.name == "gross_profit"),
         )
     )
-    points = [*filing(Sales=1, Revenues=2, Costs=3, Gross=4), datapoint(9, 5, tag="Eps", unit="USD/shares")]
+    points = filing(Sales=1, Revenues=2, Costs=3, Gross=4)
+    points.append(datapoint(9, 5, tag="Eps", unit="USD/shares"))
     changes = tag_map_backfill(frame(spark, "datapoints", points), TAG_MAP, edited)
     assert rows_of(changes, "line_item", "old_value", "new_value") == [
         ("cost_of_revenue", 3, None),
@@ -132,6 +137,14 @@ def test_only_one_complete_json_object_is_sound(spark):
     assert {payload for (payload,) in rows_of(sound, "payload")} == set(EMPTY_PAYLOADS)
 
 
+def test_a_very_large_document_survives_being_laid_out(spark, out):
+    landings = frame(spark, "raw_documents", [landing(1, "AAA", None)])
+    large = landings.withColumn("payload", F.repeat(F.lit('é\r\n"x'), 5_000_000))
+    write_bundles(large, out)
+    checksum = F.sha2("payload", 256)
+    assert read_bundles(spark, out).select(checksum).collect() == large.select(checksum).collect()
+
+
 @pytest.fixture
 def inputs(spark, tmp_path):
     tickers = ["GOOD", "EMPTY", "BROKEN", "ABSENT", None]
@@ -152,7 +165,8 @@ def test_landing_quarantines_and_can_be_repeated(spark, inputs, out):
     first = rows_of(run_land_raw_documents(spark, inputs, out))
     assert rows_of(run_land_raw_documents(spark, inputs, out)) == first
     assert rows_of(raw_table(spark, out).read(), "landing_id") == [(1,), (3,), (5,)]
-    assert rows_of(spark.read.parquet(f"{out}/quarantine/corrupt_documents"), "landing_id") == [(5,)]
+    corrupt = spark.read.parquet(f"{out}/quarantine/corrupt_documents")
+    assert rows_of(corrupt, "landing_id") == [(5,)]
     assert rows_of(spark.read.parquet(f"{out}/quarantine/incomplete_entries"), "entry_id") == [(4,)]
 
 
@@ -170,7 +184,9 @@ def test_a_rerun_replaces_the_statements_and_the_summary(spark, inputs, out):
     facts = run_normalize_financials(spark, inputs, out, FiscalYears(2020, 2020))
     [summary] = read_json(f"{out}/normalization_summary")
     assert facts.count() == summary["total_values_attempted"] == 2 * len(TAG_MAP.names)
-    assert summary["companies_skipped"] == ["ABSENT", "BROKEN"]
+    assert summary["companies_skipped_count"] == 2
+    skipped = rows_of(spark.read.parquet(f"{out}/skipped_companies"), "ticker", "status")
+    assert skipped == [("ABSENT", "absent"), ("BROKEN", "corrupt")]
     files = Path(summary["output_files"]["income_statement"]).glob("*.csv")
     lines = {line for path in files for line in path.read_text().splitlines()}
     assert not any(",2019," in line for line in lines)
@@ -184,7 +200,7 @@ def test_a_rerun_replaces_the_statements_and_the_summary(spark, inputs, out):
 def test_a_roster_file_and_a_download_folder_are_enough(spark, out, tmp_path):
     folder = tmp_path / "downloads"
     (folder / "raw").mkdir(parents=True)
-    (folder / "roster.csv").write_text('entry_id,ticker,name,cik,subsector\n1,A B,"A, Inc.",7,Chips')
+    (folder / "roster.csv").write_text('entry_id,ticker,name,cik,subsector\n1,A B,"A, Co",7,Chips')
     (folder / "raw/A B_companyfacts.json").write_text(document(filing(Revenues=100), indent=2))
     (folder / "raw/notes.json").write_text("{}")
     facts = run_normalize_financials(spark, str(folder), out).dropna()

@@ -79,7 +79,8 @@ def test_group_aggregates_reach_every_row_once(values, groups):
 
 def test_previous_row_is_found_across_stretches(spark):
     times = {"hot": sorted(random.Random(1).sample(range(500), 120)), "lone": [7]}
-    rows = literal_table(spark, [(key, t) for key in times for t in times[key]], "key string, t int")
+    events = [(key, t) for key in times for t in times[key]]
+    rows = literal_table(spark, events, "key string, t int")
     found = with_previous(rows, ["key"], ["t"], F.floor(F.col("t") / 10), ["t"])
     expected = [(key, t, before) for key in times for before, t in pairwise([None, *times[key]])]
     assert rows_of(found, "key", "t", "previous.t") == sorted(expected, key=repr)
@@ -125,7 +126,8 @@ def test_neighbours_are_nearly_all_the_true_ones(spark):
         "alone": np.zeros((1, 4)),
     }
     rows = [(name, n, *point) for name, cloud in clouds.items() for n, point in enumerate(cloud)]
-    points = literal_table(spark, rows, "name string, id int, a double, b double, c double, d double")
+    schema = "name string, id int, a double, b double, c double, d double"
+    points = literal_table(spark, rows, schema)
     found = defaultdict(list)
     for name, n, *neighbour in nearest_neighbours(points, "name", "id", "abcd", 5).collect():
         found[name, n].append(neighbour)

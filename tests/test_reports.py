@@ -7,7 +7,12 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.reports import semantic
-from ledgerloom.reports.standard import cash_flow_analysis, peer_ranking, run_core_ratios, trend_analysis
+from ledgerloom.reports.standard import (
+    cash_flow_analysis,
+    peer_ranking,
+    run_core_ratios,
+    trend_analysis,
+)
 from ledgerloom.sources.csv_files import export_report
 from tests.building import company, frame, rows_of, statement
 
@@ -67,7 +72,8 @@ def test_the_report_anchors_compound_growth_and_the_view_does_not(spark):
 
 
 def test_growth_keeps_the_divisors_sign_and_skips_absent_years(spark):
-    tables = warehouse_of(spark, statement("A", 2019, net_income=-50), statement("A", 2022, net_income=100))
+    loss, recovery = statement("A", 2019, net_income=-50), statement("A", 2022, net_income=100)
+    tables = warehouse_of(spark, loss, recovery)
     growth = rows_of(trend_analysis(*tables), "fiscal_year", "net_income_yoy_growth")
     assert growth == [(2019, None), (2022, -3)]
 
@@ -76,7 +82,8 @@ def test_a_missing_margin_is_unranked_but_counts_as_a_peer(spark):
     profits = {"A": 10, "B": 20, "C": 40, "D": None}
     statements = [statement(t, 2020, total_revenue=100, gross_profit=p) for t, p in profits.items()]
     ranking = peer_ranking(*warehouse_of(spark, *statements)).collect()
-    assert [row.gross_margin_percentile_in_subsector for row in ranking] == [0, 0.3333, 0.6667, None]
+    percentiles = [row.gross_margin_percentile_in_subsector for row in ranking]
+    assert percentiles == [0, 0.3333, 0.6667, None]
     assert [row.gross_margin_variance_vs_subsector for row in ranking] == [-0.1, 0, 0.2, None]
     assert {row.subsector_median_gross_margin for row in ranking} == {0.2}
 
@@ -86,7 +93,7 @@ def test_publishing_again_replaces_the_views(spark):
     semantic.publish_semantic_layer(*warehouse_of(spark, statement("OLD", 2020, **margins)))
     statements = [statement(ticker, 2020, **margins) for ticker in "ABC"]
     semantic.publish_semantic_layer(*warehouse_of(spark, *statements, alone="C"))
-    flags = spark.sql(f"SELECT ticker, peer_comparison_available FROM {semantic.PEER_COMPARISON_VIEW}")
+    flags = spark.sql("SELECT ticker, peer_comparison_available FROM semantic_peer_comparison")
     assert rows_of(flags) == [("A", True), ("B", True), ("C", False)]
     views = [semantic.FINANCIALS_VIEW, semantic.METRICS_VIEW, semantic.MEDIANS_VIEW]
     assert [spark.table(view).count() for view in views] == [3, 3, 2]

@@ -107,12 +107,14 @@ def test_quantile_estimates_are_group_values_near_the_right_rank(spark):
         group = sorted(ordered[row.subsector])
         places = [place for place, value in enumerate(group, start=1) if value == row.estimate]
         assert row.companies == len(group)
-        assert min(abs(place - len(group) * row.pct / 100) for place in places) <= len(group) / 100 + 1
+        target = len(group) * row.pct / 100
+        assert min(abs(place - target) for place in places) <= len(group) / 100 + 1
 
 
 def test_tag_reach_is_close_to_the_exact_counts(spark, data_dir):
     exact = duck(data_dir).sql(
-        "SELECT taxonomy, tag, count(DISTINCT ticker), count(DISTINCT accn) FROM datapoints GROUP BY ALL"
+        "SELECT taxonomy, tag, count(DISTINCT ticker), count(DISTINCT accn) "
+        "FROM datapoints GROUP BY ALL"
     )
     estimates = sorted(rows_of(run_approx_tag_reach(spark, data_dir)))
     for estimate, truth in zip(estimates, sorted(exact.fetchall()), strict=True):

@@ -11,10 +11,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.normalize.incremental import normalized_table
 from ledgerloom.normalize.statements import statement_facts
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming import alerts, documents, figures, intake
 from ledgerloom.streaming.statements import ContinuousLoad
-from tests.building import TAG_MAP, company, datapoint, document, frame, landing, line, rows_of, statement
+from tests.building import (
+    TAG_MAP,
+    company,
+    datapoint,
+    document,
+    frame,
+    landing,
+    line,
+    rows_of,
+    statement,
+)
 
 
 @pytest.fixture
@@ -35,7 +45,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
     def deliver(job, table, rows, crash=False):
         frame(spark, table, rows).write.parquet(inbox, mode="append")
-        writer = job(spark.readStream.schema(SCHEMAS[table]).parquet(inbox)).trigger(availableNow=True)
+        stream = spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+        writer = job(stream).trigger(availableNow=True)
         if crash:
             crashes.append(OSError("stopped"))
             with pytest.raises(StreamingQueryException, match="stopped"):
@@ -53,7 +64,8 @@ def test_each_datapoint_is_stored_exactly_once(spark, deliver, out):
     job = partial(intake.ingest_datapoints, output_dir=out)
     first = [datapoint(1, 1), datapoint(1, 1), datapoint(2, None)]
     deliver(job, "datapoints", first)
-    deliver(job, "datapoints", [*first, datapoint(3, 1), datapoint(4, 1, period_start="x")], crash=True)
+    second = [*first, datapoint(3, 1), datapoint(4, 1, period_start="x")]
+    deliver(job, "datapoints", second, crash=True)
     assert rows_of(intake.clean_datapoints(spark, out).read(), "point_id") == [(1,), (3,)]
     unusable = intake.unusable_datapoints(spark, out).read()
     assert rows_of(unusable, "point_id", "status") == [(2, "no_value"), (4, "bad_start")]
@@ -63,7 +75,8 @@ def test_late_rows_count_in_their_own_week(spark, deliver, out):
     job = partial(intake.monitor_activity, output_dir=out)
     first = [datapoint(1, 1, received_at=on_day(21)), datapoint(2, 1, received_at=on_day(23))]
     deliver(job, "datapoints", first)
-    deliver(job, "datapoints", [*first, datapoint(3, 1, received_at=on_day(15), accn="b")], crash=True)
+    late = datapoint(3, 1, received_at=on_day(15), accn="b")
+    deliver(job, "datapoints", [*first, late], crash=True)
     weeks = intake.weekly_activity(spark, out).read().orderBy("week_start").collect()
     assert [(row.week_start.day, *row[2:]) for row in weeks] == [(15, 2, 2, 1, 0), (22, 1, 1, 1, 1)]
 
@@ -96,7 +109,9 @@ def test_a_late_row_can_withdraw_an_alert(spark, deliver, out):
 
 def test_an_older_document_cannot_undo_a_newer_corrupt_one(spark, deliver, out):
     companies = frame(spark, "dim_company", [company("AAA"), company("BBB")])
-    job = partial(documents.normalize_landings, companies=companies, tag_map=TAG_MAP, output_dir=out)
+    job = partial(
+        documents.normalize_landings, companies=companies, tag_map=TAG_MAP, output_dir=out
+    )
     sound = document([datapoint(1, 10)])
     deliver(job, "raw_documents", [landing(1, "AAA", sound, 2022), landing(2, "BBB", sound, 2022)])
     deliver(job, "raw_documents", [landing(3, "AAA", "[]", 2025)], crash=True)
@@ -108,7 +123,7 @@ def test_an_older_document_cannot_undo_a_newer_corrupt_one(spark, deliver, out):
 
 def test_the_highest_row_id_wins_whenever_it_arrives(spark, deliver, out):
     companies = frame(spark, "dim_company", [company("AAA"), company("BBB", "Robots")])
-    start = [*statement("AAA", 2023, total_revenue=100, gross_profit=50), *statement("BBB", 2020, x=1)]
+    start = statement("AAA", 2023, total_revenue=100, gross_profit=50) + statement("BBB", 2020, x=1)
     load = ContinuousLoad(companies, TAG_MAP, out)
     load.start_from(frame(spark, "fact_financials", start))
     deliver(load.writer, "statement_rows", [line(9, "200"), line(10, "n/a")], crash=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.sources import stored_table
 from ledgerloom.sources.database import CREDENTIAL_VARIABLES, Database
 from ledgerloom.sources.literals import literal_table
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.load import run_load_warehouse
@@ -22,9 +23,8 @@ from ledgerloom.warehouse.merge import (
     run_merge_statement_rows,
 )
 from ledgerloom.warehouse.publish import publish_to_database, run_publish_to_database
-from ledgerloom.warehouse.reconcile import run_reconcile_load
+from ledgerloom.warehouse.reconcile import reconcile_counts, run_reconcile_load
 from ledgerloom.warehouse.refresh import refresh_all_or_nothing, refresh_fiscal_year
-from ledgerloom.warehouse.star import Warehouse, reconcile_counts
 from tests.building import TAG_MAP, company, entry, frame, line, rows_of, statement, write_inputs
 
 SCHEMA = "id int, year int, text string"
@@ -40,8 +40,10 @@ def table(spark, out):
 def test_changes_of_every_kind_apply_in_order(spark, table):
     before = table.read()
     table.upsert(literal_table(spark, [(1, 2020, "new"), (5, 2021, "lost")], SCHEMA))
-    table.replace_partition(2021, literal_table(spark, [(7, 2021, "d"), (9, 2020, "ignored")], SCHEMA))
-    marked = literal_table(spark, [(2, 2020, "", True), (8, 2021, "e", False)], f"{SCHEMA}, gone boolean")
+    reloaded = [(7, 2021, "d"), (9, 2020, "ignored")]
+    table.replace_partition(2021, literal_table(spark, reloaded, SCHEMA))
+    changes = [(2, 2020, "", True), (8, 2021, "e", False)]
+    marked = literal_table(spark, changes, f"{SCHEMA}, gone boolean")
     table.upsert(marked, remove_if="gone")
     assert rows_of(table.read()) == [(1, 2020, "new"), (7, 2021, "d"), (8, 2021, "e")]
     assert rows_of(before, "text") == [("a",), ("b",), ("c",)]
@@ -50,11 +52,13 @@ def test_changes_of_every_kind_apply_in_order(spark, table):
 def test_a_write_that_stops_midway_is_never_seen(spark, table):
     contents = rows_of(table.read())
     text = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise("x").alias("text")
-    failing = spark.range(4, numPartitions=4).select(F.col("id").cast("int"), F.lit(2020).alias("year"), text)
+    ids = spark.range(4, numPartitions=4)
+    failing = ids.select(F.col("id").cast("int"), F.lit(2020).alias("year"), text)
     for write in (table.replace, table.upsert):
         with pytest.raises(Exception, match="stopped"):
             write(failing)
-    unmarked = failing.where("id < 3").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = failing.where("id < 3").write
+    unmarked = unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{table.path}/00000009-all")
     assert rows_of(table.read()) == contents
     table.upsert(literal_table(spark, [(3, 2020, "d")], SCHEMA))
@@ -72,7 +76,12 @@ def test_many_changes_are_folded_into_one_copy(spark, table, monkeypatch):
 @pytest.fixture
 def inputs(spark, tmp_path):
     tables = {
-        "roster": [entry(1, "AAA", name="Renamed"), entry(2, "AAA"), entry(3, "NEW"), entry(4, None)],
+        "roster": [
+            entry(1, "AAA", name="Renamed"),
+            entry(2, "AAA"),
+            entry(3, "NEW"),
+            entry(4, None),
+        ],
         "dim_company": [company("AAA"), company("AAA ")],
         "fact_financials": [
             *statement("AAA", 2022, total_revenue=1, net_income=None),
