@@ -86,5 +86,5 @@ def run_stream_restatement_alerts(
     """Stream the feed in and return the alerts that stand after its last row."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_restatement_alerts, output_dir=output_dir)
-    replay(tables.datapoints.drop("accn", "fy", "fp", "form", "filed"), "point_id", job, output_dir)
+    replay(tables.datapoints.drop("accn", "fy", "fp", "form", "filed"), job, output_dir)
     return restatement_alerts(spark, output_dir).read()

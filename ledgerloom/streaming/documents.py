@@ -51,6 +51,6 @@ def run_stream_normalize_documents(
         companies = roster_companies(tables.roster)
         return normalize_landings(landings, companies, tables.tag_map, output_dir)
 
-    replay(tables.landings, "landing_id", job, output_dir)
+    replay(tables.landings, job, output_dir)
     stored = normalized_table(spark, output_dir).read()
     return statement_facts(stored, "landing_id").drop("statement_type")

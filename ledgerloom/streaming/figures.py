@@ -74,7 +74,7 @@ def run_stream_resolve_annual(
     """Stream the feed in and return the stored annual values."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_annual_values, tag_map=tables.tag_map, output_dir=output_dir)
-    replay(tables.datapoints.drop("accn", "fp", "received_at"), "point_id", job, output_dir)
+    replay(tables.datapoints.drop("accn", "fp", "received_at"), job, output_dir)
     return annual_values(spark, output_dir).read()
 
 
@@ -85,5 +85,5 @@ def run_stream_filing_margins(
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(maintain_filing_margins, tag_map=tables.tag_map, output_dir=output_dir)
     feed = tables.datapoints.drop("fy", "fp", "form", "filed", "received_at")
-    replay(feed, "point_id", job, output_dir)
+    replay(feed, job, output_dir)
     return filing_margins(spark, output_dir).read()

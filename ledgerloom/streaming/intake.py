@@ -15,12 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import valid_date, with_dates
 from ledgerloom.functions.id_sets import bit_of, word_of
+from ledgerloom.operators.selection import top_per_group
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
-from ledgerloom.workspace import cached, new_folder
+from ledgerloom.workspace import new_folder, side_by_side
 
 CLEAN = "clean"
 LATE_AFTER_DAYS = 7
@@ -60,8 +61,8 @@ def unusable_datapoints(spark: SparkSession, output_dir: str) -> BatchLog:
 def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each new datapoint. An anti join would be moved ahead of dropping the copies."""
     known = stored.select("point_id", F.lit(True).alias("known"))
-    looked_up = batch.dropDuplicates(["point_id"]).join(known, "point_id", "left")
-    return looked_up.where(F.isnull("known")).drop("known")
+    distinct = top_per_group(batch, ["point_id"], ["received_at"], 1, "copy")
+    return distinct.join(known, "point_id", "left").where(F.isnull("known")).drop("known", "copy")
 
 
 def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -77,11 +78,17 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         could_match = (F.col("batch") < batch_id) & _in_range_of(batch, "received_date")
-        stored = clean.read().union(unusable.read()).where(could_match)
-        dated = with_dates(_not_yet_stored(batch, stored), "start_date", "end_date")
-        with cached(dated.withColumn("status", status)) as checked:
-            clean.append(checked.where(F.col("status") == CLEAN), batch_id)
-            unusable.append(checked.where(F.col("status") != CLEAN), batch_id)
+        checked = with_dates(batch, "start_date", "end_date").withColumn("status", status)
+
+        def append(table: BatchLog, belongs: Column) -> None:
+            fresh = _not_yet_stored(checked.where(belongs), table.read().where(could_match))
+            table.append(fresh, batch_id)
+
+        side_by_side(
+            feed.sparkSession,
+            lambda: append(clean, F.col("status") == CLEAN),
+            lambda: append(unusable, F.col("status") != CLEAN),
+        )
 
     return for_each_batch(feed.withColumn("received_date", _received_date()), store, output_dir)
 
@@ -133,7 +140,7 @@ def run_stream_ingest_datapoints(
     """Stream the feed in and count what was stored, by day of arrival and status."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     job = partial(ingest_datapoints, output_dir=output_dir)
-    replay(tables.datapoints, "point_id", job, output_dir)
+    replay(tables.datapoints, job, output_dir)
     return (
         clean_datapoints(spark, output_dir)
         .read()
@@ -149,5 +156,5 @@ def run_stream_filing_activity(
     """Stream the feed in and return its stored weekly counts."""
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     feed = tables.datapoints.select("point_id", "ticker", "accn", "form", "filed", "received_at")
-    replay(feed, "point_id", partial(monitor_activity, output_dir=output_dir), output_dir)
+    replay(feed, partial(monitor_activity, output_dir=output_dir), output_dir)
     return weekly_activity(spark, output_dir).read()

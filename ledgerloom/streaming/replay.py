@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.sources.csv_files import LOSSLESS_CSV
@@ -13,34 +12,33 @@ from ledgerloom.sources.files import Files
 
 DELIVERIES = 3
 
+# A delivery may be a few large files. Small row groups let many tasks read it all the same.
+_FORMAT_OPTIONS = {"parquet": {"parquet.block.size": 2**21}, "csv": LOSSLESS_CSV}
+
 
 def replay(
     table: DataFrame,
-    identity: str,
     job: Callable[[DataFrame], DataStreamWriter],
     output_dir: str,
     file_format: str = "parquet",
 ) -> None:
-    """Stream every row of `table` through `job`, in deliveries of rising `identity`.
+    """Stream every row of `table` through `job`, in stored order and in several deliveries.
 
-    Each delivery is moved into `<output_dir>/inbox`; the job takes it in and stops, and resumes
-    from its checkpoint for the next. An interrupted replay carries on where it was, and a live
-    feed can go on delivering to the same inbox afterwards.
+    Each delivery's files are moved into `<output_dir>/inbox`; the job takes them in and stops, and
+    resumes from its checkpoint for the next. An interrupted replay carries on where it was, and a
+    live feed can go on delivering to the same inbox afterwards.
     """
-    spark, options = table.sparkSession, LOSSLESS_CSV if file_format == "csv" else {}
+    spark, options = table.sparkSession, _FORMAT_OPTIONS[file_format]
     files, waiting, inbox = Files(spark, output_dir), f"{output_dir}/waiting", f"{output_dir}/inbox"
     if not files.exists(inbox):
-        shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-        cuts = table.approxQuantile(identity, shares, relativeError=0.02)
-        delivery = sum(((F.col(identity) > cut).cast("int") for cut in cuts), F.lit(0))
-        dealt = table.withColumn("delivery", delivery)
-        dealt.write.save(waiting, file_format, "overwrite", partitionBy="delivery", **options)
+        layout = table.write.option("maxRecordsPerFile", max(table.count() // DELIVERIES, 1))
+        layout.save(waiting, file_format, "overwrite", **options)
         files.make_folder(inbox)
-    reader = spark.readStream.options(**options, recursiveFileLookup=True)
-    writer = job(reader.load(inbox, file_format, table.schema)).trigger(availableNow=True)
-    deliveries = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
-    for name in deliveries:
-        files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        writer.start().awaitTermination()
-    if not deliveries:
+    stream = spark.readStream.load(inbox, file_format, table.schema, **options)
+    writer = job(stream).trigger(availableNow=True)
+    names = [name for name in files.names_in(waiting) if name.startswith("part-")]
+    for delivery in range(DELIVERIES):
+        first, last = (len(names) * edge // DELIVERIES for edge in (delivery, delivery + 1))
+        for name in names[first:last]:
+            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
         writer.start().awaitTermination()

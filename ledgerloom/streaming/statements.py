@@ -48,7 +48,7 @@ class ContinuousLoad:
         if not self.facts.exists():
             self.facts.replace(facts.withColumn("row_id", F.lit(None).cast("bigint")))
         if not self.medians.exists():
-            self.medians.replace(_medians(self.facts.read(), self._companies))
+            self._refresh_medians(self.facts.read())
 
     def writer(self, statement_rows: DataFrame) -> DataStreamWriter:
         return for_each_batch(statement_rows, self._store, self._output_dir)
@@ -58,7 +58,9 @@ class ContinuousLoad:
             self.rejected.append(checked.where(F.isnotnull("reason")), batch_id)
             sound = as_facts(checked.where(F.isnull("reason")))
             self._upsert_facts(sound)
-            self._refresh_medians(sound)
+            # Well-formed years lie in 2000..2100, which bounds this list.
+            years = sound.agg(F.collect_set("fiscal_year")).first()[0]
+        self._refresh_medians(self.facts.read().where(F.col("fiscal_year").isin(years)))
 
     def _upsert_facts(self, sound: DataFrame) -> None:
         latest = last_per_group(sound, FACT_KEY, ["row_id"], ["value", "source_tag", "row_id"])
@@ -67,21 +69,11 @@ class ContinuousLoad:
         is_newer = F.isnull("rival_id") | (F.col("row_id") > F.col("rival_id"))
         self.facts.upsert(latest.join(rivals, FACT_KEY, "left").where(is_newer))
 
-    def _refresh_medians(self, sound: DataFrame) -> None:
-        """Compute the medians again for the years and subsectors that the batch touched."""
-        # Well-formed years lie in 2000..2100, which bounds this list.
-        years = sound.agg(F.collect_set("fiscal_year")).first()[0]
-        filers = self._companies.join(sound.select("ticker").distinct(), "ticker")
-        # The hash gives this side a shuffle of its own, so that a large subsector can be split.
-        touched = filers.select("subsector").distinct().select(F.xxhash64("subsector").alias("id"))
-        members = self._companies.join(touched, F.xxhash64("subsector") == F.col("id"), "left_semi")
-        facts = self.facts.read().where(F.col("fiscal_year").isin(years))
-        self.medians.upsert(_medians(facts, members))
-
-
-def _medians(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    members = every_company_year(facts, ratio_inputs(MARGINS)).join(companies, "ticker")
-    return subsector_medians(members.select(*PEER_GROUP, *ratios(MARGINS)))
+    def _refresh_medians(self, facts: DataFrame) -> None:
+        """Store the medians of `facts`, which must be whole fiscal years."""
+        members = every_company_year(facts, ratio_inputs(MARGINS)).join(self._companies, "ticker")
+        with cached(members.select(*PEER_GROUP, *ratios(MARGINS))) as margins:
+            self.medians.upsert(subsector_medians(margins))
 
 
 def run_stream_load_statements(
@@ -91,5 +83,5 @@ def run_stream_load_statements(
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     load = ContinuousLoad(tables.companies, tables.tag_map, output_dir)
     load.start_from(tables.facts)
-    replay(tables.statement_rows, "row_id", load.writer, output_dir, file_format="csv")
+    replay(tables.statement_rows, load.writer, output_dir, file_format="csv")
     return load.medians.read()

@@ -13,6 +13,8 @@ from ledgerloom.normalize.incremental import normalized_table
 from ledgerloom.normalize.statements import statement_facts
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming import alerts, documents, figures, intake
+from ledgerloom.streaming.replay import replay
+from ledgerloom.streaming.sinks import for_each_batch
 from ledgerloom.streaming.statements import ContinuousLoad
 from tests.building import (
     TAG_MAP,
@@ -56,6 +58,23 @@ def deliver(spark, tmp_path, monkeypatch):
     return deliver
 
 
+def test_an_interrupted_replay_delivers_every_row_once(spark, out):
+    batches, failures = {}, [OSError("stopped")]
+
+    def keep(batch, batch_id):
+        if batch_id == 1 and failures:
+            raise failures.pop()
+        batches[batch_id] = [row.id for row in batch.collect()]
+
+    table = spark.range(10, numPartitions=1)
+    job = partial(for_each_batch, handler=keep, output_dir=out)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        replay(table, job, out)
+    replay(table, job, out)
+    assert len(batches) >= 3
+    assert sorted(sum(batches.values(), [])) == list(range(10))
+
+
 def on_day(day):
     return datetime(2021, 2, day, 23, 30)
 
