@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
+from ledgerloom.functions.id_sets import bit_of, word_of
 from ledgerloom.functions.metrics import item_history
 from ledgerloom.model import AMENDED_ANNUAL_FORM, COMPANY_YEAR, FACT_KEY
 from ledgerloom.normalize.incremental import fact_changes
@@ -53,8 +54,10 @@ def resolution_funnel(
     tiers = (
         _by_tag_alone(datapoints, tag_map)
         .withColumn("rejection", rejection)
-        .groupBy("line_item", "rejection", *tier_of_candidates)
-        .agg(F.count_distinct("point_id").alias("points"))
+        .groupBy("line_item", "rejection", *tier_of_candidates, word_of("point_id"))
+        .agg(F.bit_count(F.bit_or(bit_of("point_id"))).alias("points"))
+        .groupBy("line_item", "rejection", *tier)
+        .agg(F.sum("points").alias("points"))
     )
     contest = Window.partitionBy("line_item", "ticker", "fy").orderBy(
         "priority", latest_first("end_date"), *nulls_last("filed")

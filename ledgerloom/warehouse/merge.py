@@ -11,7 +11,7 @@ from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_companies, admit_statement_rows
-from ledgerloom.workspace import materialize, new_folder
+from ledgerloom.workspace import materialize_as_table, new_folder
 
 _HISTORY_SCHEMA = (
     "ticker string, version int, company_name string, subsector string, is_current boolean"
@@ -23,11 +23,12 @@ def merge_facts(table: StoredTable, incoming: DataFrame) -> DataFrame:
     content = F.struct("value", "source_tag")
     stored = table.read().select(*FACT_KEY, content.alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    changes = materialize(
+    changes = (
         incoming.join(stored, FACT_KEY, "left")
         .where(~F.equal_null("stored", content))
         .select(*FACT_COLUMNS, action.alias("action"))
     )
+    changes = materialize_as_table(changes, new_folder(incoming.sparkSession, "changes"))
     table.upsert(changes)
     return changes
 

@@ -43,10 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame, path: str) -> DataFrame:
-    """Like `materialize`, for the steps of a loop.
+    """Like `materialize`, where later joins need to know the true size, as in a loop.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies, step after step.
-    A written table starts again from its true size.
+    A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.audits.units import unit_scale_errors
 from ledgerloom.reports import semantic
+from ledgerloom.reports.dupont import FACTORS, dupont_decomposition
 from ledgerloom.reports.standard import (
     cash_flow_analysis,
     peer_ranking,
@@ -41,6 +43,42 @@ def test_the_cash_flow_export_quotes_text_and_spells_out_null(spark, out):
     ]
 
 
+def test_cash_measures_keep_gaps_and_signs(spark):
+    # Operating cash flow, capital spending and net income; then free cash flow and cash quality.
+    cases = [
+        ((69_391, 10_495, 55_256), (58_896, 1.2558)),
+        ((46_752, None, -2_722), (None, -17.1756)),
+        ((7_111, 798, 208), (6_313, 34.1875)),
+        ((15_433, 24_844, 8_014), (-9_411, 1.9258)),
+    ]
+    items = ["operating_cash_flow", "capital_expenditures", "net_income"]
+    statements = [
+        statement("A", year, **dict(zip(items, inputs)))
+        for year, (inputs, _) in enumerate(cases, start=2019)
+    ]
+    report = cash_flow_analysis(*warehouse_of(spark, *statements))
+    measures = report.select("free_cash_flow", "cash_flow_quality_ratio").collect()
+    assert measures == [expected for _, expected in cases]
+
+
+def test_the_three_effects_add_up_to_the_change_in_return_on_equity(spark):
+    old = statement("A", 2020, net_income=10, total_revenue=100, total_assets=200, total_equity=50)
+    new = statement("A", 2021, net_income=-6, total_revenue=150, total_assets=180, total_equity=20)
+    [row] = dupont_decomposition(*warehouse_of(spark, old, new)).dropna().collect()
+    assert sum(row[f"{factor}_effect"] for factor in FACTORS) == pytest.approx(-0.3 - 0.2)
+
+
+def test_only_a_lone_thousandfold_value_is_a_unit_error(spark):
+    series = {"slip": [100, 110_000, 120], "grew": [100, 110_000, 120_000], "loss": [5, -5_000, 5]}
+    statements = [
+        statement(ticker, year, net_income=value)
+        for ticker, values in series.items()
+        for year, value in enumerate(values, start=2020)
+    ]
+    facts, _ = warehouse_of(spark, *statements)
+    assert rows_of(unit_scale_errors(facts), "ticker", "suggested_value") == [("slip", 110)]
+
+
 def test_reports_come_in_order(spark, tiny_dir):
     keys = [(row.ticker, row.fiscal_year) for row in run_core_ratios(spark, tiny_dir).collect()]
     assert keys == sorted(keys)
