@@ -15,27 +15,24 @@ from ledgerloom.sources.tables import InputTables
 def restated_values(datapoints: DataFrame) -> DataFrame:
     """Figures whose latest filed value differs from the first. A change undone does not count."""
     filed = with_dates(figure_datapoints(datapoints), "filed_date").where(F.isnotnull("filed_date"))
-    filing = F.struct("filed_date", "point_id", "val")
-    return (
-        filed.groupBy(*FIGURE, "val")
-        .agg(F.min(filing).alias("first"), F.max(filing).alias("latest"))
-        .groupBy(*FIGURE)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("latest").alias("latest"),
-            F.count("*").alias("distinct_values"),
-        )
-        .where(F.col("first.val") != F.col("latest.val"))
-        .select(
-            *FIGURE,
-            F.col("first.val").alias("first_val"),
-            F.col("first.filed_date").alias("first_filed"),
-            F.col("latest.val").alias("latest_val"),
-            F.col("latest.filed_date").alias("latest_filed"),
-            (F.col("latest.val") - F.col("first.val")).alias("difference"),
-            "distinct_values",
-        )
+    # The filing date and `point_id` as one number, which needs no sorting to aggregate.
+    place = F.expr(f"unix_date(filed_date) * {2**64}BD + point_id")
+    per_value = filed.groupBy(*FIGURE, "val").agg(
+        F.min(place).alias("first_place"),
+        F.min("filed_date").alias("first_filed"),
+        F.max(place).alias("latest_place"),
+        F.max("filed_date").alias("latest_filed"),
+    )
+    first, latest = F.min_by("val", "first_place"), F.max_by("val", "latest_place")
+    per_figure = per_value.groupBy(*FIGURE).agg(
+        first.alias("first_val"),
+        F.min("first_filed").alias("first_filed"),
+        latest.alias("latest_val"),
+        F.max("latest_filed").alias("latest_filed"),
+        (latest - first).alias("difference"),
+        F.count("*").alias("distinct_values"),
     )
+    return per_figure.where(F.col("difference") != 0)
 
 
 def filing_index(datapoints: DataFrame) -> DataFrame:

@@ -29,6 +29,6 @@ def span_days() -> Column:
     return F.datediff("end_date", "start_date")
 
 
-def minute_number(timestamp: str) -> Column:
-    """Whole minutes from 1970 to a timestamp without a zone, whatever the session's time zone."""
-    return F.expr(f"bigint({timestamp} - TIMESTAMP_NTZ '1970-01-01') div 60")
+def hour_number(timestamp: str) -> Column:
+    """Whole hours from 1970 to a timestamp without a zone, whatever the session's time zone."""
+    return F.expr(f"bigint({timestamp} - TIMESTAMP_NTZ '1970-01-01') div 3600")

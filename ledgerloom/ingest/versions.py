@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import minute_number
+from ledgerloom.functions.dates import hour_number
 from ledgerloom.ingest.documents import (
     DATAPOINT_MEMBERS,
     LANDING_ORDER,
@@ -27,7 +27,7 @@ def _successions(landings: DataFrame) -> DataFrame:
         sound.select("file_name", *LANDING_ORDER),
         keys=["file_name"],
         order=LANDING_ORDER,
-        stretch=minute_number("landed_at"),
+        stretch=hour_number("landed_at"),
         columns=["landing_id"],
     )
     previous = F.col("previous.landing_id").alias("previous_landing_id")

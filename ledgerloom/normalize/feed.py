@@ -22,6 +22,7 @@ from ledgerloom.normalize.resolution import (
     value_and_tag,
 )
 from ledgerloom.normalize.statements import complete_statements, statement_facts
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 
@@ -37,9 +38,9 @@ def resolve_statement(
     The rules are those for documents, so a team that receives only the feed gets the same facts.
     """
     winners = annual_winners(datapoints, with_helpers(tag_map, fallbacks), value_and_tag(), scope)
-    facts = complete_statements(F.col("items"), F.col("fiscal_year"), tag_map).alias("facts")
+    facts = complete_statements(F.col("items"), F.col("fiscal_year"), tag_map)
     filled = apply_fallbacks(winners, COMPANY_YEAR, fallbacks)
-    return statement_facts(filled.select("ticker", facts))
+    return statement_facts(with_columns_once(filled, {"facts": facts}).select("ticker", "facts"))
 
 
 def fallback_lineage(

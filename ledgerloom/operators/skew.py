@@ -40,7 +40,10 @@ def _in_every_lane(per_group: DataFrame, lanes: int) -> DataFrame:
 def join_group_values(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join one row per group onto the group's many rows, which differ in `spread_by`."""
+    """Join one row per group onto the group's many rows, which differ in `spread_by`.
+
+    Spark broadcasts the copies only if `per_group` is within its broadcast threshold.
+    """
     laned = with_lane(rows, spread_by)
     return laned.join(_in_every_lane(per_group, _lanes(rows)), [*keys, LANE], how).drop(LANE)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.functions.dates import minute_number
+from ledgerloom.functions.dates import hour_number
 from ledgerloom.model import FIGURE, MONEY
 from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.operators.skew import with_previous
@@ -66,7 +66,7 @@ def _alert_changes(sightings: DataFrame, batch_id: int) -> DataFrame:
         distinct,
         keys=FIGURE,
         order=["received_at", "point_id"],
-        stretch=minute_number("received_at"),
+        stretch=hour_number("received_at"),
         columns=["point_id", "val", "is_new"],
     )
     is_alert = F.col("val") != F.col("previous.val")
