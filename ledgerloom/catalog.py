@@ -1,4 +1,4 @@
-"""Every job of the library by name.
+"""Every job on filings and financial statements, by name.
 
 A job is a function `run_<name>(spark, data_dir, ...)` that lives beside the transformation it runs.
 """
@@ -7,22 +7,37 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import itertools
 import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import ledgerloom
-
 Job = Callable[..., DataFrame]
 
 _PREFIX = "run_"
+_PACKAGES = (
+    "audits",
+    "ingest",
+    "models",
+    "normalize",
+    "peers",
+    "periods",
+    "plans",
+    "reports",
+    "streaming",
+    "tags",
+    "warehouse",
+)
 
 
 def all_jobs() -> dict[str, Job]:
     """The jobs, grouped by the package that they live in."""
     jobs = {}
-    for found in pkgutil.walk_packages(ledgerloom.__path__, f"{ledgerloom.__name__}."):
+    folders = {name: importlib.import_module(f"ledgerloom.{name}").__path__ for name in _PACKAGES}
+    for found in itertools.chain.from_iterable(
+        pkgutil.iter_modules(folder, f"ledgerloom.{name}.") for name, folder in folders.items()
+    ):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if name.startswith(_PREFIX) and function.__module__ == found.name:

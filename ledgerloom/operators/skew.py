@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 LANE = "_lane"
 
-# The lanes that a group uses are noted in the bits of one long.
-_MAX_LANES = 64
+_BITS_IN_LONG = 64
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,16 +24,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
-def _lanes(rows: DataFrame) -> int:
-    return min(shuffle_partitions(rows), _MAX_LANES)
+def with_lane(rows: DataFrame, spread_by: str, lanes: int | None = None) -> DataFrame:
+    """Deal `rows` into `lanes`, by default as many as the session has shuffle partitions."""
+    lane = F.pmod(F.xxhash64(spread_by), F.lit(lanes or shuffle_partitions(rows)))
+    return rows.withColumn(LANE, lane.cast("int"))
 
 
-def with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn(LANE, F.pmod(F.xxhash64(spread_by), F.lit(_lanes(rows))).cast("int"))
-
-
-def _in_every_lane(per_group: DataFrame, lanes: int) -> DataFrame:
-    return per_group.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+def _numbered(lanes: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(lanes - 1))
 
 
 def join_group_values(
@@ -44,8 +41,8 @@ def join_group_values(
 
     Spark broadcasts the copies only if `per_group` is within its broadcast threshold.
     """
-    laned = with_lane(rows, spread_by)
-    return laned.join(_in_every_lane(per_group, _lanes(rows)), [*keys, LANE], how).drop(LANE)
+    copies = per_group.withColumn(LANE, F.explode(_numbered(shuffle_partitions(rows))))
+    return with_lane(rows, spread_by).join(copies, [*keys, LANE], how).drop(LANE)
 
 
 def with_group_aggregates(
@@ -58,15 +55,18 @@ def with_group_aggregates(
     """Add its group's `aggregates` to each row, keeping only the groups that pass `having`.
 
     A group's result is copied only to the lanes that its rows use, so this also suits tables in
-    which most groups are tiny. Rows with a null key are left out.
+    which most groups are tiny. The used lanes are noted in the bits of one long. Both sides of the
+    join come straight from a shuffle, so adaptive execution splits a lane that is still too large.
+    Rows with a null key are left out.
     """
-    laned = with_lane(rows, spread_by)
+    laned = with_lane(rows, spread_by, _BITS_IN_LONG)
     used_lanes = F.expr(f"bit_or(shiftleft(1L, {LANE}))").alias("_used")
     groups = laned.groupBy(*keys).agg(used_lanes, *aggregates)
     if having is not None:
         groups = groups.where(having)
-    copies = _in_every_lane(groups, _lanes(rows)).where(F.getbit("_used", LANE) == 1)
-    return laned.join(copies, [*keys, LANE]).drop(LANE, "_used")
+    in_use = F.filter(_numbered(_BITS_IN_LONG), lambda lane: F.getbit("_used", lane) == 1)
+    copies = groups.withColumn(LANE, F.explode(in_use)).drop("_used")
+    return laned.join(copies, [*keys, LANE]).drop(LANE)
 
 
 def with_previous(
