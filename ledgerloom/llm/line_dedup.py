@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slabs, text_slabs
-from ledgerloom.llm.frames import ROW_KEY, fields, readable_text, stored, text_key, with_findings
+from ledgerloom.llm.frames import BY_HASH, ROW_KEY, fields, readable_text, stored, text_key, with_findings
 from ledgerloom.operators.skew import with_group_aggregates
 
 _PLACE = (*ROW_KEY, "line_no")
@@ -109,7 +109,7 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    split = texts.join(places, list(ROW_KEY)).withColumn("lines", F.split("text", "\n"))
+    split = texts.join(places.hint(BY_HASH), list(ROW_KEY)).withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("line_nos"))
     return picked.select(*_PLACE, F.get("lines", "line_no").alias("line")).distinct()
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import run_starts, slabs, text_slabs, window_hashes
-from ledgerloom.llm.frames import stored, text_bytes, text_key, with_findings
+from ledgerloom.llm.frames import BY_HASH, stored, text_bytes, text_key, with_findings
 from ledgerloom.operators.skew import shuffle_partitions
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
             "removed_spans": result["spans"],
         }
 
-    return with_findings(docs, findings, columns, cut, key={"doc_id": F.col("doc_id")})
+    return with_findings(docs, findings, columns, cut, {"doc_id": F.col("doc_id")}, "merge")
 
 
 def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -184,7 +184,7 @@ def _phrases(texts: DataFrame, passages: DataFrame) -> DataFrame:
     words = F.slice("words", F.col("passage.start") + 1, F.col("passage.length"))
     return (
         texts.toDF("source_id", "text")
-        .join(wanted, "source_id")
+        .join(wanted.hint(BY_HASH), "source_id")
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
         .withColumn("passage", F.explode("passages"))
         .where(F.size(words) == F.col("passage.length"))
