@@ -1,25 +1,20 @@
-"""Cut one text into SentencePiece pieces by a streaming Viterbi search."""
+"""Cut text into SentencePiece pieces by a streaming Viterbi search."""
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections.abc import Iterable, Iterator, Mapping
 
 # What a unigram model charges for an unknown character, below its worst piece.
 _UNKNOWN_PENALTY = 10.0
-# In a trie node, the key of the piece that ends there.
-_ENDS = ""
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED = 1 << 18
 
-
-class Boundary:
-    """A place between characters, with the last piece of the best path that leads to it."""
-
-    __slots__ = ("back", "piece", "place", "score")
-
-    def __init__(self, place: int, back: Boundary | None, piece: str, score: float = 0.0) -> None:
-        self.place, self.back, self.piece, self.score = place, back, piece, score
+# For each boundary between characters: the last piece of the best path to it, whose length is the
+# backpointer; that path's score; and the longest text before it that may still grow into a piece.
+Window = list[tuple[str, float, str]]
+_START = ("", 0.0, "")
 
 
 class PieceLattice:
@@ -34,78 +29,109 @@ class PieceLattice:
         self._scores = scores
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._longest = max(map(len, scores))
-        self._best_step = self._step_by_merges if merges else self._step_by_score
-        self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
-        self._trie: dict = {}
-        for piece in scores:
-            node = self._trie
-            for character in piece:
-                node = node.setdefault(character, {})
-            node[_ENDS] = piece
+        self._beginnings = {piece[:size] for piece in scores for size in range(len(piece))}
+        self._extend = self._extend_by_merges if merges else self._extend_by_score
+        self._advance = functools.lru_cache(_REMEMBERED)(self._endings)
+        self._may_follow = functools.lru_cache(_REMEMBERED)(self._survives_merging)
+        self._course_of = functools.lru_cache(_REMEMBERED)(self._merging)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each as soon as it is certain; an unknown character is one.
+        """The pieces of the best path, given out as they become certain. An unknown character is one.
 
-        The window holds the boundaries from which a piece may still be under way, so never more
-        than the longest piece has characters. Whatever lies before the point at which all their
-        paths meet is final, and is given out and forgotten.
+        A path survives only if it ends at a boundary from which a piece may still be under way, so
+        within the longest piece's length. Whatever lies before the boundary at which all surviving
+        paths meet is final, and leaves the window.
         """
-        trie, best_step = self._trie, self._best_step
-        last = Boundary(0, None, "")
-        window: list[tuple[Boundary, dict]] = []
-        next_check = self._longest
-        for place, character in enumerate(characters, 1):
-            window.append((last, trie))
-            window = [(start, node[character]) for start, node in window if character in node]
-            last = best_step(window, last, character)
-            if place >= next_check:
-                meeting = _meeting_point({last, *(start for start, _ in window)})
-                yield from _committed(meeting)
-                # Paths that stay apart are traced ever more rarely, which keeps the time linear.
-                next_check = place + max(self._longest, place - meeting.place)
-        yield from _committed(last)
-
-    def _step_by_score(self, window: list, last: Boundary, character: str) -> Boundary:
-        steps = [(start, node[_ENDS]) for start, node in window if _ENDS in node]
-        totals = [start.score + self._scores[piece] for start, piece in steps]
-        if character not in self._scores:
-            steps.append((last, character))
-            totals.append(last.score + self._unknown_score)
-        return Boundary(last.place + 1, *steps[totals.index(max(totals))], max(totals))
-
-    def _step_by_merges(self, window: list, last: Boundary, character: str) -> Boundary:
-        for start, node in window:
-            if start is not last and _ENDS in node and self._may_follow(start.piece, node[_ENDS]):
-                return Boundary(last.place + 1, start, node[_ENDS])
-        return Boundary(last.place + 1, last, character)
-
-    def _survives_merging(self, before: str, piece: str) -> bool:
-        """Whether merging their characters, best and then leftmost pair first, ends in `piece`."""
-        parts = list(before + piece)
-        while ranked := [
-            (-self._scores[pair], at)
-            for at, pair in enumerate(map("".join, itertools.pairwise(parts)))
-            if pair in self._scores
-        ]:
-            _, at = min(ranked)
+        window, stream = [_START], iter(characters)
+        # Paths that stay apart are traced ever more rarely, which keeps the time linear.
+        while chunk := "".join(itertools.islice(stream, max(self._longest, len(window)))):
+            self._extend(window, chunk)
+            meeting = _meeting_point(window)
+            yield from _path_to(window, meeting)
+            del window[:meeting]
+        yield from _path_to(window, len(window) - 1)
+
+    def pieces_of_each(self, texts: Iterable[str]) -> Iterator[Iterable[str]]:
+        """`pieces` for many sorted texts. One that fits the window resumes from the one before it."""
+        window, searched = [_START], ""
+        for text in texts:
+            if len(text) > self._longest:
+                yield self.pieces(text)
+                continue
+            while not text.startswith(searched):
+                searched = searched[:-1]
+            del window[len(searched) + 1 :]
+            self._extend(window, text[len(searched) :])
+            searched = text
+            yield _path_to(window, len(text))
+
+    def _extend_by_score(self, window: Window, characters: str) -> None:
+        for character in characters:
+            pending, longer = self._advance(window[-1][2] + character)
+            pieces = [*longer, character]
+            totals = [window[-len(p)][1] + self._scores.get(p, self._unknown_score) for p in pieces]
+            window.append((pieces[totals.index(max(totals))], max(totals), pending))
+
+    def _extend_by_merges(self, window: Window, characters: str) -> None:
+        for character in characters:
+            pending, longer = self._advance(window[-1][2] + character)
+            for piece in longer:
+                if self._may_follow(window[-len(piece)][0], piece):
+                    break
+            else:
+                piece = character
+            window.append((piece, 0.0, pending))
+
+    def _endings(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest ending that begins a piece, and those of several characters that are one."""
+        endings = [text[start:] for start in range(len(text) + 1)]
+        pending = next(ending for ending in endings if ending in self._beginnings)
+        return pending, tuple(ending for ending in endings[:-2] if ending in self._scores)
+
+    def _merging(self, text: str) -> list[tuple[str, str, float]]:
+        """Each state of merging `text`, best and then leftmost pair first.
+
+        A state is its first part, its last part and the score of the next merge.
+        """
+        parts, states = list(text) or [""], []
+        while True:
+            pairs = map("".join, itertools.pairwise(parts))
+            scores = [*(self._scores.get(pair, -math.inf) for pair in pairs), -math.inf]
+            states.append((parts[0], parts[-1], max(scores)))
+            if max(scores) == -math.inf:
+                return states
+            at = scores.index(max(scores))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts[-1] == piece
 
-
-def _meeting_point(heads: set[Boundary]) -> Boundary:
-    """The latest boundary that lies on the paths to all `heads`."""
+    def _survives_merging(self, before: str, piece: str) -> bool:
+        """Whether `piece` comes out whole, with no merge across its border ever being the next."""
+        lefts, rights = iter(self._course_of(before)), iter(self._course_of(piece))
+        (_, last, left_score), (first, _, right_score) = next(lefts), next(rights)
+        while True:
+            across = self._scores.get(last + first, -math.inf) if before else -math.inf
+            if left_score < across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return first == piece
+            if left_score >= right_score:
+                _, last, left_score = next(lefts)
+            else:
+                first, _, right_score = next(rights)
+
+
+def _meeting_point(window: Window) -> int:
+    """The latest boundary that lies on all surviving paths."""
+    heads = set(range(len(window) - 1 - len(window[-1][2]), len(window)))
     while len(heads) > 1:
-        latest = max(heads, key=lambda boundary: boundary.place)
+        latest = max(heads)
         heads.remove(latest)
-        heads.add(latest.back)
+        heads.add(latest - len(window[latest][0]))
     return heads.pop()
 
 
-def _committed(end: Boundary) -> list[str]:
-    """The pieces from the last commit up to `end`, where the path is then cut off."""
-    pieces, boundary = [], end
-    while boundary.back is not None:
-        pieces.append(boundary.piece)
-        boundary = boundary.back
-    end.back = None
+def _path_to(window: Window, end: int) -> list[str]:
+    pieces = []
+    while end:
+        pieces.append(window[end][0])
+        end -= len(pieces[-1])
     return pieces[::-1]

@@ -1,12 +1,14 @@
 """Encode texts as SentencePiece ids and decode them again, without any shuffle.
 
-The model file is broadcast, and each task searches its texts with `piece_lattice`. The
-`sentencepiece` package only reads the file and applies the model's normalization.
+The model file is broadcast, and each task searches its texts with `piece_lattice`. Between two
+characters that stand together in no piece, all paths are sure to meet. Texts are cut there, mostly
+into words, and each distinct stretch of a slab is searched once. The `sentencepiece` package only
+reads the file and applies the model's normalization.
 """
 
 from __future__ import annotations
 
-import re
+import itertools
 from array import array
 from collections.abc import Iterator
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from ledgerloom.llm.batches import list_array, slabs
+from ledgerloom.llm.batches import slabs
 from ledgerloom.llm.frames import with_derived
 from ledgerloom.llm.piece_lattice import PieceLattice
 from ledgerloom.llm.vocabularies import broadcast_vocabulary
@@ -26,8 +28,7 @@ from ledgerloom.llm.vocabularies import broadcast_vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 19, 48
+_SLAB_BYTES = 8 << 20
 _TEXTS_AT_ONCE = 256
 
 
@@ -45,9 +46,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model.value)
         for texts in batches:
-            for rows in slabs(texts):
-                ids = list_array([encoder.ids(text or "") for text in texts[rows].to_pylist()])
-                yield pc.if_else(texts[rows].is_valid(), ids, None)
+            for rows in slabs(texts, _SLAB_BYTES):
+                yield encoder.ids(texts[rows])
 
     return with_derived(
         docs,
@@ -86,6 +86,7 @@ def _broadcast_model(spark: SparkSession, model_file: str | None) -> Broadcast[b
     if (
         trainer.model_type not in (trainer.UNIGRAM, trainer.BPE)
         or trainer.treat_whitespace_as_suffix
+        or not model.normalizer_spec.escape_whitespaces
         or any(entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces)
     ):
         raise ValueError("only plain unigram and BPE models with leading spaces are supported")
@@ -97,41 +98,62 @@ def _byte_of(piece: str) -> int:
     return int(piece[1:-1], 16)
 
 
-class Encoder(dict):
-    """Encodes texts, and is itself a bounded memory of the packed ids of recent words."""
+class Encoder:
+    """Turns texts into lists of ids. Within it, a space is written as a space."""
 
     def __init__(self, model_bytes: bytes) -> None:
         model = _parse(model_bytes)
         entries = list(enumerate(model.pieces))
         self._processor = SentencePieceProcessor(model_proto=model_bytes)
-        self._id_of = {e.piece: at for at, e in entries if e.type == e.NORMAL}
+        self._id_of = {e.piece.replace(_SPACE, " "): at for at, e in entries if e.type == e.NORMAL}
         self._id_of_byte = {_byte_of(e.piece): at for at, e in entries if e.type == e.BYTE}
         self._lattice = PieceLattice(
-            {e.piece: e.score for e in model.pieces if e.type == e.NORMAL},
+            {piece: model.pieces[at].score for piece, at in self._id_of.items()},
             merges=model.trainer_spec.model_type == model.trainer_spec.BPE,
         )
-        # If no piece runs on into the next word, all paths meet where a word starts.
-        self._by_word = not any(_SPACE in piece.lstrip(_SPACE) for piece in self._id_of)
-
-    def ids(self, text: str) -> np.ndarray:
-        normal = self._processor.normalize(text)
-        stretches = _WORD.findall(normal) if self._by_word else [normal]
-        return np.frombuffer(b"".join(map(self.__getitem__, stretches)), np.int32)
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = array("i")
-        for piece in self._lattice.pieces(stretch):
-            if piece in self._id_of:
-                ids.append(self._id_of[piece])
-            elif self._id_of_byte:
-                ids.extend(self._id_of_byte[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._processor.unk_id():
-                ids.append(self._processor.unk_id())
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            self[stretch] = ids.tobytes()
-        return ids.tobytes()
+        # Whether text can be cut between two bytes. Those from 80 to BF continue a character.
+        self._is_cut = np.ones((256, 256), bool)
+        self._is_cut[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._id_of for pair in itertools.pairwise(piece.encode())}:
+            self._is_cut[pair] = False
+
+    def ids(self, texts: pa.StringArray) -> pa.ListArray:
+        stretches, first_of_text = self._stretches(texts.fill_null(""))
+        numbered = stretches.dictionary_encode()
+        order = pc.sort_indices(numbered.dictionary).to_numpy()
+        encoded = self._searched(numbered.dictionary.take(order).to_pylist())
+        in_place = encoded.take(np.argsort(order)).take(numbered.indices)
+        ids, offsets = in_place.values.to_numpy(), in_place.offsets.to_numpy()[first_of_text]
+        # A run of unknown characters within one text has a single id.
+        unknown = np.flatnonzero(ids == self._processor.unk_id())
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        offsets = (offsets - np.searchsorted(surplus, offsets)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus), mask=texts.is_null())
+
+    def _stretches(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """The stretches of all normalized texts, and where those of each text begin and end."""
+        normal = (self._processor.normalize(text.as_py()) for text in texts)
+        spaced = [text.replace(_SPACE, " ").encode() for text in normal]
+        borders, raw = np.cumsum([0, *map(len, spaced)]), np.frombuffer(b"".join(spaced), np.uint8)
+        is_start = np.zeros(len(raw) + 1, bool)
+        is_start[1:-1] = self._is_cut[raw[:-1], raw[1:]]
+        is_start[borders] = True
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        stretches = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, raw)))
+        return stretches, np.searchsorted(starts, borders)
+
+    def _searched(self, stretches: list[str]) -> pa.ListArray:
+        ids, offsets = array("i"), array("i", [0])
+        for pieces in self._lattice.pieces_of_each(stretches):
+            for piece in pieces:
+                if piece in self._id_of:
+                    ids.append(self._id_of[piece])
+                elif self._id_of_byte:
+                    ids.extend(self._id_of_byte[byte] for byte in piece.encode())
+                else:
+                    ids.append(self._processor.unk_id())
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
 class Decoder:

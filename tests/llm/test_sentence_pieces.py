@@ -5,6 +5,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -41,15 +42,16 @@ def hand_made_model(kind):
 
 def test_merge_model_gives_the_ids_of_sentencepiece(model):
     encoder, processor = Encoder(model), SentencePieceProcessor(model_proto=model)
-    for text in random_texts("etaoinh  .-=\n\té梦🙂▁1") + random_texts("aeinst"):
-        assert encoder.ids(text).tolist() == processor.encode(text)
+    texts = random_texts("etaoinh  .-=\n\té梦🙂▁1") + random_texts("aeinst")
+    assert encoder.ids(pa.array(texts)).to_pylist() == processor.encode(texts)
+    assert encoder.ids(pa.array(["", None])).to_pylist() == [[], None]
 
 
 def test_unigram_model_gives_the_ids_of_sentencepiece():
     model = hand_made_model("UNIGRAM")
     encoder, processor = Encoder(model), SentencePieceProcessor(model_proto=model)
-    for text in random_texts("aabb x"):
-        assert encoder.ids(text).tolist() == processor.encode(text)
+    texts = random_texts("aabb x")
+    assert encoder.ids(pa.array(texts)).to_pylist() == processor.encode(texts)
 
 
 @pytest.mark.parametrize("merges", [False, True])
