@@ -121,9 +121,10 @@ class SpanTokenizer:
         """The places of each token's first and last character. Tokens can share a character."""
         lengths = self._byte_lengths[self._encoding.encode_to_numpy(text, disallowed_special=())]
         ends = np.cumsum(lengths)
-        # In UTF-8, all bytes but those of the form 10xxxxxx start a character.
-        character = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10) - 1
-        return character[ends - lengths], character[ends - 1]
+        # In UTF-8, a byte of the form 10xxxxxx continues a character.
+        continuing = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) >> 6 == 0b10)
+        first, last = (at - continuing.searchsorted(at, "right") for at in (ends - lengths, ends - 1))
+        return first, last
 
 
 def _attribute(tokenizer: SpanTokenizer, text: str, sections: list[dict], rule: str) -> tuple:
