@@ -122,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
         vector_of, weights = _vectorizer(model.weights), list(model.weights.values())
         for texts in batches:
             for rows in slabs(texts):
-                vectors = (vector_of(_words(text)).items() for text in texts[rows].to_pylist())
+                vectors = (vector_of(text.split()).items() for text in texts[rows].to_pylist())
                 sums = (sum(weights[at] * value for at, value in vector) for vector in vectors)
                 yield pa.array([model.bias + total for total in sums], pa.float64())
 
@@ -141,18 +141,17 @@ def _features(word: str) -> list[str]:
 
 
 def _vectorizer(features: Iterable[str]) -> Callable[[Iterable[str]], dict[int, float]]:
-    """A function from words to the non-zero values of `features`, by their place."""
+    """A function from the parts of a text to the non-zero values of `features`, by their place."""
     place = {feature: at for at, feature in enumerate(features)}
     openings = {feature[: _BEGINNINGS[0]] for feature in place}
 
     @functools.lru_cache(_REMEMBERED_WORDS)
-    def places(word: str) -> tuple[int, ...]:
-        if word[: _BEGINNINGS[0]] not in openings:
-            return ()
-        return tuple(place[feature] for feature in _features(word) if feature in place)
+    def places(part: str) -> tuple[int, ...]:
+        hopeful = [word for word in _words(part) if word[: _BEGINNINGS[0]] in openings]
+        return tuple([place[found] for word in hopeful for found in _features(word) if found in place])
 
-    def vector_of(words: Iterable[str]) -> dict[int, float]:
-        counts = Counter(itertools.chain.from_iterable(map(places, words)))
+    def vector_of(parts: Iterable[str]) -> dict[int, float]:
+        counts = Counter(itertools.chain.from_iterable(map(places, parts)))
         return {at: math.log1p(count) for at, count in counts.items()}
 
     return vector_of
@@ -213,7 +212,7 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, limit: int)
 def _vectors(batches: Iterator[pa.RecordBatch], features: list[str]) -> Iterator[pa.RecordBatch]:
     vector_of = _vectorizer(features)
     for slab in text_slabs(batches):
-        vectors = [vector_of(_words(text)) for text in slab["text"].to_pylist()]
+        vectors = [vector_of(text.split()) for text in slab["text"].to_pylist()]
         yield pa.record_batch(
             {
                 "toxic": slab["toxic"],
