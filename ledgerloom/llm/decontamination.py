@@ -1,8 +1,8 @@
 """Find and remove benchmark text in training documents.
 
 The benchmark's normalized word windows are hashed and broadcast. Documents are scanned where they
-lie: each window is looked up by its hash, a hit is verified word by word, and only the hits are
-shuffled. A benchmark too large for one broadcast is cut into shards that are scanned for in turn.
+lie: each window is looked up by its hash, a hit is verified word by word, and only hits and
+counts are shuffled. A benchmark too large for one broadcast is cut into shards that are scanned for in turn.
 Only built-in functions are used.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import math
-import string
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from ledgerloom.llm.frames import ROW_KEY, stored, text_key, with_derived, with_
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
+_ASCII = "".join(map(chr, range(128)))
+_NORMALIZED_ASCII = re.sub(f"[{_SEPARATORS}]", " ", _ASCII.lower())
 # What a window takes in a broadcast table beyond its text, per row and per word.
 _ROW_BYTES, _WORD_BYTES = 96, 16
 
@@ -51,13 +53,13 @@ def find_contamination(
     findings = found[0] if shards == 1 else _united(functools.reduce(DataFrame.union, found))
 
     def columns(hits: Column) -> dict[str, Column]:
-        hit_words = F.coalesce(hits["hit_words"], F.array())
+        n_hit = F.size(hits["hit_words"]).cast("long")
         return {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
-            "n_hit": F.size(hit_words).cast("long"),
-            "hit_words": hit_words,
-            "item_ids": F.coalesce(hits["item_ids"], F.array()),
-            "contaminated": hits.isNotNull(),
+            "n_words": hits["n_words"],
+            "n_hit": n_hit,
+            "hit_words": hits["hit_words"],
+            "item_ids": hits["item_ids"],
+            "contaminated": n_hit > 0,
         }
 
     return with_findings(docs, findings, columns)
@@ -85,8 +87,8 @@ def cut_contaminated_spans(judged: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    """The normalized words of `text`, found without a regular expression, which is much slower."""
+    return F.array_remove(F.split(F.translate("text", _ASCII, _NORMALIZED_ASCII), " "), "")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -99,25 +101,27 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """`hit_words` and `item_ids` of the documents in which one of `windows` occurs."""
+    """Every document's `n_words`, and its `hit_words` and `item_ids` among `windows`."""
     # Which widths to try at a word. Most words open no short item, so those cost next to nothing.
     openings = windows.select(F.get("words", 0).alias("word"), F.size("words").alias("width"))
-    hashed = windows.withColumn("hash", F.xxhash64("words"))
-    # The outer form keeps the optimizer from splitting each text again just to test for words.
+    hashed = windows.withColumn("window_hash", F.xxhash64("words"))
     places = docs.select("doc_id", text_key(), _words().alias("all")).select(
         "*", F.posexplode_outer("all").alias("start", "word")
     )
     window = F.slice("all", F.col("start") + 1, F.col("width"))
-    verified = F.array_join(window, " ") == F.array_join("words", " ")
+    # Within `when`, the comparison stays a check of each hit and does not become part of the key.
+    verified = F.when(F.size("words") == F.col("width"), window == F.col("words"))
+    is_hit = F.isnotnull("words")
+    # The first word stays in any case, to carry the count of a document without hits.
     hits = (
-        places.join(F.broadcast(openings.distinct()), "word")
-        .withColumn("hash", F.xxhash64(window))
-        .join(F.broadcast(hashed), "hash")
-        .where(F.when(F.size("words") == F.col("width"), verified))
+        places.join(F.broadcast(openings.distinct()), "word", "left")
+        .join(F.broadcast(hashed), (F.xxhash64(window) == F.col("window_hash")) & verified, "left")
+        .where(is_hit | (F.zeroifnull("start") == 0))
+        .withColumn("n_words", F.zeroifnull(F.array_size("all")).cast("long"))
     )
-    spans = F.collect_set(F.struct("start", "width"))
+    spans = F.collect_set(F.when(is_hit, F.struct("start", "width")))
     covered = F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["width"] - 1))
-    return hits.groupBy(*ROW_KEY).agg(
+    return hits.groupBy(*ROW_KEY, "n_words").agg(
         _sorted_union(covered).alias("hit_words"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -126,7 +130,7 @@ def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
 def _united(hits: DataFrame) -> DataFrame:
     """One row per document from the rows of several shards."""
     lists = (_sorted_union(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids"))
-    return hits.groupBy(*ROW_KEY).agg(*lists)
+    return hits.groupBy(*ROW_KEY, "n_words").agg(*lists)
 
 
 def _sorted_union(arrays: Column) -> Column:
