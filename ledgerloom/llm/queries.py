@@ -11,7 +11,7 @@ from ledgerloom.llm.language_id import identify_language, train_language_model
 from ledgerloom.llm.line_dedup import dedup_lines
 from ledgerloom.llm.minhash import MinHash, group_near_duplicates
 from ledgerloom.llm.sentence_pieces import decode_pieces, encode_pieces
-from ledgerloom.llm.substring_dedup import WORD_PATTERN, remove_repeated_passages
+from ledgerloom.llm.substring_dedup import remove_repeated_passages, single_spaced
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.token_counts import count_tokens, line_sections
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
@@ -82,8 +82,7 @@ def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of 13 or more words that an earlier document has, and digest what is left."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    kept = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    digest = F.sha2(F.concat_ws(" ", kept), 256).alias("kept_sha256")
+    digest = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 

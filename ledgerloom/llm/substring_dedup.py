@@ -16,6 +16,7 @@ import itertools
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -27,13 +28,12 @@ from ledgerloom.llm.batches import run_starts, slabs, text_slabs, window_hashes
 from ledgerloom.llm.frames import BY_HASH, stored, text_bytes, text_key, with_findings
 from ledgerloom.operators.skew import shuffle_partitions
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("start", "i4")])
 # How much text is hashed at once, and how much text a bucket of hashes stands for.
 _SLAB_BYTES = _BUCKET_BYTES = 4 << 20
 _MIN_BUCKETS_PER_PARTITION = 4
+# An automaton tries the first words of its phrases one by one, so small shards are faster.
+_SHARD_BYTES = 128 << 10
 # Passages are cut at every so many windows, so that the bits of one long describe them.
 _STRETCH = 64
 _RESULT = "text binary, n_words long, n_removed long, spans array<struct<start: int, length: int>>"
@@ -43,6 +43,38 @@ _ARROW_RESULT = pa.struct(
 )
 
 
+class Windows(NamedTuple):
+    """Occurrences of word windows, column by column."""
+
+    hash: np.ndarray
+    doc_id: np.ndarray
+    start: np.ndarray
+
+    def at(self, rows: np.ndarray | slice) -> Windows:
+        return Windows(*(column[rows] for column in self))
+
+    def with_firsts(self) -> tuple[Windows, np.ndarray, np.ndarray]:
+        """These windows sorted by hash, the rows whose hash recurs, and for each its first row."""
+        ordered = self.at(np.argsort(self.hash))
+        same = ordered.hash[1:] == ordered.hash[:-1]
+        rows = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        recurring = ordered.at(rows)
+        rows = rows[np.lexsort((recurring.start, recurring.doc_id, recurring.hash))]
+        starts = run_starts(recurring.hash)
+        return ordered, rows, np.repeat(rows[starts], np.diff(starts, append=len(rows)))
+
+    def packed(self) -> np.ndarray:
+        """A row of all first bytes, one of all second bytes and so on, which compresses far better."""
+        return np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in self])
+
+    @classmethod
+    def unpacked(cls, parcels: Iterable[bytes]) -> Windows:
+        kinds = [np.dtype(kind) for kind in (np.uint64, np.int64, np.int32)]
+        ends = np.cumsum([kind.itemsize for kind in kinds])
+        planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(ends[-1], -1) for parcel in parcels])
+        return cls(*(own.T.ravel().view(kind) for own, kind in zip(np.split(planes, ends), kinds)))
+
+
 def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """Cut repeats from `text`, and add `n_words`, `n_removed` and `removed_spans`, to `docs`.
 
@@ -80,6 +112,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     return with_findings(docs, findings, columns, cut, {"doc_id": F.col("doc_id")}, "merge")
 
 
+def single_spaced(text: str) -> Column:
+    """The words of a text column, joined by one space."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " "))
+
+
 def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
     """For each window of `doc_id` that is not new, an earlier `source_id` and its `start` there.
 
@@ -107,54 +144,32 @@ def _parcels(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
         counts = [len(own) for own in hashes]
         if not any(counts):
             continue
-        windows = np.empty(sum(counts), _WINDOW)
-        windows["hash"] = np.concatenate(hashes)
-        windows["doc_id"] = np.repeat(slab["doc_id"].to_numpy(), counts)
-        windows["start"] = np.concatenate([np.arange(count) for count in counts])
-        windows, firsts, sizes = _grouped(windows)
-        home = firsts["hash"] // np.uint64(math.ceil(2**64 / buckets))
+        windows, recurring, firsts = Windows(
+            np.concatenate(hashes),
+            np.repeat(slab["doc_id"].to_numpy(), counts),
+            np.concatenate([np.arange(count, dtype=np.int32) for count in counts]),
+        ).with_firsts()
+        distinct = windows.at(np.delete(np.arange(sum(counts)), recurring[recurring != firsts]))
+        home = distinct.hash // np.uint64(math.ceil(2**64 / buckets))
         starts = run_starts(home)
-        parts = [*np.split(firsts, starts[1:]), windows[np.repeat(sizes > 1, sizes)]]
-        own_bucket = hash((slab["doc_id"][0].as_py(), len(windows))) % buckets
-        yield pa.record_batch(
-            {"bucket": [*home[starts].tolist(), own_bucket], "parcel": list(map(_packed, parts))}
+        parts = [*np.hsplit(distinct.packed(), starts[1:]), windows.at(recurring).packed()]
+        own_bucket = hash((slab["doc_id"][0].as_py(), sum(counts))) % buckets
+        parcels = pa.record_batch(
+            {"bucket": [*home[starts].tolist(), own_bucket], "parcel": [p.tobytes() for p in parts]}
         )
-
-
-def _packed(windows: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle compresses far better."""
-    return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
-
-
-def _unpacked(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(parcel, np.uint8).reshape(_WINDOW.itemsize, -1)
-    return planes.T.ravel().view(_WINDOW)
-
-
-def _grouped(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """`windows` sorted by hash, and for each hash its first occurrence and how many it has."""
-    windows = windows.take(np.argsort(windows["hash"]))
-    starts = run_starts(windows["hash"])
-    sizes = np.diff(starts, append=len(windows))
-    firsts = windows.take(starts)
-    firsts["doc_id"] = np.minimum.reduceat(windows["doc_id"], starts)
-    in_first = windows["doc_id"] == np.repeat(firsts["doc_id"], sizes)
-    places = np.where(in_first, windows["start"], np.iinfo(np.int32).max)
-    firsts["start"] = np.minimum.reduceat(places, starts)
-    return windows, firsts, sizes
+        yield parcels if len(recurring) else parcels[:-1]
 
 
 def _repeats_in_bucket(bucket: pa.Table) -> pa.Table:
-    parcels = (_unpacked(parcel.as_py()) for parcel in bucket["parcel"])
-    windows, firsts, sizes = _grouped(np.concatenate(list(parcels)))
-    sources = np.repeat(firsts, sizes)
-    later = windows["doc_id"] > sources["doc_id"]
+    windows, recurring, firsts = Windows.unpacked(bucket["parcel"].to_pylist()).with_firsts()
+    is_later = windows.doc_id[recurring] > windows.doc_id[firsts]
+    later, source = windows.at(recurring[is_later]), windows.at(firsts[is_later])
     return pa.table(
         {
-            "doc_id": windows["doc_id"][later],
-            "source_id": sources["doc_id"][later],
-            "start": sources["start"][later],
-            "shift": windows["start"][later] - sources["start"][later],
+            "doc_id": later.doc_id,
+            "source_id": source.doc_id,
+            "start": source.start,
+            "shift": later.start - source.start,
         }
     )
 
@@ -185,7 +200,7 @@ def _phrases(texts: DataFrame, passages: DataFrame) -> DataFrame:
     return (
         texts.toDF("source_id", "text")
         .join(wanted.hint(BY_HASH), "source_id")
-        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
+        .withColumn("words", F.split(single_spaced("text"), " "))
         .withColumn("passage", F.explode("passages"))
         .where(F.size(words) == F.col("passage.length"))
         .select("source_id", "passage", F.array_join(words, " ").cast("binary").alias("phrase"))
@@ -219,7 +234,7 @@ class PhraseAutomaton:
 
 def _cut_phrases(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for ids, texts, phrases in batches:
-        for shard in slabs(texts):
+        for shard in slabs(texts, _SHARD_BYTES):
             entries = phrases[shard].flatten()
             automaton = PhraseAutomaton(*(part.to_pylist() for part in entries.flatten()))
             documents = zip(ids[shard].to_pylist(), texts[shard].to_pylist())
