@@ -1,7 +1,8 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)

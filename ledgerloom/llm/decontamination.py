@@ -1,9 +1,9 @@
 """Find and remove benchmark text in training documents.
 
 The benchmark's normalized word windows are hashed and broadcast. Documents are scanned where they
-lie: each window is looked up by its hash, a hit is verified word by word, and only hits and
-counts are shuffled. A benchmark too large for one broadcast is cut into shards that are scanned for in turn.
-Only built-in functions are used.
+lie: each window is looked up by its hash, a hit is verified word by word, and only hits and counts
+are shuffled. A benchmark too large for one broadcast is cut into shards that are scanned for in
+turn. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -40,9 +40,10 @@ def find_contamination(
     a window. `hit_words` has the places of those words, from 0, and `item_ids` the distinct items
     whose windows occur, both sorted.
 
-    A null or empty text has no words, on either side. Texts of any length are scanned whole. An item
-    with a null id marks words but is not listed. Each document is judged by its own text, whether its
-    id is null or repeated. An empty benchmark hits nothing, and no documents give no rows.
+    A null or empty text has no words, on either side. Texts of any length are scanned whole. An
+    item with a null id marks words but is not listed. Each document is judged by its own text,
+    whether its id is null or repeated. An empty benchmark hits nothing, and no documents give no
+    rows.
     """
     windows = stored(_windows(benchmark, window_words), "benchmark-windows")
     text_bytes = F.octet_length(F.array_join("words", ""))

@@ -6,7 +6,8 @@ order, and entered in the inverted lists of the first few. Two vectors in a list
 their descriptions share enough pivots, and the exact cosine decides.
 
 Only the pivots come from a sample; every vector is indexed. Equal vectors are indexed once, with
-their count. A long list is compared tile by tile, and a tile reports counts and clusters, not pairs.
+their count. A long list is compared tile by tile, and a tile reports counts and clusters, not
+pairs.
 """
 
 from __future__ import annotations
@@ -61,9 +62,9 @@ def group_similar_vectors(rows: DataFrame, index: PivotIndex = PivotIndex()) ->
     smallest `vec_id` that links lead to, and that vector is `kept`.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, and
-    vectors of different lengths have none between them. A row with a null id has no links and a null
-    component, and is kept. A repeated row counts as another vector, and rows that share an id share
-    their component. An empty table gives an empty result.
+    vectors of different lengths have none between them. A row with a null id has no links and a
+    null component, and is kept. A repeated row counts as another vector, and rows that share an id
+    share their component. An empty table gives an empty result.
     """
     vector_key = F.when(_is_usable(), _fingerprint())
     keyed = rows.where(_is_usable()).select(
@@ -114,7 +115,7 @@ def _fingerprint() -> Column:
 
 
 def _search(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    """Per tile and vector with links there: how many, and the `label` of its cluster in the tile."""
+    """Per tile and vector with links there: how many, and the `label` of its cluster there."""
     pivots = vectors.sparkSession.sparkContext.broadcast(_pick_pivots(vectors, index))
 
     @F.arrow_udf("array<int>")

@@ -77,8 +77,8 @@ def with_findings(
     """Look each row up in `findings` and add the `columns` that derive from what is found.
 
     `findings` has at most one row per `key`, by default `ROW_KEY`. That row reaches `prepare` as a
-    struct, null if there is none, and what `prepare` makes of it reaches `columns`. Findings that are
-    as bulky as the texts should take the join `strategy` that can spill, `merge`.
+    struct, null if there is none, and what `prepare` makes of it reaches `columns`. Findings that
+    are as bulky as the texts should take the join `strategy` that can spill, `merge`.
     """
     key = key or {"doc_id": F.col("doc_id"), "text_key": text_key()}
     # As a column of its own, the key lets a caller who needs no text leave it out of the shuffle.
@@ -86,7 +86,9 @@ def with_findings(
     keyed = rows.withColumn(own, F.struct(*(column.alias(part) for part, column in key.items())))
     found = _unused_name(keyed)
     same_key = [F.col(own)[part].eqNullSafe(F.col(found)[part]) for part in key]
-    joined = keyed.join(findings.select(F.struct("*").alias(found)).hint(strategy), same_key, "left")
+    joined = keyed.join(
+        findings.select(F.struct("*").alias(found)).hint(strategy), same_key, "left"
+    )
     return with_derived(joined, prepare(F.col(found)), columns).drop(own, found)
 
 

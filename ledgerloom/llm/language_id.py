@@ -57,7 +57,7 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the sorted `languages`, its log-prior and a row of log-probabilities by bucket."""
+    """For each of the sorted `languages`, its log-prior and its log-probabilities by bucket."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -68,7 +68,8 @@ class LanguageModel:
         """A row per text with the probability of each language."""
         buckets, counts = zip(*map(self.grams.counts, texts))
         row_starts = np.cumsum([0, *map(len, buckets[:-1])])
-        buckets, counts = np.concatenate(buckets, dtype=np.intp), np.concatenate(counts, dtype=float)
+        buckets = np.concatenate(buckets, dtype=np.intp)
+        counts = np.concatenate(counts, dtype=float)
         sums = [np.add.reduceat(row[buckets] * counts, row_starts) for row in self.log_chances]
         joint = np.transpose(sums) + self.log_priors
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
@@ -116,9 +117,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its probability, to `docs`. Only the text is used, all of it.
 
-    A text that is null or has no letter is `und` with a score of 0, and so is every text if the model
-    knows no language. A tie goes to the language that sorts first. Every row is returned, repeated
-    ones too, and an empty table gives an empty result.
+    A text that is null or has no letter is `und` with a score of 0, and so is every text if the
+    model knows no language. A tie goes to the language that sorts first. Every row is returned,
+    repeated ones too, and an empty table gives an empty result.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

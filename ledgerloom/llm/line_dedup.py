@@ -3,12 +3,13 @@
 Two lines are within k edits exactly if deleting characters makes them equal with gaps in at most k
 places (Mor and Fraenkel, 1982; Bocek, Hunt and Stiller, 2007). A variant here is a line with k
 marked gaps, each standing for one deleted character or for none. All lines that share a variant are
-then within k edits of each other, so each need only be verified against the earliest of them, and no
-group is ever paired up.
+then within k edits of each other, so each need only be verified against the earliest of them, and
+no group is ever paired up.
 
-A line of n characters has about (2n) ** k variants, so two lossless steps come first. Equal lines are
-reduced to the earliest. And since an edit touches at most two of 2k + 1 classes of characters, near
-lines agree completely in at least one class: a line that does so with no other needs no variants.
+A line of n characters has about (2n) ** k variants, so two lossless steps come first. Equal lines
+are reduced to the earliest. And since an edit touches at most two of 2k + 1 classes of characters,
+near lines agree completely in at least one class: a line that does so with no other needs no
+variants.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slabs, text_slabs
-from ledgerloom.llm.frames import BY_HASH, ROW_KEY, fields, readable_text, stored, text_key, with_findings
+from ledgerloom.llm.frames import (
+    BY_HASH,
+    ROW_KEY,
+    fields,
+    readable_text,
+    stored,
+    text_key,
+    with_findings,
+)
 from ledgerloom.operators.skew import with_group_aggregates
 
 _PLACE = (*ROW_KEY, "line_no")
@@ -40,12 +49,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -
     Lines end at line feeds and are compared as written. A line goes if an earlier one, by `doc_id`
     and then by place in the text, is equal to it. It also goes if both have `min_near_chars`
     characters and at most `max_edits` insertions, deletions or substitutions of characters lie
-    between them. The earlier line counts even if it goes itself. Bounds above 1 suit short lines only.
+    between them. The earlier line counts even if it goes itself. Bounds above 1 suit short lines
+    only.
 
-    Blank lines stay and are not counted. A null text stays null and has no lines. Texts and lines of
-    any length are read whole. A row with a null id has no place in the order: it is left as it is and
-    removes nothing. Repeated rows get the same result, and different texts under one id are ordered
-    by their hash. Every row is returned, and an empty table gives an empty result.
+    Blank lines stay and are not counted. A null text stays null and has no lines. Texts and lines
+    of any length are read whole. A row with a null id has no place in the order: it is left as it
+    is and removes nothing. Repeated rows get the same result, and different texts under one id are
+    ordered by their hash. Every row is returned, and an empty table gives an empty result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_key(), readable_text()
@@ -69,7 +79,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -
 
 
 def _describe_lines(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
-    """Each line's place, hash and length, and as `traits` a hash of its characters in each class."""
+    """Each line's place, hash and length, and as `traits` a hash of each class of characters."""
     classes = range(2 * max_edits + 1)
     outside = [bytes(code for code in range(256) if code % len(classes) != c) for c in classes]
     for slab in text_slabs(batches):
@@ -109,7 +119,8 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    split = texts.join(places.hint(BY_HASH), list(ROW_KEY)).withColumn("lines", F.split("text", "\n"))
+    wanted = texts.join(places.hint(BY_HASH), list(ROW_KEY))
+    split = wanted.withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("line_nos"))
     return picked.select(*_PLACE, F.get("lines", "line_no").alias("line")).distinct()
 
@@ -140,7 +151,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _is_within(one: str, other: str, edits: int) -> bool:
-    """Whether the edit distance is at most `edits`. Unlike Spark's, the time is linear in length."""
+    """Whether the edit distance is at most `edits`. Unlike Spark's, this takes linear time."""
     if one == other or not edits:
         return one == other
     same = len(os.path.commonprefix([one, other]))
@@ -196,7 +207,7 @@ def _mix(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _keep_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each text with only its blank lines and the numbered ones; with all where there is no list."""
+    """Each text with only its blank lines and the numbered ones; with all if there is no list."""
     result = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_lines_removed": pa.int64()})
 
     def rewrite(text: str | None, line_nos: list[int] | None) -> tuple[str | None, int, int]:

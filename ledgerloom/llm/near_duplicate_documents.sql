@@ -1,10 +1,12 @@
 WITH RECURSIVE docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
            CASE WHEN len(words) < 2 THEN words
-                ELSE list_distinct([pair[1] || ' ' || pair[2] FOR pair IN list_zip(words[:-2], words[2:])])
+                ELSE list_distinct([pair[1] || ' ' || pair[2]
+                                    FOR pair IN list_zip(words[:-2], words[2:])])
            END AS shingles
     FROM (SELECT doc_id, regexp_extract_all(
-              translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              translate(coalesce(text, ''),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
               '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), held AS (
     SELECT row_no, doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM docs
@@ -20,4 +22,5 @@ WITH RECURSIVE docs AS MATERIALIZED (
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id,
        doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM docs LEFT JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+FROM docs
+LEFT JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)

@@ -36,7 +36,7 @@ class PieceLattice:
         self._course_of = functools.lru_cache(_REMEMBERED)(self._merging)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, given out as they become certain. An unknown character is one.
+        """The pieces of the best path, as they become certain. An unknown character is one.
 
         A path survives only if it ends at a boundary from which a piece may still be under way, so
         within the longest piece's length. Whatever lies before the boundary at which all surviving
@@ -52,7 +52,7 @@ class PieceLattice:
         yield from _path_to(window, len(window) - 1)
 
     def pieces_of_each(self, texts: Iterable[str]) -> Iterator[Iterable[str]]:
-        """`pieces` for many sorted texts. One that fits the window resumes from the one before it."""
+        """`pieces` for many sorted texts. One that fits the window resumes from the one before."""
         window, searched = [_START], ""
         for text in texts:
             if len(text) > self._longest:

@@ -9,13 +9,15 @@ WITH docs AS MATERIALIZED (
     FROM words
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
-    SELECT *, coalesce(width = 13 AND min(doc_id) OVER (PARTITION BY phrase) < doc_id, false) AS seen
+    SELECT *,
+           coalesce(width = 13 AND min(doc_id) OVER (PARTITION BY phrase) < doc_id, false) AS seen
     FROM windows
 ), covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT docs.doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM docs LEFT JOIN covered USING (row_no)
 GROUP BY row_no, docs.doc_id

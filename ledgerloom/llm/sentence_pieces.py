@@ -36,9 +36,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add `token_ids` and `n_tokens` to `docs`, by a unigram or BPE model file.
 
     The ids are the ones that SentencePiece itself gives, without start and end marks. Between paths
-    of equal score, the one with the longer last piece wins. A null text has null ids and 0 tokens, and
-    an empty text has no ids. Texts of any length are encoded whole. Every row is returned, repeated
-    ones too, and an empty table gives an empty result.
+    of equal score, the one with the longer last piece wins. A null text has null ids and 0 tokens,
+    and an empty text has no ids. Texts of any length are encoded whole. Every row is returned,
+    repeated ones too, and an empty table gives an empty result.
     """
     model = _broadcast_model(docs.sparkSession, model_file)
 
@@ -60,8 +60,8 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, to `rows`.
 
     It is the encoded text after the model's normalization, in which the character U+2581 always
-    counts as a space. Null ids give null. Control ids and null elements give nothing, bytes that are
-    not UTF-8 give U+FFFD, and an id outside the vocabulary is an error.
+    counts as a space. Null ids give null. Control ids and null elements give nothing, bytes that
+    are not UTF-8 give U+FFFD, and an id outside the vocabulary is an error.
     """
     model = _broadcast_model(rows.sparkSession, model_file)
 
@@ -176,7 +176,9 @@ class Decoder:
 
     def texts(self, ids: pa.ListArray) -> pa.StringArray:
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()], dtype=np.int32)
-        spelled = pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten()).fill_null(b""))
+        spelled = pa.ListArray.from_arrays(
+            offsets, self._spellings.take(ids.flatten()).fill_null(b"")
+        )
         texts = [
             raw.decode(errors="replace").removeprefix(self._prefix).replace(_SPACE, " ")
             for raw in pc.binary_join(spelled, b"").to_pylist()

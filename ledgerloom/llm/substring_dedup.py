@@ -64,14 +64,16 @@ class Windows(NamedTuple):
         return ordered, rows, np.repeat(rows[starts], np.diff(starts, append=len(rows)))
 
     def packed(self) -> np.ndarray:
-        """A row of all first bytes, one of all second bytes and so on, which compresses far better."""
+        """A row of all first bytes, one of all second bytes and so on, which compresses well."""
         return np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in self])
 
     @classmethod
     def unpacked(cls, parcels: Iterable[bytes]) -> Windows:
         kinds = [np.dtype(kind) for kind in (np.uint64, np.int64, np.int32)]
         ends = np.cumsum([kind.itemsize for kind in kinds])
-        planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(ends[-1], -1) for parcel in parcels])
+        planes = np.hstack(
+            [np.frombuffer(parcel, np.uint8).reshape(ends[-1], -1) for parcel in parcels]
+        )
         return cls(*(own.T.ravel().view(kind) for own, kind in zip(np.split(planes, ends), kinds)))
 
 
@@ -85,8 +87,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
 
     A null text stays null and has no words. Texts of any length are read whole, and repeats within
     one document alone stay. Rows that share an id remove nothing from each other. A row with a null
-    id is left as it is and removes nothing. Every row is returned, and an empty table gives an empty
-    result.
+    id is left as it is and removes nothing. Every row is returned, and an empty table gives an
+    empty result.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     passages = stored(_passages(_recurring_windows(texts, window_words), window_words), "passages")
@@ -114,7 +116,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
 
 def single_spaced(text: str) -> Column:
     """The words of a text column, joined by one space."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " "))
+    return F.trim(
+        F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " ")
+    )
 
 
 def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -127,17 +131,22 @@ def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
     # The order makes a task that is run again cut the same slabs, and so send the same parcels.
     parcels = texts.sortWithinPartitions("doc_id", text_key()).select("doc_id", text_bytes())
     return (
-        parcels.mapInArrow(lambda part: _parcels(part, width, buckets), "bucket long, parcel binary")
+        parcels.mapInArrow(
+            lambda part: _parcels(part, width, buckets), "bucket long, parcel binary"
+        )
         .groupBy("bucket")
         .applyInArrow(_repeats_in_bucket, "doc_id long, source_id long, start int, shift int")
     )
 
 
-def _parcels(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """The windows of each slab, packed by bucket.
 
-    Only a slab's first occurrence of a hash goes to the bucket of that hash, so a passage in a third
-    of all documents floods none. The others go, with that first one, to a bucket picked for the slab.
+    Only a slab's first occurrence of a hash goes to the bucket of that hash, so a passage in a
+    third of all documents floods none. The others go, with that first one, to a bucket picked for
+    the slab.
     """
     for slab in text_slabs(batches, max_bytes=_SLAB_BYTES):
         hashes = [window_hashes(text.split(), width) for text in slab["text"].to_pylist()]
@@ -186,7 +195,9 @@ def _passages(windows: DataFrame, width: int) -> DataFrame:
         return F.filter(places, lambda place: F.getbit(edges, place) == 1)
 
     def passage(first: Column, last: Column) -> Column:
-        return F.struct((F.col("base") + first).alias("start"), (last - first + width).alias("length"))
+        return F.struct(
+            (F.col("base") + first).alias("start"), (last - first + width).alias("length")
+        )
 
     edges = run_edges(F.shiftleft("bits", 1)), run_edges(F.shiftrightunsigned("bits", 1))
     runs = F.explode_outer(F.zip_with(*edges, passage))

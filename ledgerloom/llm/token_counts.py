@@ -41,7 +41,9 @@ RULES = {
 _SECTIONS = "array<struct<name: string, start: long, length: long>>"
 _RESULT = """
     n_tokens long, n_unassigned long,
-    sections array<struct<name: string, start: long, length: long, n_tokens: long, n_crossing: long>>
+    sections array<
+        struct<name: string, start: long, length: long, n_tokens: long, n_crossing: long>
+    >
 """
 
 
@@ -75,8 +77,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_tokens`, `n_unassigned` and `sections` to `docs`, by a byte-level BPE rank file.
 
-    `sections` is an array of (name, start, length) in characters, from 0. A null start means the end
-    of the section before, and a null length the rest of the text. Each comes back with its
+    `sections` is an array of (name, start, length) in characters, from 0. A null start means the
+    end of the section before, and a null length the rest of the text. Each comes back with its
     `n_tokens`, and with `n_crossing`, the tokens that lie only partly inside it.
 
     A token counts for every section that holds its first, middle or last character, as `rule` says.
@@ -84,8 +86,9 @@ def count_tokens(
     and to the earlier section in a tie. Tokens that count for no section are `n_unassigned`. So
     unless sections overlap, the counts add up to the document's.
 
-    A null or empty text has no tokens, and null sections are left out. Texts of any length are encoded
-    whole. Every row is returned, repeated ones too, and an empty table gives an empty result.
+    A null or empty text has no tokens, and null sections are left out. Texts of any length are
+    encoded whole. Every row is returned, repeated ones too, and an empty table gives an empty
+    result.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
@@ -123,7 +126,9 @@ class SpanTokenizer:
         ends = np.cumsum(lengths)
         # In UTF-8, a byte of the form 10xxxxxx continues a character.
         continuing = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) >> 6 == 0b10)
-        first, last = (at - continuing.searchsorted(at, "right") for at in (ends - lengths, ends - 1))
+        first, last = (
+            at - continuing.searchsorted(at, "right") for at in (ends - lengths, ends - 1)
+        )
         return first, last
 
 

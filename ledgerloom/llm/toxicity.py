@@ -1,13 +1,13 @@
 """A toxicity classifier that does not hold the mention of a group against a text.
 
-Abuse often names its target, so a plain classifier learns that the name itself is abusive. Here each
-labelled sentence with an identity term is paired with the same sentence about another group, and the
-fit pays for every difference between their logits (Garg et al., "Counterfactual Fairness in Text
-Classification through Robustness", 2019).
+Abuse often names its target, so a plain classifier learns that the name itself is abusive. Here
+each labelled sentence with an identity term is paired with the same sentence about another group,
+and the fit pays for every difference between their logits (Garg et al., "Counterfactual Fairness in
+Text Classification through Robustness", 2019).
 
 The model is a sparse logistic regression on words and word beginnings, so it can be read as a
-weighted word list. Spark counts, selects and extracts the features; only the final fit, on a bounded
-number of short vectors, runs in one process.
+weighted word list. Spark counts, selects and extracts the features; only the final fit, on a
+bounded number of short vectors, runs in one process.
 """
 
 from __future__ import annotations
@@ -113,8 +113,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` upwards, to `docs`.
 
-    Only the text is used, all of it, and nothing is shuffled. A null or empty text gets the score of
-    the bias alone. Every row is returned, repeated ones too; an empty table gives an empty result.
+    Only the text is used, all of it, and nothing is shuffled. A null or empty text gets the score
+    of the bias alone. Every row is returned, repeated ones too; an empty table gives an empty
+    result.
     """
 
     @F.arrow_udf("double")
@@ -148,7 +149,9 @@ def _vectorizer(features: Iterable[str]) -> Callable[[Iterable[str]], dict[int,
     @functools.lru_cache(_REMEMBERED_WORDS)
     def places(part: str) -> tuple[int, ...]:
         hopeful = [word for word in _words(part) if word[: _BEGINNINGS[0]] in openings]
-        return tuple([place[found] for word in hopeful for found in _features(word) if found in place])
+        return tuple(
+            [place[found] for word in hopeful for found in _features(word) if found in place]
+        )
 
     def vector_of(parts: Iterable[str]) -> dict[int, float]:
         counts = Counter(itertools.chain.from_iterable(map(places, parts)))
@@ -234,7 +237,9 @@ def _gap_products(
     stand_ins = {term: [t for t in group if t != term] for group in groups for term in group}
     for slab in text_slabs(batches):
         products = Counter()
-        sentences = itertools.chain.from_iterable(map(_SENTENCE_END.split, slab["text"].to_pylist()))
+        sentences = itertools.chain.from_iterable(
+            map(_SENTENCE_END.split, slab["text"].to_pylist())
+        )
         for words in map(_words, sentences):
             for term in stand_ins.keys() & words:
                 original = vector_of(words)

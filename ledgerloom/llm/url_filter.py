@@ -146,7 +146,7 @@ def _so_far(*within: str) -> WindowSpec:
 
 
 def _events(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The probes, and a push and a pop of each prefix in every key range that its interval meets."""
+    """The probes, and a push and a pop of each prefix in every key range that it reaches into."""
     key = F.col("key")
     probes, prefixes = (side.withColumn("key", key.cast("binary")) for side in (probes, prefixes))
     borders = _range_borders(probes.select("key").union(prefixes.select("key")))
@@ -166,9 +166,11 @@ def _events(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _range_borders(keys: DataFrame) -> list[bytes]:
-    """Keys that cut `keys` into about one range per shuffle partition. No result depends on them."""
+    """Keys that cut `keys` into about one range per shuffle partition. Any would be correct."""
     shuffled = keys.orderBy(F.xxhash64("key")).select(F.substring("key", 1, _SAMPLE_KEY_BYTES))
-    sample = sorted(bytes(key) for key, in shuffled.take(_SAMPLE_PER_RANGE * shuffle_partitions(keys)))
+    sample = sorted(
+        bytes(key) for key, in shuffled.take(_SAMPLE_PER_RANGE * shuffle_partitions(keys))
+    )
     return sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]
 
 

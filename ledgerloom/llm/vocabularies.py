@@ -18,7 +18,9 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default: str) ->
     Only the machine that submits the job needs to have it.
     """
     if not path and FOLDER_VARIABLE not in os.environ:
-        raise ValueError(f"give a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {default}")
+        raise ValueError(
+            f"give a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {default}"
+        )
     file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], default)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a tokenizer vocabulary")

@@ -89,7 +89,7 @@ def smallest_reachable(links: Iterable[tuple[int, int]]) -> Callable[[int | None
 
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """A corpus folder. Values missing at the end of a row are null, and missing tables are empty."""
+    """A corpus folder. Values missing at the end of a row are null; missing tables are empty."""
     for name, schema in CORPUS_SCHEMAS.items():
         arrow = to_arrow_schema(StructType.fromDDL(schema))
         rows = [dict(zip(arrow.names, row)) for row in tables.get(name, [])]

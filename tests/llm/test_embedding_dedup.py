@@ -47,7 +47,9 @@ def test_a_large_group_is_counted_exactly_across_tiles(spark):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(600, 32)))
     crowd = turned(np.tile(base[0], (400, 1)), 0.972, random)
-    vectors = random.permutation(np.vstack([base, crowd, np.tile(crowd[0], (50, 1)), 3 * base[5:9]]))
+    vectors = random.permutation(
+        np.vstack([base, crowd, np.tile(crowd[0], (50, 1)), 3 * base[5:9]])
+    )
     links = true_links(vectors)
     root = corpora.smallest_reachable(np.argwhere(links).tolist())
     expected = [(n, int(own.sum()), root(n), root(n) == n) for n, own in enumerate(links)]

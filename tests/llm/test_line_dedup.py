@@ -61,7 +61,9 @@ def test_odd_rows(spark):
     docs = corpora.with_clashing(corpora.documents(spark, rows), "n_lines")
     found = corpora.collected(dedup_lines(docs))
     expected = [
-        (doc_id, "", 1, 1) if doc_id == 2**62 else (doc_id, text, int(bool((text or "").strip())), 0)
+        (doc_id, "", 1, 1) if doc_id == 2**62 else (
+            doc_id, text, int(bool((text or "").strip())), 0
+        )
         for doc_id, text in rows
     ]
     assert corpora.in_order(found, *COLUMNS) == corpora.in_order(expected)

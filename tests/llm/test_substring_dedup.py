@@ -77,4 +77,6 @@ def test_empty_table(spark):
 
 def test_sample_and_odd_documents_match_plain_sql(spark, tiny_dir, tmp_path):
     for folder in (tiny_dir, corpora.write_corpus(tmp_path, documents=corpora.odd_documents())):
-        corpora.assert_matches_sql(run_repeated_passages(spark, folder), "repeated_passages", folder)
+        corpora.assert_matches_sql(
+            run_repeated_passages(spark, folder), "repeated_passages", folder
+        )

@@ -71,7 +71,9 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 def test_the_end_of_a_long_text_counts_and_a_tie_is_flagged(spark):
     model = ToxicityModel({"vil-": 10.0}, bias=-3.0)
     assert scores(spark, model, corpora.prose(1, 200_000) + " VILEST")[0] > 0.9
-    even = score_toxicity(corpora.documents(spark, [(1, "")]), ToxicityModel({}, 0.0), threshold=0.5)
+    even = score_toxicity(
+        corpora.documents(spark, [(1, "")]), ToxicityModel({}, 0.0), threshold=0.5
+    )
     assert even.first().predicted == 1
 
 
