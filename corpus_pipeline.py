@@ -54,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
 
-    The whole document goes, since the text around a question tends to hold its answer. Null and empty
-    texts stay.
+    The whole document goes, since the text around a question tends to hold its answer. Null and
+    empty texts stay.
     """
     items = read_table(spark, sf_dir, "benchmark")
     return in_own_columns(docs, lambda rows: drop_contaminated(find_contamination(rows, items)))
@@ -67,7 +67,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, and a null text has null ids.
     """
     decoded = decode_pieces(encode_pieces(docs))
-    return decoded.withColumn("round_trip", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    round_trip = F.col("decoded").eqNullSafe(F.col("text"))
+    return decoded.withColumn("round_trip", round_trip).drop("decoded")
 
 
 STAGES = [
