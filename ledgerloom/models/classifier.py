@@ -1,17 +1,19 @@
-"""Predict a company's subsector from its figures, to place newcomers and question labels."""
+"""Predict a company's subsector from its figures, to place newcomers and question labels.
+
+The model is naive Bayes: a table with one row for every training subsector, however small, that
+holds how common it is and where each of its shares typically lies. Aggregations alone fit it.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import clip, ratio
-from ledgerloom.models.features import feature_vector, store_model
 from ledgerloom.operators.reshape import company_years_with
-from ledgerloom.sources.outputs import write_summary
+from ledgerloom.sources.outputs import write_summary, write_table
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder
 
@@ -30,52 +32,101 @@ _SHARES = {
     "total_assets": ["total_equity", "current_assets", "cash_and_equivalents"],
 }
 _MAX_SHARE = 5.0
+_MIN_VARIANCE = 1e-12
+# Shares follow a t distribution with this many degrees of freedom, which tolerates an odd one.
+_DEGREES = 4
 _PREDICTED = "predicted_subsector"
-# A subsector needs this share of the training companies to be predicted, so there are at most 500.
-_MIN_CLASS_SHARE = 0.002
 
 
 def _company_examples(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's median shares over its years. A hash of the ticker holds a quarter out."""
     shares = {item: ratio(item, base) for base, items in _SHARES.items() for item in items}
-    medians = [
-        clip(F.median(share), -_MAX_SHARE, _MAX_SHARE).alias(item) for item, share in shares.items()
-    ]
+    medians = [clip(F.median(share), -_MAX_SHARE, _MAX_SHARE) for share in shares.values()]
     held_out = (F.sha2("ticker", 256) < "4").alias("held_out")
     return (
         company_years_with(facts, ["total_revenue", *shares])
         .where(F.col("total_revenue") > 0)
         .groupBy("ticker")
-        .agg(*medians)
+        .agg(F.array(*medians).alias("shares"))
         .join(companies, "ticker")
-        .select("ticker", "subsector", held_out, feature_vector(list(shares)))
+        .select("ticker", "subsector", held_out, "shares")
     )
 
 
-def _learnable_subsectors(training: DataFrame) -> list[str]:
-    """The largest subsector and all others that are common enough to learn, largest first."""
-    sizes = training.groupBy("subsector").count().orderBy(F.desc("count"), "subsector")
-    largest, enough = sizes.take(int(1 / _MIN_CLASS_SHARE)), training.count() * _MIN_CLASS_SHARE
-    return [name for place, (name, size) in enumerate(largest) if place == 0 or size >= enough]
+def fit_subsectors(training: DataFrame) -> DataFrame:
+    """Per subsector: its `companies`, and for each share a `centre` and a `spread` in `profile`.
+
+    All subsectors share one variance around their centres. A centre that rests on few companies is
+    drawn towards the market's, and its spread is wider.
+    """
+    known, mean = F.col("known"), F.col("mean")
+    cells = materialize(
+        training.select("subsector", F.posexplode("shares").alias("place", "share"))
+        .groupBy("subsector", "place")
+        .agg(
+            F.count("*").alias("companies"),
+            F.count("share").alias("known"),
+            F.coalesce(F.avg("share"), F.lit(0.0)).alias("mean"),
+            F.var_pop("share").alias("variance"),
+        )
+    )
+    market = F.coalesce(F.try_divide(F.sum(known * mean), F.sum(known)), F.lit(0.0))
+    within = F.try_divide(F.sum(known * F.col("variance")), F.sum(F.greatest(known - 1, F.lit(0))))
+    between = F.try_divide(F.sum(known * mean**2), F.sum(known)) - market**2
+    # One row per share.
+    pooled = cells.groupBy("place").agg(
+        market.alias("market"),
+        F.greatest(within, F.lit(_MIN_VARIANCE)).alias("within"),
+        F.greatest(between, F.lit(_MIN_VARIANCE)).alias("between"),
+    )
+    pull = F.col("within") / F.col("between")
+    centre = (known * mean + pull * F.col("market")) / (known + pull)
+    spread = F.sqrt(F.col("within") * (1 + 1 / (known + pull)))
+    entry = F.struct("place", centre.alias("centre"), spread.alias("spread"))
+    return (
+        cells.join(F.broadcast(pooled), "place")
+        .groupBy("subsector", "companies")
+        .agg(F.sort_array(F.collect_list(entry)).alias("profile"))
+    )
+
+
+def _standing(subsector: Column) -> Column:
+    """A subsector's log-probability for the row's `shares`, up to a constant, with its name."""
+
+    def log_density(share: Column, usual: Column) -> Column:
+        distance = (share - usual["centre"]) / usual["spread"]
+        return -F.log(usual["spread"]) - (_DEGREES + 1) / 2 * F.log1p(distance**2 / _DEGREES)
+
+    terms = F.array_compact(F.zip_with("shares", subsector["profile"], log_density))
+    total = F.aggregate(terms, F.log(subsector["companies"]), lambda so_far, term: so_far + term)
+    return F.struct(total.alias("total"), subsector["subsector"].alias("subsector"))
+
+
+def predict_subsectors(examples: DataFrame, model: DataFrame, at_once: int = 20_000) -> DataFrame:
+    """Add the likeliest of all the model's subsectors; null if it has none.
+
+    The model is sent to the tasks in parts of about `at_once` subsectors, one pass for each.
+    """
+    parts = math.ceil(model.count() / at_once)
+    scored = examples.withColumn(
+        "best", F.lit(None).cast("struct<total: double, subsector: string>")
+    )
+    for part in range(parts):
+        subsectors = model.where(F.pmod(F.xxhash64("subsector"), F.lit(parts)) == part)
+        listed = subsectors.agg(F.collect_list(F.struct("*"))).scalar()
+        best = F.greatest("best", F.array_max(F.transform("listed", _standing)))
+        scored = materialize(
+            scored.withColumn("listed", listed).withColumn("best", best).drop("listed")
+        )
+    return scored.withColumn(_PREDICTED, F.col("best.subsector")).drop("best")
 
 
 def subsector_classifier(facts: DataFrame, companies: DataFrame, output_dir: str) -> DataFrame:
     """Each company's predicted subsector. Stores the model and its held-out accuracy."""
     examples = materialize(_company_examples(facts, companies))
-    training = examples.where(~F.col("held_out"))
-    subsectors = _learnable_subsectors(training)
-    if len(subsectors) < 2:
-        only = F.lit(subsectors[0] if subsectors else None).cast("string")
-        predicted = examples.withColumn(_PREDICTED, only)
-    else:
-        numbering = StringIndexerModel.from_labels(subsectors, "subsector", "label", "skip")
-        stages = [
-            LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4),
-            IndexToString(labels=subsectors, inputCol="prediction", outputCol=_PREDICTED),
-        ]
-        model = Pipeline(stages=stages).fit(numbering.transform(training))
-        predicted = store_model(model, output_dir, "subsector").transform(examples)
-    placed = predicted.select("ticker", "subsector", "held_out", _PREDICTED)
+    fitted = fit_subsectors(examples.where(~F.col("held_out")))
+    model = write_table(fitted, output_dir, "models/subsector")
+    placed = predict_subsectors(examples, model).drop("shares")
     is_right = F.equal_null("subsector", _PREDICTED).cast("double")
     measures = placed.where("held_out").agg(
         F.count("*").alias("held_out"), F.avg(is_right).alias("accuracy")
