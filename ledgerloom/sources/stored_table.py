@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder deletes it before the new files exist. Here every change is an
 ordinary Spark write to a new numbered subfolder, and counts from the moment Spark marks that write
-as finished. A job that stops midway leaves an unmarked folder, which readers ignore. A table has
-one writer at a time.
+as finished. A job that stops midway leaves an unmarked folder, which readers ignore. Tables in one
+parent folder can share a mark, and so change together. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,10 +31,15 @@ _FOLDER_NAME = re.compile(rf"(\d+)-({_ALL}|{_KEYS}|{_PARTITION})(?:-(.+))?")
 class _Change(NamedTuple):
     number: int
     scope: str
-    partition: str | None
+    detail: str | None
     folder: str
 
 
+def shared_mark(parent: str, name: str) -> str:
+    """The path whose existence finishes the writes that tables in `parent` made under `name`."""
+    return f"{parent}/_finished/{name}"
+
+
 class StoredTable:
     """A table at `path` whose `key` is unique and never null.
 
@@ -62,9 +67,15 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._live_changes())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole contents."""
-        self._write(rows.select(*self._columns), _ALL, self._partition_by)
+    def start_from(self, rows: DataFrame) -> None:
+        """Make `rows` the first contents, unless an earlier run has written any."""
+        if not self.exists():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, mark: str | None = None) -> None:
+        """Make `rows` the whole contents: at once, or when that `shared_mark` exists."""
+        label = f"{_ALL}-{mark}" if mark else _ALL
+        self._write(rows.select(*self._columns), label, self._partition_by)
 
     def replace_partition(self, value: int | str, rows: DataFrame) -> None:
         """Replace one partition with its share of `rows`. No other file is touched."""
@@ -84,7 +95,11 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all pending changes into one full copy, which is the cheapest to read."""
-        self.replace(self.read())
+        self.replace(self.in_key_order(self.read()))
+
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """`rows` arranged so that a reader who wants a few keys can skip most of each file."""
+        return rows.sortWithinPartitions(*filter(None, [self._partition_by, *self._key]))
 
     def read(self) -> DataFrame:
         """The contents as of now; no rows if nothing was ever written."""
@@ -111,7 +126,7 @@ class StoredTable:
 
     def _scan(self, change: _Change, later: Sequence[_Change]) -> DataFrame:
         rows = self._spark.read.schema(f"{self._schema}, _removed boolean").parquet(change.folder)
-        replaced = [other.partition for other in later if other.scope == _PARTITION]
+        replaced = [other.detail for other in later if other.scope == _PARTITION]
         if replaced:
             rows = rows.where(~F.col(self._partition_by).cast("string").isin(replaced))
         return rows.withColumn("_change", F.lit(change.number))
@@ -135,8 +150,13 @@ class StoredTable:
         """The last finished full copy and the finished changes after it, oldest first."""
         live = []
         for change in reversed(self._all_changes()):
-            if self._files.exists(f"{change.folder}/_SUCCESS"):
+            if self._files.exists(self._mark_of(change)):
                 live.append(change)
                 if change.scope == _ALL:
                     break
         return live[::-1]
+
+    def _mark_of(self, change: _Change) -> str:
+        if change.scope == _ALL and change.detail:
+            return shared_mark(self.path.rpartition("/")[0], change.detail)
+        return f"{change.folder}/_SUCCESS"

@@ -13,21 +13,27 @@ from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_companies, admit_statement_rows
 from ledgerloom.workspace import materialize_as_table, new_folder
 
+_UNCHANGED = "unchanged"
 _HISTORY_SCHEMA = (
     "ticker string, version int, company_name string, subsector string, is_current boolean"
 )
 
 
-def merge_facts(table: StoredTable, incoming: DataFrame) -> DataFrame:
-    """Upsert facts with unique keys. Returns those that changed the table, with their `action`."""
+def _with_action(facts: DataFrame, before: DataFrame) -> DataFrame:
+    """Add `action`: whether each fact is inserted, updated or unchanged against `before`."""
     content = F.struct("value", "source_tag")
-    stored = table.read().select(*FACT_KEY, content.alias("stored"))
-    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    changes = (
-        incoming.join(stored, FACT_KEY, "left")
-        .where(~F.equal_null("stored", content))
-        .select(*FACT_COLUMNS, action.alias("action"))
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.equal_null("old", content), _UNCHANGED)
+        .otherwise("updated")
     )
+    compared = facts.join(before.select(*FACT_KEY, content.alias("old")), FACT_KEY, "left")
+    return compared.select(*FACT_COLUMNS, action.alias("action"))
+
+
+def merge_facts(table: StoredTable, incoming: DataFrame) -> DataFrame:
+    """Upsert facts with unique keys. Returns those that changed the table, with their `action`."""
+    changes = _with_action(incoming, table.read()).where(F.col("action") != _UNCHANGED)
     changes = materialize_as_table(changes, new_folder(incoming.sparkSession, "changes"))
     table.upsert(changes)
     return changes
@@ -62,15 +68,16 @@ def run_merge_statement_rows(
 ) -> DataFrame:
     """Upsert the sound statement rows, the latest per key, into a copy of the facts.
 
-    Returns the whole merged table, with what happened to each fact.
+    The copy is made only if the output folder holds none, so earlier merges stay. Returns the whole
+    merged table, and how each fact differs from the input's.
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "merge")
     facts = Warehouse(spark, output_dir).facts
-    facts.replace(tables.facts)
+    facts.start_from(tables.facts)
     rows = admit_statement_rows(tables.statement_rows, tables.companies, tables.tag_map, "last")
     quarantine(rows.rejected, output_dir, "facts")
-    actions = merge_facts(facts, rows.accepted).select(*FACT_KEY, "action")
-    return facts.read().join(actions, FACT_KEY, "left").fillna({"action": "unchanged"})
+    merge_facts(facts, rows.accepted)
+    return _with_action(facts.read(), tables.facts)
 
 
 def run_merge_dim_company(
@@ -82,9 +89,9 @@ def run_merge_dim_company(
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "merge")
     history = company_history(spark, output_dir)
-    if not history.exists():
-        first_version = {"version": F.lit(1), "is_current": F.lit(True)}
-        history.replace(tables.companies.withColumns(first_version))
+    history.start_from(
+        tables.companies.withColumns({"version": F.lit(1), "is_current": F.lit(True)})
+    )
     companies = admit_companies(tables.roster)
     quarantine(companies.rejected, output_dir, "roster")
     merge_companies(history, companies.accepted)

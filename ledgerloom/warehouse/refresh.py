@@ -51,11 +51,12 @@ def run_strict_warehouse_refresh(
 ) -> DataFrame:
     """Offer all statement rows to a copy of the facts, then offer them again without the faults.
 
-    Returns one row per attempt, with the state of the stored table right after it.
+    The copy is made only if the output folder holds none. Returns one row per attempt, with the
+    state of the stored table right after it.
     """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "refresh"))
-    warehouse.facts.replace(tables.facts)
+    warehouse.facts.start_from(tables.facts)
     rows, outcomes = tables.statement_rows, []
     for attempt in (1, 2):
         violations = refresh_all_or_nothing(
@@ -72,9 +73,12 @@ def run_strict_warehouse_refresh(
 def run_refresh_fiscal_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """Reload one fiscal year in a copy of the facts, and give control totals for all years."""
+    """Reload one fiscal year in a copy of the facts, and give control totals for all years.
+
+    The copy is made only if the output folder holds none, so years can be reloaded in turn.
+    """
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "refresh"))
-    warehouse.facts.replace(tables.facts)
+    warehouse.facts.start_from(tables.facts)
     refresh_fiscal_year(warehouse, year, tables.statement_rows, tables.companies, tables.tag_map)
     return warehouse.facts.read().groupBy("fiscal_year", "line_item").agg(*control_totals())
