@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.model import MONEY
 from ledgerloom.operators.barrier import with_columns_once
+from ledgerloom.operators.narrowing import with_ids
 from ledgerloom.operators.selection import last_per_group
 from ledgerloom.sources.document_files import DOCUMENT_SUFFIX
 from ledgerloom.sources.outputs import write_table
@@ -36,26 +39,37 @@ def with_ticker(landings: DataFrame) -> DataFrame:
     return landings.where(name.endswith(DOCUMENT_SUFFIX)).withColumn("ticker", ticker)
 
 
-def current_documents(landings: DataFrame, companies: DataFrame) -> DataFrame:
-    """The newest landing of each company's file. An older one never stands in for a corrupt one."""
-    current = last_per_group(with_ticker(landings), ["ticker"], LANDING_ORDER, landings.columns)
+def current_landings(landings: DataFrame, companies: DataFrame) -> DataFrame:
+    """`ticker`, `landed_at` and `landing_id` of the newest landing of each company's file."""
+    current = last_per_group(with_ticker(landings), ["ticker"], LANDING_ORDER, LANDING_ORDER)
     # An inner join stays above the aggregate, where each ticker has a single row.
     return current.join(companies.select("ticker"), "ticker")
 
 
+def current_documents(landings: DataFrame, companies: DataFrame) -> DataFrame:
+    """The newest landing of each company's file. An older one never stands in for a corrupt one.
+
+    The choice is made without the payloads, which are then filtered where they lie.
+    """
+    return with_ticker(
+        with_ids(landings, current_landings(landings, companies).select("landing_id"))
+    )
+
+
 def _parse(documents: DataFrame, **members: str) -> DataFrame:
     """Add `status` and the named top-level `members` of each `payload`.
 
     `from_json` stops after the first value and ignores whatever follows. So the payload is parsed
-    as the first element of an array whose second is a marker, which the parser reaches only if the
-    payload is exactly one complete value.
+    as the first element of an array whose second is a seal, which the parser reaches only if the
+    payload is exactly one complete value. The seal is the payload's own hash, which it cannot hold.
     """
-    fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "_end": "boolean"}.items())
-    framed = F.concat(F.lit("["), "payload", F.lit(', {"_end": true}]'))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "_seal": "string"}.items())
+    sealed = documents.withColumn("_seal", F.sha2("payload", 256))
+    framed = F.concat(F.lit("["), "payload", F.lit(', {"_seal": "'), "_seal", F.lit('"}]'))
     parsed = F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
-    document, marker = F.get("_parsed", 0), F.get("_parsed", 1)
-    is_sound = (F.size("_parsed") == 2) & document.isNotNull() & marker["_end"]
-    return with_columns_once(documents, {"_parsed": parsed}).select(
+    document, seal = F.get("_parsed", 0), F.get("_parsed", 1)["_seal"]
+    is_sound = (F.size("_parsed") == 2) & document.isNotNull() & (seal == F.col("_seal"))
+    return with_columns_once(sealed, {"_parsed": parsed}).select(
         *documents.columns,
         F.when(is_sound, PARSED).otherwise(CORRUPT).alias("status"),
         *[F.when(is_sound, document[name]).alias(name) for name in members],
@@ -72,6 +86,12 @@ def with_facts(documents: DataFrame) -> DataFrame:
     return _parse(documents, facts=FACTS_SCHEMA).drop("payload")
 
 
+def only_tags(parsed: DataFrame, taxonomy: str, tags: Sequence[str]) -> DataFrame:
+    """Cut `facts` down to some tags of one taxonomy, so that nothing else is ever unnested."""
+    wanted = F.map_filter(F.col("facts")[taxonomy], lambda tag, _: tag.isin(*tags))
+    return parsed.withColumn("facts", F.create_map(F.lit(taxonomy), wanted))
+
+
 def flatten_facts(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace `facts` by one row per datapoint; `pos` is its place in its array, from 0.
 

@@ -10,26 +10,36 @@ from pyspark.sql import functions as F
 from ledgerloom.ingest.documents import ABSENT, CORRUPT, PARSED, current_documents, with_status
 from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FiscalYears
-from ledgerloom.sources.outputs import quarantine, write_summary, write_table
+from ledgerloom.operators.narrowing import without_ids
+from ledgerloom.sources.outputs import quarantine, read_quarantine, write_summary, write_table
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder
 
+_DOCUMENT_SCHEMA = f"ticker string, {SCHEMAS['raw_documents']}"
+_CORRUPT_DOCUMENTS = "corrupt_documents"
+
 
 def raw_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """Each company's current document, unchanged. Corrupt ones lie in a partition of their own."""
-    schema = f"ticker string, {SCHEMAS['raw_documents']}, status string"
-    return StoredTable(spark, f"{output_dir}/raw_documents", schema, ["ticker"], "status")
+    """Each company's current document, unchanged, if it is sound."""
+    return StoredTable(spark, f"{output_dir}/raw_documents", _DOCUMENT_SCHEMA, ["ticker"])
+
+
+def landed_documents(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The raw table's documents and the quarantined ones, each with its `status`."""
+    parsed = raw_table(spark, output_dir).read().withColumn("status", F.lit(PARSED))
+    corrupt = read_quarantine(spark, output_dir, _CORRUPT_DOCUMENTS, parsed.schema)
+    return parsed.unionByName(corrupt)
 
 
 def land_documents(landings: DataFrame, companies: DataFrame, output_dir: str) -> DataFrame:
-    """Store the companies' current documents, quarantine the corrupt ones and read all back."""
-    table = raw_table(landings.sparkSession, output_dir)
-    table.replace(with_status(current_documents(landings, companies)))
-    stored = table.read()
-    quarantine(stored.where(F.col("status") == CORRUPT), output_dir, "corrupt_documents")
-    return stored
+    """Quarantine the companies' corrupt documents, store the others and read all back."""
+    current = current_documents(landings, companies)
+    corrupt = with_status(current).where(F.col("status") == CORRUPT)
+    set_aside = quarantine(corrupt, output_dir, _CORRUPT_DOCUMENTS).select("landing_id")
+    raw_table(landings.sparkSession, output_dir).replace(without_ids(current, set_aside))
+    return landed_documents(landings.sparkSession, output_dir)
 
 
 def company_outcomes(companies: DataFrame, documents: DataFrame) -> DataFrame:

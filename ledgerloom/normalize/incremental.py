@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.ingest.documents import LANDING_ORDER, current_documents, with_ticker
+from ledgerloom.ingest.documents import LANDING_ORDER, current_landings, with_ticker
 from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FACT_KEY
 from ledgerloom.normalize.resolution import AnnualScope
 from ledgerloom.normalize.statements import NORMALIZED_SCHEMA, normalize_documents, statement_facts
+from ledgerloom.operators.narrowing import with_ids
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
-from ledgerloom.workspace import cached, new_folder
-
-log = logging.getLogger(__name__)
+from ledgerloom.workspace import new_folder
 
 
 def normalized_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -43,15 +41,12 @@ def normalize_changes(
     """
     stored = table.read().select("ticker", F.struct(*LANDING_ORDER).alias("stored"))
     newer = (
-        current_documents(landings.drop("payload"), companies)
+        current_landings(landings, companies)
         .join(stored, "ticker", "left")
         .where(F.isnull("stored") | (F.struct(*LANDING_ORDER) > F.col("stored")))
     )
-    with cached(newer.select("landing_id")) as wanted:
-        # Once Spark has seen their size, it broadcasts a few ids instead of moving every payload.
-        log.info("%d documents changed", wanted.count())
-        documents = with_ticker(landings.join(wanted, "landing_id", "left_semi"))
-        return table.upsert(normalize_documents(documents.repartition("ticker"), tag_map, scope))
+    documents = with_ticker(with_ids(landings, newer.select("landing_id")))
+    return table.upsert(normalize_documents(documents, tag_map, scope))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:

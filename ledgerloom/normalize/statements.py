@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
 from ledgerloom.functions.provenance import MISSING
-from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, flatten_facts, with_facts
+from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, flatten_facts, only_tags, with_facts
 from ledgerloom.model import FACT_COLUMNS, MONEY
 from ledgerloom.normalize.fallbacks import (
     STANDARD_FALLBACKS,
@@ -40,7 +40,7 @@ def normalize_documents(
 
     A sound document, even an empty one, gets a fact for every year and line item: reported,
     computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once, and only
-    its candidates are shuffled: once, or not at all if the documents are partitioned by ticker.
+    its candidates are shuffled, once.
     """
     parsed = with_facts(documents.select("ticker", *LANDING_ORDER, "payload"))
     # A ticker's candidates all come from one row, so one task can always take them again.
@@ -91,10 +91,10 @@ def _candidates(parsed: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataF
     The first row of each array always stays, with a null `line_item` if it is no candidate. That
     carries documents without candidates to the end, where a second parse would have to find them.
     """
-    datapoints = flatten_facts(parsed, keep_empty=True).withColumnRenamed("pos", "point_id")
+    wanted = only_tags(parsed, scope.taxonomy, tag_map.tags)
+    datapoints = flatten_facts(wanted, keep_empty=True).withColumnRenamed("pos", "point_id")
     is_first = F.coalesce("point_id", F.lit(0)) == 0
-    is_relevant = scope.covers_filing() & F.col("tag").isin(tag_map.tags)
-    dated = with_dates(datapoints.where(is_first | is_relevant), "start_date", "end_date")
+    dated = with_dates(datapoints.where(is_first | scope.covers_filing()), "start_date", "end_date")
     priorities = tag_map.priorities(parsed.sparkSession).withColumnsRenamed(
         {"tag": "item_tag", "unit": "item_unit"}
     )

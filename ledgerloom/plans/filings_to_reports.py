@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.ingest.landing import (
     company_outcomes,
     land_documents,
-    raw_table,
+    landed_documents,
     summarize_ingestion,
     write_failures,
 )
@@ -90,7 +90,7 @@ class FilingsToReports:
         summarize_ingestion(outcomes, self._years, started_at, self._output_dir)
 
     def _normalize(self) -> None:
-        documents = raw_table(self._spark, self._output_dir).read()
+        documents = landed_documents(self._spark, self._output_dir)
         table = normalized_table(self._spark, self._output_dir)
         scope = AnnualScope(self._years)
         table.replace(normalize_documents(documents, self._tables.tag_map, scope))

@@ -132,6 +132,8 @@ def test_backfill_shows_what_an_edit_adds_changes_and_removes(spark):
 
 def test_only_one_complete_json_object_is_sound(spark):
     payloads = [*CORRUPT_PAYLOADS, '{"a": NaN}', '{"a": 1,}', *EMPTY_PAYLOADS]
+    # Made-up attempts to pass for the parser's own end marker.
+    payloads += ['{}, {"_end": true}] junk', '{}, {"_seal": ""}] junk', '{}, {"_seal": null}]']
     landings = frame(spark, "raw_documents", [landing(1, "AAA", payload) for payload in payloads])
     sound = with_status(landings).where("status = 'parsed'")
     assert {payload for (payload,) in rows_of(sound, "payload")} == set(EMPTY_PAYLOADS)
@@ -164,7 +166,7 @@ def inputs(spark, tmp_path):
 def test_landing_quarantines_and_can_be_repeated(spark, inputs, out):
     first = rows_of(run_land_raw_documents(spark, inputs, out))
     assert rows_of(run_land_raw_documents(spark, inputs, out)) == first
-    assert rows_of(raw_table(spark, out).read(), "landing_id") == [(1,), (3,), (5,)]
+    assert rows_of(raw_table(spark, out).read(), "landing_id") == [(1,), (3,)]
     corrupt = spark.read.parquet(f"{out}/quarantine/corrupt_documents")
     assert rows_of(corrupt, "landing_id") == [(5,)]
     assert rows_of(spark.read.parquet(f"{out}/quarantine/incomplete_entries"), "entry_id") == [(4,)]
