@@ -63,7 +63,8 @@ def export_report(report: DataFrame, output_dir: str, name: str) -> None:
     """Export a report with quoted text, plain numbers and a bare NULL, keeping its row order.
 
     Spark's CSV writer quotes either every field or only those that need it, so the lines are built
-    as text. Each task writes one file, and its first row carries the header.
+    as text. Each task writes one file, and its first row carries the header. An empty report is
+    the header alone.
     """
     header = ",".join(f'"{column}"' for column in report.columns) + "\n"
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
@@ -72,7 +73,11 @@ def export_report(report: DataFrame, output_dir: str, name: str) -> None:
         F.concat_ws(",", *map(_report_field, report.schema)),
     )
     writer = report.select(line).write.option("maxRecordsPerFile", 0).mode("overwrite")
-    writer.text(f"{output_dir}/reports/{name}")
+    folder, files = f"{output_dir}/reports/{name}", Files(report.sparkSession, output_dir)
+    writer.text(folder)
+    if not files.size(folder):
+        only_header = report.sparkSession.range(1, numPartitions=1).select(F.lit(header.rstrip()))
+        only_header.write.mode("overwrite").text(folder)
 
 
 def read_report(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:

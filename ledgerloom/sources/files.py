@@ -22,6 +22,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
