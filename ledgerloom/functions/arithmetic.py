@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,7 @@ REPORT_PLACES = 4
 
 # Amounts have four decimals, so they are whole numbers of these units.
 _UNITS_PER_AMOUNT = 10_000
-# How far floating-point noise may move a computed fraction: absolutely, and relative to its size.
-_NOISE = 5e-13
-_RELATIVE_NOISE = 5e-16
+_WHOLE_NUMBER = "decimal(38,0)"
 
 
 def _column(value: Column | str) -> Column:
@@ -23,27 +23,31 @@ def _whole_units(amount: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
-    """The unrounded quotient of two amounts, as a double.
+    """The quotient of two amounts or sums of amounts, in floating point. Not for ranking.
 
-    Whole units are divided because doubles hold them exactly: 0.1 / 0.3 and 1 / 3 then give the
-    same double and tie in a ranking. Adding zero turns -0.0 into 0.0.
+    Whole units are divided because doubles hold them exactly, up to amounts of 900 billion. Adding
+    zero turns -0.0 into 0.0.
     """
     return F.try_divide(_whole_units(numerator), _whole_units(divisor)) + 0.0
 
 
-def rounded_ratio(numerator: Column | str, divisor: Column | str) -> Column:
-    """The decimal quotient of two amounts, rounded for a report with halves away from zero."""
-    return F.round(F.try_divide(numerator, divisor), REPORT_PLACES).cast("double")
+def decimal_ratio(numerator: Column | str, divisor: Column | str) -> Column:
+    """The quotient of two amounts as a decimal with 18 places."""
+    return F.try_divide(numerator, divisor)
+
+
+def comparable_ratio(numerator: Column | str, divisor: Column | str) -> Column:
+    """The quotient of two amounts as a double that is the same for all equal quotients."""
+    return decimal_ratio(numerator, divisor).cast("double")
 
 
 def round_fraction(fraction: Column | str) -> Column:
-    """Round a computed double for a report, with halves away from zero.
+    """Round a decimal for a report, with halves away from zero."""
+    return F.round(fraction, REPORT_PLACES).cast("double")
 
-    A nudge outwards lets 0.40125 - 0.3, stored as 0.10124999..., still count as a half.
-    """
-    scale = 10**REPORT_PLACES
-    nudged = _column(fraction) * (1 + _RELATIVE_NOISE) + F.signum(fraction) * _NOISE
-    return F.rint(nudged * scale) / scale + 0.0
+
+def rounded_ratio(numerator: Column | str, divisor: Column | str) -> Column:
+    return round_fraction(decimal_ratio(numerator, divisor))
 
 
 def compound_rate(last: Column, first: Column, years: Column) -> Column:
@@ -52,6 +56,27 @@ def compound_rate(last: Column, first: Column, years: Column) -> Column:
     return F.nanvl(factor, F.lit(None)) - 1
 
 
+def rounded_compound_rate(last: Column, first: Column, years: int) -> Column:
+    """`compound_rate` rounded for a report, with halves away from zero.
+
+    The root only tells which half is nearest. Which side of it the rate is on is settled in whole
+    numbers, by growing `first` at that half. Over more than four years those numbers can pass 38
+    digits, and then the root decides.
+    """
+    scale = 10**REPORT_PLACES
+    steps = compound_rate(last, first, F.lit(years)) * scale
+    below = F.floor(steps)
+
+    def grown(amount: Column, factor: Column) -> Column:
+        units = (F.abs(amount) * _UNITS_PER_AMOUNT).cast(_WHOLE_NUMBER)
+        return reduce(F.try_multiply, [factor.cast(_WHOLE_NUMBER)] * years, units)
+
+    at_half = grown(first, 2 * (below.cast(_WHOLE_NUMBER) + scale) + 1)
+    excess = F.coalesce(F.signum(grown(last, F.lit(2 * scale)) - at_half), steps - below - 0.5)
+    goes_up = F.when(below >= 0, excess >= 0).otherwise(excess > 0)
+    return (below + goes_up.cast("double")) / scale
+
+
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """One count as a percentage of another, to one place with halves to even; 0 of nothing is 0."""
     exact = F.try_divide((_column(part) * 100).cast("decimal(19,0)"), whole)

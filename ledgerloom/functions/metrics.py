@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import compound_rate, ratio
+from ledgerloom.functions.arithmetic import compound_rate, ratio, rounded_compound_rate
 from ledgerloom.model import FiscalYears
 
 Divide = Callable[[Column | str, Column | str], Column]
@@ -29,6 +30,11 @@ RATIOS = {
     "asset_turnover": ("total_revenue", "total_assets"),
     "equity_multiplier": ("total_assets", "total_equity"),
 }
+# Amounts that are one line item less another.
+DIFFERENCES = {
+    "free_cash_flow": ("operating_cash_flow", "capital_expenditures"),
+    "working_capital": ("current_assets", "current_liabilities"),
+}
 
 MARGINS = ["gross_margin", "net_margin"]
 PROFITABILITY = [
@@ -54,11 +60,11 @@ def ratios(names: Iterable[str], divide: Divide = ratio) -> list[Column]:
 
 
 def free_cash_flow() -> Column:
-    return F.col("operating_cash_flow") - F.col("capital_expenditures")
+    return operator.sub(*map(F.col, DIFFERENCES["free_cash_flow"]))
 
 
 def working_capital() -> Column:
-    return F.col("current_assets") - F.col("current_liabilities")
+    return operator.sub(*map(F.col, DIFFERENCES["working_capital"]))
 
 
 def company_history() -> WindowSpec:
@@ -96,13 +102,20 @@ def _whole_history() -> WindowSpec:
     return company_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def anchored_revenue_cagr(years: FiscalYears) -> Column:
-    """Compound revenue growth between two fixed years; -1 if revenue fell to zero."""
+def anchor_revenues(years: FiscalYears) -> dict[str, Column]:
+    """The company's `first_revenue` and `last_revenue`, of two fixed years, on each of its rows."""
     first, last = (
         F.max(F.when(F.col("fiscal_year") == year, F.col("total_revenue"))).over(_whole_history())
         for year in (years.start, years.end)
     )
-    return compound_rate(last, first, F.lit(years.end - years.start))
+    return {"first_revenue": first, "last_revenue": last}
+
+
+def anchored_revenue_cagr(years: FiscalYears) -> Column:
+    """Compound growth between the `anchor_revenues`, rounded; -1 if revenue fell to zero."""
+    return rounded_compound_rate(
+        F.col("last_revenue"), F.col("first_revenue"), years.end - years.start
+    )
 
 
 def observed_revenue_cagr() -> Column:

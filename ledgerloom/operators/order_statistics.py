@@ -3,9 +3,10 @@
 `percentile` holds all of a group's values in one aggregation buffer, and `percent_rank` sorts them
 in one task. Here equal values are first reduced to a count, and the number line is cut into
 narrow fixed bands. The bands' sizes tell how many values lie before each band, so the values of
-each band can be put in order apart from all others.
+each band can be put in order apart from all others. A band into which many distinct values crowd is
+cut again in the same way, between its own least and greatest value.
 
-Values are finite doubles or null. Rows with a null key belong to no group.
+Values are finite numbers or null. Rows with a null key belong to no group.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import LANE, shuffle_partitions, with_lane
@@ -24,11 +25,15 @@ from ledgerloom.operators.skew import LANE, shuffle_partitions, with_lane
 _BANDS_PER_PARTITION = 10
 _SMALLEST_SCALE = 1e-9
 _NULL_BAND = 2**31 - 1
+# A band is crowded with more counts than this and more than one task's share of its group's.
+_MIN_CROWD = 1_000
+_PIECES_PER_PARTITION = 100
 
 
 def _log_band(rows: DataFrame, value: str) -> Column:
     bands_per_log_unit = _BANDS_PER_PARTITION * shuffle_partitions(rows)
-    return F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * bands_per_log_unit
+    magnitude = F.abs(value).cast("double")
+    return F.signum(value) * F.log1p(magnitude / _SMALLEST_SCALE) * bands_per_log_unit
 
 
 def _counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str], band: Column) -> DataFrame:
@@ -38,23 +43,58 @@ def _counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str], band: Colum
     return counts.withColumn("_band", F.coalesce(band.cast("int"), F.lit(_NULL_BAND)))
 
 
-def _bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each band's size, the number of values before it, and its group's totals."""
+def _bands(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each band's size and ends, the number of values before it, and its group's totals."""
     in_order = Window.partitionBy(*keys).orderBy("_band")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.col("_band_size")
+    size, entries = F.col("_band_size"), F.col("_entries")
     non_null = F.when(F.col("_band") != _NULL_BAND, size).otherwise(0)
-    sizes = counts.groupBy(*keys, "_band").agg(F.sum("count").alias("_band_size"))
+    sizes = counts.groupBy(*keys, "_band").agg(
+        F.sum("count").alias("_band_size"),
+        F.count("*").alias("_entries"),
+        F.min(F.col(value).cast("double")).alias("_least"),
+        F.max(F.col(value).cast("double")).alias("_greatest"),
+    )
+    fair_share = F.sum(entries).over(group) / shuffle_partitions(counts)
     return sizes.withColumns(
         {
-            "_band_start": F.sum(size).over(so_far) - size,
+            "_start": F.sum(size).over(so_far) - size,
+            "_is_crowded": (entries > _MIN_CROWD) & (entries > fair_share),
             "value_count": F.sum(non_null).over(group),
             "row_count": F.sum(size).over(group),
         }
     )
 
 
+def _in_pieces(counts: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `counts` in `bands`, each with its `_piece` of the band and the `_start` of that piece.
+
+    Where no band is crowded, adaptive execution drops that half of the plan.
+    """
+    band = ["_band", *keys]
+    whole = counts.join(bands.where(~F.col("_is_crowded")), band).withColumn("_piece", F.lit(0))
+    across = F.try_divide(F.col(value) - F.col("_least"), F.col("_greatest") - F.col("_least"))
+    piece = F.floor(across * _PIECES_PER_PARTITION * shuffle_partitions(counts)).cast("int")
+    cut = counts.join(bands.where("_is_crowded"), band).withColumn("_piece", F.zeroifnull(piece))
+    size = F.sum("count")
+    before = F.sum(size).over(Window.partitionBy(*band).orderBy("_piece")) - size
+    pieces = cut.groupBy(*band, "_piece").agg(before.alias("_before"))
+    moved = cut.join(pieces, [*band, "_piece"]).withColumn(
+        "_start", F.col("_start") + F.col("_before")
+    )
+    return whole.unionByName(moved.drop("_before"))
+
+
+def _piece_in_order(keys: Sequence[str], value: str) -> WindowSpec:
+    return Window.partitionBy("_band", *keys, "_piece").orderBy(value)
+
+
+def covers(start: Column, size: Column, position: Column) -> Column:
+    """Whether `position` is one of the `size` places from `start` on."""
+    return (start <= position) & (position < start + size)
+
+
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]
 ) -> DataFrame:
@@ -64,20 +104,16 @@ def values_at(
     of non-null values. The result has one row per group: `keys`, `value_count`, `row_count` (nulls
     included) and a column per position, null if the position is outside the group.
     """
-
-    def covers(start: Column, size: Column, position: Column) -> Column:
-        return (start <= position) & (position < start + size)
-
     counts = _counts(rows, keys, [value], _log_band(rows, value))
-    band_start, band_size, count = F.col("_band_start"), F.col("_band_size"), F.col("count")
+    band_start, band_size, count = F.col("_start"), F.col("_band_size"), F.col("count")
     # A group's first band is always kept, so that no group goes missing from the result.
     is_wanted = reduce(
         operator.or_,
         [covers(band_start, band_size, position) for position in positions.values()],
         band_start == 0,
     )
-    nearby = counts.join(_bands(counts, keys).where(is_wanted), ["_band", *keys])
-    up_to_value = F.sum(count).over(Window.partitionBy("_band", *keys).orderBy(value))
+    nearby = _in_pieces(counts, _bands(counts, keys, value).where(is_wanted), keys, value)
+    up_to_value = F.sum(count).over(_piece_in_order(keys, value))
     placed = nearby.withColumn("_start", band_start + up_to_value - count)
     picks = [
         F.max(F.when(covers(F.col("_start"), count, position), F.col(value))).alias(name)
@@ -102,6 +138,29 @@ def group_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return group_quantile(rows, keys, value, 0.5, name)
 
 
+def standings(
+    laned: DataFrame, keys: Sequence[str], value: str, band: Column | None = None
+) -> DataFrame:
+    """One row per group, value and lane of `laned`, with the columns of `with_ranks`.
+
+    Null counts as the greatest value here. `in_first_lane` marks one row of each value.
+    """
+    counts = _counts(laned, keys, [value, LANE], _log_band(laned, value) if band is None else band)
+    in_order = _piece_in_order(keys, value)
+    same_value = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    equal = F.sum("count").over(same_value)
+    return _in_pieces(counts, _bands(counts, keys, value), keys, value).select(
+        *keys,
+        value,
+        LANE,
+        (F.col("_start") + F.sum("count").over(in_order) - equal).alias("smaller"),
+        equal.alias("equal"),
+        "value_count",
+        "row_count",
+        (F.min(LANE).over(same_value) == F.col(LANE)).alias("in_first_lane"),
+    )
+
+
 def with_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, spread_by: str, band: Column | None = None
 ) -> DataFrame:
@@ -113,19 +172,8 @@ def with_ranks(
     tell apart can bring their own `band`: an integer that never falls as the value rises.
     """
     laned = with_lane(rows, spread_by)
-    counts = _counts(laned, keys, [value, LANE], _log_band(rows, value) if band is None else band)
-    in_band = Window.partitionBy("_band", *keys).orderBy(value)
-    equal = F.sum("count").over(in_band.rangeBetween(Window.currentRow, Window.currentRow))
-    standings = counts.join(_bands(counts, keys), ["_band", *keys]).select(
-        *keys,
-        value,
-        LANE,
-        (F.col("_band_start") + F.sum("count").over(in_band) - equal).alias("smaller"),
-        equal.alias("equal"),
-        "value_count",
-        "row_count",
-    )
-    return laned.join(standings, [value, *keys, LANE], "left").drop(LANE)
+    ranks = standings(laned, keys, value, band).drop("in_first_lane")
+    return laned.join(ranks, [value, *keys, LANE], "left").drop(LANE)
 
 
 def percent_rank(out_of: str) -> Column:

@@ -30,8 +30,9 @@ def with_lane(rows: DataFrame, spread_by: str, lanes: int | None = None) -> Data
     return rows.withColumn(LANE, lane.cast("int"))
 
 
-def _numbered(lanes: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(lanes - 1))
+def every_lane(rows: DataFrame, lanes: int | None = None) -> Column:
+    """An array of all the lanes that `with_lane` deals into."""
+    return F.sequence(F.lit(0), F.lit((lanes or shuffle_partitions(rows)) - 1))
 
 
 def join_group_values(
@@ -41,7 +42,7 @@ def join_group_values(
 
     Spark broadcasts the copies only if `per_group` is within its broadcast threshold.
     """
-    copies = per_group.withColumn(LANE, F.explode(_numbered(shuffle_partitions(rows))))
+    copies = per_group.withColumn(LANE, F.explode(every_lane(rows)))
     return with_lane(rows, spread_by).join(copies, [*keys, LANE], how).drop(LANE)
 
 
@@ -64,7 +65,7 @@ def with_group_aggregates(
     groups = laned.groupBy(*keys).agg(used_lanes, *aggregates)
     if having is not None:
         groups = groups.where(having)
-    in_use = F.filter(_numbered(_BITS_IN_LONG), lambda lane: F.getbit("_used", lane) == 1)
+    in_use = F.filter(every_lane(rows, _BITS_IN_LONG), lambda lane: F.getbit("_used", lane) == 1)
     copies = groups.withColumn(LANE, F.explode(in_use)).drop("_used")
     return laned.join(copies, [*keys, LANE]).drop(LANE)
 

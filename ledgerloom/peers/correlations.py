@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.arithmetic import comparable_ratio
 from ledgerloom.functions.metrics import ratio_inputs, ratios
 from ledgerloom.model import COMPANY_YEAR
 from ledgerloom.operators.order_statistics import average_rank, with_ranks
@@ -24,7 +25,8 @@ def ratio_correlations(facts: DataFrame, names: Sequence[str] = CORRELATED_RATIO
 
     Companies are ranked afresh for each pair, among those that have both ratios.
     """
-    wide = company_years_with(facts, ratio_inputs(names)).select(*COMPANY_YEAR, *ratios(names))
+    amounts = company_years_with(facts, ratio_inputs(names))
+    wide = amounts.select(*COMPANY_YEAR, *ratios(names, comparable_ratio))
     sides = [
         F.when(
             F.isnotnull(first) & F.isnotnull(second),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import ratio
+from ledgerloom.functions.arithmetic import comparable_ratio, ratio
 from ledgerloom.functions.metrics import CORE_RATIOS, MARGINS, ratio_inputs, ratios
 from ledgerloom.model import BALANCE_SHEET, COMPANY_YEAR, FACT_KEY, PEER_GROUP
 from ledgerloom.operators.order_statistics import group_median, percent_rank, values_at, with_ranks
@@ -27,7 +27,7 @@ def peer_ratios(facts: DataFrame, companies: DataFrame, names: Sequence[str]) ->
     return (
         company_years_with(facts, ratio_inputs(names))
         .join(companies, "ticker")
-        .select(*member, *ratios(names))
+        .select(*member, *ratios(names, comparable_ratio))
         .select(*member, gather(names, "metric", "ratio"))
         .where(F.isnotnull("ratio"))
     )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import round_fraction
+from ledgerloom.functions.arithmetic import round_fraction, rounded_ratio
 from ledgerloom.functions.metrics import MARGINS
 from ledgerloom.model import PEER_GROUP
-from ledgerloom.operators.order_statistics import group_median, percent_rank, with_ranks
+from ledgerloom.operators.order_statistics import covers, group_median, standings
 from ledgerloom.operators.reshape import gather, spread
-from ledgerloom.operators.skew import join_group_values
+from ledgerloom.operators.skew import LANE, every_lane, with_lane
 
 REPORT_HEAD = ["ticker", "company_name", "subsector", "fiscal_year"]
 
@@ -26,25 +26,66 @@ def subsector_medians(margins: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_peers(margins: DataFrame, medians: DataFrame) -> DataFrame:
-    """Each company-year's margins, its group's `medians` and its gross margin percentile.
+def compare_with_peers(margins: DataFrame) -> DataFrame:
+    """Each company-year's margins, its group's medians and its gross margin percentile, rounded.
 
-    A company without a gross margin gets no percentile, but still counts in its peers' divisor.
-    A company alone in its group is its own median, which `peer_comparison_available` flags.
+    The margins must be decimals, so that halves and ties are exact. A company without a gross
+    margin gets no percentile, but still counts in its peers' divisor. A company alone in its group
+    is its own median, which `peer_comparison_available` flags.
     """
-    ranked = with_ranks(margins, PEER_GROUP, "gross_margin", spread_by="ticker")
-    ranked = ranked.withColumn("percentile", percent_rank(out_of="row_count"))
-    fractions = {
-        "gross_margin": "gross_margin",
-        "subsector_median_gross_margin": "median_gross_margin",
-        "gross_margin_variance_vs_subsector": F.col("gross_margin") - F.col("median_gross_margin"),
-        "gross_margin_percentile_in_subsector": "percentile",
-        "net_margin": "net_margin",
-        "subsector_median_net_margin": "median_net_margin",
-    }
-    return join_group_values(ranked, medians, PEER_GROUP, spread_by="ticker").select(
+    members = with_lane(margins, "ticker")
+    lane = Window.partitionBy(*PEER_GROUP, LANE).orderBy("gross_margin")
+    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_margin = lane.rangeBetween(Window.currentRow, Window.currentRow)
+
+    def median(metric: str) -> Column:
+        low, high = (
+            F.max(F.when(F.col("metric") == metric, F.col(end))) for end in ("low", "high")
+        )
+        return (low.over(whole_lane) + high.over(whole_lane)) / 2
+
+    informed = members.unionByName(_peer_notes(members), allowMissingColumns=True).withColumns(
+        {
+            "smaller": F.max("smaller").over(same_margin).cast("decimal(19,0)"),
+            "size": F.max("row_count").over(whole_lane),
+            **{f"median_{name}": median(name) for name in MARGINS},
+        }
+    )
+    size, gap = F.col("size"), F.col("gross_margin") - F.col("median_gross_margin")
+    percentile = rounded_ratio("smaller", F.greatest(size - 1, F.lit(1)))
+    return informed.where(F.isnull("metric")).select(
         *REPORT_HEAD,
-        *[round_fraction(fraction).alias(name) for name, fraction in fractions.items()],
-        "subsector_company_count",
-        (F.col("subsector_company_count") > 1).alias("peer_comparison_available"),
+        round_fraction("gross_margin").alias("gross_margin"),
+        round_fraction("median_gross_margin").alias("subsector_median_gross_margin"),
+        round_fraction(gap).alias("gross_margin_variance_vs_subsector"),
+        percentile.alias("gross_margin_percentile_in_subsector"),
+        round_fraction("net_margin").alias("net_margin"),
+        round_fraction("median_net_margin").alias("subsector_median_net_margin"),
+        size.alias("subsector_company_count"),
+        (size > 1).alias("peer_comparison_available"),
+    )
+
+
+def _peer_notes(members: DataFrame) -> DataFrame:
+    """What each lane of a peer group needs to know, from one ordering of the margins.
+
+    The rank of a gross margin goes to the lanes that hold it. The `low` and `high` middle values go
+    to every lane, and so does the first value, which tells the size of a group without any margin.
+    """
+    values = members.select(*PEER_GROUP, LANE, gather(MARGINS, "metric", "margin"))
+    margin, smaller, middle = F.col("margin"), F.col("smaller"), (F.col("value_count") - 1) / 2
+    is_low, is_high = (covers(smaller, F.col("equal"), to(middle)) for to in (F.floor, F.ceil))
+    is_rank = (F.col("metric") == "gross_margin") & margin.isNotNull()
+    lanes = F.when(
+        (is_low | is_high | (smaller == 0)) & F.col("in_first_lane"), every_lane(members)
+    ).when(is_rank, F.array(LANE))
+    return standings(values, [*PEER_GROUP, "metric"], "margin").select(
+        *PEER_GROUP,
+        "metric",
+        "row_count",
+        F.when(is_rank, margin).alias("gross_margin"),
+        F.when(is_rank, smaller).alias("smaller"),
+        F.when(is_low, margin).alias("low"),
+        F.when(is_high, margin).alias("high"),
+        F.explode(lanes).alias(LANE),
     )

@@ -1,7 +1,7 @@
 """The semantic layer: four stacked views that give SQL users one definition of each metric.
 
 Publishing a view publishes those below it and replaces earlier ones. Views compute nothing until
-they are queried.
+they are queried. They last as long as the session; `warehouse.lasting_names` keeps them for others.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import metrics
+from ledgerloom.functions.arithmetic import comparable_ratio, decimal_ratio
 from ledgerloom.model import PEER_GROUP
 from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.operators.reshape import every_company_year
@@ -39,7 +40,7 @@ def company_year_metrics(financials: DataFrame, companies: DataFrame) -> DataFra
     """The known companies' financials with their unrounded margins, cash measures and growth."""
     return (
         financials.join(companies, "ticker")
-        .select("*", *metrics.ratios(metrics.MARGINS))
+        .select("*", *metrics.ratios(metrics.MARGINS, comparable_ratio))
         .withColumn("free_cash_flow", metrics.free_cash_flow())
         .select(
             "*",
@@ -64,26 +65,29 @@ def publish_metrics(facts: DataFrame, companies: DataFrame) -> DataFrame:
     return _publish(company_year_metrics(publish_financials(facts), companies), METRICS_VIEW)
 
 
-def _margins(metrics_view: DataFrame) -> DataFrame:
+def _margins(metrics_view: DataFrame, divide: metrics.Divide) -> DataFrame:
     """The margins in a form that lets the ranks, the medians and the rows share one scan.
 
     Spark reuses a shuffle only between identical plans. Computing both margins at once keeps each
     reader from pruning the other's, and the filter is one that their joins would add unevenly.
     """
     keyed = metrics_view.where("subsector IS NOT NULL AND fiscal_year IS NOT NULL")
-    both = with_columns_once(keyed, {name: F.col(name) for name in metrics.MARGINS})
+    both = with_columns_once(
+        keyed, {name: divide(*metrics.RATIOS[name]) for name in metrics.MARGINS}
+    )
     return both.select(*REPORT_HEAD, *metrics.MARGINS)
 
 
 def publish_medians(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    return _publish(subsector_medians(_margins(publish_metrics(facts, companies))), MEDIANS_VIEW)
+    margins = _margins(publish_metrics(facts, companies), comparable_ratio)
+    return _publish(subsector_medians(margins), MEDIANS_VIEW)
 
 
 def publish_semantic_layer(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Publish all four views and return the top one, the peer comparison."""
-    medians = publish_medians(facts, companies)
-    margins = _margins(facts.sparkSession.table(METRICS_VIEW))
-    return _publish(compare_with_peers(margins, medians), PEER_COMPARISON_VIEW)
+    publish_medians(facts, companies)
+    margins = _margins(facts.sparkSession.table(METRICS_VIEW), decimal_ratio)
+    return _publish(compare_with_peers(margins), PEER_COMPARISON_VIEW)
 
 
 def company_screen(spark: SparkSession) -> DataFrame:

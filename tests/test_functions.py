@@ -8,7 +8,14 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import clip, percentage, ratio, round_fraction, rounded_ratio
+from ledgerloom.functions.arithmetic import (
+    clip,
+    comparable_ratio,
+    percentage,
+    ratio,
+    rounded_compound_rate,
+    rounded_ratio,
+)
 from ledgerloom.functions.dates import valid_date
 from ledgerloom.model import MONEY, FiscalYears
 from ledgerloom.sources.literals import literal_table
@@ -48,16 +55,22 @@ def test_rounded_ratio_agrees_with_exact_fractions_around_halves(spark):
 def test_equal_quotients_give_the_same_double(spark):
     pairs = [(1, 3), ("0.1", "0.3"), ("0.0007", "0.0021"), (10**12, 3 * 10**12)]
     assert set(divide(spark, ratio, pairs)) == {1 / 3}
+    pairs.append((20_000_000_000_003, 60_000_000_000_009))
+    assert set(divide(spark, comparable_ratio, pairs)) == {1 / 3}
 
 
 def test_ratio_has_no_negative_zero(spark):
     assert repr(divide(spark, ratio, [(0, -5)])[0]) == "0.0"
 
 
-def test_round_fraction_sees_through_floating_point_noise(spark):
-    values = [(0.40125 - 0.3,), (0.3 - 0.40125,), (0.1012499,), (None,)]
-    found = evaluate(spark, round_fraction("x"), values, "x double")
-    assert found == [0.1013, -0.1013, 0.1012, None]
+def test_compound_rates_are_rounded_exactly_around_halves(spark):
+    def rate(last, first):
+        return rounded_compound_rate(F.col(last), F.col(first), years=4)
+
+    # Yearly factors of 4001 / 4000 and 3999 / 4000 are rates of exactly 0.00025 and -0.00025.
+    lasts = [Decimal(top**4) + Decimal(off) / 10_000 for top in (4001, 3999) for off in (-1, 0, 1)]
+    found = divide(spark, rate, [(last, 4000**4) for last in [*lasts, 0, -1, None]])
+    assert found == [0.0002, 0.0003, 0.0003, -0.0003, -0.0003, -0.0002, -1, None, None]
 
 
 def test_percentage_takes_halves_to_even(spark):

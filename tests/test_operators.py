@@ -26,6 +26,7 @@ def groups() -> dict[str, list[float | None]]:
     return {
         "wide": [rng.choice([-1, 1]) * 10 ** rng.uniform(-20, 20) for _ in range(501)],
         "narrow": [1 + rng.random() * 1e-12 for _ in range(200)],
+        "crowded": [0.4 + rng.randrange(3_000) * 1e-9 for _ in range(4_000)],
         "tied": [rng.choice([None, 0.0, 0.4, 0.4, 0.4, rng.random()]) for _ in range(900)],
         "pair": [-1.0, 2.0],
         "single": [0.3, None],

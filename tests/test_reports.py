@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.audits.units import unit_scale_errors
+from ledgerloom.peers.standing import peer_ranks_all_ratios
 from ledgerloom.reports import semantic
 from ledgerloom.reports.dupont import FACTORS, dupont_decomposition
 from ledgerloom.reports.standard import (
     cash_flow_analysis,
+    core_ratios,
     peer_ranking,
     run_core_ratios,
+    run_trend_analysis,
     trend_analysis,
 )
 from ledgerloom.sources.csv_files import export_report
@@ -79,8 +82,9 @@ def test_only_a_lone_thousandfold_value_is_a_unit_error(spark):
     assert rows_of(unit_scale_errors(facts), "ticker", "suggested_value") == [("slip", 110)]
 
 
-def test_reports_come_in_order(spark, tiny_dir):
-    keys = [(row.ticker, row.fiscal_year) for row in run_core_ratios(spark, tiny_dir).collect()]
+@pytest.mark.parametrize("report", [run_core_ratios, run_trend_analysis])
+def test_reports_come_in_order(spark, tiny_dir, report):
+    keys = [(row.ticker, row.fiscal_year) for row in report(spark, tiny_dir).collect()]
     assert keys == sorted(keys)
 
 
@@ -135,3 +139,35 @@ def test_publishing_again_replaces_the_views(spark):
     assert rows_of(flags) == [("A", True), ("B", True), ("C", False)]
     views = [semantic.FINANCIALS_VIEW, semantic.METRICS_VIEW, semantic.MEDIANS_VIEW]
     assert [spark.table(view).count() for view in views] == [3, 3, 2]
+
+
+def test_an_empty_export_has_its_header(spark, out):
+    export_report(cash_flow_analysis(*warehouse_of(spark)), out, "cash")
+    [file] = Path(out, "reports/cash").glob("part-*")
+    [header] = file.read_text().splitlines()
+    assert header.startswith('"ticker","company_name",')
+
+
+def test_peer_reports_round_like_the_other_reports(spark):
+    tables = warehouse_of(
+        spark,
+        statement("BELOW", 2020, gross_profit=123_450_448, total_revenue=1_000_003_629),
+        statement("LOW", 2020, gross_profit=1000, total_revenue=30_000),
+        statement("HIGH", 2020, gross_profit=7075, total_revenue=30_000),
+        alone=["BELOW"],
+    )
+    margins = [("BELOW", 0.1234), ("HIGH", 0.2358), ("LOW", 0.0333)]
+    assert rows_of(core_ratios(*tables), "ticker", "gross_margin") == margins
+    for report in (peer_ranking, semantic.publish_semantic_layer):
+        rows = rows_of(
+            report(*tables), "ticker", "gross_margin", "gross_margin_variance_vs_subsector"
+        )
+        # The two gaps are exactly 0.10125.
+        assert rows == [(*margin, gap) for margin, gap in zip(margins, (0, 0.1013, -0.1013))]
+
+
+def test_equal_ratios_of_very_different_amounts_share_their_rank(spark):
+    large = statement("B", 2020, gross_profit=20_000_000_000_003, total_revenue=60_000_000_000_009)
+    tables = warehouse_of(spark, statement("A", 2020, gross_profit=1, total_revenue=3), large)
+    assert rows_of(peer_ranking(*tables), "gross_margin_percentile_in_subsector") == [(0,), (0,)]
+    assert rows_of(peer_ranks_all_ratios(*tables), "subsector_percentile") == [(0,), (0,)]
