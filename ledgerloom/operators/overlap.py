@@ -19,6 +19,9 @@ from ledgerloom.workspace import materialize
 # An element with more holders than this is crowded.
 CROWD = 16
 
+# Equally crowded elements are ordered by their fingerprints, in this many steps.
+_STEPS = 4096
+
 _ELEMENT = ["print_1", "print_2"]
 _PAIR = ["owner", "size", "needed", "partner", "partner_size"]
 
@@ -45,7 +48,7 @@ def overlapping_sets(
     if crowded.isEmpty():
         pairs = _count_meetings(quiet, quiet)
     else:
-        marked = materialize(_mark_held_back(crowded, min_shared))
+        marked = materialize(_mark_held_back(crowded))
         searched = quiet.unionByName(marked.where(~F.col("held_back")).drop("held_back"))
         pairs = _add_held_back(_count_meetings(searched, shared), marked)
     return pairs.where(F.col("shared") >= F.col("needed")).drop("needed")
@@ -70,25 +73,25 @@ def _count_meetings(searched: DataFrame, members: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
-def _mark_held_back(crowded: DataFrame, min_shared: int) -> DataFrame:
-    """Flag each set's most crowded elements, always fewer than it needs to share.
+def _mark_held_back(crowded: DataFrame) -> DataFrame:
+    """Flag each set's most crowded elements, up to one fewer than it needs to share.
 
-    A large set holds back only half of what it needs, so that chance meetings can be ruled out
-    without any lookup.
+    A set's elements are ordered as counts per step, so a huge set is never sorted in one task.
     """
-    allowance = F.greatest(F.floor(F.col("needed") / 2), F.lit(min_shared - 1))
-    from_most_crowded = Window.partitionBy("owner").orderBy(F.desc("holders"))
+    crowding = F.col("holders") * _STEPS + F.pmod(_ELEMENT[0], F.lit(_STEPS))
+    ranked = crowded.withColumn("crowding", crowding)
+    from_most_crowded = Window.partitionBy("owner").orderBy(F.desc("crowding"))
     cutoffs = (
-        crowded.groupBy("owner", "needed", "holders")
+        ranked.groupBy("owner", "needed", "crowding")
         .count()
-        .withColumn("fits", F.sum("count").over(from_most_crowded) <= allowance)
+        .withColumn("fits", F.sum("count").over(from_most_crowded) < F.col("needed"))
         .where("fits")
         .groupBy("owner")
-        .agg(F.min("holders").alias("cutoff"))
+        .agg(F.min("crowding").alias("cutoff"))
     )
-    held_back = F.coalesce(F.col("holders") >= F.col("cutoff"), F.lit(False))
-    marked = join_group_values(crowded, cutoffs, ["owner"], _ELEMENT[0])
-    return marked.withColumn("held_back", held_back).drop("cutoff")
+    held_back = F.coalesce(F.col("crowding") >= F.col("cutoff"), F.lit(False))
+    marked = join_group_values(ranked, cutoffs, ["owner"], _ELEMENT[0])
+    return marked.withColumn("held_back", held_back).drop("crowding", "cutoff")
 
 
 def _add_held_back(pairs: DataFrame, marked: DataFrame) -> DataFrame:

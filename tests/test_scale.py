@@ -13,9 +13,15 @@ from ledgerloom.catalog import all_jobs
 from ledgerloom.ingest.documents import current_documents
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.normalize.statements import normalize_documents
-from ledgerloom.operators.order_statistics import with_ranks
+from ledgerloom.operators import narrowing, overlap
+from ledgerloom.operators.order_statistics import standings, with_ranks
 from ledgerloom.operators.overlap import overlapping_sets
-from ledgerloom.operators.skew import join_group_values, with_group_aggregates, with_previous
+from ledgerloom.operators.skew import (
+    join_group_values,
+    with_group_aggregates,
+    with_lane,
+    with_previous,
+)
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import check_statement_rows
 from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, new_folder
@@ -78,12 +84,25 @@ def test_normalization_parses_each_document_once(spark, tiny_dir):
     documents = current_documents(tables.landings, roster_companies(tables.roster))
     plan = executed_plan(normalize_documents(documents, tables.tag_map))
     assert plan.count("from_json(") == 1
-    # One shuffle for the roster and one for the documents.
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "map_filter(" in plan
+
+
+@pytest.mark.parametrize(("most_ids", "shuffles"), [(1_000, 0), (0, 2)])
+def test_payloads_are_never_sorted_or_aggregated(spark, tiny_dir, monkeypatch, most_ids, shuffles):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", most_ids)
+    tables = InputTables(spark, tiny_dir)
+    with settings(spark, LARGE_DATA):
+        plan = executed_plan(current_documents(tables.landings, roster_companies(tables.roster)))
+    assert not re.search("Sort|Aggregate", plan)
+    assert plan.count("Exchange hashpartitioning") == shuffles
 
 
 HOT_GROUP_OPERATORS = {
     "ranks": lambda rows: with_ranks(rows, ["key"], "x", "id"),
+    "crowded ranks": lambda rows: standings(
+        with_lane(rows.withColumn("x", 0.4 + F.col("id") * 1e-12), "id"), ["key"], "x"
+    ),
     "aggregates": lambda rows: with_group_aggregates(rows, ["key"], [F.count("*")], "id"),
     "lookup": lambda rows: join_group_values(rows, rows.groupBy("key").count(), ["key"], "id"),
     "previous": lambda rows: with_previous(rows, ["key"], ["id"], F.expr("id div 50"), ["x"]),
@@ -99,6 +118,27 @@ def test_one_group_with_half_its_values_tied_is_still_spread_out(spark, operator
     assert shares.max() < 0.2
 
 
+def test_a_hot_group_can_use_more_than_64_tasks(spark):
+    rows = spark.range(5_000).selectExpr("id", "id div 5000 AS key")
+    with settings(spark, {**LARGE_DATA, "spark.sql.shuffle.partitions": "150"}):
+        looked_up = HOT_GROUP_OPERATORS["lookup"](rows).withColumn("task", F.spark_partition_id())
+        assert looked_up.toPandas().task.nunique() > 64
+
+
+def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
+    candidates, count_meetings = [], overlap._count_meetings
+
+    def counted(searched, members):
+        candidates.append(count_meetings(searched, members))
+        return candidates[-1]
+
+    monkeypatch.setattr(overlap, "_count_meetings", counted)
+    elements = "if(id % 100 < 3, -1 - id % 100, id) AS element"
+    memberships = spark.range(100_000).selectExpr("id div 100 AS tag", elements)
+    assert overlapping_sets(memberships, "tag", ["element"], 3, 5).isEmpty()
+    assert [pairs.count() for pairs in candidates] == [0]
+
+
 def test_the_company_lookup_splits_a_hot_ticker(spark):
     ticker = "string(if(id < 15000, 0, id)) AS ticker"
     others = ["statement_type", "fiscal_year", "line_item", "value", "source_tag"]
