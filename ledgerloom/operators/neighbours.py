@@ -17,26 +17,32 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.order_statistics import with_ranks
 
-CURVES = 3
-# A block has between this many points and twice as many, unless its whole group has fewer.
-BLOCK_SIZE = 384
-
 _CURVE_BITS = 48
 
 
 def nearest_neighbours(
-    points: DataFrame, group: str, identity: str, coordinates: Sequence[str], count: int
+    points: DataFrame,
+    group: str,
+    identity: str,
+    coordinates: Sequence[str],
+    count: int,
+    curves: int = 3,
+    block_size: int = 384,
 ) -> DataFrame:
     """For each point, `count` near points of its group, or all others if there are fewer.
 
     Coordinates lie in -1..1. The result has `group`, `identity`, `rank` (from 1), `neighbour` and
     the true Euclidean `distance`; equal distances rank by `neighbour`.
+
+    A block has between `block_size` points and twice as many, so a smaller group is one block and
+    is searched exactly. More `curves` or larger blocks find more of the true neighbours.
     """
     found = points.select(
         group, identity, F.col(identity).alias("neighbour"), F.lit(0.0).alias("distance")
     )
     candidates = (
-        _blocks(points, group, identity, coordinates)
+        _blocks(_on_curves(points, coordinates, curves), group, identity, block_size)
+        .select(group, "_curve", "_block", identity, *coordinates)
         .groupBy(group, "_curve", "_block")
         .applyInArrow(_block_search(group, identity, coordinates, count), found.schema)
     )
@@ -50,7 +56,7 @@ def nearest_neighbours(
     )
 
 
-def _on_curves(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+def _on_curves(points: DataFrame, coordinates: Sequence[str], count: int) -> DataFrame:
     """One row per point and `_curve`, with `_z`: the interleaved bits of its shifted grid cell."""
     axes = len(coordinates)
     bits = _CURVE_BITS // axes
@@ -64,20 +70,19 @@ def _on_curves(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
         for bit in range(bits)
         for axis in range(axes)
     )
-    curves = points.withColumn("_curve", F.explode(F.sequence(F.lit(1), F.lit(CURVES))))
+    curves = points.withColumn("_curve", F.explode(F.sequence(F.lit(1), F.lit(count))))
     return curves.withColumns(cells).withColumn("_z", F.expr(interleaved)).drop(*cells)
 
 
-def _blocks(points: DataFrame, group: str, identity: str, coordinates: Sequence[str]) -> DataFrame:
+def _blocks(curves: DataFrame, group: str, identity: str, block_size: int) -> DataFrame:
     coarse_cell = F.shiftright("_z", _CURVE_BITS // 2)
-    curves = _on_curves(points, coordinates)
     ranked = with_ranks(curves, [group, "_curve"], "_z", identity, band=coarse_cell)
     # Points in one cell, such as copies of one profile, are dealt over the places they share.
     place = F.col("smaller") + F.pmod(F.xxhash64(identity), F.col("equal"))
-    blocks = F.greatest(F.floor(F.col("value_count") / BLOCK_SIZE), F.lit(1))
+    blocks = F.greatest(F.floor(F.col("value_count") / block_size), F.lit(1))
     block = F.floor(place / F.col("value_count") * blocks)
     needed = ranked.where((blocks > 1) | (F.col("_curve") == 1))
-    return needed.select(group, "_curve", block.alias("_block"), identity, *coordinates)
+    return needed.withColumn("_block", block)
 
 
 def _block_search(
