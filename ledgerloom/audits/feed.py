@@ -40,21 +40,20 @@ def filing_index(datapoints: DataFrame) -> DataFrame:
     filing = ["ticker", "accn"]
     filed = datapoints.where(F.isnotnull("accn"))
     report_end = F.when(F.col("taxonomy") == US_GAAP, valid_date("period_end"))
-    words = filed.groupBy(*filing, "form", "fy", "filed", word_of("point_id")).agg(
+    words = filed.groupBy(*filing, "form", "fy", "filed", "tag", word_of("point_id")).agg(
         F.bit_count(F.bit_or(bit_of("point_id"))).alias("points"),
         F.max(report_end).alias("report_end"),
     )
     filed_date = F.min(valid_date("filed"))
-    filings = words.groupBy(*filing).agg(
+    return words.groupBy(*filing).agg(
         F.min("form").alias("form"),
         F.min("fy").alias("fy"),
         filed_date.alias("filed_date"),
         F.max("report_end").alias("report_end"),
         F.datediff(filed_date, F.max("report_end")).alias("lag_days"),
         F.sum("points").alias("datapoint_count"),
+        F.count_distinct("tag").alias("tag_count"),
     )
-    tags = filed.groupBy(*filing).agg(F.count_distinct("tag").alias("tag_count"))
-    return filings.join(tags, filing)
 
 
 def heavy_filers_and_tags(datapoints: DataFrame, min_percent: int = 1) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +14,11 @@ from ledgerloom.normalize.resolution import (
     AnnualScope,
     annual_candidates,
     annual_winners,
+    preference,
     preference_within_tag,
     resolve_annual,
 )
-from ledgerloom.operators.selection import first_per_group, last_per_group, latest_first, nulls_last
+from ledgerloom.operators.selection import first_per_group, latest_first, nulls_last
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 
@@ -120,17 +119,23 @@ def amendment_impact(
     datapoints: DataFrame, tag_map: TagMap, scope: AnnualScope = AnnualScope()
 ) -> DataFrame:
     """The annual values that would change if the latest amended filing were honoured."""
-    originals = annual_winners(datapoints, tag_map, [F.col("val").alias("original_value")], scope)
-    amendments = last_per_group(
-        annual_candidates(datapoints, tag_map, replace(scope, form=AMENDED_ANNUAL_FORM)),
-        FACT_KEY,
-        order=[-F.col("priority"), "end_date", "filed", F.bitwise_not("point_id")],
-        columns=[F.col("val").alias("amended_value"), F.col("accn").alias("amendment_accn")],
+    is_amendment = F.col("is_amendment")
+    # Amendments compete under the rules for originals, so one pass finds the candidates of both.
+    both = datapoints.where(F.col("form").isin(scope.form, AMENDED_ANNUAL_FORM)).withColumns(
+        {"is_amendment": F.col("form") == AMENDED_ANNUAL_FORM, "form": F.lit(scope.form)}
     )
+    lateness = F.struct(-F.col("priority"), "end_date", "filed", F.bitwise_not("point_id"))
+    amendment = F.max_by(F.struct("val", "accn"), F.when(is_amendment, lateness))
     difference = (F.col("amended_value") - F.col("original_value")).alias("difference")
     return (
-        amendments.where(F.isnotnull("amended_value"))
-        .join(originals, FACT_KEY, "left")
+        annual_candidates(both, tag_map, scope)
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.min_by("val", F.when(~is_amendment, F.struct(*preference()))).alias("original_value"),
+            amendment["val"].alias("amended_value"),
+            amendment["accn"].alias("amendment_accn"),
+        )
+        .where(F.isnotnull("amended_value"))
         .where(~F.equal_null("amended_value", "original_value"))
         .select(*FACT_KEY, "original_value", "amended_value", difference, "amendment_accn")
     )
