@@ -3,6 +3,8 @@
 A tag that stands for a line item gives itself away. Companies that use it either lack the item or
 report the same figure for it; it continues the item's series from the year before; it has the
 item's usual size and sign; and its name often shares words with the item's other names.
+
+A mapped tag is judged as if it were unmapped: only against the figures of the other tags.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
-from ledgerloom.functions.metrics import company_history
+from ledgerloom.functions.metrics import in_year
 from ledgerloom.model import COMPANY_YEAR, FACT_KEY
 from ledgerloom.models.features import store_model
 from ledgerloom.normalize.resolution import AnnualScope, preference_within_tag
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.operators.selection import first_per_group
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.sources.tables import InputTables
@@ -29,6 +32,7 @@ MIN_COMPANIES = 2
 
 EVIDENCE = ["no_conflict", "continuity", "size_fit", "sign_fit", "name_fit"]
 
+_ENTRY = ["tag", "unit"]
 # A series continues if it moves by at most this share of last year's value.
 _STEADY_STEP = 0.3
 # Shares count this many extra cases against the tag, so that a few lucky ones prove nothing.
@@ -38,98 +42,124 @@ _DOUBT = 2
 def suggest_tag_mappings(
     datapoints: DataFrame, tag_map: TagMap, output_dir: str, scope: AnnualScope = AnnualScope()
 ) -> DataFrame:
-    """The likeliest line item for each unmapped tag of the annual filings, with the evidence.
+    """The likeliest line item for each unmapped tag and unit of the annual filings, with evidence.
 
     `gaps_filled` counts the company-years that the entry would give a value, and `is_proposed`
-    marks the entries worth adding. The fitted model is stored.
+    marks the entries worth adding. Figures in another unit than the item's fill nothing and are
+    never proposed. The fitted model is stored.
     """
-    figures = materialize(_annual_figures(datapoints, scope))
-    evidence = materialize(_evidence(figures, tag_map))
+    figures = materialize(annual_figures(datapoints, scope))
+    evidence = materialize(tag_evidence(figures, tag_map))
     is_mapped = F.col("tag").isin(tag_map.tags)
-    scored = _with_confidence(evidence.where(is_mapped), evidence.where(~is_mapped), output_dir)
-    shown = ["line_item", "confidence", "gaps_filled", *EVIDENCE]
-    best = first_per_group(scored, ["tag"], [-F.col("confidence"), "line_item"], shown)
-    is_proposed = (F.col("confidence") >= MIN_CONFIDENCE) & (F.col("companies") >= MIN_COMPANIES)
-    users = figures.groupBy("tag").agg(F.count_distinct("ticker").alias("companies"))
-    return best.join(users, "tag").withColumn("is_proposed", is_proposed)
-
-
-def _annual_figures(datapoints: DataFrame, scope: AnnualScope) -> DataFrame:
-    """Every tag's non-zero annual figure per company and year, in any unit."""
+    lessons = evidence.where(is_mapped & F.col("in_item_unit") & F.col("has_others"))
+    scored = _with_confidence(lessons, evidence.where(~is_mapped), output_dir)
+    shown = ["line_item", "in_item_unit", "confidence", "gaps_filled", *EVIDENCE]
+    order = [~F.col("in_item_unit"), -F.col("confidence"), "line_item"]
+    is_likely = (F.col("confidence") >= MIN_CONFIDENCE) & (F.col("companies") >= MIN_COMPANIES)
+    users = figures.groupBy(*_ENTRY).agg(F.count_distinct("ticker").alias("companies"))
+    best = first_per_group(scored, _ENTRY, order, shown).join(users, _ENTRY)
+    return best.withColumn("is_proposed", F.col("in_item_unit") & is_likely)
+
+
+def annual_figures(datapoints: DataFrame, scope: AnnualScope = AnnualScope()) -> DataFrame:
+    """Every tag's non-zero annual figure per company, year and unit."""
     filed = datapoints.where(scope.covers_filing() & (F.col("val") != 0))
     dated = with_dates(filed, "start_date", "end_date").withColumns(
         {"fiscal_year": F.col("fy"), "is_instant": F.isnull("period_start")}
     )
     columns = ["is_instant", F.col("val").cast("double").alias("val")]
     annual = dated.where(scope.fits_item())
-    return first_per_group(annual, [*COMPANY_YEAR, "tag"], preference_within_tag(), columns)
+    return first_per_group(annual, [*COMPANY_YEAR, *_ENTRY], preference_within_tag(), columns)
 
 
-def _statements(figures: DataFrame, tag_map: TagMap) -> DataFrame:
-    """Per company-year: its mapped `items`, those of the year before, and its log `scale`."""
-    mapped = figures.join(tag_map.priorities(figures.sparkSession), ["tag", "is_instant"])
-    return (
-        first_per_group(mapped, FACT_KEY, ["priority"], ["val"])
+def _in_context(figures: DataFrame, tag_map: TagMap) -> DataFrame:
+    """Add what the other tags say: the year's `items`, the `earlier_items` and the figure's `size`.
+
+    `size` is the logarithm of the figure over the median of the year's items.
+    """
+    mapped = figures.join(tag_map.priorities(figures.sparkSession), [*_ENTRY, "is_instant"])
+    # The tag map bounds the list. With two suppliers, one is left whichever tag is being judged.
+    suppliers = F.slice(F.sort_array(F.collect_list(F.struct("priority", "tag", "val"))), 1, 2)
+    statements = (
+        mapped.groupBy(*FACT_KEY)
+        .agg(suppliers.alias("suppliers"))
         .groupBy(*COMPANY_YEAR)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("line_item", "val"))).alias("items"),
-            F.median(F.log(F.abs("val"))).alias("scale"),
-        )
-        .withColumn("earlier_items", F.lag("items").over(company_history()))
+        .agg(F.map_from_entries(F.collect_list(F.struct("line_item", "suppliers"))).alias("items"))
+        .withColumn("earlier_items", F.map_from_entries(in_year(-1, F.map_entries("items"))))
     )
 
+    def best_of_others(_: Column, suppliers: Column) -> Column:
+        return F.get(F.filter(suppliers, lambda entry: entry["tag"] != F.col("tag")), 0)["val"]
 
-def _evidence(figures: DataFrame, tag_map: TagMap) -> DataFrame:
-    """The `EVIDENCE`, each from 0 to 1, for every tag and each line item of its kind."""
-    statements = materialize(_statements(figures, tag_map))
-    value = F.col("val")
-    size = F.avg(F.log(F.abs(value)) - F.col("scale"))
-    negative = F.avg((value < 0).cast("double"))
-    norms = (
-        statements.select("scale", F.explode("items").alias("line_item", "val"))
-        .groupBy("line_item")
-        .agg(size.alias("usual_size"), negative.alias("usually_negative"))
-    )
+    others = {name: F.transform_values(name, best_of_others) for name in ("items", "earlier_items")}
+    placed = with_columns_once(figures.join(statements, COMPANY_YEAR, "left"), others)
+    amounts = F.sort_array(F.transform(F.array_compact(F.map_values("items")), lambda v: F.abs(v)))
+    middle = F.get(amounts, F.floor(F.size(amounts) / 2).cast("int"))
+    return placed.withColumn("size", F.log(F.abs("val") / middle))
+
+
+def tag_evidence(figures: DataFrame, tag_map: TagMap) -> DataFrame:
+    """The `EVIDENCE`, each from 0 to 1, for every tag and unit and each line item of its kind."""
     balances, flows = (
         tag_map.where(lambda item, kind=kind: item.is_instant == kind).as_array()["line_item"]
         for kind in (True, False)
     )
+    value = F.col("val")
     now = F.try_element_at("items", "line_item")
     before = F.try_element_at("earlier_items", "line_item")
     agrees = now.isNull() | (now == value)
     is_steady = F.abs(value / before - 1) <= _STEADY_STEP
-    observed = (
-        figures.join(statements, COMPANY_YEAR, "left")
+    totals = {
+        "cases": F.count("*"),
+        "negatives": F.count_if(value < 0),
+        "sized": F.count("size"),
+        "sizes": F.sum(F.zeroifnull("size")),
+    }
+    in_item_unit = F.col("unit") == F.col("item_unit")
+    observed = materialize(
+        _in_context(figures, tag_map)
         .withColumn("line_item", F.explode(F.when(F.col("is_instant"), balances).otherwise(flows)))
-        .groupBy("tag", "line_item")
+        .groupBy(*_ENTRY, "line_item")
         .agg(
-            F.count_if(now.isNull()).alias("gaps_filled"),
+            F.count_if(now.isNull()).alias("gaps"),
             (F.count_if(agrees) / (F.count("*") + _DOUBT)).alias("no_conflict"),
             (F.count_if(is_steady) / (F.count(before) + _DOUBT)).alias("continuity"),
-            size.alias("size"),
-            negative.alias("negative"),
+            *[total.alias(name) for name, total in totals.items()],
         )
+        .join(F.broadcast(_item_names(figures.sparkSession, tag_map)), "line_item")
+        .withColumn("label", (F.array_contains("tags", F.col("tag")) & in_item_unit).cast("double"))
     )
-    # Both small sides have one row per line item of the tag map.
+    # One row per line item of the tag map, with the totals of its mapped tags.
+    own = {name: F.col(name) * F.col("label") for name in totals}
+    norms = observed.groupBy("line_item").agg(*[F.sum(own[n]).alias(f"item_{n}") for n in totals])
+
+    def off_usual(total: str, count: str) -> Column:
+        others = (F.col(f"item_{name}") - own[name] for name in (total, count))
+        return F.abs(F.try_divide(total, count) - F.try_divide(*others))
+
     return (
-        observed.join(F.broadcast(norms), "line_item", "left")
-        .join(F.broadcast(_item_names(figures.sparkSession, tag_map)), "line_item")
+        observed.join(F.broadcast(norms), "line_item")
         .withColumns(
             {
-                "size_fit": F.exp(-F.abs(F.col("size") - F.col("usual_size"))),
-                "sign_fit": 1 - F.abs(F.col("negative") - F.col("usually_negative")),
+                "in_item_unit": in_item_unit,
+                "has_others": F.col("item_cases") > own["cases"],
+                "gaps_filled": F.when(in_item_unit, F.col("gaps")).otherwise(0),
+                "size_fit": F.exp(-off_usual("sizes", "sized")),
+                "sign_fit": 1 - off_usual("negatives", "cases"),
                 "name_fit": _name_fit(),
-                "label": F.array_contains("tags", F.col("tag")).cast("double"),
             }
         )
-        .select("tag", "line_item", "gaps_filled", *EVIDENCE, "label")
+        .select(
+            *_ENTRY, "line_item", "in_item_unit", "has_others", "gaps_filled", *EVIDENCE, "label"
+        )
         .fillna(0.0, EVIDENCE)
     )
 
 
 def _item_names(spark: SparkSession, tag_map: TagMap) -> DataFrame:
-    rows = [(item.name, f"{item.name} {item.display_name or ''}", item.tags) for item in tag_map]
-    return literal_table(spark, rows, "line_item string, wording string, tags array<string>")
+    rows = [(i.name, f"{i.name} {i.display_name or ''}", i.tags, i.unit) for i in tag_map]
+    schema = "line_item string, wording string, tags array<string>, item_unit string"
+    return literal_table(spark, rows, schema)
 
 
 def _name_fit() -> Column:
@@ -150,9 +180,11 @@ def _with_confidence(mapped: DataFrame, unmapped: DataFrame, output_dir: str) ->
     if not 0 < matches < pairs:
         return unmapped.withColumn("confidence", sum(map(F.col, EVIDENCE)) / len(EVIDENCE))
     features = array_to_vector(F.array(*EVIDENCE)).alias("features")
-    examples = mapped.select("label", features)
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
-    model = store_model(model, output_dir, "tag_mapping")
+    # Only items with several tags give matches to learn from, so the few are weighted up.
+    weight = F.when(F.col("label") == 1, (pairs / matches - 1) ** 0.5).otherwise(1.0)
+    examples = mapped.select("label", features, weight.alias("weight"))
+    learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, weightCol="weight")
+    model = store_model(learner.fit(examples), output_dir, "tag_mapping")
     confidence = vector_to_array(F.col("probability"))[1]
     return model.transform(unmapped.select("*", features)).withColumn("confidence", confidence)
 

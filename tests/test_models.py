@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
@@ -14,12 +13,25 @@ from pyspark.sql import functions as F
 from ledgerloom.catalog import all_jobs, package_of
 from ledgerloom.models import forecasts, profiles
 from ledgerloom.models.anomalies import OVERALL_SIZE, statement_anomaly_scores
-from ledgerloom.models.classifier import run_subsector_classifier
+from ledgerloom.models.classifier import (
+    predict_subsectors,
+    run_subsector_classifier,
+    subsector_classifier,
+)
 from ledgerloom.plain_sql import plain_sql
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
-from ledgerloom.tags.suggestions import suggest_tag_mappings
-from tests.building import company, datapoint, frame, read_json, rows_of, statement, write_inputs
+from ledgerloom.tags.suggestions import annual_figures, suggest_tag_mappings, tag_evidence
+from tests.building import (
+    TAG_MAP,
+    company,
+    datapoint,
+    frame,
+    read_json,
+    rows_of,
+    statement,
+    write_inputs,
+)
 from tests.comparing import assert_matches_sql, duck
 
 MODEL_JOBS = [name for name, job in all_jobs().items() if package_of(job) == "models"]
@@ -77,7 +89,25 @@ def test_the_classifier_beats_naming_the_largest_subsector(spark, large_dir, out
     assert set(result.predicted_subsector) <= set(result[~result.held_out].subsector)
     assert accuracy >= held_out.subsector.value_counts(normalize=True).max() + 0.3
     assert read_json(f"{out}/subsector_measures")[0]["accuracy"] == pytest.approx(accuracy)
-    assert PipelineModel.load(f"{out}/models/subsector").stages
+    stored = spark.read.parquet(f"{out}/models/subsector").toPandas()
+    assert set(stored.subsector) == set(result[~result.held_out].subsector)
+
+
+def test_the_classifier_tells_hundreds_of_small_subsectors_apart(spark, out):
+    members = [(f"T{kind}-{n}", kind, n) for kind in range(700) for n in range(12)]
+    companies = frame(
+        spark, "dim_company", [company(ticker, f"S{kind}") for ticker, kind, _ in members]
+    )
+    facts = [
+        fact
+        for ticker, kind, n in members
+        for fact in statement(ticker, 2020, total_revenue=100_000, gross_profit=100 * kind + n)
+    ]
+    result = subsector_classifier(frame(spark, "fact_financials", facts), companies, out).toPandas()
+    assert (result.subsector == result.predicted_subsector).all()
+    model = spark.read.parquet(f"{out}/models/subsector")
+    newcomer = spark.sql("SELECT array(0.123D) AS shares")
+    assert predict_subsectors(newcomer, model, at_once=250).first().predicted_subsector == "S123"
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +164,27 @@ def test_tags_hidden_from_the_map_are_proposed_again(spark, small_dir, out):
     assert len(proposed) < suggestions.count() / 4
 
 
+def test_tag_evidence_minds_units_years_and_the_tags_own_values(spark):
+    points = [
+        datapoint(1, 100),
+        datapoint(2, 101, fy=2021),
+        datapoint(3, 100, fy=2022, tag="Alias"),
+        datapoint(4, 100, fy=2022, tag="Foreign", unit="EUR"),
+        datapoint(5, 7, fy=2022, tag="Net"),
+        datapoint(6, 100, ticker="BBB", fy=2019),
+        datapoint(7, 100, ticker="BBB", fy=2023, tag="Late"),
+        datapoint(8, 7, ticker="BBB", fy=2023, tag="Net"),
+    ]
+    evidence = tag_evidence(annual_figures(frame(spark, "datapoints", points)), TAG_MAP)
+    revenue = evidence.where("line_item = 'total_revenue' AND tag <> 'Net'")
+    assert rows_of(revenue, "tag", "unit", "gaps_filled", "continuity", "has_others") == [
+        ("Alias", "USD", 1, 1 / 3, True),
+        ("Foreign", "EUR", 0, 1 / 3, True),
+        ("Late", "USD", 1, 0, True),
+        ("Sales", "USD", 3, 0, False),
+    ]
+
+
 def test_unit_errors_rank_as_the_most_unusual_statements(spark):
     facts = []
     for number in range(12):
