@@ -1,0 +1,130 @@
+"""The semantic layer as Spark SQL, because a catalog can keep a view only as text.
+
+The statements give the same rows as the views in `semantic`. They too put margins in order band by
+band, so that no task sorts a whole peer group.
+"""
+
+from __future__ import annotations
+
+from ledgerloom.functions.arithmetic import REPORT_PLACES
+from ledgerloom.functions.metrics import MARGINS, RATIOS
+from ledgerloom.reports.semantic import MAIN_ITEMS
+
+
+def view_statements(tables: str, views: str, tasks: int) -> dict[str, str]:
+    """Each view's query, lowest first, given the namespaces of the `tables` and of the `views`.
+
+    A peer group is spread over about so many `tasks`.
+    """
+    items = ", ".join(f"max(value) FILTER (WHERE line_item = '{n}') AS {n}" for n in MAIN_ITEMS)
+    medians = ", ".join(f"double(median_{name}) AS median_{name}" for name in MARGINS)
+    return {
+        "company_year_financials": (
+            f"SELECT ticker, fiscal_year, {items} FROM {tables}.fact_financials GROUP BY ALL"
+        ),
+        "company_year_metrics": _metrics(tables, views),
+        "subsector_medians": (
+            f"{_peer_statistics(views, tasks)} SELECT subsector, fiscal_year, {medians}, "
+            "members AS subsector_company_count FROM medians"
+        ),
+        "peer_comparison": f"{_peer_statistics(views, tasks)} {_comparison(tasks)}",
+    }
+
+
+def _quotient(name: str) -> str:
+    return "try_divide({}, {})".format(*RATIOS[name])
+
+
+def _metrics(tables: str, views: str) -> str:
+    def ratios(*names: str) -> str:
+        return ", ".join(f"double({_quotient(name)}) AS {name}" for name in names)
+
+    def growth(item: str) -> str:
+        return f"double(try_divide({item} - lag({item}) OVER years, lag({item}) OVER years))"
+
+    return f"""
+        SELECT * EXCEPT (free_cash_flow), {ratios(*MARGINS)}, free_cash_flow,
+            {ratios("fcf_margin", "cash_flow_quality_ratio")},
+            {growth("total_revenue")} AS revenue_yoy_growth,
+            {growth("net_income")} AS net_income_yoy_growth,
+            nanvl(pow(
+                try_divide(double(nullif(last(total_revenue) OVER history, 0)),
+                           first(total_revenue) OVER history),
+                try_divide(1D, last(fiscal_year) OVER history - first(fiscal_year) OVER history)
+            ), NULL) - 1 AS revenue_cagr_5yr
+        FROM (
+            SELECT *, operating_cash_flow - capital_expenditures AS free_cash_flow
+            FROM {views}.company_year_financials JOIN {tables}.dim_company USING (ticker)
+        )
+        WINDOW years AS (PARTITION BY ticker ORDER BY fiscal_year),
+            history AS (PARTITION BY ticker ORDER BY fiscal_year
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    """
+
+
+def _peer_statistics(views: str, tasks: int) -> str:
+    """The subqueries `margins`, `standings` (how many are `smaller`) and `medians`."""
+
+    def median(name: str) -> str:
+        low, high = (
+            f"max(margin) FILTER (WHERE metric = '{name}' AND smaller <= {place} div 2)"
+            for place in ("(known - 1)", "known")
+        )
+        return f"({low} + {high}) / 2 AS median_{name}"
+
+    return f"""
+        WITH margins AS (
+            SELECT ticker, company_name, subsector, fiscal_year,
+                pmod(xxhash64(ticker), {tasks}) AS lane,
+                {", ".join(f"{_quotient(name)} AS {name}" for name in MARGINS)}
+            FROM {views}.company_year_metrics
+        ), counts AS (
+            SELECT subsector, fiscal_year, metric, margin, count(*) AS equal,
+                coalesce(int(signum(margin) * log1p(abs(margin) * 1e9) * {10 * tasks}), {2**31 - 1})
+                    AS band
+            FROM margins UNPIVOT INCLUDE NULLS (margin FOR metric IN ({", ".join(MARGINS)}))
+            GROUP BY subsector, fiscal_year, metric, margin
+        ), bands AS (
+            SELECT subsector, fiscal_year, metric, band,
+                sum(size) OVER (PARTITION BY subsector, fiscal_year, metric ORDER BY band)
+                    - size AS below,
+                sum(non_null) OVER (PARTITION BY subsector, fiscal_year, metric) AS known,
+                sum(size) OVER (PARTITION BY subsector, fiscal_year, metric) AS members
+            FROM (
+                SELECT subsector, fiscal_year, metric, band, sum(equal) AS size,
+                    sum(nvl2(margin, equal, 0)) AS non_null
+                FROM counts GROUP BY ALL
+            )
+        ), standings AS (
+            SELECT *, below - equal + sum(equal)
+                OVER (PARTITION BY subsector, fiscal_year, metric, band ORDER BY margin) AS smaller
+            FROM counts JOIN bands USING (subsector, fiscal_year, metric, band)
+        ), medians AS (
+            SELECT subsector, fiscal_year, members, {", ".join(map(median, MARGINS))}
+            FROM standings GROUP BY subsector, fiscal_year, members
+        )
+    """
+
+
+def _comparison(tasks: int) -> str:
+    fractions = {
+        "gross_margin": "gross_margin",
+        "subsector_median_gross_margin": "median_gross_margin",
+        "gross_margin_variance_vs_subsector": "gross_margin - median_gross_margin",
+        "gross_margin_percentile_in_subsector": "smaller::decimal(19,0) / greatest(members - 1, 1)",
+        "net_margin": "net_margin",
+        "subsector_median_net_margin": "median_net_margin",
+    }
+    rounded = (f"double(round({value}, {REPORT_PLACES})) AS {n}" for n, value in fractions.items())
+    return f"""
+        SELECT ticker, company_name, subsector, fiscal_year, {", ".join(rounded)},
+            members AS subsector_company_count, members > 1 AS peer_comparison_available
+        FROM margins
+        LEFT JOIN (
+            SELECT subsector, fiscal_year, margin AS gross_margin, smaller
+            FROM standings WHERE metric = 'gross_margin'
+        ) USING (subsector, fiscal_year, gross_margin)
+        JOIN (
+            SELECT *, explode(sequence(0L, {tasks - 1}L)) AS lane FROM medians
+        ) USING (subsector, fiscal_year, lane)
+    """

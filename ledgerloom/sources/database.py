@@ -1,10 +1,15 @@
-"""A relational database, reached through Spark's JDBC reader and writer."""
+"""A relational database. Spark's JDBC reader and writer move the rows; statements go direct."""
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.ledgerloom.database.url"
@@ -14,8 +19,17 @@ CREDENTIAL_VARIABLES = {"user": "LEDGERLOOM_DB_USER", "password": "LEDGERLOOM_DB
 # Ships with Spark and lives inside one process, so only a local session can use it.
 EMBEDDED_URL = "jdbc:derby:memory:ledgerloom;create=true"
 
-_DERBY_TEXT = "VARCHAR(32672)"
-_BATCH_ROWS = 10_000
+# Classes of standard SQL error states.
+REFUSED_DATA = ("22", "23")
+UNKNOWN_NAME = ("42", "3F")
+
+_BATCH_ROWS = "10000"
+
+
+def sql_literal(value: str | int | None) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return "NULL" if value is None else str(value)
 
 
 @dataclass(frozen=True)
@@ -36,33 +50,89 @@ class Database:
         # More writers than this only queue up for the embedded database's locks.
         return cls(spark, EMBEDDED_URL, connections=2)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Create the table or empty it, keeping its grants and indexes, and insert `rows`."""
-        writer = rows.write.format("jdbc").options(**self._options(), dbtable=table, truncate=True)
-        if self.url.startswith("jdbc:derby:"):
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    @property
+    def text_type(self) -> str:
+        """A type for text of any length that can be part of a key."""
+        return "VARCHAR(32672)" if self.is_derby else "TEXT"
+
+    @contextmanager
+    def transaction(self, keep: bool = True) -> Iterator[Callable[[str], object]]:
+        """A function that runs statements. All take effect at the end, or none does."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._credentials().items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement().execute
+            if keep:
+                connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def fails(self, statement: str, states: Sequence[str], after: Sequence[str] = ()) -> bool:
+        """Whether `statement`, run `after` others, ends in one of `states`. Keeps nothing."""
+        with self.transaction(keep=False) as run:
+            for preparation in after:
+                run(preparation)
+            try:
+                run(statement)
+            except Py4JJavaError as error:
+                cause, gateway = error.java_exception, self.spark.sparkContext._gateway
+                is_sql_error = is_instance_of(gateway, cause, "java.sql.SQLException")
+                if is_sql_error and (cause.getSQLState() or "")[:2] in states:
+                    return True
+                raise
+        return False
+
+    def has_table(self, table: str) -> bool:
+        return not self.fails(f"SELECT 1 FROM {table} WHERE 1 = 0", UNKNOWN_NAME)
+
+    def stage(self, table: str, rows: DataFrame) -> None:
+        """Write `rows` to a new, unconstrained table. A retried task may insert twice."""
+        # Without a shuffle, the few connections would also narrow the work that makes the rows.
+        writer = rows.repartition(self.connections, *rows.columns).write
+        if self.is_derby:
             # Derby's default text type can be neither compared nor grouped.
-            text = [f"{name} {_DERBY_TEXT}" for name, kind in rows.dtypes if kind == "string"]
+            text = [f"{name} {self.text_type}" for name, kind in rows.dtypes if kind == "string"]
             writer = writer.option("createTableColumnTypes", ", ".join(text))
-        writer.save(mode="overwrite")
+        writer.jdbc(self.url, table, properties=self._properties())
+
+    def read(self, table: str, column: str = "", borders: Sequence[str] = ()) -> DataFrame:
+        """Read a table, in parallel if sorted `borders` cut a non-null `column` into ranges."""
+        edges = [f'"{column}" >= {sql_literal(border)}' for border in borders]
+        ranges = itertools.pairwise(["1 = 1", *edges, "1 = 0"])
+        predicates = [f"{reached} AND NOT ({passed})" for reached, passed in ranges]
+        return self.spark.read.jdbc(
+            self.url, table, predicates=predicates, properties=self._properties()
+        )
 
-    def read(self, table: str, split_by: tuple[str, int, int] | None = None) -> DataFrame:
-        """Read a table, in parallel if `split_by` gives a number column and its least and most."""
-        reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=table)
-        if split_by:
-            column, low, high = split_by
-            reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high + 1)
-        return reader.load()
+    def borders(self, table: str, column: str) -> list[str]:
+        """Values that cut a table into equal parts, one for each connection."""
+        rows, ordered = self.count(table), f'SELECT "{column}" FROM {table} ORDER BY "{column}"'
+        skips = sorted({rows * part // self.connections for part in range(self.connections)} - {0})
+        return [self._value(f"{ordered} OFFSET {skip} ROWS FETCH FIRST ROW ONLY") for skip in skips]
 
     def count(self, table: str) -> int:
         """The table's rows as the database itself counts them."""
-        query = f"SELECT COUNT(*) AS row_count FROM {table}"
-        return self.spark.read.format("jdbc").load(**self._options(), query=query).first()[0]
+        return self._value(f"SELECT COUNT(*) AS row_count FROM {table}")
+
+    def _value(self, query: str) -> str | int:
+        reader = self.spark.read.format("jdbc")
+        return reader.load(url=self.url, query=query, **self._properties()).first()[0]
+
+    def _properties(self) -> dict[str, str]:
+        return {"batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS, **self._credentials()}
 
-    def _options(self) -> dict[str, str | int]:
-        credentials = {
+    def _credentials(self) -> dict[str, str]:
+        return {
             option: os.environ[variable]
             for option, variable in CREDENTIAL_VARIABLES.items()
             if variable in os.environ
         }
-        batching = {"batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS}
-        return {"url": self.url, "numPartitions": self.connections, **batching, **credentials}

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable
+from ledgerloom.sources.stored_table import StoredTable, shared_mark
 from ledgerloom.tag_map import LINE_ITEM_SCHEMA
+from ledgerloom.workspace import side_by_side
 
 
 class Warehouse:
@@ -16,7 +20,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
-        root = f"{output_dir}/warehouse"
+        self._root = root = f"{output_dir}/warehouse"
         self.companies = StoredTable(
             spark, f"{root}/dim_company", SCHEMAS["dim_company"], ["ticker"]
         )
@@ -27,6 +31,17 @@ class Warehouse:
             spark, f"{root}/fact_financials", SCHEMAS["fact_financials"], FACT_KEY, "fiscal_year"
         )
 
+    def replace(self, companies: DataFrame, line_items: DataFrame, facts: DataFrame) -> None:
+        """Replace all three tables in one step. A stop before it leaves all three as they were."""
+        mark = uuid.uuid4().hex
+        side_by_side(
+            self.spark,
+            lambda: self.companies.replace(companies, mark),
+            lambda: self.line_items.replace(line_items, mark),
+            lambda: self.facts.replace(facts, mark),
+        )
+        Files(self.spark, self._root).write_text(shared_mark(self._root, mark), "")
+
     def described_facts(self) -> DataFrame:
         """Every fact with the details of its company and its line item."""
         return (

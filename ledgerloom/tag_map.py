@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +79,17 @@ class TagMap:
     def where(self, keep: Callable[[LineItem], bool]) -> TagMap:
         return TagMap(tuple(filter(keep, self)))
 
+    def with_standard_names(self) -> TagMap:
+        """This map, with the usual display name for each standard item that has none."""
+        return TagMap(
+            tuple(
+                replace(item, display_name=_STANDARD_NAMES.get(item.name))
+                if item.display_name is None
+                else item
+                for item in self
+            )
+        )
+
     def as_array(self) -> Column:
         """A constant array of `line_item, statement_type`, to give each company a row per item."""
         entries = [{"line_item": item.name, "statement_type": item.statement_type} for item in self]
@@ -147,11 +158,23 @@ _STANDARD_TAGS = {
     },
 }
 
+# The standard items are shown as their name in title case, except for these.
+_STANDARD_NAMES = {
+    **{name: name.replace("_", " ").title() for items in _STANDARD_TAGS.values() for name in items},
+    "cost_of_revenue": "Cost of Revenue",
+    "research_and_development_expense": "Research & Development Expense",
+    "sga_expense": "Selling, General & Administrative Expense",
+    "diluted_eps": "Diluted Earnings Per Share",
+    "cash_and_equivalents": "Cash & Cash Equivalents",
+    "total_debt_long_term": "Long-Term Debt",
+    "depreciation_and_amortization": "Depreciation & Amortization",
+}
+
 STANDARD_TAG_MAP = TagMap(
     tuple(
         LineItem(name, statement_type, tags)
         for statement_type, items in _STANDARD_TAGS.items()
         for name, tags in items.items()
     )
-)
+).with_standard_names()
 STANDARD_ITEMS = tuple(STANDARD_TAG_MAP.names)

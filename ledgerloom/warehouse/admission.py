@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY, MONEY
-from ledgerloom.operators.selection import first_per_group, last_per_group
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.constraints import (
     Rule,
@@ -18,7 +17,6 @@ from ledgerloom.warehouse.constraints import (
     fact_rules,
     first_broken,
     not_null,
-    repeated_keys,
     statement_row_rules,
 )
 from ledgerloom.workspace import materialize
@@ -41,7 +39,7 @@ def admit_companies(roster: DataFrame) -> Admission:
     checked = roster.withColumn("reason", first_broken([not_null("cik"), *company_rules()]))
     entries, rejected = _settle_repeats(checked, ["ticker"], "entry_id", "first")
     companies = entries.selectExpr("ticker", "name AS company_name", "subsector")
-    return Admission(roster, materialize(companies), rejected)
+    return Admission(roster, companies, rejected)
 
 
 def admit_statement_rows(
@@ -57,6 +55,13 @@ def admit_facts(facts: DataFrame, companies: DataFrame, tag_map: TagMap) -> Admi
     return _admit(checked.withColumn("row_id", F.monotonically_increasing_id()), "first")
 
 
+def admit_known_facts(facts: DataFrame, companies: DataFrame, tag_map: TagMap) -> Admission:
+    """Accept the facts of known companies and line items, for facts that were loaded before."""
+    checked = _with_reason(facts, [], companies, tag_map)
+    is_known = F.isnull("reason")
+    return Admission(facts, checked.where(is_known).drop("reason"), checked.where(~is_known))
+
+
 def check_statement_rows(rows: DataFrame, companies: DataFrame, tag_map: TagMap) -> DataFrame:
     """Add `reason`, null for a sound line. Repeated keys are not looked for."""
     return _with_reason(blanks_as_null(rows), statement_row_rules(), companies, tag_map)
@@ -92,9 +97,16 @@ def _settle_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """Of the sound rows with one key, accept the first or the last and reject the others."""
     sound = checked.where(F.isnull("reason")).drop("reason")
-    pick = first_per_group if keep == "first" else last_per_group
-    accepted = pick(sound, key, [identity], [name for name in sound.columns if name not in key])
-    repeats = repeated_keys(sound, key, identity).where(F.col(identity) != F.col(f"{keep}_id"))
+    pick, row = F.min_by if keep == "first" else F.max_by, F.struct(*sound.drop(*key).columns)
+    keys = materialize(
+        sound.groupBy(*key).agg(pick(row, identity).alias("kept"), F.count("*").alias("copies"))
+    )
+    accepted = keys.select(*key, "kept.*")
+    contested = keys.where(F.col("copies") > 1).select(
+        *key, F.col("kept")[identity].alias("kept_id")
+    )
+    # A join of two plain tables, so adaptive execution splits the rows of a hot key.
+    repeats = sound.join(contested, list(key)).where(F.col(identity) != F.col("kept_id"))
     rejected = checked.where(F.isnotnull("reason")).unionByName(
         repeats.select(*sound.columns, F.lit(REPEATED_KEY).alias("reason"))
     )

@@ -17,7 +17,17 @@ from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 
 # The most characters that each text field may have.
-WIDTHS = {"ticker": 10, "name": 100, "subsector": 50, "line_item": 50, "source_tag": 150}
+WIDTHS = {
+    "ticker": 10,
+    "name": 100,
+    "company_name": 100,
+    "subsector": 50,
+    "line_item": 50,
+    "statement_type": 30,
+    "display_name": 100,
+    "source_tag": 150,
+}
+YEAR_RANGE = (2000, 2100)
 
 _YEAR_2000_TO_2100 = r"^(20\d\d|2100)\z"
 _PLAIN_NUMBER = r"^-?\d{1,15}(\.\d+)?\z"
@@ -35,15 +45,23 @@ def not_null(column: str) -> Rule:
     return Rule(column, "not_null", F.isnull(column))
 
 
+def _fits(column: str) -> Rule:
+    return Rule(column, "length", F.length(column) > WIDTHS[column])
+
+
 def _required_text(*columns: str) -> list[Rule]:
-    too_long = [Rule(name, "length", F.length(name) > WIDTHS[name]) for name in columns]
-    return [*map(not_null, columns), *too_long]
+    return [*map(not_null, columns), *map(_fits, columns)]
 
 
 def company_rules() -> list[Rule]:
     return _required_text("ticker", "name", "subsector")
 
 
+def line_item_rules() -> list[Rule]:
+    unknown = Rule("statement_type", "domain", ~F.col("statement_type").isin(STATEMENT_TYPES))
+    return [_fits("line_item"), unknown, _fits("display_name")]
+
+
 def fact_rules() -> list[Rule]:
     """The rules for any fact, typed or not. Only its value may be null."""
     bad_year = ~F.col("fiscal_year").cast("string").rlike(_YEAR_2000_TO_2100)
@@ -68,12 +86,8 @@ def blanks_as_null(statement_rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], identity: str) -> DataFrame:
-    """The rows whose complete `key` is not unique, with its `first_id`, `last_id` and `copies`."""
-    aggregates = [
-        F.min(identity).alias("first_id"),
-        F.max(identity).alias("last_id"),
-        F.count("*").alias("copies"),
-    ]
+    """The rows whose complete `key` is not unique, with its `first_id` and `copies`."""
+    aggregates = [F.min(identity).alias("first_id"), F.count("*").alias("copies")]
     return with_group_aggregates(rows, key, aggregates, identity, having=F.col("copies") > 1)
 
 

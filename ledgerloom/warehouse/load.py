@@ -14,6 +14,7 @@ from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import Admission, admit_companies, admit_statement_rows
+from ledgerloom.warehouse.line_items import check_line_items
 from ledgerloom.warehouse.reconcile import reconcile_counts
 from ledgerloom.workspace import new_folder, side_by_side
 
@@ -21,18 +22,17 @@ from ledgerloom.workspace import new_folder, side_by_side
 def load_warehouse(
     warehouse: Warehouse, companies: Admission, tag_map: TagMap, facts: Admission
 ) -> bool:
-    """Replace all three tables with what was admitted and quarantine the rest.
+    """Replace all three tables together with what was admitted and quarantine the rest.
 
     Tells whether the stored facts reconcile with the rows offered less those rejected.
     """
+    line_items = check_line_items(tag_map.dimension(warehouse.spark), warehouse.output_dir)
     offered, rejected, *_ = side_by_side(
         warehouse.spark,
         facts.offered.count,
         lambda: quarantine(facts.rejected, warehouse.output_dir, "facts").count(),
         lambda: quarantine(companies.rejected, warehouse.output_dir, "roster"),
-        lambda: warehouse.companies.replace(companies.accepted),
-        lambda: warehouse.line_items.replace(tag_map.dimension(warehouse.spark)),
-        lambda: warehouse.facts.replace(facts.accepted),
+        lambda: warehouse.replace(companies.accepted, line_items, facts.accepted),
     )
     return reconcile_counts("fact_financials", offered - rejected, warehouse.facts.read().count())
 

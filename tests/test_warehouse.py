@@ -8,12 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.plain_sql import plain_sql
 from ledgerloom.sources import stored_table
 from ledgerloom.sources.database import CREDENTIAL_VARIABLES, Database
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
+from ledgerloom.tag_map import LineItem, TagMap
+from ledgerloom.warehouse.database_tables import DatabaseTables
+from ledgerloom.warehouse.enforcement import enforce_database_schema
+from ledgerloom.warehouse.lasting_names import LastingNames, run_publish_catalog
+from ledgerloom.warehouse.line_items import run_build_dim_line_item
 from ledgerloom.warehouse.load import run_load_warehouse
 from ledgerloom.warehouse.merge import (
     company_history,
@@ -24,8 +30,14 @@ from ledgerloom.warehouse.merge import (
 )
 from ledgerloom.warehouse.publish import publish_to_database, run_publish_to_database
 from ledgerloom.warehouse.reconcile import reconcile_counts, run_reconcile_load
-from ledgerloom.warehouse.refresh import refresh_all_or_nothing, refresh_fiscal_year
+from ledgerloom.warehouse.refresh import (
+    refresh_all_or_nothing,
+    refresh_fiscal_year,
+    run_refresh_fiscal_year,
+    run_strict_warehouse_refresh,
+)
 from tests.building import TAG_MAP, company, entry, frame, line, rows_of, statement, write_inputs
+from tests.comparing import assert_matches_sql
 
 SCHEMA = "id int, year int, text string"
 
@@ -173,3 +185,114 @@ def test_a_mismatch_warns_without_failing(spark, inputs, caplog):
         assert not reconcile_counts("facts", expected=2, actual=1)
         assert run_reconcile_load(spark, inputs.folder).count() == 4
     assert len(caplog.records) == 2
+
+
+def test_later_runs_in_one_folder_keep_the_changes_of_earlier_ones(spark, tmp_path, out):
+    def offering(name, *lines):
+        facts = [*statement("AAA", 2022, total_revenue=1), *statement("AAA", 2023, total_revenue=2)]
+        tables = {
+            "dim_company": [company("AAA")], "fact_financials": facts, "statement_rows": lines
+        }
+        return write_inputs(tmp_path / name, tables)
+
+    both_years = offering("years", line(1, "10", fiscal_year="2022"), line(2, "20"))
+    for year in (2022, 2023):
+        run_refresh_fiscal_year(spark, both_years, out, year)
+    run_merge_statement_rows(spark, offering("net", line(1, "3", line_item="net_income")), out)
+    merged = run_merge_statement_rows(spark, offering("back", line(1, "2")), out)
+    assert sorted(rows_of(merged, "value", "action")) == [
+        (2, "unchanged"), (3, "inserted"), (10, "updated")
+    ]
+    refused = run_strict_warehouse_refresh(spark, offering("bad", line(1, "n/a")), out).first()
+    assert (refused.committed, refused.value_sum) == (False, 15)
+
+
+def test_the_three_tables_change_together(spark, inputs, out):
+    before = rows_of(run_load_warehouse(spark, inputs.folder, out))
+    warehouse = Warehouse(spark, out)
+    failing = inputs.facts.withColumn("source_tag", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace(inputs.companies, TAG_MAP.dimension(spark).limit(0), failing)
+    assert rows_of(warehouse.described_facts()) == before
+
+
+def test_line_items_are_named_checked_and_counted(spark, tmp_path, out):
+    items = [
+        ("sga_expense", "income_statement", None),
+        ("net_income", "income_statement", ""),
+        ("total_revenue", "Income_statement", None),
+        ("x" * 101, "balance_sheet", None),
+    ]
+    names = ("line_item", "statement_type", "display_name")
+    tables = {
+        "tag_map": [{**dict(zip(names, item)), "tags": []} for item in items],
+        "fact_financials": statement("AAA", 2020, net_income=None, other=1),
+    }
+    built = run_build_dim_line_item(spark, write_inputs(tmp_path / "in", tables), out)
+    assert rows_of(built, "display_name", "faulty_columns", "fact_rows") == [
+        ("", [], 1),
+        ("Selling, General & Administrative Expense", [], 0),
+        ("Total Revenue", ["statement_type"], 0),
+        ("x" * 101, ["line_item", "display_name"], 0),
+    ]
+    assert Warehouse(spark, out).line_items.read().count() == 4
+    assert spark.read.parquet(f"{out}/line_item_faults").count() == 2
+
+
+def test_a_failed_publish_keeps_the_old_rows_and_a_retry_doubles_none(spark, inputs):
+    database = Database.from_settings(spark)
+    contents = {
+        "dim_company": inputs.companies,
+        "dim_line_item": TAG_MAP.dimension(spark),
+        "fact_financials": inputs.facts.union(inputs.facts),
+    }
+    DatabaseTables(database).replace(contents)
+    with pytest.raises(Exception, match="foreign key"):
+        DatabaseTables(database).replace({**contents, "dim_company": inputs.companies.limit(1)})
+    assert (database.count("dim_company"), database.count("fact_financials")) == (2, 4)
+
+
+def test_the_database_enforces_every_rule(spark, out):
+    items = TagMap((LineItem("net_income", "income_statement", ()), LineItem("odd", "notes", ())))
+    companies = [company("AAA"), company("AAA "), company("🙂" * 10), company("ELEVENCHARS")]
+    facts = [
+        fact for entry in companies for fact in statement(entry["ticker"], 2100, net_income=None)
+    ]
+    offered = {
+        "dim_company": frame(spark, "dim_company", companies),
+        "dim_line_item": items.dimension(spark),
+        "fact_financials": frame(spark, "fact_financials", facts + statement("AAA", 1999, odd=1)),
+    }
+    report = enforce_database_schema(Database.from_settings(spark), offered, out)
+    assert rows_of(report, "enforced") == [(True,)] * 12
+    assert rows_of(report.where("rows_breaking > 0").drop("enforced")) == [
+        ("dim_company", "length", 1, 3),
+        ("dim_line_item", "domain", 1, 1),
+        ("fact_financials", "domain", 1, 3),
+        ("fact_financials", "foreign_key", 2, 3),
+        ("fact_financials", "length", 1, 3),
+    ]
+    assert Database.from_settings(spark).count("checked.dim_company") == 3
+    rejected = rows_of(spark.read.parquet(f"{out}/quarantine/fact_financials"), "broken_rules")
+    assert rejected == [(["domain", "foreign_key"],), (["length", "foreign_key"],)]
+
+
+def test_a_second_session_finds_each_load_by_name(spark, inputs, out):
+    totals = run_publish_catalog(spark, inputs.folder, out)
+    assert totals.count() == 14
+    assert rows_of(totals.where("object_name LIKE '%financials'")) == [
+        (1, "company_year_financials", 3, 6),
+        (1, "fact_financials", 4, 6),
+        (2, "company_year_financials", 1, 10),
+        (2, "fact_financials", 2, 10),
+    ]
+
+
+def test_the_lasting_views_agree_with_plain_sql(spark, hostile_dir, out):
+    tables, names = InputTables(spark, hostile_dir), LastingNames(spark, out)
+    names.publish_table("dim_company", tables.companies)
+    names.publish_facts(tables.facts)
+    names.publish_views()
+    for view in ("company_year_metrics", "subsector_medians", "peer_comparison"):
+        rows = spark.newSession().table(f"semantic.{view}")
+        assert assert_matches_sql(rows, plain_sql(f"reports/{view}"), hostile_dir) > 0
