@@ -1,9 +1,10 @@
-"""Compare Spark results with DuckDB's."""
+"""Compare Spark results with DuckDB's, and with the columns that users rely on."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -41,3 +42,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     assert not differing, f"{len(differing)} rows differ, first {differing[:2]}"
     assert len(actual) == len(expected)
     return len(actual)
+
+
+def assert_documented_columns(result: DataFrame, job: str) -> None:
+    """Assert the names, order and types that `job_columns.txt` gives for a job's result."""
+    lines = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
+    documented = dict(line.split(": ", 1) for line in lines)
+    assert ", ".join(map(" ".join, result.dtypes)) == documented[job]

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom.catalog import all_jobs, package_of
 from ledgerloom.plain_sql import plain_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_documented_columns, assert_matches_sql
 
 STATED_JOBS = {
     statement: job
@@ -20,6 +20,7 @@ STATED_JOBS = {
 @pytest.mark.parametrize("statement", STATED_JOBS)
 def test_job_agrees_on_the_sample_tables(spark, small_dir, statement):
     result = STATED_JOBS[statement](spark, small_dir)
+    assert_documented_columns(result, statement.partition("/")[2])
     assert assert_matches_sql(result, plain_sql(statement), small_dir) > 0
 
 
@@ -27,3 +28,10 @@ def test_job_agrees_on_the_sample_tables(spark, small_dir, statement):
 def test_job_agrees_on_hostile_tables(spark, hostile_dir, statement):
     result = STATED_JOBS[statement](spark, hostile_dir)
     assert assert_matches_sql(result, plain_sql(statement), hostile_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name", [n for n, job in all_jobs().items() if job not in STATED_JOBS.values()]
+)
+def test_other_jobs_have_their_documented_columns(spark, tiny_dir, name):
+    assert_documented_columns(all_jobs()[name](spark, tiny_dir), name)
