@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.dates import hour_number
 from ledgerloom.model import FIGURE, MONEY
 from ledgerloom.normalize.amounts import figure_datapoints
+from ledgerloom.operators.narrowing import with_keys
 from ledgerloom.operators.skew import with_previous
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sinks import BatchLog, for_each_batch
-from ledgerloom.workspace import new_folder
+from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
+from ledgerloom.workspace import cached, new_folder
+
+FILER_GROUPS_SETTING = "spark.ledgerloom.stream.filerGroups"
+DEFAULT_FILER_GROUPS = 8
 
 _SIGHTING = ["point_id", *FIGURE, "val", "received_at"]
 _FIGURE_SCHEMA = (
@@ -29,34 +34,48 @@ def restatement_alerts(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/restatement_alerts", schema, ["point_id"])
 
 
+def _sightings(spark: SparkSession, output_dir: str) -> ShelvedLog:
+    """Every datapoint received, shelved by the year of its period and by a group of filers.
+
+    A filing is one filer's and about recent periods, so it touches few shelves, and old ones come
+    to rest. The number of groups is taken from the session once and then stays with the table.
+    """
+    files, layout = Files(spark, output_dir), f"{output_dir}/sightings/_filer_groups"
+    if not files.names_in(layout):
+        chosen = int(spark.conf.get(FILER_GROUPS_SETTING, str(DEFAULT_FILER_GROUPS)))
+        files.make_folder(f"{layout}/{chosen}")
+    group = F.pmod(F.xxhash64("ticker"), F.lit(int(files.names_in(layout)[0])))
+    schema = f"{_FIGURE_SCHEMA}, received_at timestamp_ntz, figure bigint"
+    shelf = F.concat_ws("_", F.year("end_date"), group)
+    return ShelvedLog(spark, f"{output_dir}/sightings", schema, shelf)
+
+
 def maintain_restatement_alerts(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     """Alert on each datapoint that changes the value last received for its figure.
 
     A late row takes its proper place, and can change or withdraw the alert of the row after it.
     That needs a figure's whole history, which is kept in a table because it may be too long for
-    one row of a state store.
+    one row of a state store. A batch reads only the shelves of its own figures.
     """
-    spark, schema = feed.sparkSession, f"{_FIGURE_SCHEMA}, received_at timestamp_ntz"
-    history = BatchLog(spark, f"{output_dir}/sightings", schema)
-    alerts = restatement_alerts(spark, output_dir)
+    history = _sightings(feed.sparkSession, output_dir)
+    alerts = restatement_alerts(feed.sparkSession, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch, batch_id)
-        affected = _of_same_figures(history.read(), arrived)
-        alerts.upsert(_alert_changes(affected, batch_id), remove_if="withdrawn")
-
-    return for_each_batch(figure_datapoints(feed).select(*_SIGHTING), store, output_dir)
+        with cached(batch) as arrived:
+            history.append(arrived, batch_id, order=["figure"])
+            shelves = arrived.agg(F.collect_set(history.shelf)).first()[0]
+            # Hashing after the aggregate gives this side a shuffle of its own, which adaptive
+            # execution needs to split a hot figure. A collision only adds rows that change nothing.
+            touched = arrived.select(*FIGURE).distinct().select(_figure_hash())
+            affected = with_keys(history.read(shelves), touched)
+            alerts.upsert(_alert_changes(affected, batch_id), remove_if="withdrawn")
 
+    sightings = figure_datapoints(feed).select(*_SIGHTING, _figure_hash())
+    return for_each_batch(sightings, store, output_dir)
 
-def _of_same_figures(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The history of the figures in `arrived`, and by a hash collision perhaps of a few more.
 
-    Matching on a hash keeps the small side narrow, and gives it a shuffle of its own, which
-    adaptive execution needs to split a hot figure.
-    """
-    figure = F.xxhash64(*FIGURE)
-    touched = arrived.select(*FIGURE).distinct().select(figure.alias("touched"))
-    return history.join(touched, figure == F.col("touched"), "left_semi")
+def _figure_hash() -> Column:
+    return F.xxhash64(*FIGURE).alias("figure")
 
 
 def _alert_changes(sightings: DataFrame, batch_id: int) -> DataFrame:

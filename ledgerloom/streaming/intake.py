@@ -2,7 +2,7 @@
 
 A redelivery can come at any time, so a state store would have to hold every `point_id` for ever.
 These jobs consult their own stored tables instead. A copy has the `received_at` of its original,
-so only the days that a batch touches need to be read.
+so a batch opens only the months that it touches, and in them reads only its own days.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
-from ledgerloom.streaming.sinks import BatchLog, for_each_batch
+from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
 from ledgerloom.workspace import new_folder, side_by_side
 
 CLEAN = "clean"
@@ -45,17 +45,29 @@ def _received_date() -> Column:
     return F.col("received_at").cast("date")
 
 
-def _in_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter for the range that `column` has in `rows`. Being constant, it skips other files."""
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+def _month_of(day: str) -> Column:
+    return F.trunc(day, "month")
 
 
-def clean_datapoints(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/datapoints", _CHECKED_SCHEMA)
+def _days_in(batch: DataFrame, day: str) -> list[str]:
+    """The distinct days in a column, as text. The calendar bounds their number."""
+    return batch.agg(F.collect_set(F.col(day).cast("string"))).first()[0]
 
 
-def unusable_datapoints(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/quarantine/datapoints", _CHECKED_SCHEMA)
+def _on_days(table: ShelvedLog, day: str, days: list[str]) -> DataFrame:
+    """The rows of a table shelved by `_month_of(day)` that lie on one of `days`."""
+    listed = ", ".join(f"DATE '{text}'" for text in days) or "NULL"
+    return table.read({f"{text[:-2]}01" for text in days}).where(f"{day} IN ({listed})")
+
+
+def clean_datapoints(spark: SparkSession, output_dir: str) -> ShelvedLog:
+    return ShelvedLog(
+        spark, f"{output_dir}/datapoints", _CHECKED_SCHEMA, _month_of("received_date")
+    )
+
+
+def unusable_datapoints(spark: SparkSession, output_dir: str) -> ShelvedLog:
+    return clean_datapoints(spark, f"{output_dir}/quarantine")
 
 
 def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -77,12 +89,13 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        could_match = (F.col("batch") < batch_id) & _in_range_of(batch, "received_date")
+        days = _days_in(batch, "received_date")
         checked = with_dates(batch, "start_date", "end_date").withColumn("status", status)
 
-        def append(table: BatchLog, belongs: Column) -> None:
-            fresh = _not_yet_stored(checked.where(belongs), table.read().where(could_match))
-            table.append(fresh, batch_id)
+        def append(table: ShelvedLog, belongs: Column) -> None:
+            earlier = _on_days(table, "received_date", days).where(F.col("batch") < batch_id)
+            fresh = _not_yet_stored(checked.where(belongs), earlier)
+            table.append(fresh, batch_id, order=["received_date"])
 
         side_by_side(
             feed.sparkSession,
@@ -103,16 +116,17 @@ def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     Distinct counts cannot be added up. So a batch is reduced to receipts, which hold each filing's
     ids as bits, and the weeks that it touched are counted again from all of their receipts.
     """
-    receipts = BatchLog(feed.sparkSession, f"{output_dir}/receipts", _RECEIPT_SCHEMA)
-    activity = weekly_activity(feed.sparkSession, output_dir)
+    spark = feed.sparkSession
+    receipts = ShelvedLog(spark, f"{output_dir}/receipts", _RECEIPT_SCHEMA, _month_of("week_start"))
+    activity = weekly_activity(spark, output_dir)
 
     def merged(rows: DataFrame) -> DataFrame:
         id_sets = [F.bit_or(name).alias(name) for name in ("points", "late")]
         return rows.groupBy(*_RECEIPT_KEY).agg(*id_sets)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = receipts.append(merged(batch), batch_id)
-        touched = merged(receipts.read().where(_in_range_of(arrived, "week_start")))
+        receipts.append(merged(batch), batch_id, order=["week_start"])
+        touched = merged(_on_days(receipts, "week_start", _days_in(batch, "week_start")))
         counts = touched.groupBy(*_WEEK_AND_FORM).agg(
             F.sum(F.bit_count("points")).alias("datapoint_count"),
             F.count_distinct("ticker", "accn").alias("filings"),

@@ -1,7 +1,9 @@
-"""Backfill a streaming job from a stored table."""
+"""Backfill a streaming job from a stored table, and catch up when that table has grown."""
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.sources.csv_files import LOSSLESS_CSV
 from ledgerloom.sources.files import Files
+from ledgerloom.workspace import materialize
 
-DELIVERIES = 3
+BATCH_BYTES_SETTING = "spark.ledgerloom.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
 
-# A delivery may be a few large files. Small row groups let many tasks read it all the same.
+_MIN_FILES = 3
+# A batch may be a few large files. Small row groups let many tasks read it all the same.
 _FORMAT_OPTIONS = {"parquet": {"parquet.block.size": 2**21}, "csv": LOSSLESS_CSV}
 
 
@@ -22,23 +27,32 @@ def replay(
     output_dir: str,
     file_format: str = "parquet",
 ) -> None:
-    """Stream every row of `table` through `job`, in stored order and in several deliveries.
+    """Stream through `job` every row of `table` that is not yet in `<output_dir>/inbox`.
 
-    Each delivery's files are moved into `<output_dir>/inbox`; the job takes them in and stops, and
-    resumes from its checkpoint for the next. An interrupted replay carries on where it was, and a
-    live feed can go on delivering to the same inbox afterwards.
+    So a second call takes in what the table has gained, and an interrupted one carries on where it
+    was. Rows that the table has lost are not taken back. A live feed can deliver to the same inbox.
+
+    One file goes first, so that a faulty job fails early. The job then resumes from its checkpoint
+    for the rest, in batches of at most `spark.ledgerloom.stream.batchBytes` and half of the
+    backlog.
     """
-    spark, options = table.sparkSession, _FORMAT_OPTIONS[file_format]
-    files, waiting, inbox = Files(spark, output_dir), f"{output_dir}/waiting", f"{output_dir}/inbox"
-    if not files.exists(inbox):
-        layout = table.write.option("maxRecordsPerFile", max(table.count() // DELIVERIES, 1))
-        layout.save(waiting, file_format, "overwrite", **options)
-        files.make_folder(inbox)
-    stream = spark.readStream.load(inbox, file_format, table.schema, **options)
+    spark, options = table.sparkSession, {
+        **_FORMAT_OPTIONS[file_format], "recursiveFileLookup": True
+    }
+    files, inbox, delivery = Files(spark, output_dir), f"{output_dir}/inbox", uuid.uuid4().hex
+    if files.names_in(inbox):
+        delivered = spark.read.load(inbox, file_format, table.schema, **options)
+        table = materialize(table.exceptAll(delivered))
+    waiting = f"{output_dir}/waiting/{delivery}"
+    rows_per_file = math.ceil(table.count() / _MIN_FILES)
+    table.write.option("maxRecordsPerFile", rows_per_file).save(waiting, file_format, **options)
+    files.make_folder(inbox)
+
+    most = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    reader = spark.readStream.option("maxBytesPerTrigger", min(most, files.size(waiting) // 2 + 1))
+    stream = reader.load(inbox, file_format, table.schema, **options)
     writer = job(stream).trigger(availableNow=True)
-    names = [name for name in files.names_in(waiting) if name.startswith("part-")]
-    for delivery in range(DELIVERIES):
-        first, last = (len(names) * edge // DELIVERIES for edge in (delivery, delivery + 1))
-        for name in names[first:last]:
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
+    first = next(name for name in files.names_in(waiting) if name.startswith("part-"))
+    for source, name in ((f"{waiting}/{first}", first), (waiting, delivery)):
+        files.move(source, f"{inbox}/{name}")
         writer.start().awaitTermination()

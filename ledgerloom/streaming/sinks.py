@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.sources.files import Files
@@ -36,3 +37,34 @@ class BatchLog:
         if not Files(self._spark, self._path).exists(self._path):
             return literal_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path)
+
+
+class ShelvedLog:
+    """A `BatchLog` for a history that batches look things up in.
+
+    Each row lies in the folder that the expression `shelf` names. A reader lists and opens only the
+    shelves that it asks for, so its cost does not grow with the rest of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, shelf: Column) -> None:
+        self.shelf = shelf.cast("string")
+        self._spark = spark
+        self._path = path
+        self._schema = f"{schema}, shelf string, batch bigint"
+
+    def append(self, rows: DataFrame, batch_id: int, order: Iterable[str]) -> None:
+        """Store one batch's rows, in an `order` by which readers can skip parts of each file."""
+        shelved = rows.withColumns({"shelf": self.shelf, "batch": F.lit(batch_id)})
+        arranged = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "batch", *order)
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, "overwrite", ["shelf", "batch"])
+
+    def read(self, shelves: Iterable[str] | None = None) -> DataFrame:
+        """The rows on `shelves`, or all rows."""
+        names = Files(self._spark, self._path).names_in(self._path)
+        present = {name.removeprefix("shelf=") for name in names if name.startswith("shelf=")}
+        wanted = present if shelves is None else present.intersection(shelves)
+        if not wanted:
+            return literal_table(self._spark, [], self._schema).drop("shelf")
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*[f"{self._path}/shelf={shelf}" for shelf in wanted]).drop("shelf")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.metrics import MARGINS, ratio_inputs, ratios
-from ledgerloom.model import FACT_KEY, PEER_GROUP
+from ledgerloom.model import COMPANY_YEAR, FACT_KEY, PEER_GROUP
+from ledgerloom.operators.narrowing import with_keys
 from ledgerloom.operators.reshape import every_company_year
 from ledgerloom.operators.selection import last_per_group
 from ledgerloom.reports.margins import subsector_medians
@@ -18,8 +19,12 @@ from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import as_facts, check_statement_rows
+from ledgerloom.warehouse.constraints import blanks_as_null
 from ledgerloom.workspace import cached, new_folder
 
+_MARGINS_SCHEMA = (
+    "subsector string, fiscal_year int, ticker string, gross_margin double, net_margin double"
+)
 _MEDIANS_SCHEMA = (
     "subsector string, fiscal_year int, median_gross_margin double, median_net_margin double, "
     "subsector_company_count bigint"
@@ -30,11 +35,16 @@ class ContinuousLoad:
     """A fact table that takes statement rows in any order; for each key the highest `row_id` wins.
 
     Every fact remembers the `row_id` that set it, null for those that the table started with.
+    Margins are stored too, so a batch pivots only the company-years that it touches, and takes the
+    medians only of their peer groups. A company keeps its subsector for the life of the tables.
     """
 
     def __init__(self, companies: DataFrame, tag_map: TagMap, output_dir: str) -> None:
         spark, fact_schema = companies.sparkSession, f"{SCHEMAS['fact_financials']}, row_id bigint"
         self.facts = StoredTable(spark, f"{output_dir}/facts", fact_schema, FACT_KEY, "fiscal_year")
+        self.margins = StoredTable(
+            spark, f"{output_dir}/margins", _MARGINS_SCHEMA, [*PEER_GROUP, "ticker"], "fiscal_year"
+        )
         self.medians = StoredTable(spark, f"{output_dir}/medians", _MEDIANS_SCHEMA, PEER_GROUP)
         self.rejected = BatchLog(
             spark, f"{output_dir}/quarantine/rows", f"{SCHEMAS['statement_rows']}, reason string"
@@ -45,10 +55,10 @@ class ContinuousLoad:
 
     def start_from(self, facts: DataFrame) -> None:
         """Give the tables their first contents, unless an earlier run already did."""
-        if not self.facts.exists():
-            self.facts.replace(facts.withColumn("row_id", F.lit(None).cast("bigint")))
-        if not self.medians.exists():
-            self._refresh_medians(self.facts.read())
+        unloaded = facts.withColumn("row_id", F.lit(None).cast("bigint"))
+        self.facts.start_from(self.facts.in_key_order(unloaded))
+        self.margins.start_from(self.margins.in_key_order(self._margins_of(self.facts.read())))
+        self.medians.start_from(subsector_medians(self.margins.read()))
 
     def writer(self, statement_rows: DataFrame) -> DataStreamWriter:
         return for_each_batch(statement_rows, self._store, self._output_dir)
@@ -57,23 +67,27 @@ class ContinuousLoad:
         with cached(check_statement_rows(batch, self._companies, self._tag_map)) as checked:
             self.rejected.append(checked.where(F.isnotnull("reason")), batch_id)
             sound = as_facts(checked.where(F.isnull("reason")))
-            self._upsert_facts(sound)
+            touched = sound.select(*COMPANY_YEAR).distinct()
             # Well-formed years lie in 2000..2100, which bounds this list.
-            years = sound.agg(F.collect_set("fiscal_year")).first()[0]
-        self._refresh_medians(self.facts.read().where(F.col("fiscal_year").isin(years)))
+            in_years = F.col("fiscal_year").isin(sound.agg(F.collect_set("fiscal_year")).first()[0])
+            self._upsert_facts(sound, with_keys(self.facts.read().where(in_years), touched))
+            facts = with_keys(self.facts.read().where(in_years), touched)
+            groups = self.margins.upsert(self._margins_of(facts)).select(*PEER_GROUP).distinct()
+        with cached(with_keys(self.margins.read().where(in_years), groups)) as members:
+            self.medians.upsert(subsector_medians(members))
 
-    def _upsert_facts(self, sound: DataFrame) -> None:
+    def _upsert_facts(self, sound: DataFrame, stored: DataFrame) -> None:
         latest = last_per_group(sound, FACT_KEY, ["row_id"], ["value", "source_tag", "row_id"])
-        loaded = self.facts.read().where(F.isnotnull("row_id"))
-        rivals = loaded.select(*FACT_KEY, F.col("row_id").alias("rival_id"))
-        is_newer = F.isnull("rival_id") | (F.col("row_id") > F.col("rival_id"))
+        rivals = stored.where(F.isnotnull("row_id")).select(
+            *FACT_KEY, F.col("row_id").alias("rival")
+        )
+        is_newer = F.isnull("rival") | (F.col("row_id") > F.col("rival"))
         self.facts.upsert(latest.join(rivals, FACT_KEY, "left").where(is_newer))
 
-    def _refresh_medians(self, facts: DataFrame) -> None:
-        """Store the medians of `facts`, which must be whole fiscal years."""
+    def _margins_of(self, facts: DataFrame) -> DataFrame:
+        """The margins of `facts`, which must be whole company-years."""
         members = every_company_year(facts, ratio_inputs(MARGINS)).join(self._companies, "ticker")
-        with cached(members.select(*PEER_GROUP, *ratios(MARGINS))) as margins:
-            self.medians.upsert(subsector_medians(margins))
+        return members.select(*PEER_GROUP, "ticker", *ratios(MARGINS))
 
 
 def run_stream_load_statements(
@@ -83,5 +97,5 @@ def run_stream_load_statements(
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     load = ContinuousLoad(tables.companies, tables.tag_map, output_dir)
     load.start_from(tables.facts)
-    replay(tables.statement_rows, load.writer, output_dir, file_format="csv")
+    replay(blanks_as_null(tables.statement_rows), load.writer, output_dir, file_format="csv")
     return load.medians.read()

@@ -47,15 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame, path: str) -> DataFrame:
     """Like `materialize`, where later joins need to know the true size, as in a loop.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. The table gets about
-    as many files as the step's inputs have splits, so a small step leaves no swarm of tiny files.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. The table gets
+    about as many files as the step's inputs have splits, so a small step leaves no swarm of tiny
+    files.
     """
     rows.coalesce(_input_splits(rows)).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _input_splits(rows: DataFrame) -> int:
-    """Twice the splits of what `rows` reads, or of the cores if more. Unknown sizes count as huge."""
+    """Twice the splits of what `rows` reads, or of the cores if more. An unknown size is huge."""
     spark = rows.sparkSession
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))

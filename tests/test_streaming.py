@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from ledgerloom.normalize.incremental import normalized_table
 from ledgerloom.normalize.statements import statement_facts
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming import alerts, documents, figures, intake
-from ledgerloom.streaming.replay import replay
+from ledgerloom.streaming.replay import BATCH_BYTES_SETTING, replay
 from ledgerloom.streaming.sinks import for_each_batch
 from ledgerloom.streaming.statements import ContinuousLoad
 from tests.building import (
@@ -75,6 +76,68 @@ def test_an_interrupted_replay_delivers_every_row_once(spark, out):
     assert sorted(sum(batches.values(), [])) == list(range(10))
 
 
+def test_a_second_replay_delivers_just_the_new_rows_in_batches_of_the_set_size(spark, out):
+    batches = []
+    job = partial(
+        for_each_batch, handler=lambda rows, _: batches.append(rows_of(rows)), output_dir=out
+    )
+    replay(spark.range(0), job, out)
+    replay(spark.range(2, numPartitions=1), job, out)
+    batches.clear()
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        replay(spark.range(6), job, out)
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert sorted(sum(batches, [])) == [(2,), (3,), (4,), (5,)]
+    assert max(map(len, batches)) <= 2
+
+
+def spoil(folder, pattern):
+    """Deliberately corrupt stored files, so that any batch that opens them fails."""
+    files = list(Path(folder).glob(f"**/{pattern}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("spoiled")
+
+
+@pytest.mark.parametrize(
+    "writer", [
+        intake.ingest_datapoints, intake.monitor_activity, alerts.maintain_restatement_alerts
+    ]
+)
+def test_a_batch_leaves_the_rest_of_the_history_unopened(deliver, out, writer):
+    job = partial(writer, output_dir=out)
+    history = [
+        datapoint(
+            year, 1, period_start=None, period_end=f"{year}-3-31", received_at=datetime(year, 6, 9)
+        )
+        for year in range(2010, 2021)
+    ]
+    deliver(job, "datapoints", history)
+    spoil(out, "shelf=201*")
+    deliver(job, "datapoints", [history[-1], {**history[-1], "point_id": 1}])
+
+
+def test_a_statement_row_refreshes_only_its_own_peer_group(spark, deliver, out):
+    companies = frame(
+        spark, "dim_company", [company("AAA"), company("BBB"), company("CCC", "Robots")]
+    )
+    start = [
+        fact
+        for ticker in ("AAA", "BBB", "CCC")
+        for year in (2022, 2023)
+        for fact in statement(ticker, year, total_revenue=100, gross_profit=50)
+    ]
+    load = ContinuousLoad(companies, TAG_MAP, out)
+    load.start_from(frame(spark, "fact_financials", start))
+    spoil(out, "fiscal_year=2022")
+    deliver(load.writer, "statement_rows", [line(1, "200")])
+    assert rows_of(spark.read.parquet(f"{load.margins.path}/*-keys"), "ticker") == [("AAA",)]
+    written = spark.read.parquet(f"{load.medians.path}/*-keys")
+    assert rows_of(written.drop("_removed")) == [("Chips", 2023, 0.375, None, 2)]
+
+
 def on_day(day):
     return datetime(2021, 2, day, 23, 30)
 
