@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import list_array
-from ledgerloom.llm.frames import stored, with_findings
+from ledgerloom.llm.frames import hash_sample, stored, with_findings
 from ledgerloom.llm.tiles import TILE, in_tiles, merge_labels
 from ledgerloom.operators.components import connected_components
 
@@ -150,8 +150,8 @@ def _pick_pivots(vectors: DataFrame, index: PivotIndex) -> np.ndarray:
     if not count:
         return np.ones((1, 1))
     wanted = min(4 * math.isqrt(count), index.max_pivots, index.max_pivot_bytes // (8 * dimensions))
-    sample = vectors.where(F.size("embedding") == dimensions).orderBy(F.xxhash64("vector_key"))
-    sample = sample.limit(max(wanted, 1)).select("embedding").toArrow()["embedding"]
+    usual = vectors.where(F.size("embedding") == dimensions)
+    sample = hash_sample(usual, "vector_key", max(wanted, 1)).toArrow()["embedding"]
     pivots = _unit_rows(sample.combine_chunks(), dimensions)
     closest = math.cos(min(3 * math.acos(index.threshold), math.pi / 3))
     picked = 1

@@ -17,6 +17,7 @@ ROW_KEY = ("doc_id", "text_key")
 BY_HASH = "shuffle_hash"
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SAMPLE_MARGIN = 100
 
 Columns = Callable[[Column], Mapping[str, Column]]
 
@@ -36,6 +37,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows with the smallest hashes of their distinct `key`, or all if there are fewer.
+
+    A filter leaves about twice as many, so that not every task sends in `size` rows of its own.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    share = (2 * size + _SAMPLE_MARGIN) / max(rows.count(), 1)
+    return rows.where(draw <= share).orderBy(draw, key).limit(size)
+
+
 def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 

@@ -1,18 +1,17 @@
-"""The tables of a corpus folder."""
+"""The tables of a corpus folder, and the columns that the jobs need.
+
+- `documents`: `doc_id`, `text` and, to learn languages from, `lang`
+- `labels`: `doc_id` and `toxic`, 0 or 1
+- `benchmark`: `item_id` and `text`
+- `pages`: `page_id` and `url`
+- `embeddings`: `vec_id` and `embedding`
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<name>.parquet` with all its columns, which include those in `CORPUS_SCHEMAS`."""
+    """`<name>.parquet`, a file or a folder of files, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

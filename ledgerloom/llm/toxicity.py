@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slabs, text_slabs
-from ledgerloom.llm.frames import readable_text, stored, text_key, with_derived
+from ledgerloom.llm.frames import hash_sample, readable_text, stored, text_key, with_derived
 
 # Terms of one group can stand in for each other without changing whether a sentence is abusive.
 IDENTITY_GROUPS = (
@@ -162,13 +162,12 @@ def _vectorizer(features: Iterable[str]) -> Callable[[Iterable[str]], dict[int,
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`text` and `toxic` of at most `max_rows` documents."""
-    drawn = (
+    verdicts = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    drawn = hash_sample(verdicts, "doc_id", max_rows)
     keyed = docs.select("doc_id", text_key(), readable_text())
     # One text per id, and one id per text, so that a group of copies is a single example.
     chosen = (

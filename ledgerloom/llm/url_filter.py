@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import stored, with_findings
+from ledgerloom.llm.frames import hash_sample, stored, with_findings
 from ledgerloom.operators.skew import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -167,10 +167,9 @@ def _events(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _range_borders(keys: DataFrame) -> list[bytes]:
     """Keys that cut `keys` into about one range per shuffle partition. Any would be correct."""
-    shuffled = keys.orderBy(F.xxhash64("key")).select(F.substring("key", 1, _SAMPLE_KEY_BYTES))
-    sample = sorted(
-        bytes(key) for key, in shuffled.take(_SAMPLE_PER_RANGE * shuffle_partitions(keys))
-    )
+    drawn = hash_sample(keys, "key", _SAMPLE_PER_RANGE * shuffle_partitions(keys))
+    cut = drawn.select(F.substring("key", 1, _SAMPLE_KEY_BYTES))
+    sample = sorted(bytes(row[0]) for row in cut.collect())
     return sample[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]
 
 

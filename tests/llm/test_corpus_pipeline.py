@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -7,11 +8,12 @@ from ledgerloom.llm.tables import read_table
 from tests.llm import corpora
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
+EXTRA = (*corpora.CLASHING, "score", "predicted", "n_lines", "kept", "n_rows", "contaminated")
 
 
-@pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
-    """A corpus with one case for each filter, and odd rows."""
+@pytest.fixture
+def planted(tmp_path):
+    """A made-up corpus with one case for each filter, odd rows and extra columns."""
     footer, question = "Subscribe to our weekly letter", corpora.prose(77, 15)
     rows = [(n, f"{corpora.prose(n, 120)}\n{footer}{'!' * (n % 2)}") for n in range(30)]
     rows += [(n, f"vile vile vile {corpora.prose(n, 30)}") for n in range(30, 40)]
@@ -21,12 +23,17 @@ def planted(spark, tmp_path_factory):
         (42, f"{corpora.prose(42, 50)} {question.upper()}"),
         *corpora.odd_documents(),
     ]
-    return corpora.write_corpus(
-        tmp_path_factory.mktemp("planted"),
+    folder = corpora.write_corpus(
+        tmp_path,
         documents=rows,
         labels=[(n, 1, int(n >= 30)) for n in range(38)],
         benchmark=[(1, question)],
     )
+    docs = pq.read_table(f"{folder}/documents.parquet")
+    for name in EXTRA:
+        docs = docs.append_column(name, [["mine"] * len(docs)])
+    pq.write_table(docs, f"{folder}/documents.parquet")
+    return folder
 
 
 def test_each_stage_removes_its_own_cases(spark, planted, out):
@@ -41,13 +48,8 @@ def test_each_stage_removes_its_own_cases(spark, planted, out):
     assert [row.doc_id for row in tokenized].count(906) == 1
     assert all(row.round_trip for row in tokenized)
     assert all(row.n_chars == len(row.text) for row in tokenized if row.text is not None)
+    assert {row[name] for row in tokenized for name in EXTRA} == {"mine"}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=STAGE_NAMES)
-def test_extra_columns_survive_and_an_empty_table_stays_empty(spark, planted, name, stage):
-    own = ("score", "predicted", "n_lines", "kept", "n_rows", "contaminated")
-    docs = corpora.with_clashing(read_table(spark, planted, "documents"), *own)
-    found = corpora.collected(stage(spark, docs, planted))
-    corpora.assert_clashing_kept(found)
-    assert {row[column] for row in found for column in own} == {"mine"}, name
-    assert stage(spark, docs.limit(0), planted).collect() == []
+def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+    assert corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)).collect() == []
