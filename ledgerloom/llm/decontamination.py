@@ -43,7 +43,7 @@ def find_contamination(
     A null or empty text has no words, on either side. Texts of any length are scanned whole. An
     item with a null id marks words but is not listed. Each document is judged by its own text,
     whether its id is null or repeated. An empty benchmark hits nothing, and no documents give no
-    rows.
+    rows. An input column named like an added one is replaced, and all others pass through.
     """
     windows = stored(_windows(benchmark, window_words), "benchmark-windows")
     text_bytes = F.octet_length(F.array_join("words", ""))

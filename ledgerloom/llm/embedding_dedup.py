@@ -64,7 +64,8 @@ def group_similar_vectors(rows: DataFrame, index: PivotIndex = PivotIndex()) ->
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, and
     vectors of different lengths have none between them. A row with a null id has no links and a
     null component, and is kept. A repeated row counts as another vector, and rows that share an id
-    share their component. An empty table gives an empty result.
+    share their component. An empty table gives an empty result. An input column named like an added
+    one is replaced, and all others pass through.
     """
     vector_key = F.when(_is_usable(), _fingerprint())
     keyed = rows.where(_is_usable()).select(

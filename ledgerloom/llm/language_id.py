@@ -119,7 +119,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with a score of 0, and so is every text if the
     model knows no language. A tie goes to the language that sorts first. Every row is returned,
-    repeated ones too, and an empty table gives an empty result.
+    repeated ones too, and an empty table gives an empty result. An input column named like an added
+    one is replaced, and all others pass through.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -55,7 +55,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -
     Blank lines stay and are not counted. A null text stays null and has no lines. Texts and lines
     of any length are read whole. A row with a null id has no place in the order: it is left as it
     is and removes nothing. Repeated rows get the same result, and different texts under one id are
-    ordered by their hash. Every row is returned, and an empty table gives an empty result.
+    ordered by their hash. Every row is returned, and an empty table gives an empty result. An input
+    column named like an added one is replaced, and all others pass through.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_key(), readable_text()

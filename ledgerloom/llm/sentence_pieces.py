@@ -38,7 +38,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     The ids are the ones that SentencePiece itself gives, without start and end marks. Between paths
     of equal score, the one with the longer last piece wins. A null text has null ids and 0 tokens,
     and an empty text has no ids. Texts of any length are encoded whole. Every row is returned,
-    repeated ones too, and an empty table gives an empty result.
+    repeated ones too, and an empty table gives an empty result. An input column named like an added
+    one is replaced, and all others pass through.
     """
     model = _broadcast_model(docs.sparkSession, model_file)
 

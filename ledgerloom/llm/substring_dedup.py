@@ -88,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     A null text stays null and has no words. Texts of any length are read whole, and repeats within
     one document alone stay. Rows that share an id remove nothing from each other. A row with a null
     id is left as it is and removes nothing. Every row is returned, and an empty table gives an
-    empty result.
+    empty result. An input column named like an added one is replaced, and all others pass through.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     passages = stored(_passages(_recurring_windows(texts, window_words), window_words), "passages")

@@ -88,7 +88,7 @@ def count_tokens(
 
     A null or empty text has no tokens, and null sections are left out. Texts of any length are
     encoded whole. Every row is returned, repeated ones too, and an empty table gives an empty
-    result.
+    result. An input column named like an added one is replaced, and all others pass through.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

@@ -115,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     Only the text is used, all of it, and nothing is shuffled. A null or empty text gets the score
     of the bias alone. Every row is returned, repeated ones too; an empty table gives an empty
-    result.
+    result. An input column named like an added one is replaced, and all others pass through.
     """
 
     @F.arrow_udf("double")

@@ -43,7 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A rule without a host or a verdict is ignored, and a null path fits every path. Another verdict
     than allow or block, or a rule host of over 63 labels, is an error. Every page is returned,
-    repeated ones too, and either table may be empty.
+    repeated ones too, and either table may be empty. An input column named like an added one is
+    replaced, and all others pass through.
     """
     rules = stored(_usable(rules), "url-rules")
     host, path = _lower_ascii(_url_part(1)), _url_part(2)
