@@ -2,7 +2,9 @@
 
 A stage is a function of (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the labels
 and the benchmark. Each works on all that the stage before it kept, and all but the last return the
-columns of their input. An empty table passes through every stage as an empty table.
+columns of their input. Extra columns pass through, whatever they are called, except that the last
+stage replaces those named like its own. Texts of any length are handled whole, and an empty table
+passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from ledgerloom.workspace import materialize_as_table, new_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labels, scores 0.3 or more.
 
-    Only the text decides. Null and empty texts are scored like any text without telling words.
+    Only the text decides, so repeated rows stay or go together. Null and empty texts are scored
+    like any text without telling words.
     """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return in_own_columns(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"))
@@ -32,7 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat earlier ones, and the documents that lose all their lines.
 
-    `n_chars` follows the new text. A null or blank text had no lines to lose, and stays.
+    `n_chars` follows the new text. A null or blank text had no lines to lose, and stays. Of equal
+    lines the one with the smallest id stays, and repeated rows are treated alike.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -46,7 +50,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles.
 
-    Of repeated rows one stays. Documents without words are copies of nothing, and stay.
+    Of repeated rows one stays. Documents without words or without an id are copies of nothing, and
+    stay.
     """
     return in_own_columns(docs, lambda rows: one_of_each_group(group_near_duplicates(rows)))
 
