@@ -73,7 +73,13 @@ def _datapoints(rng: random.Random) -> list[dict]:
         for point in rng.sample(points, 300)
     ]
     feed = points + twins + rng.sample(points, 300)
-    return rng.sample(feed, len(feed))
+    # A few filers whose figures obey a formula, which chance alone would not bring about.
+    summed = [
+        datapoint(10**12 + 3 * filer + place, val, ticker=f"SUM{filer}", tag=tag)
+        for filer in range(5)
+        for place, (tag, val) in enumerate({"Costs": 4 + filer, "Wages": 4, "Rent": filer}.items())
+    ]
+    return rng.sample(feed, len(feed)) + summed
 
 
 def _landings(rng: random.Random) -> list[dict]:
