@@ -257,22 +257,30 @@ def _fit(vectors: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.nd
     """Minimize log loss + sparsity * |w| + w' penalty w / 2 by Newton steps on single weights."""
     toxic = vectors["toxic"].to_numpy().astype(float)
     at, values = (vectors[name].combine_chunks() for name in ("at", "values"))
-    by_feature = np.argsort(at.flatten().to_numpy())
-    borders = np.searchsorted(at.flatten().to_numpy()[by_feature], np.arange(1, len(penalty)))
-    rows_of = np.split(at.value_parent_indices().to_numpy()[by_feature], borders)
-    values_of = np.split(values.flatten().to_numpy()[by_feature].astype(float), borders)
+    places, holders = at.flatten().to_numpy(), at.value_parent_indices().to_numpy()
+    amounts = values.flatten().to_numpy().astype(float)
+    by_feature = np.argsort(places)
+    borders = np.searchsorted(places[by_feature], np.arange(1, len(penalty)))
+    rows_of, values_of = (np.split(column[by_feature], borders) for column in (holders, amounts))
 
     weights, bias, sums = np.zeros(len(penalty)), 0.0, np.zeros(len(toxic))
 
+    def chances(rows: np.ndarray | slice) -> np.ndarray:
+        return (1 + np.tanh((bias + sums[rows]) / 2)) / 2
+
     def slope_and_bend(rows: np.ndarray | slice, inputs: np.ndarray) -> tuple[float, float]:
-        chance = (1 + np.tanh((bias + sums[rows]) / 2)) / 2
+        chance = chances(rows)
         return inputs @ (chance - toxic[rows]), inputs**2 @ (chance * (1 - chance)) + 1e-9
 
     for _ in range(_MAX_SWEEPS):
         slope, bend = slope_and_bend(slice(None), np.ones(len(toxic)))
         steps = [min(max(-slope / bend, -1), 1)]
         bias += steps[0]
-        for place, (rows, inputs) in enumerate(zip(rows_of, values_of)):
+        # Most weights are zero and stay so, because their slope does not outweigh the sparsity.
+        errors = chances(slice(None)) - toxic
+        slopes = np.bincount(places, amounts * errors[holders], len(weights)) + penalty @ weights
+        for place in np.flatnonzero((weights != 0) | (np.abs(slopes) > sparsity)):
+            rows, inputs = rows_of[place], values_of[place]
             slope, bend = slope_and_bend(rows, inputs)
             slope, bend = slope + penalty[place] @ weights, bend + penalty[place, place]
             free = weights[place] - slope / bend
