@@ -148,6 +148,14 @@ def test_the_company_lookup_splits_a_hot_ticker(spark):
         assert "skew=true" in executed_plan(check_statement_rows(rows, companies, TAG_MAP))
 
 
+def test_a_history_lookup_splits_a_hot_key(spark):
+    history = spark.range(20_000).selectExpr("xxhash64(if(id < 15000, 0, id)) AS figure", "id")
+    touched = spark.range(20_000).selectExpr("id div 2 AS n").distinct()
+    with settings(spark, LARGE_DATA):
+        found = narrowing.with_keys(history, touched.selectExpr("xxhash64(n) AS figure"))
+        assert "skew=true" in executed_plan(found)
+
+
 def test_an_element_that_every_set_holds_is_never_paired_up(spark):
     # Pairing up its holders would take five billion rows, and this test would never end.
     elements = "explode(array(-1, 2 * (id div 2), 2 * (id div 2) + 1)) AS element"
