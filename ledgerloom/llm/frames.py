@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.workspace import materialize_as_table, new_folder
@@ -17,6 +17,7 @@ ROW_KEY = ("doc_id", "text_key")
 BY_HASH = "shuffle_hash"
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _SAMPLE_MARGIN = 100
 
 Columns = Callable[[Column], Mapping[str, Column]]
@@ -37,6 +38,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself.
+
+    A batch is held several times over, and all of it outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The `size` rows with the smallest hashes of their distinct `key`, or all if there are fewer.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import run_starts, slabs, text_slabs
-from ledgerloom.llm.frames import readable_text, with_derived
+from ledgerloom.llm.frames import limit_arrow_batches, readable_text, with_derived
 
 UNDETERMINED = "und"
 
@@ -87,6 +87,7 @@ def train_language_model(
     Repeated rows count each time. If there are more languages than fit into `max_model_bytes`, that
     is an error; fewer buckets then make room.
     """
+    limit_arrow_batches(docs.sparkSession)
     grams = grams or CharacterGrams()
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", readable_text())
     room = max_model_bytes // (np.float32().nbytes * grams.n_buckets)
@@ -124,6 +125,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    limit_arrow_batches(docs.sparkSession)
     # A broadcast carries plain values, so the matrix travels apart from the rest of the model.
     log_chances = docs.sparkSession.sparkContext.broadcast(model.log_chances)
     languages, log_priors, grams = model.languages, model.log_priors, model.grams

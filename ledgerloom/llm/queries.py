@@ -10,7 +10,7 @@ from ledgerloom.llm.embedding_dedup import group_similar_vectors
 from ledgerloom.llm.language_id import identify_language, train_language_model
 from ledgerloom.llm.line_dedup import dedup_lines
 from ledgerloom.llm.minhash import MinHash, group_near_duplicates
-from ledgerloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.substring_dedup import remove_repeated_passages, single_spaced
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.token_counts import count_tokens, line_sections
@@ -67,9 +67,8 @@ def run_deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids, and tell whether they decode to it again."""
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents")))
-    round_trip = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trip)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:

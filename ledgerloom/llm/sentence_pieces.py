@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from ledgerloom.llm.batches import slabs
-from ledgerloom.llm.frames import with_derived
+from ledgerloom.llm.frames import limit_arrow_batches, with_derived
 from ledgerloom.llm.piece_lattice import PieceLattice
 from ledgerloom.llm.vocabularies import broadcast_vocabulary
 
@@ -33,28 +33,36 @@ _TEXTS_AT_ONCE = 256
 
 
 def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add `token_ids` and `n_tokens` to `docs`, by a unigram or BPE model file.
-
-    The ids are the ones that SentencePiece itself gives, without start and end marks. Between paths
-    of equal score, the one with the longer last piece wins. A null text has null ids and 0 tokens,
-    and an empty text has no ids. Texts of any length are encoded whole. Every row is returned,
-    repeated ones too, and an empty table gives an empty result. An input column named like an added
-    one is replaced, and all others pass through.
+    """Add `token_ids`, `n_tokens` and `round_trip` to `docs`, by a unigram or BPE model file.
+
+    The ids are the ones that SentencePiece itself gives, without start and end marks. They are
+    decoded again at once, and `round_trip` says whether that gives the text. Between paths of equal
+    score, the one with the longer last piece wins. A null text has null ids and 0 tokens, and an
+    empty text has no ids. Texts of any length are encoded whole. Every row is returned, repeated
+    ones too, and an empty table gives an empty result. An input column named like an added one is
+    replaced, and all others pass through.
     """
+    limit_arrow_batches(docs.sparkSession)
     model = _broadcast_model(docs.sparkSession, model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model.value)
+        encoder, decoder = Encoder(model.value), Decoder(model.value)
         for texts in batches:
             for rows in slabs(texts, _SLAB_BYTES):
-                yield encoder.ids(texts[rows])
+                ids = encoder.ids(texts[rows])
+                decoded = pa.concat_arrays(list(decoder.texts(ids)))
+                same = pc.equal(decoded, texts[rows]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    def columns(encoded: Column) -> dict[str, Column]:
+        return {
+            "token_ids": encoded["ids"],
+            "n_tokens": F.greatest(F.array_size(encoded["ids"]), F.lit(0)),
+            "round_trip": encoded["round_trip"],
+        }
 
-    return with_derived(
-        docs,
-        encode(F.make_valid_utf8("text")),
-        lambda ids: {"token_ids": ids, "n_tokens": F.coalesce(F.array_size(ids), F.lit(0))},
-    )
+    return with_derived(docs, encode(F.make_valid_utf8("text")), columns)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -70,8 +78,7 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model.value)
         for ids in batches:
-            for start in range(0, len(ids), _TEXTS_AT_ONCE):
-                yield decoder.texts(ids[start : start + _TEXTS_AT_ONCE])
+            yield from decoder.texts(ids)
 
     return rows.withColumn("decoded", decode(F.col("token_ids").cast("array<int>")))
 
@@ -175,7 +182,12 @@ class Decoder:
         self._spellings = pa.array(map(spelling, model.pieces), pa.binary())
         self._prefix = _SPACE if drops_space else ""
 
-    def texts(self, ids: pa.ListArray) -> pa.StringArray:
+    def texts(self, ids: pa.ListArray) -> Iterator[pa.StringArray]:
+        """The texts of `ids`, a few at a time."""
+        for start in range(0, len(ids), _TEXTS_AT_ONCE):
+            yield self._spelled(ids[start : start + _TEXTS_AT_ONCE])
+
+    def _spelled(self, ids: pa.ListArray) -> pa.StringArray:
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()], dtype=np.int32)
         spelled = pa.ListArray.from_arrays(
             offsets, self._spellings.take(ids.flatten()).fill_null(b"")

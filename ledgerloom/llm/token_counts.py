@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import slabs
-from ledgerloom.llm.frames import fields, readable_text, with_derived
+from ledgerloom.llm.frames import fields, limit_arrow_batches, readable_text, with_derived
 from ledgerloom.llm.vocabularies import broadcast_vocabulary
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -92,6 +92,7 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
+    limit_arrow_batches(docs.sparkSession)
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_file, DEFAULT_RANKS)
     result = StructType.fromDDL(_RESULT)
 

@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slabs, text_slabs
-from ledgerloom.llm.frames import hash_sample, readable_text, stored, text_key, with_derived
+from ledgerloom.llm.frames import (
+    hash_sample,
+    limit_arrow_batches,
+    readable_text,
+    stored,
+    text_key,
+    with_derived,
+)
 
 # Terms of one group can stand in for each other without changing whether a sentence is abusive.
 IDENTITY_GROUPS = (
@@ -50,7 +57,8 @@ IDENTITY_GROUPS = (
 _WORD = regex.compile(r"[\p{L}\p{M}]+")
 _SENTENCE_END = regex.compile(r"[.!?\n]+")
 _BEGINNINGS = (3, 4, 5, 6)
-_MIN_TOXIC_HOLDERS = 2
+# A feature must be in this many toxic texts, and this many times as common there as elsewhere.
+_MIN_TOXIC_HOLDERS, _MIN_LIFT = 2, 2
 _REMEMBERED_WORDS = 1 << 18
 _MAX_SWEEPS, _SETTLED_STEP = 200, 1e-3
 
@@ -90,6 +98,7 @@ def train_toxicity(
     Null ids and null labels are left out. A document labelled both ways counts as toxic, repeated
     rows count once, and a null text is empty. Without any toxic example, every text scores near 0.
     """
+    limit_arrow_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels, training.max_rows)
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     features = _telling_features(sample, n_rows, n_toxic, training.max_features) if n_toxic else []
@@ -117,6 +126,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     of the bias alone. Every row is returned, repeated ones too; an empty table gives an empty
     result. An input column named like an added one is replaced, and all others pass through.
     """
+    limit_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -205,7 +215,7 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, limit: int)
         holders(sample.where(toxic), "toxic")
         .where(toxic >= _MIN_TOXIC_HOLDERS)
         .join(holders(sample.where(~toxic), "clean"), "feature", "left")
-        .where(excess > 0)
+        .where(toxic * (n_rows - n_toxic) > _MIN_LIFT * clean * n_toxic)
         .orderBy(evidence.desc(), F.length("feature").desc(), "feature")
     )
     return [row.feature for row in ranked.take(limit)]

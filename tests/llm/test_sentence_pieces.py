@@ -70,7 +70,12 @@ def test_odd_rows_come_back_unchanged(spark, model):
     processor = SentencePieceProcessor(model_proto=model)
     for row in found:
         ids = None if row["text"] is None else processor.encode(row["text"])
-        assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids or []))
+        assert (row["token_ids"], row["n_tokens"], row["round_trip"]) == (ids, len(ids or []), True)
+
+
+def test_the_models_own_space_mark_does_not_come_back(spark):
+    row = decode_pieces(encode_pieces(corpora.documents(spark, [(1, "a▁b")]))).first()
+    assert (row.decoded, row.round_trip) == ("a b", False)
 
 
 def test_odd_ids(spark):
