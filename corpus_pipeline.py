@@ -16,7 +16,7 @@ from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
 from ledgerloom.llm.frames import in_own_columns
 from ledgerloom.llm.line_dedup import dedup_lines
 from ledgerloom.llm.minhash import group_near_duplicates, one_of_each_group
-from ledgerloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
 from ledgerloom.workspace import materialize_as_table, new_folder
@@ -71,9 +71,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, and a null text has null ids.
     """
-    decoded = decode_pieces(encode_pieces(docs))
-    round_trip = F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.withColumn("round_trip", round_trip).drop("decoded")
+    return encode_pieces(docs)
 
 
 STAGES = [
