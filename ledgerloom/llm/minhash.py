@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import list_array, place_weights, run_starts, text_slabs, window_hashes
-from ledgerloom.llm.frames import ROW_KEY, stored, text_bytes, text_key, with_findings
+from ledgerloom.llm.frames import BY_HASH, ROW_KEY, stored, text_bytes, text_key, with_findings
 from ledgerloom.llm.tiles import TILE, in_tiles, merge_labels
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.skew import with_group_aggregates
@@ -96,22 +96,25 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     if the Jaccard similarity of their sets is at least the threshold, a tie included.
     `component_id` is the smallest `doc_id` that links lead to, and that document is `kept`.
 
-    A null or blank text has no shingles and no links. Texts of any length are read whole. A row with
-    a null id has no links and a null component, and is kept. Rows that share an id share their
+    A null or blank text has no shingles and no links. Texts of any length are read whole. A row
+    with a null id has no links and a null component, and is kept. Rows that share an id share their
     component, and all are returned; `n_rows` counts those with the same id and text. An empty table
-    gives an empty result.
+    gives an empty result. An input column named like an added one is replaced, and all others pass
+    through.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), text_bytes())
     sketches = stored(texts.mapInArrow(lambda part: _sketch(part, settings), _SKETCH), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    members = stored(_cell_members(linkable, settings), "cells")
-    candidates = texts.dropDuplicates(ROW_KEY).join(members, list(ROW_KEY), "left_semi")
-    candidates = stored(candidates, "candidate-texts")
+    originals = stored(_originals(linkable), "originals")
+    members = _cell_members(originals, settings)
+    distinct = texts.dropDuplicates(ROW_KEY)
+    candidates = stored(distinct.join(members.hint(BY_HASH), list(ROW_KEY), "left_semi"), "texts")
 
-    links = _equal_set_links(linkable).union(_links(_blocks(members), candidates, settings))
+    near_links = _links(_blocks(members), candidates, settings)
+    links = _equal_set_links(linkable, originals).union(near_links)
     components = stored(connected_components(links, "one", "other"), "components")
-    tiles = stored(_unsettled_tiles(members, components, settings), "tiles")
-    if not tiles.isEmpty():
+    tiles = _unsettled_tiles(members, components, settings)
+    if tiles is not None:
         merged = connected_components(_links(tiles, candidates, settings), "one", "other")
         components = _relabelled(components, merged)
 
@@ -136,7 +139,8 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
 def one_of_each_group(grouped: DataFrame) -> DataFrame:
     """The kept rows of `group_near_duplicates`, and just one of those with the same id and text."""
     kept, is_repeated = grouped.where("kept"), F.col("n_rows") > 1
-    return kept.where(~is_repeated).union(kept.where(is_repeated).dropDuplicates(["doc_id", "text"]))
+    singled = kept.where(is_repeated).dropDuplicates(["doc_id", "text"])
+    return kept.where(~is_repeated).union(singled)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
@@ -157,26 +161,30 @@ def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa
         )
 
 
-def _with_leader(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share `key` with another, and the smallest id among them as `leader`."""
-    aggregates = [F.min("doc_id").alias("leader"), F.count("*").alias("size")]
-    return with_group_aggregates(rows, [key], aggregates, "doc_id", F.col("size") > 1)
+def _originals(sketches: DataFrame) -> DataFrame:
+    """The first document with each set, its `weight` in a block, and the number of `copies`."""
+    weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
+    first = F.min(F.struct(*ROW_KEY, weight, "bands")).alias("first")
+    counted = sketches.groupBy("set_key").agg(first, F.count("*").alias("copies"))
+    return counted.select("set_key", "copies", "first.*")
 
 
-def _equal_set_links(sketches: DataFrame) -> DataFrame:
-    copies = _with_leader(sketches.select("doc_id", "set_key"), "set_key")
-    return copies.select("doc_id", "leader").toDF("one", "other")
+def _equal_set_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    copied = originals.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("other"))
+    # A join of two plain tables, so adaptive execution splits a large group of copies.
+    return sketches.join(copied, "set_key").select(F.col("doc_id").alias("one"), "other")
 
 
-def _cell_members(sketches: DataFrame, settings: MinHash) -> DataFrame:
-    """A row per cell and member, with the member's `weight` and the cell's number of `blocks`."""
-    weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
-    first = F.min(F.struct(*ROW_KEY, weight, "bands")).alias("first")
-    originals = sketches.groupBy("set_key").agg(first).select("first.*")
-    banded = originals.select(*ROW_KEY, "weight", F.explode("bands").alias("band"))
-    members = _with_leader(banded, "band").select("leader", *ROW_KEY, "weight").distinct()
+def _cell_members(originals: DataFrame, settings: MinHash) -> DataFrame:
+    """A row per cell and member, with the cell's number of `blocks`."""
+    banded = originals.select("doc_id", F.explode("bands").alias("band"))
+    aggregates = [F.min("doc_id").alias("leader"), F.count("*").alias("size")]
+    shared = with_group_aggregates(banded, ["band"], aggregates, "doc_id", F.col("size") > 1)
+    weighed = shared.select("leader", "doc_id").distinct().join(originals, "doc_id")
+    members = stored(weighed.select("leader", *ROW_KEY, "weight"), "cells")
     blocks = F.ceil(F.sum("weight") / settings.block_shingles).alias("blocks")
-    return with_group_aggregates(stored(members, "buckets"), ["leader"], [blocks], "doc_id")
+    large = stored(members.groupBy("leader").agg(blocks).where(F.col("blocks") > 1), "large-cells")
+    return members.join(large, "leader", "left").fillna({"blocks": 1})
 
 
 def _dealt(blocks: Column) -> Column:
@@ -192,13 +200,16 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.withColumns(dict.fromkeys(TILE, F.col("block")))
 
 
-def _unsettled_tiles(members: DataFrame, components: DataFrame, settings: MinHash) -> DataFrame:
+def _unsettled_tiles(
+    members: DataFrame, components: DataFrame, settings: MinHash
+) -> DataFrame | None:
     """Tiles in which a cell's strays, those outside its main component, meet all its members."""
     labelled = (
         members.where(F.col("blocks") > 1)
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("leader", *ROW_KEY, "weight", F.coalesce("component", "doc_id").alias("label"))
     )
+    labelled = stored(labelled, "labelled-members")
     main = F.max(F.struct("weight", "label"))
     cells = (
         labelled.groupBy("leader", "label")
@@ -211,9 +222,12 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame, settings: MinHas
         )
         .where(F.col("strays") > 0)
     )
+    cells = stored(cells, "unsettled-cells")
+    if cells.isEmpty():
+        return None
     is_main, strays, mains = F.col("label") == F.col("main"), F.col("strays"), F.col("main_blocks")
     return in_tiles(
-        labelled.join(stored(cells, "unsettled-cells"), "leader"),
+        labelled.join(cells, "leader"),
         block=F.when(is_main, strays + _dealt(mains)).otherwise(_dealt(strays)),
         partners=F.when(is_main, strays).otherwise(strays + mains),
     )
