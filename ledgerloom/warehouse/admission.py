@@ -97,14 +97,12 @@ def _settle_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """Of the sound rows with one key, accept the first or the last and reject the others."""
     sound = checked.where(F.isnull("reason")).drop("reason")
-    pick, row = F.min_by if keep == "first" else F.max_by, F.struct(*sound.drop(*key).columns)
-    keys = materialize(
-        sound.groupBy(*key).agg(pick(row, identity).alias("kept"), F.count("*").alias("copies"))
-    )
+    pick = F.min_by if keep == "first" else F.max_by
+    kept = pick(F.struct(*sound.drop(*key).columns), identity).alias("kept")
+    keys = materialize(sound.groupBy(*key).agg(kept, F.count("*").alias("copies")))
     accepted = keys.select(*key, "kept.*")
-    contested = keys.where(F.col("copies") > 1).select(
-        *key, F.col("kept")[identity].alias("kept_id")
-    )
+    kept_id = F.col("kept")[identity].alias("kept_id")
+    contested = keys.where(F.col("copies") > 1).select(*key, kept_id)
     # A join of two plain tables, so adaptive execution splits the rows of a hot key.
     repeats = sound.join(contested, list(key)).where(F.col(identity) != F.col("kept_id"))
     rejected = checked.where(F.isnotnull("reason")).unionByName(
