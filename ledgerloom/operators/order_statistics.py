@@ -70,20 +70,22 @@ def _bands(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def _in_pieces(counts: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `counts` in `bands`, each with its `_piece` of the band and the `_start` of that piece.
 
-    Where no band is crowded, adaptive execution drops that half of the plan.
+    A band that is not crowded is one piece. Where none is crowded, adaptive execution drops the
+    second join, and the shuffle for it serves the ordering of the pieces.
     """
     band = ["_band", *keys]
-    whole = counts.join(bands.where(~F.col("_is_crowded")), band).withColumn("_piece", F.lit(0))
     across = F.try_divide(F.col(value) - F.col("_least"), F.col("_greatest") - F.col("_least"))
     piece = F.floor(across * _PIECES_PER_PARTITION * shuffle_partitions(counts)).cast("int")
-    cut = counts.join(bands.where("_is_crowded"), band).withColumn("_piece", F.zeroifnull(piece))
+    is_crowded = F.col("_is_crowded")
+    cut = counts.join(bands, band).withColumn("_piece", F.zeroifnull(F.when(is_crowded, piece)))
     size = F.sum("count")
     before = F.sum(size).over(Window.partitionBy(*band).orderBy("_piece")) - size
-    pieces = cut.groupBy(*band, "_piece").agg(before.alias("_before"))
-    moved = cut.join(pieces, [*band, "_piece"]).withColumn(
-        "_start", F.col("_start") + F.col("_before")
+    pieces = cut.where(is_crowded).groupBy(*band, "_piece").agg(before.alias("_before"))
+    return (
+        cut.join(pieces, [*band, "_piece"], "left")
+        .withColumn("_start", F.col("_start") + F.zeroifnull("_before"))
+        .drop("_before")
     )
-    return whole.unionByName(moved.drop("_before"))
 
 
 def _piece_in_order(keys: Sequence[str], value: str) -> WindowSpec:
