@@ -12,6 +12,8 @@ REPORT_PLACES = 4
 # Amounts have four decimals, so they are whole numbers of these units.
 _UNITS_PER_AMOUNT = 10_000
 _WHOLE_NUMBER = "decimal(38,0)"
+# Far more than the relative error of a root taken in floating point.
+_ROOT_ERROR = 1e-12
 
 
 def _column(value: Column | str) -> Column:
@@ -59,9 +61,9 @@ def compound_rate(last: Column, first: Column, years: Column) -> Column:
 def rounded_compound_rate(last: Column, first: Column, years: int) -> Column:
     """`compound_rate` rounded for a report, with halves away from zero.
 
-    The root only tells which half is nearest. Which side of it the rate is on is settled in whole
-    numbers, by growing `first` at that half. Over more than four years those numbers can pass 38
-    digits, and then the root decides.
+    Where the root lies too close to a half to tell which side of it the rate is on, that is settled
+    in whole numbers, by growing `first` at that half. Over more than four years those numbers can
+    pass 38 digits, and then the root decides.
     """
     scale = 10**REPORT_PLACES
     steps = compound_rate(last, first, F.lit(years)) * scale
@@ -72,8 +74,10 @@ def rounded_compound_rate(last: Column, first: Column, years: int) -> Column:
         return reduce(F.try_multiply, [factor.cast(_WHOLE_NUMBER)] * years, units)
 
     at_half = grown(first, 2 * (below.cast(_WHOLE_NUMBER) + scale) + 1)
-    excess = F.coalesce(F.signum(grown(last, F.lit(2 * scale)) - at_half), steps - below - 0.5)
-    goes_up = F.when(below >= 0, excess >= 0).otherwise(excess > 0)
+    past_half = steps - below - 0.5
+    is_close = F.abs(past_half) <= (F.abs(steps) + scale) * _ROOT_ERROR
+    exactly = F.when(is_close, F.signum(grown(last, F.lit(2 * scale)) - at_half))
+    goes_up = F.coalesce(exactly, F.signum(past_half)) >= F.when(below >= 0, 0).otherwise(1)
     return (below + goes_up.cast("double")) / scale
 
 
