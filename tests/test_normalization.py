@@ -211,7 +211,8 @@ def test_a_roster_file_and_a_download_folder_are_enough(spark, out, tmp_path):
 
 def test_the_standard_tag_map_is_that_of_the_sample_tables(spark, tiny_dir):
     sample = {replace(item, display_name=None) for item in InputTables(spark, tiny_dir).tag_map}
-    assert sample == set(STANDARD_TAG_MAP)
+    assert set(TagMap(tuple(sample)).with_standard_names()) == set(STANDARD_TAG_MAP)
+    assert all(item.display_name for item in STANDARD_TAG_MAP)
 
 
 def test_incremental_runs_touch_only_changed_documents(spark, inputs, out):
