@@ -5,9 +5,11 @@
    passage, whose words are read from the first document.
 3. Documents are cut into shards. Each shard gets the passages that its hashes pointed to, compiles
    them into an Aho-Corasick automaton and streams its documents through it. That confirms each
-   passage word by word and locates every occurrence.
+   passage word by word and locates every whole occurrence.
+4. A document may also hold just a part of a passage. So the single windows of its passages that
+   could cover any word still left are compiled into a second automaton, for that document alone.
 
-So no automaton grows with the corpus, and a document passes through one only.
+So no automaton grows with the corpus, and a document passes through two at most.
 """
 
 from __future__ import annotations
@@ -92,16 +94,19 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     passages = stored(_passages(_recurring_windows(texts, window_words), window_words), "passages")
-    phrases = stored(_phrases(texts, passages), "phrases")
+    phrases = stored(_phrases(texts, passages, window_words), "phrases")
     findings = (
         passages.join(phrases, ["source_id", "passage"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "phrase")).alias("phrases"))
     )
 
+    def cut_phrases(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _cut_phrases(batches, window_words)
+
     def cut(found: Column) -> Column:
         inputs = F.col("doc_id").cast("long"), text_bytes(), found["phrases"]
-        return F.arrow_udf(_cut_phrases, _RESULT)(*inputs)
+        return F.arrow_udf(cut_phrases, _RESULT)(*inputs)
 
     def columns(result: Column) -> dict[str, Column]:
         return {
@@ -124,7 +129,8 @@ def single_spaced(text: str) -> Column:
 def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
     """For each window of `doc_id` that is not new, an earlier `source_id` and its `start` there.
 
-    `shift` is how much later the window starts in `doc_id`.
+    `shift` is how much later the window starts in `doc_id`. A window that `doc_id` has several
+    times is listed at least once, but not always for each occurrence.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _BUCKET_BYTES, _MIN_BUCKETS_PER_PARTITION * shuffle_partitions(texts))
@@ -204,8 +210,12 @@ def _passages(windows: DataFrame, width: int) -> DataFrame:
     return stretches.select("doc_id", "source_id", runs.alias("passage")).distinct()
 
 
-def _phrases(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """The words of each distinct passage, joined by spaces."""
+def _phrases(texts: DataFrame, passages: DataFrame, width: int) -> DataFrame:
+    """The words of each distinct passage, joined by spaces.
+
+    The windows of a passage may come from several rows that share an id, so a row that ends within
+    the passage gives the part that it has.
+    """
     wanted = passages.groupBy("source_id").agg(F.collect_set("passage").alias("passages"))
     words = F.slice("words", F.col("passage.start") + 1, F.col("passage.length"))
     return (
@@ -213,7 +223,7 @@ def _phrases(texts: DataFrame, passages: DataFrame) -> DataFrame:
         .join(wanted.hint(BY_HASH), "source_id")
         .withColumn("words", F.split(single_spaced("text"), " "))
         .withColumn("passage", F.explode("passages"))
-        .where(F.size(words) == F.col("passage.length"))
+        .where(F.size(words) >= width)
         .select("source_id", "passage", F.array_join(words, " ").cast("binary").alias("phrase"))
         .distinct()
     )
@@ -243,16 +253,43 @@ class PhraseAutomaton:
         return covered
 
 
-def _cut_phrases(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _cut_phrases(
+    batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]], width: int
+) -> Iterator[pa.Array]:
     for ids, texts, phrases in batches:
         for shard in slabs(texts, _SHARD_BYTES):
             entries = phrases[shard].flatten()
             automaton = PhraseAutomaton(*(part.to_pylist() for part in entries.flatten()))
-            documents = zip(ids[shard].to_pylist(), texts[shard].to_pylist())
-            results = [_cut(text, automaton.covered(id_, text.split())) for id_, text in documents]
+            results = []
+            for id_, text, own in zip(*(part[shard].to_pylist() for part in (ids, texts, phrases))):
+                words = text.split()
+                covered = automaton.covered(id_, words)
+                if own and len(words) >= width and not covered.all():
+                    covered |= _window_automaton(own, words, covered, width).covered(id_, words)
+                results.append(_cut(text, covered))
             yield pa.array(results, _ARROW_RESULT)
 
 
+def _window_automaton(
+    entries: Sequence[dict], words: Sequence[bytes], covered: np.ndarray, width: int
+) -> PhraseAutomaton:
+    """An automaton of the windows in the phrases of `entries` that may cover more of `words`.
+
+    A window is left out only if no window with an uncovered word has its hash, which loses no match
+    and spares compiling each word of a passage `width` times.
+    """
+    phrases = [entry["phrase"].split() for entry in entries]
+    joined = list(itertools.chain.from_iterable(phrases))
+    owners = np.repeat(np.arange(len(phrases)), [len(phrase) for phrase in phrases])
+    wanted = window_hashes(words, width)[np.correlate(~covered, np.ones(width, bool))]
+    starts = np.flatnonzero(np.isin(window_hashes(joined, width), wanted))
+    starts = starts[owners[starts] == owners[starts + width - 1]]
+    return PhraseAutomaton(
+        [entries[owner]["source_id"] for owner in owners[starts]],
+        [b" ".join(joined[start : start + width]) for start in starts],
+    )
+
+
 def _cut(text: bytes, covered: np.ndarray) -> tuple[bytes, int, int, list[tuple[int, int]]]:
     if not covered.any():
         return text, len(covered), 0, []

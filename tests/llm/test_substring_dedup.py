@@ -44,6 +44,50 @@ def test_agrees_with_listing_all_windows(spark, width, vocabulary):
     ) == corpora.in_order(by_all_windows(rows, width))
 
 
+def assert_agrees_with_all_windows(docs, rows, width):
+    assert corpora.in_order(
+        (row["doc_id"], row["n_words"], row["n_removed"], row["text"].encode().split())
+        for row in corpora.collected(remove_repeated_passages(docs, width))
+    ) == corpora.in_order(by_all_windows(rows, width))
+
+
+def test_part_of_a_passage_goes_again_when_the_source_is_in_another_slab(spark):
+    words = [f"w{place}" for place in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "x", *words[:55]]))]
+    docs = corpora.documents(spark, rows).repartitionByRange(2, "doc_id")
+    assert docs.rdd.glom().map(len).collect() == [1, 1]
+    assert_agrees_with_all_windows(docs, rows, 13)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_excerpts_go_however_the_documents_are_partitioned(spark, partitions):
+    draw = random.Random(0)
+    sources = [corpora.prose(seed, 200).split() for seed in range(20)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(sources)]
+    for doc_id in range(20, 60):
+        words, starts = draw.choice(sources), draw.choices(range(190), k=5)
+        excerpts = [" ".join(words[start : start + draw.randint(10, 90)]) for start in starts]
+        rows.append((doc_id, " x ".join(excerpts)))
+    assert_agrees_with_all_windows(corpora.documents(spark, rows).repartition(partitions), rows, 13)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(1, "a b c"), (1, "y b c d"), (2, "a b c d")],
+        [(1, "a b c d"), (2, "a b c x"), (2, "y b c d"), (2, "a")],
+    ],
+    ids=["earlier", "later"],
+)
+def test_a_passage_may_be_spread_over_rows_that_share_an_id(spark, rows):
+    assert_agrees_with_all_windows(corpora.documents(spark, rows), rows, 3)
+
+
+def test_no_window_reaches_from_one_passage_into_another(spark):
+    rows = [(1, "a b c"), (2, "d e f"), (3, "a b c x d e f x b c d x e f a")]
+    assert_agrees_with_all_windows(corpora.documents(spark, rows), rows, 3)
+
+
 def test_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c d a b c"), (2, " x\n\na  b\tc y A b c\nb c d"), (3, None)]
     found = remove_repeated_passages(corpora.documents(spark, rows), window_words=3)
