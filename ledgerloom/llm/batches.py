@@ -20,8 +20,13 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def slabs(texts: pa.Array, max_bytes: int = SLAB_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows of about `max_bytes`. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-    starts = run_starts(np.cumsum(sizes) // max_bytes).tolist()
-    return itertools.starmap(slice, itertools.pairwise([*starts, len(texts)]))
+    return runs_of_size(sizes, max_bytes)
+
+
+def runs_of_size(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of rows whose `sizes` add up to about `total`."""
+    starts = run_starts(np.cumsum(sizes) // total).tolist()
+    return itertools.starmap(slice, itertools.pairwise([*starts, len(sizes)]))
 
 
 def text_slabs(

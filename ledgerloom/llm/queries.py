@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.chat_format import format_chats, read_back
 from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.digests import sha256_of_pieces
 from ledgerloom.llm.embedding_dedup import group_similar_vectors
+from ledgerloom.llm.frames import stored
 from ledgerloom.llm.language_id import identify_language, train_language_model
 from ledgerloom.llm.line_dedup import dedup_lines
 from ledgerloom.llm.minhash import MinHash, group_near_duplicates
+from ledgerloom.llm.prefix_trie import build_prefix_trie
 from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.substring_dedup import remove_repeated_passages, single_spaced
 from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.token_alignment import align_tokens, count_links, spelled_groups
 from ledgerloom.llm.token_counts import count_tokens, line_sections
+from ledgerloom.llm.tokenizer_pair import TokenizerPair, encode_twice
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
 from ledgerloom.llm.url_filter import judge_urls
 
@@ -103,3 +109,43 @@ def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every text's byte-level and SentencePiece tokens, and digest the groups."""
+    pair = TokenizerPair.load(spark)
+    encoded = encode_twice(read_table(spark, data_dir, "documents"), pair)
+    encoded = stored(encoded.select("doc_id", "a_ids", "b_ids"), "token-ids")
+    aligned = align_tokens(encoded, pair, count_links(encoded, pair))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("doc_id", *figures, digest.alias("groups_sha256"))
+
+
+def formatted_chat_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, and digest the turns and the learned text that are read back."""
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    pieces = read_back(format_chats(turns)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.col("loss_text").alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_tokens",
+        F.col("segment").alias("place"),
+        (F.col("n_segments") == 1).alias("is_whole"),
+    )
+    counts = ["n_turns", "loss_chars", "formatted_chars", "n_tokens"]
+    digests = sha256_of_pieces(pieces, ["conv_id"], ["turns_sha256", "loss_sha256"], counts)
+    return digests.select(*pieces.drop("place", "is_whole").columns)
+
+
+def prefix_trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the conversations that end there."""
+    trie, node = build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    listed = F.array_join(F.col("ending_ids").cast("array<string>"), ",")
+    pieces = trie.endings.withColumns({"ends_sha256": listed, "place": F.get("ending_ids", 0)})
+    digests = sha256_of_pieces(pieces, node, ["ends_sha256"], separator=",")
+    nodes = trie.nodes.drop("tokens").join(digests, node, "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))

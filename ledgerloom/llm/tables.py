@@ -5,6 +5,7 @@
 - `benchmark`: `item_id` and `text`
 - `pages`: `page_id` and `url`
 - `embeddings`: `vec_id` and `embedding`
+- `conversations`: `conv_id`, `turn`, `role` and `text`
 """
 
 from __future__ import annotations

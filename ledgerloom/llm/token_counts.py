@@ -121,6 +121,9 @@ class SpanTokenizer:
         self._byte_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._byte_lengths[list(ranks.values())] = [len(token) for token in ranks]
 
+    def count(self, text: str) -> int:
+        return len(self._encoding.encode_ordinary(text))
+
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The places of each token's first and last character. Tokens can share a character."""
         lengths = self._byte_lengths[self._encoding.encode_to_numpy(text, disallowed_special=())]

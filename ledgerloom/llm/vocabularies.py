@@ -12,7 +12,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None, default: str) -> Broadcast[bytes]:
+def read_vocabulary(path: str | None, default: str) -> bytes:
     """The file at `path`, or else the file `default` in the folder that `TOKENIZER_DIR` names.
 
     Only the machine that submits the job needs to have it.
@@ -24,4 +24,8 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default: str) ->
     file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], default)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a tokenizer vocabulary")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return file.read_bytes()
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str | None, default: str) -> Broadcast[bytes]:
+    return spark.sparkContext.broadcast(read_vocabulary(path, default))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
@@ -23,6 +24,7 @@ CORPUS_SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 # Names that the operators use for their own work, and one that needs quoting.
@@ -61,6 +63,14 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, rows, "doc_id long, text string")
 
 
+def conversations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return literal_table(spark, rows, CORPUS_SCHEMAS["conversations"])
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def with_clashing(rows: DataFrame, *replaced: str) -> DataFrame:
     """`rows` with extra columns, among them some that the operator is to replace."""
     return rows.withColumns({name: F.lit("mine") for name in (*CLASHING, *replaced)})
@@ -105,10 +115,14 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_matches_statement(result, plain_sql(f"llm/{name}"), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
     connection = duckdb.connect()
     for table in CORPUS_SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    expected = connection.sql(plain_sql(f"llm/{name}"))
+    expected = connection.sql(statement)
     assert result.columns == expected.columns
     assert in_order(result.collect()) == in_order(expected.fetchall())
 

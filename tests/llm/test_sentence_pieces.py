@@ -1,9 +1,7 @@
 from __future__ import annotations
 
 import itertools
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,13 +12,14 @@ from ledgerloom.llm.piece_lattice import PieceLattice
 from ledgerloom.llm.queries import run_piece_round_trip
 from ledgerloom.llm.sentence_pieces import DEFAULT_MODEL, Encoder, decode_pieces, encode_pieces
 from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.vocabularies import read_vocabulary
 from ledgerloom.sources.literals import literal_table
 from tests.llm import corpora
 
 
 @pytest.fixture(scope="module")
 def model():
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+    return read_vocabulary(None, DEFAULT_MODEL)
 
 
 def random_texts(alphabet, count=400):

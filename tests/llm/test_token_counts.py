@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import random
 
 import pytest
@@ -9,6 +8,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.queries import run_section_token_counts
 from ledgerloom.llm.token_counts import count_tokens, joined_fields, line_sections
+from ledgerloom.llm.vocabularies import read_vocabulary
 from ledgerloom.sources.literals import literal_table
 from tests.llm import corpora
 
@@ -18,7 +18,7 @@ SECTIONED = "text string, parts array<struct<name: string, start: int, length: i
 @pytest.fixture(scope="module")
 def spans_of():
     """The characters of each token by another implementation of the same vocabulary."""
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(None, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens, tokenizer.post_processor = True, None
     return lambda text: [range(*span) for span in tokenizer.encode(text or "").offsets]
 
