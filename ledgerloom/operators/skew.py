@@ -46,6 +46,18 @@ def join_group_values(
     return with_lane(rows, spread_by).join(copies, [*keys, LANE], how).drop(LANE)
 
 
+def join_in_used_lanes(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like `join_group_values`, for many small groups: each is copied only to its rows' lanes.
+
+    That takes a second pass over the keys of `rows`, which should therefore be cheap to read.
+    """
+    laned = with_lane(rows, spread_by)
+    copies = laned.select(*keys, LANE).distinct().join(per_group, list(keys))
+    return laned.join(copies, [*keys, LANE], how).drop(LANE)
+
+
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
