@@ -75,8 +75,7 @@ def _on_curves(points: DataFrame, coordinates: Sequence[str], count: int) -> Dat
 
 
 def _blocks(curves: DataFrame, group: str, identity: str, block_size: int) -> DataFrame:
-    coarse_cell = F.shiftright("_z", _CURVE_BITS // 2)
-    ranked = with_ranks(curves, [group, "_curve"], "_z", identity, band=coarse_cell)
+    ranked = with_ranks(curves, [group, "_curve"], "_z", identity)
     # Points in one cell, such as copies of one profile, are dealt over the places they share.
     place = F.col("smaller") + F.pmod(F.xxhash64(identity), F.col("equal"))
     blocks = F.greatest(F.floor(F.col("value_count") / block_size), F.lit(1))

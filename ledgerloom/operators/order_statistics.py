@@ -1,136 +1,136 @@
 """Exact medians, quantiles and ranks that never bring a group together in one task.
 
 `percentile` holds all of a group's values in one aggregation buffer, and `percent_rank` sorts them
-in one task. Here equal values are first reduced to a count, and the number line is cut into
-narrow fixed bands. The bands' sizes tell how many values lie before each band, so the values of
-each band can be put in order apart from all others. A band into which many distinct values crowd is
-cut again in the same way, between its own least and greatest value.
+in one task. Here all rows are range-partitioned by group and value, so a large group falls into as
+many pieces as it needs, however its values crowd or tie. Each piece is put in order alone, and one
+small row per piece tells how many values come before it.
+
+This is written in SQL, so that views in a catalog can use it too. The ranges come from a sample;
+Spark evaluates a subquery with `spark_partition_id()` only once, so all its readers see the same.
 
 Values are finite numbers or null. Rows with a null key belong to no group.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import LANE, shuffle_partitions, with_lane
-
-# Bands are evenly spaced on a log scale. A larger cluster gets narrower ones: values within a tenth
-# of each other still fill about as many bands as there are shuffle partitions.
-_BANDS_PER_PARTITION = 10
-_SMALLEST_SCALE = 1e-9
-_NULL_BAND = 2**31 - 1
-# A band is crowded with more counts than this and more than one task's share of its group's.
-_MIN_CROWD = 1_000
-_PIECES_PER_PARTITION = 100
-
-
-def _log_band(rows: DataFrame, value: str) -> Column:
-    bands_per_log_unit = _BANDS_PER_PARTITION * shuffle_partitions(rows)
-    magnitude = F.abs(value).cast("double")
-    return F.signum(value) * F.log1p(magnitude / _SMALLEST_SCALE) * bands_per_log_unit
-
-
-def _counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str], band: Column) -> DataFrame:
-    """Row counts per group and `by`, with their band. Nulls have the last band to themselves."""
-    has_keys = reduce(operator.and_, map(F.isnotnull, keys))
-    counts = rows.where(has_keys).groupBy(*keys, *by).count()
-    return counts.withColumn("_band", F.coalesce(band.cast("int"), F.lit(_NULL_BAND)))
-
-
-def _bands(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each band's size and ends, the number of values before it, and its group's totals."""
-    in_order = Window.partitionBy(*keys).orderBy("_band")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, entries = F.col("_band_size"), F.col("_entries")
-    non_null = F.when(F.col("_band") != _NULL_BAND, size).otherwise(0)
-    sizes = counts.groupBy(*keys, "_band").agg(
-        F.sum("count").alias("_band_size"),
-        F.count("*").alias("_entries"),
-        F.min(F.col(value).cast("double")).alias("_least"),
-        F.max(F.col(value).cast("double")).alias("_greatest"),
-    )
-    fair_share = F.sum(entries).over(group) / shuffle_partitions(counts)
-    return sizes.withColumns(
-        {
-            "_start": F.sum(size).over(so_far) - size,
-            "_is_crowded": (entries > _MIN_CROWD) & (entries > fair_share),
-            "value_count": F.sum(non_null).over(group),
-            "row_count": F.sum(size).over(group),
-        }
-    )
-
-
-def _in_pieces(counts: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `counts` in `bands`, each with its `_piece` of the band and the `_start` of that piece.
-
-    A band that is not crowded is one piece. Where none is crowded, adaptive execution drops the
-    second join, and the shuffle for it serves the ordering of the pieces.
-    """
-    band = ["_band", *keys]
-    across = F.try_divide(F.col(value) - F.col("_least"), F.col("_greatest") - F.col("_least"))
-    piece = F.floor(across * _PIECES_PER_PARTITION * shuffle_partitions(counts)).cast("int")
-    is_crowded = F.col("_is_crowded")
-    cut = counts.join(bands, band).withColumn("_piece", F.zeroifnull(F.when(is_crowded, piece)))
-    size = F.sum("count")
-    before = F.sum(size).over(Window.partitionBy(*band).orderBy("_piece")) - size
-    pieces = cut.where(is_crowded).groupBy(*band, "_piece").agg(before.alias("_before"))
-    return (
-        cut.join(pieces, [*band, "_piece"], "left")
-        .withColumn("_start", F.col("_start") + F.zeroifnull("_before"))
-        .drop("_before")
-    )
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _piece_in_order(keys: Sequence[str], value: str) -> WindowSpec:
-    return Window.partitionBy("_band", *keys, "_piece").orderBy(value)
+@dataclass(frozen=True)
+class Ordering:
+    """SQL that puts `value` in order within each group of `keys`.
 
+    Rows with one value are spread over pieces by `spread_by`. A row stands for `weight` values.
+    """
 
-def covers(start: Column, size: Column, position: Column) -> Column:
-    """Whether `position` is one of the `size` places from `start` on."""
-    return (start <= position) & (position < start + size)
+    keys: Sequence[str]
+    value: str
+    spread_by: Sequence[str] = ()
+    weight: str = "1"
+
+    def subqueries(self, source: str) -> str:
+        """For a `WITH` clause: the rows of `source` as `ranged`, and a row for each of `pieces`.
+
+        A piece's values take the places from `_start` on. A tie can reach over several pieces, so
+        `_lowest_from` and `_highest_to` tell where those at its two ends begin and end.
+        """
+        keys, value = ", ".join(self.keys), self.value
+        group, order = f"PARTITION BY {keys}", ", ".join([keys, value, *self.spread_by])
+        return f"""
+            ranged AS (
+                SELECT *, spark_partition_id() AS _range
+                FROM (SELECT /*+ REPARTITION_BY_RANGE({order}) */ * FROM {source})
+                DISTRIBUTE BY _range, {keys}
+            ), tallies AS (
+                SELECT _range, {keys}, {value}, sum({self.weight}) AS _n FROM ranged GROUP BY ALL
+            ), piece_ends AS (
+                SELECT _range, {keys}, sum(_n) AS _rows, sum(nvl2({value}, _n, 0)) AS _values,
+                    min({value}) AS _lowest, min_by(_n, {value}) AS _n_lowest,
+                    max({value}) AS _highest, max_by(_n, {value}) AS _n_highest
+                FROM tallies GROUP BY ALL
+            ), piece_starts AS (
+                SELECT *, sum(_values) OVER ({group} ORDER BY _range) - _values AS _start,
+                    sum(_values) OVER whole AS value_count, sum(_rows) OVER whole AS row_count
+                FROM piece_ends WINDOW whole AS ({group} ORDER BY _range {_ALL_ROWS})
+            ), piece_ties AS (
+                SELECT *, min(_start + _values - _n_highest) OVER ({group}, _highest) AS _from,
+                    max(_start + _n_lowest) OVER ({group}, _lowest) AS _to
+                FROM piece_starts
+            ), pieces AS (
+                SELECT _range, {keys}, _start, value_count, row_count, _lowest, _highest,
+                    if(lag(_highest) OVER along = _lowest, lag(_from) OVER along, _start)
+                        AS _lowest_from,
+                    if(lead(_lowest) OVER along = _highest, lead(_to) OVER along, _start + _values)
+                        AS _highest_to
+                FROM piece_ties WINDOW along AS (PARTITION BY {keys} ORDER BY _range)
+            )"""
+
+    def rows_with(self, pieces: str = "pieces", how: str = "INNER") -> str:
+        """For a `FROM` clause: each ranged row with what is known of its piece."""
+        return f"ranged {how} JOIN {pieces} USING (_range, {', '.join(self.keys)})"
+
+    def smaller(self) -> str:
+        """Among `rows_with`, how many of the group's values are below the row's own."""
+        within = f"_start + rank() OVER ({self._piece_in_order}) - 1"
+        return self.unless_null(f"if({self.value} = _lowest, _lowest_from, {within})")
+
+    def not_greater(self) -> str:
+        """Among `rows_with`, how many of the group's values are not above the row's own."""
+        within = f"_start + count(*) OVER ({self._piece_in_order})"
+        return self.unless_null(f"if({self.value} = _highest, _highest_to, {within})")
+
+    def unless_null(self, figure: str) -> str:
+        return f"if({self.value} IS NULL, NULL, {figure})"
+
+    def values_at(self, positions: Mapping[str, str]) -> str:
+        """A query for what the function `values_at` returns."""
+        is_own = f"BETWEEN _end - {self.weight} AND _end - 1"
+        picks = (
+            f"max({self.value}) FILTER (WHERE ({position}) {is_own}) AS {name}"
+            for name, position in positions.items()
+        )
+        so_far = f"({self._piece_in_order} ROWS UNBOUNDED PRECEDING)"
+        return f"""
+            SELECT {", ".join(self.keys)}, value_count, row_count,
+                {", ".join(picks)}
+            FROM (
+                SELECT *, _start + sum({self.weight}) OVER {so_far} AS _end
+                FROM {self.rows_with("piece_starts")}
+            )
+            GROUP BY ALL"""
+
+    @property
+    def _piece_in_order(self) -> str:
+        return f"PARTITION BY _range, {', '.join(self.keys)} ORDER BY {self.value} NULLS LAST"
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str]
 ) -> DataFrame:
     """The values at given places in each group's ascending order.
 
-    Each of `positions` counts from 0 and is an expression over `value_count`, the group's number
+    Each of `positions` counts from 0 and is SQL over `value_count`, the group's number
     of non-null values. The result has one row per group: `keys`, `value_count`, `row_count` (nulls
     included) and a column per position, null if the position is outside the group.
     """
-    counts = _counts(rows, keys, [value], _log_band(rows, value))
-    band_start, band_size, count = F.col("_start"), F.col("_band_size"), F.col("count")
-    # A group's first band is always kept, so that no group goes missing from the result.
-    is_wanted = reduce(
-        operator.or_,
-        [covers(band_start, band_size, position) for position in positions.values()],
-        band_start == 0,
-    )
-    nearby = _in_pieces(counts, _bands(counts, keys, value).where(is_wanted), keys, value)
-    up_to_value = F.sum(count).over(_piece_in_order(keys, value))
-    placed = nearby.withColumn("_start", band_start + up_to_value - count)
-    picks = [
-        F.max(F.when(covers(F.col("_start"), count, position), F.col(value))).alias(name)
-        for name, position in positions.items()
-    ]
-    return placed.groupBy(*keys, "value_count", "row_count").agg(*picks)
+    order = Ordering(keys, value, weight="count")
+    query = f"WITH {order.subqueries('{counts}')} {order.values_at(positions)}"
+    return rows.sparkSession.sql(query, counts=rows.groupBy(*keys, value).count())
 
 
 def group_quantile(
     rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str
 ) -> DataFrame:
     """Each group's linearly interpolated quantile as `name`, with its `row_count`."""
-    position = (F.col("value_count") - 1) * fraction
-    around = values_at(rows, keys, value, {"_low": F.floor(position), "_high": F.ceil(position)})
-    low, high, weight = F.col("_low"), F.col("_high"), position - F.floor(position)
+    place = f"(value_count - 1) * {fraction!r}D"
+    around = values_at(rows, keys, value, {"_low": f"floor({place})", "_high": f"ceil({place})"})
+    low, high, weight = F.col("_low"), F.col("_high"), F.expr(f"{place} - floor({place})")
     between = F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
     return around.select(*keys, between.alias(name), "row_count")
 
@@ -140,42 +140,22 @@ def group_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return group_quantile(rows, keys, value, 0.5, name)
 
 
-def standings(
-    laned: DataFrame, keys: Sequence[str], value: str, band: Column | None = None
-) -> DataFrame:
-    """One row per group, value and lane of `laned`, with the columns of `with_ranks`.
-
-    Null counts as the greatest value here. `in_first_lane` marks one row of each value.
-    """
-    counts = _counts(laned, keys, [value, LANE], _log_band(laned, value) if band is None else band)
-    in_order = _piece_in_order(keys, value)
-    same_value = in_order.rangeBetween(Window.currentRow, Window.currentRow)
-    equal = F.sum("count").over(same_value)
-    return _in_pieces(counts, _bands(counts, keys, value), keys, value).select(
-        *keys,
-        value,
-        LANE,
-        (F.col("_start") + F.sum("count").over(in_order) - equal).alias("smaller"),
-        equal.alias("equal"),
-        "value_count",
-        "row_count",
-        (F.min(LANE).over(same_value) == F.col(LANE)).alias("in_first_lane"),
-    )
-
-
-def with_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, spread_by: str, band: Column | None = None
-) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, spread_by: str) -> DataFrame:
     """Add each row's standing in its group; all four columns are null for a null value.
 
     `smaller` and `equal` count the group's rows with a smaller and an equal value, the row itself
     included. `value_count` counts the group's non-null values and `row_count` all of its rows.
-    Rows with equal values are spread over tasks by `spread_by`. Values that a log scale would not
-    tell apart can bring their own `band`: an integer that never falls as the value rises.
+    Rows with equal values are spread over tasks by `spread_by`.
     """
-    laned = with_lane(rows, spread_by)
-    ranks = standings(laned, keys, value, band).drop("in_first_lane")
-    return laned.join(ranks, [value, *keys, LANE], "left").drop(LANE)
+    order = Ordering(keys, value, [spread_by])
+    query = f"""
+        WITH {order.subqueries("{rows}")}
+        SELECT ranged.*, {order.smaller()} AS smaller,
+            {order.not_greater()} - {order.smaller()} AS equal,
+            {order.unless_null("value_count")} AS value_count,
+            {order.unless_null("row_count")} AS row_count
+        FROM {order.rows_with(how="LEFT")}"""
+    return rows.sparkSession.sql(query, rows=rows).drop("_range")
 
 
 def percent_rank(out_of: str) -> Column:

@@ -60,13 +60,13 @@ def peer_median_excluding_self(facts: DataFrame, companies: DataFrame) -> DataFr
         .select(*COMPANY_YEAR, "subsector", *ratios(["gross_margin"]))
     )
     size, own = F.col("value_count"), F.col("gross_margin")
-    centre = F.floor(size / 2)
-    places = {"below": centre - 1, "centre": centre, "above": centre + 1}
+    centre = "value_count div 2"
+    places = {"below": f"{centre} - 1", "centre": centre, "above": f"{centre} + 1"}
     middles = values_at(margins, PEER_GROUP, "gross_margin", places)
     peer_count = size - own.isNotNull().cast("int")
 
     def peer_at(position: Column) -> Column:
-        index = (F.floor(position) - places["below"]).cast("int")
+        index = (F.floor(position) - F.expr(places["below"])).cast("int")
         here, following = F.get(F.array(*places), index), F.get(F.array(*places), index + 1)
         return F.when(own <= here, following).otherwise(here)
 
