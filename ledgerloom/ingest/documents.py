@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ _DATAPOINT = (
 # Taxonomies, tags and units are open sets, so they are map keys and not field names.
 FACTS_SCHEMA = f"map<string, map<string, struct<units: map<string, array<{_DATAPOINT}>>>>>"
 
+_PERIOD_NAMES = {"start": "period_start", "end": "period_end"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -86,27 +87,64 @@ def with_facts(documents: DataFrame) -> DataFrame:
     return _parse(documents, facts=FACTS_SCHEMA).drop("payload")
 
 
-def only_tags(parsed: DataFrame, taxonomy: str, tags: Sequence[str]) -> DataFrame:
-    """Cut `facts` down to some tags of one taxonomy, so that nothing else is ever unnested."""
-    wanted = F.map_filter(F.col("facts")[taxonomy], lambda tag, _: tag.isin(*tags))
-    return parsed.withColumn("facts", F.create_map(F.lit(taxonomy), wanted))
+def tagged_datapoints(
+    documents: DataFrame, taxonomy: str, units_by_tag: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Replace `payload` by its `status` and a row per datapoint of the given tags and units.
+
+    They become the field names of the parse schema, so the parser skips all other text without
+    building anything. Every document gives at least one row, and exactly one that `is_first`.
+    """
 
+    def layout(name_of: Callable[[int, str], str]) -> str:
+        def struct(kinds: Mapping[str, str]) -> str:
+            members = (f"{name_of(n, name)}: {kinds[name]}" for n, name in enumerate(kinds))
+            return f"struct<{', '.join(members)}>"
+
+        def concept(units: Sequence[str]) -> str:
+            return struct({"units": struct(dict.fromkeys(units, f"array<{_DATAPOINT}>"))})
+
+        return struct({taxonomy: struct({tag: concept(own) for tag, own in units_by_tag.items()})})
+
+    # Spark finds fields whatever their case, but `USD` is not `usd`. So they are taken by place.
+    by_name = layout(lambda _, name: "`" + name.replace("`", "``") + "`")
+    by_place = F.col("facts").cast(layout(lambda place, _: f"_{place}"))
+    series = [
+        (f"facts._0._{tag_place}._0._{unit_place}", tag, unit)
+        for tag_place, (tag, units) in enumerate(units_by_tag.items())
+        for unit_place, unit in enumerate(units)
+    ]
+    arrays, tags, units = zip((f"NULL::array<{_DATAPOINT}>", "", ""), *series)
+    carried = [*documents.drop("payload").columns, "status"]
+    return (
+        _parse(documents, facts=by_name)
+        .withColumn("facts", by_place)
+        .selectExpr(*carried, f"posexplode(array({', '.join(arrays)})) AS (series, points)")
+        .select(*carried, "series", F.posexplode_outer("points").alias("pos", "point"))
+        .select(
+            *carried,
+            (F.col("series") == 0).alias("is_first"),
+            F.lit(taxonomy).alias("taxonomy"),
+            F.lit(list(tags))[F.col("series")].alias("tag"),
+            F.lit(list(units))[F.col("series")].alias("unit"),
+            "pos",
+            "point.*",
+        )
+        .withColumnsRenamed(_PERIOD_NAMES)
+    )
 
-def flatten_facts(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Replace `facts` by one row per datapoint; `pos` is its place in its array, from 0.
 
-    With `keep_empty`, a level that holds nothing leaves one row of nulls instead of none.
-    """
+def flatten_facts(parsed: DataFrame) -> DataFrame:
+    """Replace `facts` by one row per datapoint; `pos` is its place in its array, from 0."""
     carried = [name for name in parsed.columns if name != "facts"]
     path = [*carried, "taxonomy", "tag", "unit"]
-    elements = F.posexplode_outer if keep_empty else F.posexplode
     return (
         parsed.select(*carried, F.explode_outer("facts").alias("taxonomy", "tags"))
         .select(*carried, "taxonomy", F.explode_outer("tags").alias("tag", "concept"))
         .select(*path[:-1], F.explode_outer("concept.units").alias("unit", "points"))
-        .select(*path, elements("points").alias("pos", "point"))
+        .select(*path, F.posexplode("points").alias("pos", "point"))
         .select(*path, "pos", "point.*")
-        .withColumnsRenamed({"start": "period_start", "end": "period_end"})
+        .withColumnsRenamed(_PERIOD_NAMES)
     )
 
 

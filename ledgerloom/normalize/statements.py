@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
 from ledgerloom.functions.provenance import MISSING
-from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, flatten_facts, only_tags, with_facts
+from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, tagged_datapoints
 from ledgerloom.model import FACT_COLUMNS, MONEY
 from ledgerloom.normalize.fallbacks import (
     STANDARD_FALLBACKS,
@@ -42,9 +42,9 @@ def normalize_documents(
     computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once, and only
     its candidates are shuffled, once.
     """
-    parsed = with_facts(documents.select("ticker", *LANDING_ORDER, "payload"))
+    tags = with_helpers(tag_map, fallbacks)
     # A ticker's candidates all come from one row, so one task can always take them again.
-    candidates = _candidates(parsed, with_helpers(tag_map, fallbacks), scope).repartition("ticker")
+    candidates = _candidates(documents, tags, scope).repartition("ticker")
     document_year = [*_DOCUMENT, "fy"]
     winners = first_per_group(
         candidates, [*document_year, "line_item"], preference(), value_and_tag()
@@ -85,18 +85,22 @@ def statement_facts(normalized: DataFrame, *carried: str) -> DataFrame:
     return facts.select("statement_type", *FACT_COLUMNS, *carried)
 
 
-def _candidates(parsed: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataFrame:
-    """The documents' annual candidates, and at least one row for every document.
+def _candidates(documents: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataFrame:
+    """The documents' annual candidates, and one row with a null `line_item` for every document.
 
-    The first row of each array always stays, with a null `line_item` if it is no candidate. That
-    carries documents without candidates to the end, where a second parse would have to find them.
+    That carries documents without candidates to the end, where a second parse would have to find
+    them.
     """
-    wanted = only_tags(parsed, scope.taxonomy, tag_map.tags)
-    datapoints = flatten_facts(wanted, keep_empty=True).withColumnRenamed("pos", "point_id")
-    is_first = F.coalesce("point_id", F.lit(0)) == 0
-    dated = with_dates(datapoints.where(is_first | scope.covers_filing()), "start_date", "end_date")
-    priorities = tag_map.priorities(parsed.sparkSession).withColumnsRenamed(
+    payloads = documents.select("ticker", *LANDING_ORDER, "payload")
+    datapoints = tagged_datapoints(payloads, scope.taxonomy, tag_map.units_by_tag)
+    is_first = F.col("is_first")
+    annual = datapoints.where(is_first | scope.covers_filing()).withColumnRenamed("pos", "point_id")
+    priorities = tag_map.priorities(documents.sparkSession).withColumnsRenamed(
         {"tag": "item_tag", "unit": "item_unit"}
     )
     supplies_item = (F.col("tag") == F.col("item_tag")) & (F.col("unit") == F.col("item_unit"))
-    return dated.join(priorities, supplies_item & scope.covers_filing() & scope.fits_item(), "left")
+    return (
+        with_dates(annual, "start_date", "end_date")
+        .join(priorities, supplies_item & scope.fits_item(), "left")
+        .where(is_first | F.isnotnull("line_item"))
+    )

@@ -76,6 +76,14 @@ class TagMap:
     def tags(self) -> list[str]:
         return sorted({tag for item in self for tag in item.tags})
 
+    @property
+    def units_by_tag(self) -> dict[str, list[str]]:
+        """Each tag with the units in which any line item takes it."""
+        units = {}
+        for tag, unit in sorted({(tag, item.unit) for item in self for tag in item.tags}):
+            units.setdefault(tag, []).append(unit)
+        return units
+
     def where(self, keep: Callable[[LineItem], bool]) -> TagMap:
         return TagMap(tuple(filter(keep, self)))
 

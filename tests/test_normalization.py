@@ -231,3 +231,15 @@ def test_incremental_runs_touch_only_changed_documents(spark, inputs, out):
 def test_an_empty_roster_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no entries"):
         run_validate_roster(spark, write_inputs(tmp_path, {}))
+
+
+def test_tags_and_units_that_differ_in_case_or_need_quoting_stay_apart(spark):
+    sources = [("Sales", "USD"), ("sales", "USD"), ("Sales", "usd"), ("a`b.c d", "USD/shares")]
+    items = [
+        LineItem(f"item{n}", "income_statement", (tag,), unit=unit)
+        for n, (tag, unit) in enumerate(sources)
+    ]
+    points = [datapoint(n, n, tag=tag, unit=unit) for n, (tag, unit) in enumerate(sources)]
+    documents = with_ticker(frame(spark, "raw_documents", [landing(1, "AAA", document(points))]))
+    facts = statement_facts(normalize_documents(documents, TagMap(tuple(items)))).dropna()
+    assert rows_of(facts, "line_item", "value") == [(f"item{n}", n) for n in range(4)]
