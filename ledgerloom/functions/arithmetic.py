@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,42 +41,33 @@ def comparable_ratio(numerator: Column | str, divisor: Column | str) -> Column:
     return decimal_ratio(numerator, divisor).cast("double")
 
 
-def round_fraction(fraction: Column | str) -> Column:
-    """Round a decimal for a report, with halves away from zero."""
-    return F.round(fraction, REPORT_PLACES).cast("double")
-
-
-def rounded_ratio(numerator: Column | str, divisor: Column | str) -> Column:
-    return round_fraction(decimal_ratio(numerator, divisor))
-
-
-def compound_rate(last: Column, first: Column, years: Column) -> Column:
-    """The steady yearly growth from `first` to `last`; null where no real root exists."""
-    factor = F.pow(ratio(last, first), F.try_divide(F.lit(1.0), years))
-    return F.nanvl(factor, F.lit(None)) - 1
+def rounded(fraction: str) -> str:
+    """SQL that rounds a decimal for a report, with halves away from zero."""
+    return f"double(round({fraction}, {REPORT_PLACES}))"
 
 
-def rounded_compound_rate(last: Column, first: Column, years: int) -> Column:
-    """`compound_rate` rounded for a report, with halves away from zero.
+def rounded_compound_rate(rate: str, first: str, last: str, years: int) -> str:
+    """SQL that rounds `rate`, the steady yearly growth from `first` to `last`, in the same way.
 
     Where the root lies too close to a half to tell which side of it the rate is on, that is settled
     in whole numbers, by growing `first` at that half. Over more than four years those numbers can
     pass 38 digits, and then the root decides.
     """
     scale = 10**REPORT_PLACES
-    steps = compound_rate(last, first, F.lit(years)) * scale
-    below = F.floor(steps)
-
-    def grown(amount: Column, factor: Column) -> Column:
-        units = (F.abs(amount) * _UNITS_PER_AMOUNT).cast(_WHOLE_NUMBER)
-        return reduce(F.try_multiply, [factor.cast(_WHOLE_NUMBER)] * years, units)
-
-    at_half = grown(first, 2 * (below.cast(_WHOLE_NUMBER) + scale) + 1)
-    past_half = steps - below - 0.5
-    is_close = F.abs(past_half) <= (F.abs(steps) + scale) * _ROOT_ERROR
-    exactly = F.when(is_close, F.signum(grown(last, F.lit(2 * scale)) - at_half))
-    goes_up = F.coalesce(exactly, F.signum(past_half)) >= F.when(below >= 0, 0).otherwise(1)
-    return (below + goes_up.cast("double")) / scale
+    steps = f"{rate} * {scale}"
+    below = f"floor({steps})"
+
+    def grown(amount: str, factor: str) -> str:
+        units = f"(abs({amount}) * {_UNITS_PER_AMOUNT})::{_WHOLE_NUMBER}"
+        return "try_multiply(" * years + units + f",\n({factor})::{_WHOLE_NUMBER})" * years
+
+    at_half = grown(first, f"2 * ({below}::{_WHOLE_NUMBER} + {scale}) + 1")
+    past_half = f"{steps} - {below} - 0.5"
+    return f"""({below} + double(coalesce(
+        CASE WHEN abs({past_half}) <= (abs({steps}) + {scale}) * {_ROOT_ERROR}
+        THEN signum({grown(last, str(2 * scale))} - {at_half}) END,
+        signum({past_half})
+    ) >= if({below} >= 0, 0, 1))) / {scale}"""
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:

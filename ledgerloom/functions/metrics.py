@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import compound_rate, ratio, rounded_compound_rate
-from ledgerloom.model import FiscalYears
+from ledgerloom.functions.arithmetic import ratio
+from ledgerloom.tag_map import STANDARD_TAG_MAP
 
 Divide = Callable[[Column | str, Column | str], Column]
 
@@ -48,6 +49,55 @@ LIQUIDITY = ["current_ratio"]
 LEVERAGE = ["debt_to_equity", "debt_to_assets"]
 CORE_RATIOS = [*PROFITABILITY, *LIQUIDITY, *LEVERAGE]
 
+# Formulas whose inputs a view or report supplies. Growth keeps the divisor's sign, so a recovery
+# from a loss is negative, and compound growth is null where no real root exists.
+_RULES = {
+    "growth": "try_divide(value - prior, prior)",
+    "compound_growth": (
+        "nanvl(pow(try_divide(double(last), first), try_divide(1, years)), NULL) - 1"
+    ),
+    "median": "(low + high) / 2",
+    "percentile": "smaller::decimal(19,0) / greatest(members - 1, 1)",
+}
+_NAME_BUT_NO_CALL = re.compile(r"\b\w+\b(?!\s*\()")
+
+
+@dataclass(frozen=True, eq=False)
+class Metrics:
+    """Each metric as a Spark SQL expression over `line_items` and other metrics."""
+
+    formulas: Mapping[str, str]
+    line_items: frozenset[str] = frozenset(STANDARD_TAG_MAP.names)
+
+    def changed(self, **formulas: str) -> Metrics:
+        """These metrics with some defined anew. All that are built on those follow."""
+        if unknown := formulas.keys() - self.formulas.keys():
+            raise ValueError(f"no such metric: {', '.join(sorted(unknown))}")
+        return replace(self, formulas={**self.formulas, **formulas})
+
+    def sql(self, name: str, **inputs: str) -> str:
+        """A metric's formula, with its `inputs` and the metrics that it names filled in."""
+
+        def filled(found: re.Match) -> str:
+            if found[0] in inputs:
+                return f"({inputs[found[0]]})"
+            return self.sql(found[0]) if found[0] in self.formulas else found[0]
+
+        return f"({_NAME_BUT_NO_CALL.sub(filled, self.formulas[name])})"
+
+    def items_in(self, sql: str) -> list[str]:
+        """The line items that an expression reads."""
+        return sorted(self.line_items.intersection(_NAME_BUT_NO_CALL.findall(sql)))
+
+
+STANDARD_METRICS = Metrics(
+    {
+        **{name: "{} - {}".format(*terms) for name, terms in DIFFERENCES.items()},
+        **{name: "try_divide({}, {})".format(*terms) for name, terms in RATIOS.items()},
+        **_RULES,
+    }
+)
+
 
 def ratio_inputs(names: Iterable[str]) -> list[str]:
     """The columns that the named ratios read."""
@@ -60,11 +110,7 @@ def ratios(names: Iterable[str], divide: Divide = ratio) -> list[Column]:
 
 
 def free_cash_flow() -> Column:
-    return operator.sub(*map(F.col, DIFFERENCES["free_cash_flow"]))
-
-
-def working_capital() -> Column:
-    return operator.sub(*map(F.col, DIFFERENCES["working_capital"]))
+    return F.expr(STANDARD_METRICS.sql("free_cash_flow"))
 
 
 def company_history() -> WindowSpec:
@@ -80,47 +126,3 @@ def item_history() -> WindowSpec:
 def in_year(offset: int, value: Column | str) -> Column:
     """The company's `value` exactly `offset` years away; null if it skipped that year."""
     return F.max(value).over(company_history().rangeBetween(offset, offset))
-
-
-def growth_rates(divide: Divide = ratio) -> list[Column]:
-    """Growth of revenue and net income on the company's previous row, across skipped years too.
-
-    The divisor keeps its sign, so a recovery from a loss shows as negative growth.
-    """
-
-    def growth(item: str) -> Column:
-        prior = F.lag(item).over(company_history())
-        return divide(F.col(item) - prior, prior)
-
-    return [
-        growth("total_revenue").alias("revenue_yoy_growth"),
-        growth("net_income").alias("net_income_yoy_growth"),
-    ]
-
-
-def _whole_history() -> WindowSpec:
-    return company_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def anchor_revenues(years: FiscalYears) -> dict[str, Column]:
-    """The company's `first_revenue` and `last_revenue`, of two fixed years, on each of its rows."""
-    first, last = (
-        F.max(F.when(F.col("fiscal_year") == year, F.col("total_revenue"))).over(_whole_history())
-        for year in (years.start, years.end)
-    )
-    return {"first_revenue": first, "last_revenue": last}
-
-
-def anchored_revenue_cagr(years: FiscalYears) -> Column:
-    """Compound growth between the `anchor_revenues`, rounded; -1 if revenue fell to zero."""
-    return rounded_compound_rate(
-        F.col("last_revenue"), F.col("first_revenue"), years.end - years.start
-    )
-
-
-def observed_revenue_cagr() -> Column:
-    """Compound revenue growth between a company's first and last row; null if either is zero."""
-    history = _whole_history()
-    first, last = F.first("total_revenue").over(history), F.last("total_revenue").over(history)
-    years = F.last("fiscal_year").over(history) - F.first("fiscal_year").over(history)
-    return F.when(last != 0, compound_rate(last, first, years))

@@ -2,90 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.functions.arithmetic import round_fraction, rounded_ratio
-from ledgerloom.functions.metrics import MARGINS
+from ledgerloom.functions.arithmetic import rounded
+from ledgerloom.functions.metrics import MARGINS, STANDARD_METRICS, Metrics
 from ledgerloom.model import PEER_GROUP
-from ledgerloom.operators.order_statistics import covers, group_median, standings
-from ledgerloom.operators.reshape import gather, spread
-from ledgerloom.operators.skew import LANE, every_lane, with_lane
+from ledgerloom.operators.order_statistics import Ordering
 
 REPORT_HEAD = ["ticker", "company_name", "subsector", "fiscal_year"]
 
+# Both margins are put in order at once, as rows with a `metric` and its `margin`.
+_ORDER = Ordering([*PEER_GROUP, "metric"], "margin", spread_by=["ticker"])
+_MIDDLE = {"low": "(value_count - 1) div 2", "high": "value_count div 2"}
 
-def subsector_medians(margins: DataFrame) -> DataFrame:
+
+def select_list(columns: dict[str, str]) -> str:
+    return ",\n".join(f"{value} AS {name}" for name, value in columns.items())
+
+
+def medians_query(margins: str, metrics: Metrics) -> str:
     """Each peer group's exact median margins, and its size with null margins counted."""
-    values = margins.select(*PEER_GROUP, gather(MARGINS, "metric", "margin"))
-    return (
-        group_median(values, [*PEER_GROUP, "metric"], "margin", "median")
-        .groupBy(*PEER_GROUP)
-        .agg(*spread(MARGINS, "metric", "median"), F.max("row_count"))
-        .toDF(*PEER_GROUP, *[f"median_{name}" for name in MARGINS], "subsector_company_count")
-    )
+    medians = {f"median_{name}": f"double(median_{name})" for name in MARGINS}
+    return f"""
+        {_with_medians(margins, metrics)}
+        SELECT subsector, fiscal_year, {select_list(medians)}, subsector_company_count
+        FROM medians"""
 
 
-def compare_with_peers(margins: DataFrame) -> DataFrame:
+def comparison_query(margins: str, metrics: Metrics, *more_columns: str) -> str:
     """Each company-year's margins, its group's medians and its gross margin percentile, rounded.
 
     The margins must be decimals, so that halves and ties are exact. A company without a gross
     margin gets no percentile, but still counts in its peers' divisor. A company alone in its group
-    is its own median, which `peer_comparison_available` flags.
+    is its own median.
     """
-    members = with_lane(margins, "ticker")
-    lane = Window.partitionBy(*PEER_GROUP, LANE).orderBy("gross_margin")
-    whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_margin = lane.rangeBetween(Window.currentRow, Window.currentRow)
-
-    def median(metric: str) -> Column:
-        low, high = (
-            F.max(F.when(F.col("metric") == metric, F.col(end))) for end in ("low", "high")
+    standing = {"smaller": _ORDER.smaller(), "members": "subsector_company_count"}
+    fractions = {
+        "gross_margin": "margin",
+        "subsector_median_gross_margin": "median_gross_margin",
+        "gross_margin_variance_vs_subsector": "margin - median_gross_margin",
+        "gross_margin_percentile_in_subsector": metrics.sql("percentile", **standing),
+        "net_margin": "net_margin",
+        "subsector_median_net_margin": "median_net_margin",
+    }
+    shown = select_list({name: rounded(value) for name, value in fractions.items()})
+    return f"""
+        {_with_medians(margins, metrics, "company_name", "net_margin")}, informed AS (
+            SELECT * FROM pieces JOIN medians USING (subsector, fiscal_year)
+            WHERE metric = 'gross_margin'
         )
-        return (low.over(whole_lane) + high.over(whole_lane)) / 2
-
-    informed = members.unionByName(_peer_notes(members), allowMissingColumns=True).withColumns(
-        {
-            "smaller": F.max("smaller").over(same_margin).cast("decimal(19,0)"),
-            "size": F.max("row_count").over(whole_lane),
-            **{f"median_{name}": median(name) for name in MARGINS},
-        }
-    )
-    size, gap = F.col("size"), F.col("gross_margin") - F.col("median_gross_margin")
-    percentile = rounded_ratio("smaller", F.greatest(size - 1, F.lit(1)))
-    return informed.where(F.isnull("metric")).select(
-        *REPORT_HEAD,
-        round_fraction("gross_margin").alias("gross_margin"),
-        round_fraction("median_gross_margin").alias("subsector_median_gross_margin"),
-        round_fraction(gap).alias("gross_margin_variance_vs_subsector"),
-        percentile.alias("gross_margin_percentile_in_subsector"),
-        round_fraction("net_margin").alias("net_margin"),
-        round_fraction("median_net_margin").alias("subsector_median_net_margin"),
-        size.alias("subsector_company_count"),
-        (size > 1).alias("peer_comparison_available"),
-    )
-
-
-def _peer_notes(members: DataFrame) -> DataFrame:
-    """What each lane of a peer group needs to know, from one ordering of the margins.
-
-    The rank of a gross margin goes to the lanes that hold it. The `low` and `high` middle values go
-    to every lane, and so does the first value, which tells the size of a group without any margin.
-    """
-    values = members.select(*PEER_GROUP, LANE, gather(MARGINS, "metric", "margin"))
-    margin, smaller, middle = F.col("margin"), F.col("smaller"), (F.col("value_count") - 1) / 2
-    is_low, is_high = (covers(smaller, F.col("equal"), to(middle)) for to in (F.floor, F.ceil))
-    is_rank = (F.col("metric") == "gross_margin") & margin.isNotNull()
-    lanes = F.when(
-        (is_low | is_high | (smaller == 0)) & F.col("in_first_lane"), every_lane(members)
-    ).when(is_rank, F.array(LANE))
-    return standings(values, [*PEER_GROUP, "metric"], "margin").select(
-        *PEER_GROUP,
-        "metric",
-        "row_count",
-        F.when(is_rank, margin).alias("gross_margin"),
-        F.when(is_rank, smaller).alias("smaller"),
-        F.when(is_low, margin).alias("low"),
-        F.when(is_high, margin).alias("high"),
-        F.explode(lanes).alias(LANE),
-    )
+        SELECT {", ".join([*REPORT_HEAD, shown, *more_columns])}
+        FROM {_ORDER.rows_with("informed")}"""
+
+
+def subsector_medians(margins: DataFrame) -> DataFrame:
+    """`medians_query` over a DataFrame with `ticker`, the peer group and both margins."""
+    return margins.sparkSession.sql(medians_query("{margins}", STANDARD_METRICS), margins=margins)
+
+
+def _with_medians(margins: str, metrics: Metrics, *carried: str) -> str:
+    labelled = ", ".join(f"'{name}', {name}" for name in MARGINS)
+    median = metrics.sql("median", low="low", high="high")
+    medians = {f"median_{n}": f"max({median}) FILTER (WHERE metric = '{n}')" for n in MARGINS}
+    return f"""
+        WITH observations AS (
+            SELECT {", ".join(["ticker", *PEER_GROUP, *carried])},
+                stack({len(MARGINS)}, {labelled}) AS (metric, margin)
+            FROM {margins}
+        ), {_ORDER.subqueries("observations")}, medians AS (
+            SELECT subsector, fiscal_year, max(row_count) AS subsector_company_count,
+                {select_list(medians)}
+            FROM ({_ORDER.values_at(_MIDDLE)}
+            )
+            GROUP BY ALL
+        )"""

@@ -1,6 +1,6 @@
-"""The semantic layer: four stacked views that give SQL users one definition of each metric.
+"""The semantic layer: four views that give SQL users one definition of each metric.
 
-Publishing a view publishes those below it and replaces earlier ones. Views compute nothing until
+Publishing a view publishes those before it and replaces earlier ones. Views compute nothing until
 they are queried. They last as long as the session; `warehouse.lasting_names` keeps them for others.
 """
 
@@ -9,85 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import metrics
-from ledgerloom.functions.arithmetic import comparable_ratio, decimal_ratio
+from ledgerloom.functions.metrics import STANDARD_METRICS, Metrics
 from ledgerloom.model import PEER_GROUP
-from ledgerloom.operators.barrier import with_columns_once
-from ledgerloom.operators.reshape import every_company_year
 from ledgerloom.operators.skew import join_group_values
-from ledgerloom.reports.margins import REPORT_HEAD, compare_with_peers, subsector_medians
+from ledgerloom.reports.margins import REPORT_HEAD
+from ledgerloom.reports.statements import VIEWS, Statements
 from ledgerloom.sources.tables import InputTables
 
-FINANCIALS_VIEW = "semantic_company_year_financials"
-METRICS_VIEW = "semantic_company_year_metrics"
-MEDIANS_VIEW = "semantic_subsector_medians"
-PEER_COMPARISON_VIEW = "semantic_peer_comparison"
-
-MAIN_ITEMS = [
-    "total_revenue",
-    "net_income",
-    "gross_profit",
-    "cost_of_revenue",
-    "operating_income",
-    "research_and_development_expense",
-    "sga_expense",
-    "operating_cash_flow",
-    "capital_expenditures",
-]
-
-
-def company_year_metrics(financials: DataFrame, companies: DataFrame) -> DataFrame:
-    """The known companies' financials with their unrounded margins, cash measures and growth."""
-    return (
-        financials.join(companies, "ticker")
-        .select("*", *metrics.ratios(metrics.MARGINS, comparable_ratio))
-        .withColumn("free_cash_flow", metrics.free_cash_flow())
-        .select(
-            "*",
-            *metrics.ratios(["fcf_margin", "cash_flow_quality_ratio"]),
-            *metrics.growth_rates(),
-            metrics.observed_revenue_cagr().alias("revenue_cagr_5yr"),
-        )
-    )
-
-
-def _publish(view: DataFrame, name: str) -> DataFrame:
-    view.createOrReplaceTempView(name)
-    return view.sparkSession.table(name)
-
-
-def publish_financials(facts: DataFrame) -> DataFrame:
-    """Unlike the reports, this view has a row for every company-year with any fact at all."""
-    return _publish(every_company_year(facts, MAIN_ITEMS), FINANCIALS_VIEW)
-
-
-def publish_metrics(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    return _publish(company_year_metrics(publish_financials(facts), companies), METRICS_VIEW)
-
-
-def _margins(metrics_view: DataFrame, divide: metrics.Divide) -> DataFrame:
-    """The margins in a form that lets the ranks, the medians and the rows share one scan.
-
-    Spark reuses a shuffle only between identical plans. Computing both margins at once keeps each
-    reader from pruning the other's, and the filter is one that their joins would add unevenly.
-    """
-    keyed = metrics_view.where("subsector IS NOT NULL AND fiscal_year IS NOT NULL")
-    both = with_columns_once(
-        keyed, {name: divide(*metrics.RATIOS[name]) for name in metrics.MARGINS}
-    )
-    return both.select(*REPORT_HEAD, *metrics.MARGINS)
-
-
-def publish_medians(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    margins = _margins(publish_metrics(facts, companies), comparable_ratio)
-    return _publish(subsector_medians(margins), MEDIANS_VIEW)
+SESSION_VIEWS = [f"semantic_{name}" for name in VIEWS]
+FINANCIALS_VIEW, METRICS_VIEW, MEDIANS_VIEW, PEER_COMPARISON_VIEW = SESSION_VIEWS
 
 
-def publish_semantic_layer(facts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Publish all four views and return the top one, the peer comparison."""
-    publish_medians(facts, companies)
-    margins = _margins(facts.sparkSession.table(METRICS_VIEW), decimal_ratio)
-    return _publish(compare_with_peers(margins), PEER_COMPARISON_VIEW)
+def publish_semantic_layer(
+    facts: DataFrame,
+    companies: DataFrame | None,
+    up_to: str = PEER_COMPARISON_VIEW,
+    metrics: Metrics = STANDARD_METRICS,
+) -> DataFrame:
+    """Publish the views `up_to` one of them, and return that one. The first needs no companies."""
+    for name, view in zip(VIEWS, SESSION_VIEWS[: SESSION_VIEWS.index(up_to) + 1]):
+        Statements(metrics=metrics).run(name, facts, companies).createOrReplaceTempView(view)
+    return facts.sparkSession.table(up_to)
 
 
 def company_screen(spark: SparkSession) -> DataFrame:
@@ -102,19 +44,19 @@ def company_screen(spark: SparkSession) -> DataFrame:
 
 def run_company_year_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and query the view of the nine main items per company and year."""
-    return publish_financials(InputTables(spark, data_dir).facts)
+    return publish_semantic_layer(InputTables(spark, data_dir).facts, None, FINANCIALS_VIEW)
 
 
 def run_company_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and query the view of canonical metrics per company and year."""
     tables = InputTables(spark, data_dir)
-    return publish_metrics(tables.facts, tables.companies)
+    return publish_semantic_layer(tables.facts, tables.companies, METRICS_VIEW)
 
 
 def run_subsector_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and query the view of median margins per subsector and year."""
     tables = InputTables(spark, data_dir)
-    return publish_medians(tables.facts, tables.companies)
+    return publish_semantic_layer(tables.facts, tables.companies, MEDIANS_VIEW)
 
 
 def run_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +68,5 @@ def run_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_company_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for growing, cash-generating companies whose gross margin beats their peers'."""
     tables = InputTables(spark, data_dir)
-    publish_medians(tables.facts, tables.companies)
+    publish_semantic_layer(tables.facts, tables.companies, MEDIANS_VIEW)
     return company_screen(spark)

@@ -13,10 +13,11 @@ from ledgerloom.functions.arithmetic import (
     comparable_ratio,
     percentage,
     ratio,
+    rounded,
     rounded_compound_rate,
-    rounded_ratio,
 )
 from ledgerloom.functions.dates import valid_date
+from ledgerloom.functions.metrics import STANDARD_METRICS
 from ledgerloom.model import MONEY, FiscalYears
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.tag_map import MAX_LINE_ITEMS, LineItem, TagMap
@@ -27,6 +28,11 @@ def evaluate(spark, column, rows, schema):
     return [row[0] for row in literal_table(spark, rows, schema).select(column).collect()]
 
 
+def rounded_ratio(numerator, divisor):
+    margin = STANDARD_METRICS.sql("gross_margin", gross_profit=numerator, total_revenue=divisor)
+    return F.expr(rounded(margin))
+
+
 def divide(spark, how, pairs):
     amounts = [tuple(map(money, pair)) for pair in pairs]
     return evaluate(spark, how("a", "b"), amounts, f"a {MONEY}, b {MONEY}")
@@ -65,7 +71,8 @@ def test_ratio_has_no_negative_zero(spark):
 
 def test_compound_rates_are_rounded_exactly_around_halves(spark):
     def rate(last, first):
-        return rounded_compound_rate(F.col(last), F.col(first), years=4)
+        root = STANDARD_METRICS.sql("compound_growth", first=first, last=last, years="4")
+        return F.expr(rounded_compound_rate(root, first, last, years=4))
 
     # Yearly factors of 4001 / 4000 and 3999 / 4000 are rates of exactly 0.00025 and -0.00025.
     lasts = [Decimal(top**4) + Decimal(off) / 10_000 for top in (4001, 3999) for off in (-1, 0, 1)]

@@ -109,7 +109,7 @@ def test_the_report_anchors_compound_growth_and_the_view_does_not(spark):
         return dict(rows_of(result.select("ticker", "revenue_cagr_5yr").dropna()))
 
     assert rates(trend_analysis(*tables)) == {"steady": 0.1, "gone": -1}
-    observed = rates(semantic.publish_metrics(*tables))
+    observed = rates(semantic.publish_semantic_layer(*tables, semantic.METRICS_VIEW))
     assert observed == pytest.approx({"steady": 0.1, "short": 0.1, "flipped at once": -2})
 
 
