@@ -12,8 +12,8 @@ from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FiscalYears
 from ledgerloom.operators.narrowing import without_ids
 from ledgerloom.sources.outputs import quarantine, read_quarantine, write_summary, write_table
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder
 
@@ -21,9 +21,9 @@ _DOCUMENT_SCHEMA = f"ticker string, {SCHEMAS['raw_documents']}"
 _CORRUPT_DOCUMENTS = "corrupt_documents"
 
 
-def raw_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def raw_table(spark: SparkSession, output_dir: str) -> ParquetTable:
     """Each company's current document, unchanged, if it is sound."""
-    return StoredTable(spark, f"{output_dir}/raw_documents", _DOCUMENT_SCHEMA, ["ticker"])
+    return ParquetTable(spark, f"{output_dir}/raw_documents", _DOCUMENT_SCHEMA, ["ticker"])
 
 
 def landed_documents(spark: SparkSession, output_dir: str) -> DataFrame:

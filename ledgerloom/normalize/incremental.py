@@ -13,22 +13,33 @@ from ledgerloom.model import FACT_KEY
 from ledgerloom.normalize.resolution import AnnualScope
 from ledgerloom.normalize.statements import NORMALIZED_SCHEMA, normalize_documents, statement_facts
 from ledgerloom.operators.narrowing import with_ids
-from ledgerloom.sources.stored_table import StoredTable
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import materialize, new_folder
 
 
-def normalized_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def normalized_table(spark: SparkSession, output_dir: str) -> ParquetTable:
     """One row per company: its facts together with the landing that they came from.
 
     A corrupt document keeps its row, without facts, so that an older one cannot take its place.
     """
-    return StoredTable(spark, f"{output_dir}/normalized", NORMALIZED_SCHEMA, ["ticker"])
+    path = f"{output_dir}/normalized"
+    return ParquetTable(spark, path, NORMALIZED_SCHEMA, ["ticker"], by_filer=True)
+
+
+def newer_landings(table: ParquetTable, landings: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies' current landings that are newer than the stored ones. No payload is read."""
+    stored = table.read_for_update().select("ticker", F.struct(*LANDING_ORDER).alias("stored"))
+    return (
+        current_landings(landings, companies)
+        .join(stored, "ticker", "left")
+        .where(F.isnull("stored") | (F.struct(*LANDING_ORDER) > F.col("stored")))
+    )
 
 
 def normalize_changes(
-    table: StoredTable,
+    table: ParquetTable,
     landings: DataFrame,
     companies: DataFrame,
     tag_map: TagMap,
@@ -36,17 +47,11 @@ def normalize_changes(
 ) -> DataFrame:
     """Replace the facts of the companies with a landing newer than the stored one.
 
-    Returns the rows written. Which landings are new is decided without reading any payload. A
-    changed tag map or scope needs a full run instead.
+    Returns the rows written. A changed tag map or scope needs a full run instead.
     """
-    stored = table.read().select("ticker", F.struct(*LANDING_ORDER).alias("stored"))
-    newer = (
-        current_landings(landings, companies)
-        .join(stored, "ticker", "left")
-        .where(F.isnull("stored") | (F.struct(*LANDING_ORDER) > F.col("stored")))
-    )
+    newer = newer_landings(table, landings, companies)
     documents = with_ticker(with_ids(landings, newer.select("landing_id")))
-    return table.upsert(normalize_documents(documents, tag_map, scope))
+    return table.merge(normalize_documents(documents, tag_map, scope))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def run_incremental_normalization(
     table = normalized_table(spark, output_dir)
     earlier = tables.landings.where(F.col("landed_at") < since)
     normalize_changes(table, earlier, companies, tables.tag_map)
-    before = table.read()
+    newer = newer_landings(table, tables.landings, companies)
+    replaced = materialize(table.read().join(newer, "ticker", "left_semi"))
     changed = normalize_changes(table, tables.landings, companies, tables.tag_map)
-    replaced = before.join(changed, "ticker", "left_semi")
     return fact_changes(statement_facts(replaced), statement_facts(changed))

@@ -29,6 +29,7 @@ from ledgerloom.sources.files import Files
 from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_companies, admit_facts
+from ledgerloom.warehouse.lasting_names import LastingNames
 from ledgerloom.warehouse.load import load_warehouse
 from ledgerloom.workspace import new_folder, side_by_side
 
@@ -60,7 +61,7 @@ class FilingsToReports:
         """Run the stages up to `stop_after` and return the names of those that ran.
 
         With `resume`, stages that finished for the same inputs and years are skipped, except that
-        the views are published again because they last only as long as a session.
+        the names are published again, because without a metastore they end with the application.
         """
         finished = self._finished() if resume else []
         wanted = STAGES[: STAGES.index(stop_after) + 1]
@@ -104,6 +105,7 @@ class FilingsToReports:
         load_warehouse(self.warehouse, companies, tag_map, facts)
 
     def _publish(self) -> None:
+        LastingNames(self._spark, self._output_dir, years=self._years).publish(self.warehouse)
         publish_semantic_layer(self.warehouse.facts.read(), self.warehouse.companies.read())
 
     def _report(self) -> None:
@@ -122,13 +124,8 @@ class FilingsToReports:
 
     def _finished(self) -> list[str]:
         """The finished stages. A record that is torn, or is for other settings, counts for none."""
-        if not self._files.exists(self._progress_path):
-            return []
-        try:
-            progress = json.loads(self._files.read_text(self._progress_path))
-        except json.JSONDecodeError:
-            return []
-        return progress["finished"] if progress["settings"] == self._settings else []
+        progress = self._files.read_json(self._progress_path)
+        return progress["finished"] if progress and progress["settings"] == self._settings else []
 
     def _record(self, finished: list[str]) -> None:
         progress = {"settings": self._settings, "finished": finished}

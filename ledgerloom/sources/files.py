@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,17 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def delete(self, folder: str) -> None:
+        """Remove a scratch folder that the caller has just made."""
+        self._system.delete(self._path(folder), True)
+
+    def read_json(self, path: str) -> object:
+        """The value in a small file; None if there is no file, or a stop has left it torn."""
+        try:
+            return json.loads(self.read_text(path)) if self.exists(path) else None
+        except json.JSONDecodeError:
+            return None
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, output_dir: str, name: str, read_in: SparkSession | None = None
+) -> DataFrame:
     """Write `rows` as the Parquet table `name`, replacing the last run's, and read them back."""
     path = f"{output_dir}/{name}"
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def count_written(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Have `write` store `rows`, and count them on their way instead of in another pass."""
+    observation = Observation()
+    write(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return observation.get["rows"]
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -2,45 +2,49 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.parquet_table import ParquetTable, finish_switch, replace_folder
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable, shared_mark
 from ledgerloom.tag_map import LINE_ITEM_SCHEMA
 from ledgerloom.workspace import side_by_side
 
 
 class Warehouse:
-    """The three tables under `<output_dir>/warehouse`."""
+    """Three plain Parquet tables under `<output_dir>/warehouse`."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
-        self._root = root = f"{output_dir}/warehouse"
-        self.companies = StoredTable(
-            spark, f"{root}/dim_company", SCHEMAS["dim_company"], ["ticker"]
-        )
-        self.line_items = StoredTable(
-            spark, f"{root}/dim_line_item", LINE_ITEM_SCHEMA, ["line_item"]
-        )
-        self.facts = StoredTable(
-            spark, f"{root}/fact_financials", SCHEMAS["fact_financials"], FACT_KEY, "fiscal_year"
-        )
+        self._root, self._files = f"{output_dir}/warehouse", Files(spark, output_dir)
+        layouts = {
+            "dim_company": (SCHEMAS["dim_company"], ["ticker"]),
+            "dim_line_item": (LINE_ITEM_SCHEMA, ["line_item"]),
+            "fact_financials": (SCHEMAS["fact_financials"], FACT_KEY, "fiscal_year"),
+        }
+        self.tables = {
+            name: ParquetTable(spark, f"{self._root}/{name}", *layout)
+            for name, layout in layouts.items()
+        }
+        self.companies, self.line_items, self.facts = self.tables.values()
+        if not self._files.exists(self._root):
+            finish_switch(self._files, self._root)
 
     def replace(self, companies: DataFrame, line_items: DataFrame, facts: DataFrame) -> None:
         """Replace all three tables in one step. A stop before it leaves all three as they were."""
-        mark = uuid.uuid4().hex
-        side_by_side(
-            self.spark,
-            lambda: self.companies.replace(companies, mark),
-            lambda: self.line_items.replace(line_items, mark),
-            lambda: self.facts.replace(facts, mark),
-        )
-        Files(self.spark, self._root).write_text(shared_mark(self._root, mark), "")
+
+        def write(folder: str) -> None:
+            steps = (
+                partial(table.write_copy, rows, f"{folder}/{name}")
+                for (name, table), rows in zip(self.tables.items(), (companies, line_items, facts))
+            )
+            side_by_side(self.spark, *steps)
+
+        replace_folder(self._files, self._root, write)
 
     def described_facts(self) -> DataFrame:
         """Every fact with the details of its company and its line item."""

@@ -7,9 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.model import FACT_KEY
 from ledgerloom.sources.csv_files import LOSSLESS_CSV
 from ledgerloom.sources.document_files import read_company_files
 from ledgerloom.sources.files import Files
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.star import Warehouse
 from ledgerloom.tag_map import STANDARD_TAG_MAP, TagMap
@@ -65,10 +67,21 @@ class InputTables:
     def facts(self) -> DataFrame:
         return self._warehouse.facts.read() if self._warehouse else self.read("fact_financials")
 
+    @property
+    def reported_tables(self) -> dict[str, ParquetTable]:
+        """Where the companies and the facts lie, so that a catalog can name them."""
+        if self._warehouse:
+            return self._warehouse.tables
+        return {
+            name: ParquetTable(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name], key)
+            for name, key in {"dim_company": ["ticker"], "fact_financials": FACT_KEY}.items()
+        }
+
     @cached_property
     def _warehouse(self) -> Warehouse | None:
         """The tables that a load left in the folder, so that its output can be the next input."""
-        is_load_output = self._has("warehouse") and not self._has("fact_financials.parquet")
+        was_loaded = self._has("warehouse") or self._has("warehouse.work/next")
+        is_load_output = was_loaded and not self._has("fact_financials.parquet")
         return Warehouse(self.spark, self.folder) if is_load_output else None
 
     def _has(self, name: str) -> bool:

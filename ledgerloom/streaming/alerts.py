@@ -13,38 +13,31 @@ from ledgerloom.model import FIGURE, MONEY
 from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.operators.narrowing import with_keys
 from ledgerloom.operators.skew import with_previous
-from ledgerloom.sources.files import Files
-from ledgerloom.sources.stored_table import StoredTable
+from ledgerloom.sources.parquet_table import ParquetTable, filer_group
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
 from ledgerloom.workspace import cached, new_folder
 
-FILER_GROUPS_SETTING = "spark.ledgerloom.stream.filerGroups"
-DEFAULT_FILER_GROUPS = 8
-
 _SIGHTING = ["point_id", *FIGURE, "val", "received_at"]
 _FIGURE_SCHEMA = (
     f"point_id bigint, ticker string, tag string, start_date date, end_date date, val {MONEY}"
 )
 
 
-def restatement_alerts(spark: SparkSession, output_dir: str) -> StoredTable:
+def restatement_alerts(spark: SparkSession, output_dir: str) -> ParquetTable:
     schema = f"{_FIGURE_SCHEMA}, previous_point_id bigint, previous_val {MONEY}"
-    return StoredTable(spark, f"{output_dir}/restatement_alerts", schema, ["point_id"])
+    path = f"{output_dir}/restatement_alerts"
+    return ParquetTable(spark, path, schema, ["point_id"], year="end_date", by_filer=True)
 
 
 def _sightings(spark: SparkSession, output_dir: str) -> ShelvedLog:
     """Every datapoint received, shelved by the year of its period and by a group of filers.
 
     A filing is one filer's and about recent periods, so it touches few shelves, and old ones come
-    to rest. The number of groups is taken from the session once and then stays with the table.
+    to rest.
     """
-    files, layout = Files(spark, output_dir), f"{output_dir}/sightings/_filer_groups"
-    if not files.names_in(layout):
-        chosen = int(spark.conf.get(FILER_GROUPS_SETTING, str(DEFAULT_FILER_GROUPS)))
-        files.make_folder(f"{layout}/{chosen}")
-    group = F.pmod(F.xxhash64("ticker"), F.lit(int(files.names_in(layout)[0])))
+    group = filer_group(spark, f"{output_dir}/sightings")
     schema = f"{_FIGURE_SCHEMA}, received_at timestamp_ntz, figure bigint"
     shelf = F.concat_ws("_", F.year("end_date"), group)
     return ShelvedLog(spark, f"{output_dir}/sightings", schema, shelf)
@@ -68,7 +61,7 @@ def maintain_restatement_alerts(feed: DataFrame, output_dir: str) -> DataStreamW
             # execution needs to split a hot figure. A collision only adds rows that change nothing.
             touched = arrived.select(*FIGURE).distinct().select(_figure_hash())
             affected = with_keys(history.read(shelves), touched)
-            alerts.upsert(_alert_changes(affected, batch_id), remove_if="withdrawn")
+            alerts.merge(_alert_changes(affected, batch_id), remove_if="withdrawn")
 
     sightings = figure_datapoints(feed).select(*_SIGHTING, _figure_hash())
     return for_each_batch(sightings, store, output_dir)

@@ -16,8 +16,8 @@ from ledgerloom.functions.metrics import ratios
 from ledgerloom.model import FACT_KEY, MONEY
 from ledgerloom.normalize.amounts import dollar_amounts
 from ledgerloom.normalize.resolution import annual_winners, mapped_datapoints, value_and_tag
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import for_each_batch
@@ -32,20 +32,22 @@ _MARGIN_SCHEMA = (
 )
 
 
-def annual_values(spark: SparkSession, output_dir: str) -> StoredTable:
+def annual_values(spark: SparkSession, output_dir: str) -> ParquetTable:
     schema = f"{SCHEMAS['fact_financials']}, point_id bigint"
-    return StoredTable(spark, f"{output_dir}/annual_values", schema, FACT_KEY)
+    path = f"{output_dir}/annual_values"
+    return ParquetTable(spark, path, schema, FACT_KEY, year="fiscal_year", by_filer=True)
 
 
 def maintain_annual_values(feed: DataFrame, tag_map: TagMap, output_dir: str) -> DataStreamWriter:
     """Keep each line item's winning annual datapoint, by the same rules as a batch run."""
     table = annual_values(feed.sparkSession, output_dir)
     winners = annual_winners(feed, tag_map, [*value_and_tag(), "point_id"])
-    return for_each_batch(winners, lambda batch, _: table.upsert(batch), output_dir)
+    return for_each_batch(winners, lambda batch, _: table.merge(batch), output_dir)
 
 
-def filing_margins(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/filing_margins", _MARGIN_SCHEMA, _FILED_PERIOD)
+def filing_margins(spark: SparkSession, output_dir: str) -> ParquetTable:
+    path = f"{output_dir}/filing_margins"
+    return ParquetTable(spark, path, _MARGIN_SCHEMA, _FILED_PERIOD, year="end_date", by_filer=True)
 
 
 def maintain_filing_margins(feed: DataFrame, tag_map: TagMap, output_dir: str) -> DataStreamWriter:
@@ -65,7 +67,7 @@ def maintain_filing_margins(feed: DataFrame, tag_map: TagMap, output_dir: str) -
         .dropna(subset=_MARGIN_ITEMS)
         .select("*", *ratios(["net_margin"]))
     )
-    return for_each_batch(margins, lambda batch, _: table.upsert(batch), output_dir)
+    return for_each_batch(margins, lambda batch, _: table.merge(batch), output_dir)
 
 
 def run_stream_resolve_annual(

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.dates import valid_date, with_dates
 from ledgerloom.functions.id_sets import bit_of, word_of
 from ledgerloom.operators.selection import top_per_group
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
@@ -106,8 +106,9 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     return for_each_batch(feed.withColumn("received_date", _received_date()), store, output_dir)
 
 
-def weekly_activity(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/weekly_activity", _ACTIVITY_SCHEMA, _WEEK_AND_FORM)
+def weekly_activity(spark: SparkSession, output_dir: str) -> ParquetTable:
+    path = f"{output_dir}/weekly_activity"
+    return ParquetTable(spark, path, _ACTIVITY_SCHEMA, _WEEK_AND_FORM, year="week_start")
 
 
 def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -133,7 +134,7 @@ def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
             F.count_distinct("ticker").alias("companies"),
             F.sum(F.bit_count("late")).alias("late_count"),
         )
-        activity.upsert(counts)
+        activity.merge(counts)
 
     is_late = F.datediff(_received_date(), valid_date("filed")) > LATE_AFTER_DAYS
     arrivals = feed.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +14,8 @@ from ledgerloom.operators.narrowing import with_keys
 from ledgerloom.operators.reshape import every_company_year
 from ledgerloom.operators.selection import last_per_group
 from ledgerloom.reports.margins import subsector_medians
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import BatchLog, for_each_batch
@@ -22,6 +24,7 @@ from ledgerloom.warehouse.admission import as_facts, check_statement_rows
 from ledgerloom.warehouse.constraints import blanks_as_null
 from ledgerloom.workspace import cached, new_folder
 
+_MEMBER = [*PEER_GROUP, "ticker"]
 _MARGINS_SCHEMA = (
     "subsector string, fiscal_year int, ticker string, gross_margin double, net_margin double"
 )
@@ -41,11 +44,10 @@ class ContinuousLoad:
 
     def __init__(self, companies: DataFrame, tag_map: TagMap, output_dir: str) -> None:
         spark, fact_schema = companies.sparkSession, f"{SCHEMAS['fact_financials']}, row_id bigint"
-        self.facts = StoredTable(spark, f"{output_dir}/facts", fact_schema, FACT_KEY, "fiscal_year")
-        self.margins = StoredTable(
-            spark, f"{output_dir}/margins", _MARGINS_SCHEMA, [*PEER_GROUP, "ticker"], "fiscal_year"
-        )
-        self.medians = StoredTable(spark, f"{output_dir}/medians", _MEDIANS_SCHEMA, PEER_GROUP)
+        yearly = partial(ParquetTable, spark, year="fiscal_year")
+        self.facts = yearly(f"{output_dir}/facts", fact_schema, FACT_KEY, by_filer=True)
+        self.margins = yearly(f"{output_dir}/margins", _MARGINS_SCHEMA, _MEMBER, by_filer=True)
+        self.medians = yearly(f"{output_dir}/medians", _MEDIANS_SCHEMA, PEER_GROUP)
         self.rejected = BatchLog(
             spark, f"{output_dir}/quarantine/rows", f"{SCHEMAS['statement_rows']}, reason string"
         )
@@ -56,8 +58,8 @@ class ContinuousLoad:
     def start_from(self, facts: DataFrame) -> None:
         """Give the tables their first contents, unless an earlier run already did."""
         unloaded = facts.withColumn("row_id", F.lit(None).cast("bigint"))
-        self.facts.start_from(self.facts.in_key_order(unloaded))
-        self.margins.start_from(self.margins.in_key_order(self._margins_of(self.facts.read())))
+        self.facts.start_from(unloaded)
+        self.margins.start_from(self._margins_of(self.facts.read()))
         self.medians.start_from(subsector_medians(self.margins.read()))
 
     def writer(self, statement_rows: DataFrame) -> DataStreamWriter:
@@ -70,11 +72,11 @@ class ContinuousLoad:
             touched = sound.select(*COMPANY_YEAR).distinct()
             # Well-formed years lie in 2000..2100, which bounds this list.
             in_years = F.col("fiscal_year").isin(sound.agg(F.collect_set("fiscal_year")).first()[0])
-            self._upsert_facts(sound, with_keys(self.facts.read().where(in_years), touched))
-            facts = with_keys(self.facts.read().where(in_years), touched)
-            groups = self.margins.upsert(self._margins_of(facts)).select(*PEER_GROUP).distinct()
-        with cached(with_keys(self.margins.read().where(in_years), groups)) as members:
-            self.medians.upsert(subsector_medians(members))
+            self._upsert_facts(sound, with_keys(self.facts.read_for_update(near=sound), touched))
+            facts = with_keys(self.facts.read_for_update(near=sound), touched)
+            groups = self.margins.merge(self._margins_of(facts)).select(*PEER_GROUP).distinct()
+        members = with_keys(self.margins.read().where(in_years), groups)
+        self.medians.merge(subsector_medians(members))
 
     def _upsert_facts(self, sound: DataFrame, stored: DataFrame) -> None:
         latest = last_per_group(sound, FACT_KEY, ["row_id"], ["value", "source_tag", "row_id"])
@@ -82,7 +84,7 @@ class ContinuousLoad:
             *FACT_KEY, F.col("row_id").alias("rival")
         )
         is_newer = F.isnull("rival") | (F.col("row_id") > F.col("rival"))
-        self.facts.upsert(latest.join(rivals, FACT_KEY, "left").where(is_newer))
+        self.facts.merge(latest.join(rivals, FACT_KEY, "left").where(is_newer))
 
     def _margins_of(self, facts: DataFrame) -> DataFrame:
         """The margins of `facts`, which must be whole company-years."""

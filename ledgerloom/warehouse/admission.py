@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY, MONEY
+from ledgerloom.sources.outputs import count_written
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.constraints import (
     Rule,
@@ -19,7 +20,7 @@ from ledgerloom.warehouse.constraints import (
     not_null,
     statement_row_rules,
 )
-from ledgerloom.workspace import materialize
+from ledgerloom.workspace import new_folder
 
 REPEATED_KEY = "key: repeated"
 
@@ -27,11 +28,14 @@ Keep = Literal["first", "last"]
 
 
 class Admission(NamedTuple):
-    """`accepted` rows are ready to store. `rejected` ones are as `offered`, plus a `reason`."""
+    """`accepted` rows are ready to store. `rejected` ones are as they came, plus a `reason`.
+
+    Where the rows were stored after their checks, `offered` is the number that this write saw.
+    """
 
-    offered: DataFrame
     accepted: DataFrame
     rejected: DataFrame
+    offered: int | None = None
 
 
 def admit_companies(roster: DataFrame) -> Admission:
@@ -39,7 +43,7 @@ def admit_companies(roster: DataFrame) -> Admission:
     checked = roster.withColumn("reason", first_broken([not_null("cik"), *company_rules()]))
     entries, rejected = _settle_repeats(checked, ["ticker"], "entry_id", "first")
     companies = entries.selectExpr("ticker", "name AS company_name", "subsector")
-    return Admission(roster, companies, rejected)
+    return Admission(companies, rejected)
 
 
 def admit_statement_rows(
@@ -59,7 +63,7 @@ def admit_known_facts(facts: DataFrame, companies: DataFrame, tag_map: TagMap) -
     """Accept the facts of known companies and line items, for facts that were loaded before."""
     checked = _with_reason(facts, [], companies, tag_map)
     is_known = F.isnull("reason")
-    return Admission(facts, checked.where(is_known).drop("reason"), checked.where(~is_known))
+    return Admission(checked.where(is_known).drop("reason"), checked.where(~is_known))
 
 
 def check_statement_rows(rows: DataFrame, companies: DataFrame, tag_map: TagMap) -> DataFrame:
@@ -87,9 +91,11 @@ def _with_reason(
 
 
 def _admit(checked: DataFrame, keep: Keep) -> Admission:
-    checked = materialize(checked)
-    accepted, rejected = _settle_repeats(checked, FACT_KEY, "row_id", keep)
-    return Admission(checked.drop("reason"), as_facts(accepted), rejected)
+    spark, path = checked.sparkSession, new_folder(checked.sparkSession, "checked")
+    offered = count_written(checked, lambda rows: rows.write.parquet(path))
+    stored = spark.read.schema(checked.schema).parquet(path)
+    accepted, rejected = _settle_repeats(stored, FACT_KEY, "row_id", keep)
+    return Admission(as_facts(accepted), rejected, offered)
 
 
 def _settle_repeats(
@@ -97,12 +103,11 @@ def _settle_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """Of the sound rows with one key, accept the first or the last and reject the others."""
     sound = checked.where(F.isnull("reason")).drop("reason")
-    pick = F.min_by if keep == "first" else F.max_by
-    kept = pick(F.struct(*sound.drop(*key).columns), identity).alias("kept")
-    keys = materialize(sound.groupBy(*key).agg(kept, F.count("*").alias("copies")))
-    accepted = keys.select(*key, "kept.*")
-    kept_id = F.col("kept")[identity].alias("kept_id")
-    contested = keys.where(F.col("copies") > 1).select(*key, kept_id)
+    pick_id, pick_row = (F.min, F.min_by) if keep == "first" else (F.max, F.max_by)
+    kept = pick_row(F.struct(*sound.drop(*key).columns), identity).alias("kept")
+    accepted = sound.groupBy(*key).agg(kept).select(*key, "kept.*")
+    kept_id = F.when(F.count("*") > 1, pick_id(identity)).alias("kept_id")
+    contested = sound.groupBy(*key).agg(kept_id).where(F.isnotnull("kept_id"))
     # A join of two plain tables, so adaptive execution splits the rows of a hot key.
     repeats = sound.join(contested, list(key)).where(F.col(identity) != F.col("kept_id"))
     rejected = checked.where(F.isnotnull("reason")).unionByName(

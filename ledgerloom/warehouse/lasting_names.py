@@ -1,26 +1,32 @@
 """Keep the star schema and its views in Spark's catalog, for sessions that know only SQL.
 
-The names last as long as the catalog does: with a metastore, beyond the application.
+The names last as long as the catalog does: with a metastore, beyond the application. A session that
+has read a table before a load sees the new rows after `REFRESH TABLE`.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.model import FACT_COLUMNS
-from ledgerloom.operators.skew import shuffle_partitions
-from ledgerloom.reports.view_statements import view_statements
+from ledgerloom.functions.metrics import STANDARD_METRICS, Metrics
+from ledgerloom.model import FiscalYears
+from ledgerloom.reports.statements import REPORTS, VIEWS, Statements
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.literals import literal_table
 from ledgerloom.sources.outputs import quarantine
+from ledgerloom.sources.parquet_table import ParquetTable
+from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_known_facts, admit_statement_rows
 from ledgerloom.workspace import new_folder, side_by_side
 
+# Marks a table as published from here, and tells from which folder.
+_SOURCE_PROPERTY = "ledgerloom.source"
 # The column that is summed as a control total of each table and view.
 _TABLE_TOTALS = {"dim_company": None, "dim_line_item": None, "fact_financials": "value"}
 _VIEW_TOTALS = {
@@ -29,47 +35,50 @@ _VIEW_TOTALS = {
     "subsector_medians": "median_gross_margin",
     "peer_comparison": "gross_margin_percentile_in_subsector",
 }
-_TOTALS_SCHEMA = "load_number int, object_name string, row_count bigint, control_total double"
+_TOTALS_SCHEMA = "object_name string, row_count bigint, control_total double"
 
 
 @dataclass(frozen=True)
 class LastingNames:
-    """Tables in the namespace `tables`, with files under `output_dir`, and views in `views`."""
+    """Tables in the namespace `tables`, views in `views`, and report files under `output_dir`."""
 
     spark: SparkSession
     output_dir: str
     tables: str = "warehouse"
     views: str = "semantic"
-
-    def publish_table(self, name: str, rows: DataFrame) -> None:
-        """Write `rows` as plain Parquet to a new folder, and only then point the name at it.
-
-        Earlier folders stay. A session that has already read the table sees the new rows after
-        `REFRESH TABLE`.
-        """
-        folder = f"{self.output_dir}/catalog/{name}/{uuid.uuid4().hex}"
-        table = f"{self.tables}.{name}"
-        rows.write.parquet(folder)
+    metrics: Metrics = STANDARD_METRICS
+    years: FiscalYears = FiscalYears()
+
+    def publish(self, warehouse: Warehouse) -> None:
+        """Name the three tables and the four views, and write each report as a file of SQL."""
+        self.publish_tables(warehouse.tables)
+        self.publish_views(VIEWS)
+        files = Files(self.spark, self.output_dir)
+        for name in REPORTS:
+            files.write_text(self.report_file(name), self._query(name))
+
+    def publish_tables(self, tables: Mapping[str, ParquetTable]) -> None:
+        """Point each name at its table's folder. No file is copied, and none is ever removed."""
         self._create_namespace(self.tables)
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
-        else:
-            self.spark.catalog.createTable(table, folder, "parquet", rows.schema)
+        steps = (partial(self._publish_table, name, table) for name, table in tables.items())
+        side_by_side(self.spark, *steps)
 
-    def publish_facts(self, facts: DataFrame) -> None:
-        ordered = facts.select(*FACT_COLUMNS).sortWithinPartitions("fiscal_year", "line_item")
-        self.publish_table("fact_financials", ordered)
-
-    def publish_views(self) -> None:
-        """Publish the four semantic views. They name the tables, and so follow every later load."""
+    def publish_views(self, names: Iterable[str]) -> None:
+        """Publish views, or reports as views. They name the tables, and so follow every load."""
         self._create_namespace(self.views)
-        tasks = shuffle_partitions(self.spark.table(f"{self.tables}.fact_financials"))
-        for name, query in view_statements(self.tables, self.views, tasks).items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.views}.{name} AS {query}")
+        commands = (f"CREATE OR REPLACE VIEW {self.views}.{n} AS {self._query(n)}" for n in names)
+        side_by_side(self.spark, *(partial(self.spark.sql, command) for command in commands))
+
+    def follow(self, facts: ParquetTable) -> None:
+        """If `facts` is the published fact table, have the catalog list its years anew."""
+        if self._source_of("fact_financials") == facts.path:
+            self._publish_table("fact_financials", facts)
 
-    def control_totals(self) -> list[tuple[str, int, float | None]]:
-        """Each table's and view's name, row count and total, as a fresh session finds them."""
-        reader = self.spark.newSession()
+    def report_file(self, name: str) -> str:
+        return f"{self.output_dir}/sql/{name}.sql"
+
+    def control_totals(self, reader: SparkSession) -> DataFrame:
+        """Each table's and view's name, row count and total, as the session `reader` finds them."""
 
         def measure(namespace: str, name: str, column: str | None) -> tuple:
             total = F.sum(column) if column else F.lit(None)
@@ -78,7 +87,32 @@ class LastingNames:
 
         tables = [partial(measure, self.tables, *entry) for entry in _TABLE_TOTALS.items()]
         views = [partial(measure, self.views, *entry) for entry in _VIEW_TOTALS.items()]
-        return side_by_side(reader, *tables, *views)
+        return literal_table(self.spark, side_by_side(reader, *tables, *views), _TOTALS_SCHEMA)
+
+    def _query(self, name: str) -> str:
+        facts, companies = f"{self.tables}.fact_financials", f"{self.tables}.dim_company"
+        return Statements(facts, companies, self.metrics, self.years).text(name)
+
+    def _publish_table(self, name: str, table: ParquetTable) -> None:
+        full_name, source = f"{self.tables}.{name}", self._source_of(name)
+        partitions = ", ".join(table.partition_columns)
+        if source != table.path:
+            # Only a name published from here is dropped. Another table of this name fails the load.
+            if source:
+                self.spark.sql(f"DROP TABLE {full_name}")
+            self.spark.sql(f"""
+                CREATE TABLE {full_name} ({table.schema}) USING parquet
+                {partitions and f"PARTITIONED BY ({partitions})"} LOCATION {_text(table.path)}
+                TBLPROPERTIES ('{_SOURCE_PROPERTY}' = {_text(table.path)})""")
+        if partitions:
+            self.spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(full_name)
+
+    def _source_of(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(f"{self.tables}.{name}"):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.tables}.{name}").collect()
+        return dict(properties).get(_SOURCE_PROPERTY)
 
     def _create_namespace(self, name: str) -> None:
         folder = f"{self.output_dir}/catalog/{name}.db"
@@ -97,17 +131,20 @@ def run_publish_catalog(
     Returns the control totals that a second session finds after each of the two loads.
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "catalog")
-    names = LastingNames(spark, output_dir)
-    names.publish_table("dim_company", tables.companies)
-    names.publish_table("dim_line_item", tables.tag_map.dimension(spark))
+    warehouse, names = Warehouse(spark, output_dir), LastingNames(spark, output_dir)
+
+    def totals(load_number: int) -> DataFrame:
+        found = names.control_totals(spark.newSession())
+        return found.select(F.lit(load_number).alias("load_number"), "*")
+
     stored = admit_known_facts(tables.facts, tables.companies, tables.tag_map)
     quarantine(stored.rejected, output_dir, "facts")
-    names.publish_facts(stored.accepted)
-    names.publish_views()
-    totals = [(1, *row) for row in names.control_totals()]
+    warehouse.replace(tables.companies, tables.tag_map.dimension(spark), stored.accepted)
+    names.publish(warehouse)
+    first = totals(1)
 
     reloaded = admit_statement_rows(tables.statement_rows, tables.companies, tables.tag_map)
     quarantine(reloaded.rejected, output_dir, "statement_rows")
-    names.publish_facts(reloaded.accepted)
-    totals += [(2, *row) for row in names.control_totals()]
-    return literal_table(spark, totals, _TOTALS_SCHEMA)
+    warehouse.facts.replace(reloaded.accepted)
+    names.follow(warehouse.facts)
+    return first.union(totals(2))

@@ -2,45 +2,71 @@
 
 from __future__ import annotations
 
+import json
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.ingest.roster import require_entries
 from ledgerloom.model import FACT_COLUMNS, STATEMENT_TYPES
 from ledgerloom.sources.csv_files import read_statements, write_statements
-from ledgerloom.sources.outputs import quarantine
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.outputs import count_written, quarantine
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import Admission, admit_companies, admit_statement_rows
+from ledgerloom.warehouse.lasting_names import LastingNames
 from ledgerloom.warehouse.line_items import check_line_items
 from ledgerloom.warehouse.reconcile import reconcile_counts
 from ledgerloom.workspace import new_folder, side_by_side
 
 
+class LoadCounts(NamedTuple):
+    """Fact rows at each step of a load. All but `stored` are counted by the writes themselves."""
+
+    offered: int
+    rejected: int
+    written: int
+    stored: int
+
+
 def load_warehouse(
     warehouse: Warehouse, companies: Admission, tag_map: TagMap, facts: Admission
-) -> bool:
+) -> LoadCounts:
     """Replace all three tables together with what was admitted and quarantine the rest.
 
-    Tells whether the stored facts reconcile with the rows offered less those rejected.
+    Warns if the stored facts are not the rows offered less those rejected, and keeps the counts in
+    `load_summary.json`.
     """
-    line_items = check_line_items(tag_map.dimension(warehouse.spark), warehouse.output_dir)
-    offered, rejected, *_ = side_by_side(
-        warehouse.spark,
-        facts.offered.count,
-        lambda: quarantine(facts.rejected, warehouse.output_dir, "facts").count(),
-        lambda: quarantine(companies.rejected, warehouse.output_dir, "roster"),
-        lambda: warehouse.replace(companies.accepted, line_items, facts.accepted),
+    spark, output_dir = warehouse.spark, warehouse.output_dir
+    line_items = tag_map.dimension(spark)
+    store = partial(warehouse.replace, companies.accepted, line_items)
+    rejected, written, *_ = side_by_side(
+        spark,
+        lambda: count_written(facts.rejected, lambda rows: quarantine(rows, output_dir, "facts")),
+        lambda: count_written(facts.accepted, store),
+        lambda: quarantine(companies.rejected, output_dir, "roster"),
+        lambda: check_line_items(line_items, output_dir),
     )
-    return reconcile_counts("fact_financials", offered - rejected, warehouse.facts.read().count())
+    counts = LoadCounts(facts.offered, rejected, written, warehouse.facts.read().count())
+    reconciled = reconcile_counts("fact_financials", counts.offered - rejected, counts.stored)
+    summary = json.dumps({**counts._asdict(), "reconciled": reconciled})
+    Files(spark, output_dir).write_text(f"{output_dir}/load_summary.json", summary)
+    return counts
 
 
 def run_load_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the statement files, the roster and the tag map, replacing the warehouse's contents."""
+    """Load the statement files, the roster and the tag map, replacing the warehouse's contents.
+
+    The tables are then `warehouse.*` to every session, the views `semantic.*`, and the reports are
+    files in `sql/`.
+    """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "load")
     require_entries(tables.roster)
     write_statements(tables.statement_rows, output_dir)
@@ -49,6 +75,7 @@ def run_load_warehouse(
     facts = admit_statement_rows(rows, companies.accepted, tables.tag_map)
     warehouse = Warehouse(spark, output_dir)
     load_warehouse(warehouse, companies, tables.tag_map, facts)
+    LastingNames(spark, output_dir).publish(warehouse)
     return warehouse.described_facts()
 
 

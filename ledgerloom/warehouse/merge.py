@@ -1,4 +1,4 @@
-"""Bring stored tables up to date by writing only what changed."""
+"""Bring stored tables up to date by rewriting only the partitions that change."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.model import FACT_COLUMNS, FACT_KEY
 from ledgerloom.sources.outputs import quarantine
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.star import Warehouse
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import admit_companies, admit_statement_rows
-from ledgerloom.workspace import materialize_as_table, new_folder
+from ledgerloom.warehouse.lasting_names import LastingNames
+from ledgerloom.workspace import new_folder
 
 _UNCHANGED = "unchanged"
 _HISTORY_SCHEMA = (
@@ -31,24 +32,23 @@ def _with_action(facts: DataFrame, before: DataFrame) -> DataFrame:
     return compared.select(*FACT_COLUMNS, action.alias("action"))
 
 
-def merge_facts(table: StoredTable, incoming: DataFrame) -> DataFrame:
+def merge_facts(table: ParquetTable, incoming: DataFrame) -> DataFrame:
     """Upsert facts with unique keys. Returns those that changed the table, with their `action`."""
-    changes = _with_action(incoming, table.read()).where(F.col("action") != _UNCHANGED)
-    changes = materialize_as_table(changes, new_folder(incoming.sparkSession, "changes"))
-    table.upsert(changes)
-    return changes
+    compared = _with_action(incoming, table.read_for_update(near=incoming))
+    return table.merge(compared.where(F.col("action") != _UNCHANGED))
 
 
-def company_history(spark: SparkSession, output_dir: str) -> StoredTable:
+def company_history(spark: SparkSession, output_dir: str) -> ParquetTable:
     """Every name and subsector that each company has had, numbered from version 1."""
-    path = f"{output_dir}/warehouse/dim_company_history"
-    return StoredTable(spark, path, _HISTORY_SCHEMA, ["ticker", "version"])
+    path = f"{output_dir}/dim_company_history"
+    return ParquetTable(spark, path, _HISTORY_SCHEMA, ["ticker", "version"], by_filer=True)
 
 
-def merge_companies(history: StoredTable, incoming: DataFrame) -> None:
+def merge_companies(history: ParquetTable, incoming: DataFrame) -> None:
     """Add a version for each new or changed company, closing its last one in the same write."""
     details = F.struct("company_name", "subsector")
-    current = history.read().where("is_current").select("ticker", "version", details.alias("old"))
+    stored = history.read_for_update()
+    current = stored.where("is_current").select("ticker", "version", details.alias("old"))
     changed = incoming.join(current, "ticker", "left").where(~F.equal_null("old", details))
     opened = F.struct(
         (F.coalesce("version", F.lit(0)) + 1).alias("version"),
@@ -60,7 +60,7 @@ def merge_companies(history: StoredTable, incoming: DataFrame) -> None:
         "version", "old.company_name", "old.subsector", F.lit(False).alias("is_current")
     )
     versions = changed.select("ticker", F.inline(F.array(opened, closed)))
-    history.upsert(versions.where(F.isnotnull("version")))
+    history.merge(versions.where(F.isnotnull("version")))
 
 
 def run_merge_statement_rows(
@@ -77,6 +77,7 @@ def run_merge_statement_rows(
     rows = admit_statement_rows(tables.statement_rows, tables.companies, tables.tag_map, "last")
     quarantine(rows.rejected, output_dir, "facts")
     merge_facts(facts, rows.accepted)
+    LastingNames(spark, output_dir).follow(facts)
     return _with_action(facts.read(), tables.facts)
 
 

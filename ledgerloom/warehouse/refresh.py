@@ -13,6 +13,7 @@ from ledgerloom.sources.star import Warehouse
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import admit_statement_rows
+from ledgerloom.warehouse.lasting_names import LastingNames
 from ledgerloom.warehouse.reconcile import control_totals
 from ledgerloom.workspace import new_folder
 
@@ -33,6 +34,7 @@ def refresh_all_or_nothing(
     violations = quarantine(admission.rejected, warehouse.output_dir, f"attempt_{attempt}")
     if violations.isEmpty():
         warehouse.facts.replace(admission.accepted)
+        LastingNames(warehouse.spark, warehouse.output_dir).follow(warehouse.facts)
     return violations
 
 
@@ -43,7 +45,8 @@ def refresh_fiscal_year(
     of_year = rows.where(F.col("fiscal_year") == str(year))
     admission = admit_statement_rows(of_year, companies, tag_map)
     quarantine(admission.rejected, warehouse.output_dir, f"fiscal_year_{year}")
-    warehouse.facts.replace_partition(year, admission.accepted)
+    warehouse.facts.replace_year(year, admission.accepted)
+    LastingNames(warehouse.spark, warehouse.output_dir).follow(warehouse.facts)
 
 
 def run_strict_warehouse_refresh(

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerloom-")
     if context.getCheckpointDir() is None:

@@ -14,12 +14,12 @@ from ledgerloom.ingest.documents import current_documents
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.normalize.statements import normalize_documents
 from ledgerloom.operators import narrowing, overlap
-from ledgerloom.operators.order_statistics import standings, with_ranks
+from ledgerloom.operators.order_statistics import group_median, with_ranks
 from ledgerloom.operators.overlap import overlapping_sets
 from ledgerloom.operators.skew import (
     join_group_values,
+    join_in_used_lanes,
     with_group_aggregates,
-    with_lane,
     with_previous,
 )
 from ledgerloom.sources.tables import InputTables
@@ -85,7 +85,7 @@ def test_normalization_parses_each_document_once(spark, tiny_dir):
     plan = executed_plan(normalize_documents(documents, tables.tag_map))
     assert plan.count("from_json(") == 1
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "map_filter(" in plan
+    assert "MapType" not in plan
 
 
 @pytest.mark.parametrize(("most_ids", "shuffles"), [(1_000, 0), (0, 2)])
@@ -100,9 +100,10 @@ def test_payloads_are_never_sorted_or_aggregated(spark, tiny_dir, monkeypatch, m
 
 HOT_GROUP_OPERATORS = {
     "ranks": lambda rows: with_ranks(rows, ["key"], "x", "id"),
-    "crowded ranks": lambda rows: standings(
-        with_lane(rows.withColumn("x", 0.4 + F.col("id") * 1e-12), "id"), ["key"], "x"
+    "crowded ranks": lambda rows: with_ranks(
+        rows.withColumn("x", 0.4 + F.col("id") * 1e-12), ["key"], "x", "id"
     ),
+    "used lanes": lambda rows: join_in_used_lanes(rows, rows.groupBy("key").count(), ["key"], "id"),
     "aggregates": lambda rows: with_group_aggregates(rows, ["key"], [F.count("*")], "id"),
     "lookup": lambda rows: join_group_values(rows, rows.groupBy("key").count(), ["key"], "id"),
     "previous": lambda rows: with_previous(rows, ["key"], ["id"], F.expr("id div 50"), ["x"]),
@@ -118,6 +119,19 @@ def test_one_group_with_half_its_values_tied_is_still_spread_out(spark, operator
     assert shares.max() < 0.2
 
 
+def test_ranks_and_medians_stay_exact_where_ties_reach_over_many_ranges(spark):
+    value = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN id div 40 WHEN 2 THEN id ELSE 30 END AS x"
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 7, 2), 1) AS key", value)
+    with settings(spark, LARGE_DATA):
+        found = with_ranks(rows, ["key"], "x", "id").toPandas()
+        medians = group_median(rows, ["key"], "x", "median").collect()
+    groups = found.groupby("key").x
+    assert len(found) == 3000
+    assert found.smaller.equals(groups.rank(method="min") - 1)
+    assert (found.smaller + found.equal).equals(groups.rank(method="max"))
+    assert {row.key: row.median for row in medians} == groups.median().to_dict()
+
+
 def test_a_hot_group_can_use_more_than_64_tasks(spark):
     rows = spark.range(5_000).selectExpr("id", "id div 5000 AS key")
     with settings(spark, {**LARGE_DATA, "spark.sql.shuffle.partitions": "150"}):
@@ -163,15 +177,16 @@ def test_an_element_that_every_set_holds_is_never_paired_up(spark):
     assert overlapping_sets(memberships, "id", ["element"], 3, 5).count() == 50_000
 
 
-def cluster_session(setting):
+def cluster_session(setting, master="yarn"):
     """A stand-in for a session on a cluster, made up for the test."""
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
     )
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_DIR_SETTING: setting})
 
 
 def test_a_cluster_works_only_in_its_shared_folder():
     assert new_folder(cluster_session("hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
-        new_folder(cluster_session(None), "job")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
+            new_folder(cluster_session(None, master), "job")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.plain_sql import plain_sql
-from ledgerloom.sources import stored_table
+from ledgerloom.reports.statements import VIEWS
 from ledgerloom.sources.database import CREDENTIAL_VARIABLES, Database
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.literals import literal_table
+from ledgerloom.sources.parquet_table import FILER_GROUPS_SETTING, ParquetTable
 from ledgerloom.sources.star import Warehouse
-from ledgerloom.sources.stored_table import StoredTable
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import LineItem, TagMap
 from ledgerloom.warehouse.database_tables import DatabaseTables
@@ -44,21 +47,61 @@ SCHEMA = "id int, year int, text string"
 
 @pytest.fixture
 def table(spark, out):
-    table = StoredTable(spark, out, SCHEMA, ["id", "year"], partition_by="year")
+    table = ParquetTable(spark, out, SCHEMA, ["id", "year"], year="year")
     table.replace(literal_table(spark, [(1, 2020, "a"), (2, 2020, "b"), (1, 2021, "c")], SCHEMA))
     return table
 
 
-def test_changes_of_every_kind_apply_in_order(spark, table):
-    before = table.read()
-    table.upsert(literal_table(spark, [(1, 2020, "new"), (5, 2021, "lost")], SCHEMA))
-    reloaded = [(7, 2021, "d"), (9, 2020, "ignored")]
-    table.replace_partition(2021, literal_table(spark, reloaded, SCHEMA))
-    changes = [(2, 2020, "", True), (8, 2021, "e", False)]
-    marked = literal_table(spark, changes, f"{SCHEMA}, gone boolean")
-    table.upsert(marked, remove_if="gone")
-    assert rows_of(table.read()) == [(1, 2020, "new"), (7, 2021, "d"), (8, 2021, "e")]
-    assert rows_of(before, "text") == [("a",), ("b",), ("c",)]
+def test_plain_spark_reads_the_table_after_changes_of_every_kind(spark, table):
+    table.merge(literal_table(spark, [(1, 2020, "new"), (5, 2021, "lost"), (6, 2019, "")], SCHEMA))
+    table.replace_year(2021, literal_table(spark, [(7, 2021, "d"), (9, 2020, "ignored")], SCHEMA))
+    changes = [(2, 2020, "", True), (8, 2021, "e", False), (6, 2019, "", True)]
+    table.merge(literal_table(spark, changes, f"{SCHEMA}, gone boolean"), remove_if="gone")
+    expected = [(1, 2020, "new"), (7, 2021, "d"), (8, 2021, "e")]
+    assert rows_of(table.read()) == expected
+    assert rows_of(spark.read.parquet(table.path), "id", "year", "text") == expected
+    assert not list(Path(f"{table.path}.work").rglob("*.parquet"))
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, out):
+    schema = "ticker string, year int, text string"
+    table = ParquetTable(spark, out, schema, ["ticker", "year"], year="year", by_filer=True)
+    rows = [(ticker, year, "old") for ticker in "ABCDEFGHIJ" for year in (2020, 2021)]
+    spark.conf.set(FILER_GROUPS_SETTING, "3")
+    try:
+        table.replace(literal_table(spark, rows, schema))
+    finally:
+        spark.conf.unset(FILER_GROUPS_SETTING)
+    before = set(Path(out).rglob("*.parquet"))
+    table.merge(literal_table(spark, [("A", 2020, "new")], schema))
+    assert (len(before), len(before - set(Path(out).rglob("*.parquet")))) == (6, 1)
+    assert rows_of(table.read()) == [("A", 2020, "new"), *rows[1:]]
+
+
+def test_the_next_writer_finishes_a_merge_that_stopped_while_overwriting(spark, table, monkeypatch):
+    def stop_at_the_table(writer, path, *arguments, write=DataFrameWriter.parquet):
+        if path != table.path:
+            return write(writer, path, *arguments)
+        # Deliberately leave the partition without its old rows and without its new ones.
+        write(table.read().drop("year").limit(0).write, f"{path}/year=2020", "overwrite")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_the_table)
+        table.merge(literal_table(spark, [(1, 2020, "new")], SCHEMA))
+    assert rows_of(table.read_for_update(), "text") == [("b",), ("c",), ("new",)]
+
+
+def test_a_stop_between_the_two_moves_of_a_switch_leaves_the_new_rows(spark, table, monkeypatch):
+    def stop_at_the_table(files, source, target, move=Files.move):
+        if target == table.path:
+            raise OSError("stopped")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "move", stop_at_the_table)
+        table.replace(literal_table(spark, [(4, 2022, "new")], SCHEMA))
+    assert rows_of(table.read()) == [(4, 2022, "new")]
 
 
 def test_a_write_that_stops_midway_is_never_seen(spark, table):
@@ -66,25 +109,14 @@ def test_a_write_that_stops_midway_is_never_seen(spark, table):
     text = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise("x").alias("text")
     ids = spark.range(4, numPartitions=4)
     failing = ids.select(F.col("id").cast("int"), F.lit(2020).alias("year"), text)
-    for write in (table.replace, table.upsert):
+    for write in (table.replace, table.merge):
         with pytest.raises(Exception, match="stopped"):
             write(failing)
-    unmarked = failing.where("id < 3").write
-    unmarked = unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/00000009-all")
     assert rows_of(table.read()) == contents
-    table.upsert(literal_table(spark, [(3, 2020, "d")], SCHEMA))
+    table.merge(literal_table(spark, [(3, 2020, "d")], SCHEMA))
     assert table.read().count() == len(contents) + 1
 
 
-def test_many_changes_are_folded_into_one_copy(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
-    for text in "xy":
-        table.upsert(literal_table(spark, [(1, 2020, text)], SCHEMA))
-    assert rows_of(table.read(), "text") == [("b",), ("c",), ("y",)]
-    assert len(table.unused_folders()) == 3
-
-
 @pytest.fixture
 def inputs(spark, tmp_path):
     tables = {
@@ -127,6 +159,21 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, inputs, out, c
     assert rejected_entries == [(2, "key: repeated"), (4, "ticker: not_null")]
     assert "skipping balance_sheet" in caplog.text
     assert "were expected" not in caplog.text
+    counts = {"offered": 6, "rejected": 4, "written": 2, "stored": 2, "reconciled": True}
+    assert json.loads(Path(out, "load_summary.json").read_text()) == counts
+
+
+def test_published_names_follow_merges_and_further_loads(spark, inputs, tmp_path, out):
+    def revenues():
+        view = spark.newSession().table("semantic.company_year_financials")
+        return rows_of(view, "fiscal_year", "total_revenue")
+
+    run_load_warehouse(spark, inputs.folder, out)
+    later = {"dim_company": [company("AAA")], "statement_rows": [line(1, "7", fiscal_year="2024")]}
+    run_merge_statement_rows(spark, write_inputs(tmp_path / "later", later), out)
+    assert revenues() == [(2023, 10), (2024, 7)]
+    run_load_warehouse(spark, write_inputs(tmp_path / "none", {"roster": [entry(1, "AAA")]}), out)
+    assert revenues() == []
 
 
 def test_a_refused_refresh_keeps_the_old_facts_and_its_violations(spark, inputs, out):
@@ -290,9 +337,8 @@ def test_a_second_session_finds_each_load_by_name(spark, inputs, out):
 
 def test_the_lasting_views_agree_with_plain_sql(spark, hostile_dir, out):
     tables, names = InputTables(spark, hostile_dir), LastingNames(spark, out)
-    names.publish_table("dim_company", tables.companies)
-    names.publish_facts(tables.facts)
-    names.publish_views()
-    for view in ("company_year_metrics", "subsector_medians", "peer_comparison"):
+    names.publish_tables(tables.reported_tables)
+    names.publish_views(VIEWS)
+    for view in VIEWS:
         rows = spark.newSession().table(f"semantic.{view}")
         assert assert_matches_sql(rows, plain_sql(f"reports/{view}"), hostile_dir) > 0
