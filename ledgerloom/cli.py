@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.catalog import all_jobs, package_of, purpose_of
+from ledgerloom.functions.metrics import STANDARD_METRICS, Metrics
 from ledgerloom.model import FiscalYears
 from ledgerloom.plans.filings_to_reports import STAGES, FilingsToReports
 from ledgerloom.reports.semantic import publish_semantic_layer
@@ -26,12 +29,17 @@ def _fiscal_years(text: str) -> FiscalYears:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _changed_metrics(path: str) -> Metrics:
+    return STANDARD_METRICS.changed(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 # How to read each optional parameter that a job may have.
 _JOB_OPTIONS = {
     "output_dir": (str, "where the job keeps its tables and files"),
     "years": (_fiscal_years, "fiscal years, such as 2019-2023"),
     "year": (int, "the fiscal year to reload"),
     "since": (date.fromisoformat, "list the changes from this day on"),
+    "metrics": (_changed_metrics, "a JSON file of metric names and their new SQL formulas"),
     "seed": (str, "text that decides the draw"),
     "base_url": (str, "the address that documents are downloaded from"),
 }

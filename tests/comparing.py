@@ -20,7 +20,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _same(actual: object, expected: object) -> bool:
+def same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return type(actual) is type(expected) and actual == expected
@@ -38,7 +38,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
 
     actual = sorted((tuple(row.values()) for row in result.toArrow().to_pylist()), key=by_key)
     expected = sorted(relation.fetchall(), key=by_key)
-    differing = [pair for pair in zip(actual, expected) if not all(map(_same, *pair))]
+    differing = [pair for pair in zip(actual, expected) if not all(map(same, *pair))]
     assert not differing, f"{len(differing)} rows differ, first {differing[:2]}"
     assert len(actual) == len(expected)
     return len(actual)
