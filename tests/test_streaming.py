@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.normalize.incremental import normalized_table
 from ledgerloom.normalize.statements import statement_facts
+from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.streaming import alerts, documents, figures, intake
+from ledgerloom.streaming import alerts, documents, figures, intake, overdue
 from ledgerloom.streaming.replay import BATCH_BYTES_SETTING, replay
 from ledgerloom.streaming.sinks import for_each_batch
 from ledgerloom.streaming.statements import ContinuousLoad
@@ -119,7 +120,7 @@ def test_a_batch_leaves_the_rest_of_the_history_unopened(deliver, out, writer):
     deliver(job, "datapoints", [history[-1], {**history[-1], "point_id": 1}])
 
 
-def test_a_statement_row_refreshes_only_its_own_peer_group(spark, deliver, out):
+def test_a_statement_row_refreshes_only_its_own_peer_group(spark, deliver, out, monkeypatch):
     companies = frame(
         spark, "dim_company", [company("AAA"), company("BBB"), company("CCC", "Robots")]
     )
@@ -132,10 +133,15 @@ def test_a_statement_row_refreshes_only_its_own_peer_group(spark, deliver, out):
     load = ContinuousLoad(companies, TAG_MAP, out)
     load.start_from(frame(spark, "fact_financials", start))
     spoil(out, "fiscal_year=2022")
+    merged = {}
+
+    def noted(table, rows, merge=ParquetTable.merge):
+        return merged.setdefault(table, merge(table, rows))
+
+    monkeypatch.setattr(ParquetTable, "merge", noted)
     deliver(load.writer, "statement_rows", [line(1, "200")])
-    assert rows_of(spark.read.parquet(f"{load.margins.path}/*-keys"), "ticker") == [("AAA",)]
-    written = spark.read.parquet(f"{load.medians.path}/*-keys")
-    assert rows_of(written.drop("_removed")) == [("Chips", 2023, 0.375, None, 2)]
+    assert rows_of(merged[load.margins], "ticker") == [("AAA",)]
+    assert rows_of(merged[load.medians]) == [("Chips", 2023, 0.375, None, 2)]
 
 
 def on_day(day):
@@ -213,3 +219,18 @@ def test_the_highest_row_id_wins_whenever_it_arrives(spark, deliver, out):
     medians = rows_of(load.medians.read(), "subsector", "median_gross_margin")
     assert medians == [("Chips", 0.25), ("Robots", None)]
     assert rows_of(load.rejected.read(), "row_id", "reason") == [(10, "value: number")]
+
+
+def test_silence_opens_an_alert_and_late_rows_close_or_withdraw_it(spark, deliver, out):
+    job = partial(overdue.watch_for_overdue_filers, output_dir=out)
+    table = overdue.overdue_alerts(spark, out)
+
+    def alerts_after(*filings, crash=False):
+        rows = [datapoint(1, 1, ticker=t, accn=a, received_at=datetime(*d)) for t, a, *d in filings]
+        deliver(job, "datapoints", rows, crash)
+        return rows_of(table.read(), "ticker", "days_overdue", "status")
+
+    assert alerts_after(("A", "1", 2021, 1, 1), ("B", "1", 2021, 1, 1)) == []
+    assert alerts_after(("C", None, 2022, 1, 17)) == [("A", 1, "open"), ("B", 1, "open")]
+    closing = [("A", "2", 2022, 1, 20), ("B", "2", 2022, 1, 25), ("B", "2", 2022, 1, 16)]
+    assert alerts_after(*closing, crash=True) == [("A", 4, "closed")]

@@ -538,3 +538,37 @@ def test_a_trend_needs_three_positive_revenues(run):
     facts = [statement(t, y, total_revenue=v) for t in revenues for y, v in revenues[t].items()]
     expected = {("A", 2021, 3, 2, 16), ("A", 2022, 3, 2, 32), ("A", 2023, 3, 2, 64)}
     assert run("revenue_trend_forecast", facts=facts) == expected
+
+
+def test_fiscal_year_ends_with_a_tie_and_a_moved_year_end(run):
+    closings = [
+        *[(2019, "Assets", "2019-12-28"), (2019, "Current", "2019-12-31")],
+        *[(2020, tag, "2020-12-26") for tag in ("Assets", "Current")],
+        *[(2020, "Liabilities", "2021-1-2"), (2021, "Assets", "2021-6-30")],
+        (2023, "Assets", "2023-6-30"),
+    ]
+    points = [
+        datapoint(n, 1, fy=year, tag=tag, period_end=end)
+        for n, (year, tag, end) in enumerate(closings)
+    ]
+    assert run("fiscal_year_ends", points) == {
+        ("AAA", 2019, "2019-12-31", 1, None, None),
+        ("AAA", 2020, "2020-12-26", 2, 361, False),
+        ("AAA", 2021, "2021-06-30", 1, 186, True),
+        ("AAA", 2023, "2023-06-30", 1, None, None),
+    }
+
+
+def test_comparable_history_bridges_a_restatement_and_stops_at_a_break(run):
+    figures = [(2019, 2019, 70), (2020, 2020, 90), (2021, 2020, 80), (2021, 2021, 100)]
+    figures += [(2022, 2021, 50), (2022, 2021, 99), (2022, 2020, 1), (2022, 2022, 75)]
+    points = [
+        datapoint(n, val, fy=fy, accn=str(fy), period_start=f"{of}-1-1", period_end=f"{of}-12-31")
+        for n, (fy, of, val) in enumerate(figures)
+    ]
+    assert run("comparable_history", points) == {
+        ("AAA", 2019, REVENUE, 70, None, None, None),
+        ("AAA", 2020, REVENUE, 90, None, None, 40),
+        ("AAA", 2021, REVENUE, 100, 80, 0.25, 50),
+        ("AAA", 2022, REVENUE, 75, 50, 0.5, 75),
+    }
