@@ -62,3 +62,11 @@ def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     return np.correlate(hashes, place_weights(width))
+
+
+def mix_at(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A random-looking number for each character at its place, by the SplitMix64 finalizer."""
+    bits = (places << 21) | (codes + 1)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import slabs, text_slabs
+from ledgerloom.llm.batches import mix_at, slabs, text_slabs
 from ledgerloom.llm.frames import (
     BY_HASH,
     ROW_KEY,
@@ -43,14 +43,14 @@ _GAP = np.uint64(0x110000)
 _KEYS_PER_BATCH = 1 << 18
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) -> DataFrame:
     """Remove repeated lines from `text`, and add `n_lines` and `n_lines_removed`, to `docs`.
 
     Lines end at line feeds and are compared as written. A line goes if an earlier one, by `doc_id`
-    and then by place in the text, is equal to it. It also goes if both have `min_near_chars`
-    characters and at most `max_edits` insertions, deletions or substitutions of characters lie
-    between them. The earlier line counts even if it goes itself. Bounds above 1 suit short lines
-    only.
+    and then by place in the text, is equal to it. It also goes if at most `max_edits` insertions,
+    deletions or substitutions of characters lie between them; `min_near_chars` can spare shorter
+    lines, such as numbered steps, from that. The earlier line counts even if it goes itself. Bounds
+    above 1 suit short lines only.
 
     Blank lines stay and are not counted. A null text stays null and has no lines. Texts and lines
     of any length are read whole. A row with a null id has no place in the order: it is left as it
@@ -193,20 +193,12 @@ def _variant_keys(codes: np.ndarray, gaps: int, start: int = 0) -> Iterator[np.n
                 yield from _variant_keys(variant, gaps - 1, at + 1)
         return
     places = np.arange(len(codes) + 1, dtype=np.uint64)
-    gap, own, pushed = _mix(_GAP, places), _mix(codes, places[:-1]), _mix(codes, places[1:])
+    gap, own, pushed = mix_at(_GAP, places), mix_at(codes, places[:-1]), mix_at(codes, places[1:])
     instead_of_character = own.sum() - own + gap[:-1]
     between_characters = pushed.sum() + np.insert(np.cumsum(own - pushed), 0, 0) + gap
     yield np.concatenate([instead_of_character[start:], between_characters[start:]])
 
 
-def _mix(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A random-looking number for each character at its place, by the SplitMix64 finalizer."""
-    bits = (places << 21) | (codes + 1)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> 31)
-
-
 def _keep_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text with only its blank lines and the numbered ones; with all if there is no list."""
     result = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_lines_removed": pa.int64()})

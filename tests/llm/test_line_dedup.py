@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ledgerloom.llm.line_dedup import dedup_lines
+from ledgerloom.llm.queries import run_deduplicated_lines
 from tests.llm import corpora
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_lines_removed")
@@ -41,6 +42,16 @@ def test_agrees_with_comparing_all_lines(spark, max_edits):
     assert corpora.in_order(corpora.collected(found), *COLUMNS) == by_all_pairs(texts, max_edits, 4)
 
 
+def test_the_job_compares_lines_of_every_length(spark, tmp_path):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("abcé", k=draw.randint(0, 30))) for _ in range(200)]
+    lines += [f"{line[:at]}x{line[at + at % 2 :]}" for at, line in enumerate(lines[:30])]
+    texts = ["\n".join(draw.sample(lines, 4)) for _ in range(80)]
+    folder = corpora.write_corpus(tmp_path, documents=enumerate(texts))
+    found = run_deduplicated_lines(spark, folder)
+    assert corpora.in_order(corpora.collected(found), *COLUMNS) == by_all_pairs(texts, 1, 1)
+
+
 def test_edits_short_lines_and_blank_lines(spark):
     notice, long_line = "Copyright 2023 by Example Ltd", corpora.prose(1, 20_000)
     swapped = notice.replace("23", "32")
@@ -49,7 +60,9 @@ def test_edits_short_lines_and_blank_lines(spark):
         (2, f"{notice}.\n\nStep 2\nStep 1\n{swapped}\n \n{long_line[:-1]}"),
         (3, notice.replace("3", "4")),
     ]
-    assert corpora.in_order(dedup_lines(corpora.documents(spark, rows)).collect()) == [
+    docs = corpora.documents(spark, rows)
+    assert dedup_lines(docs).where("doc_id = 2").first() == (2, f"\n{swapped}\n ", 5, 4)
+    assert corpora.in_order(dedup_lines(docs, min_near_chars=20).collect()) == [
         (1, f"{notice}\n\nStep 1\n{long_line}", 4, 1),
         (2, f"\nStep 2\n{swapped}\n ", 5, 3),
         (3, "", 1, 1),
