@@ -5,23 +5,18 @@ each labelled sentence with an identity term is paired with the same sentence ab
 and the fit pays for every difference between their logits (Garg et al., "Counterfactual Fairness in
 Text Classification through Robustness", 2019).
 
-The model is a sparse logistic regression on words and word beginnings, so it can be read as a
-weighted word list. Spark counts, selects and extracts the features; only the final fit, on a
-bounded number of short vectors, runs in one process.
+The model is a sparse logistic regression on hashed words, word beginnings and word pairs. A pair of
+sentences is one more sparse row of the feature matrix, which holds the difference between the two.
 """
 
 from __future__ import annotations
 
-import functools
-import itertools
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +29,16 @@ from ledgerloom.llm.frames import (
     text_key,
     with_derived,
 )
+from ledgerloom.llm.sparse_fit import PARCELS, Objective, fit_sparse, parcels_of
+from ledgerloom.llm.word_features import (
+    ROW_BITS,
+    SENTENCE_ENDS,
+    WORD,
+    Cells,
+    WordFeatures,
+    keys_and_rows,
+)
+from ledgerloom.sources.literals import literal_table
 
 # Terms of one group can stand in for each other without changing whether a sentence is abusive.
 IDENTITY_GROUPS = (
@@ -54,28 +59,25 @@ IDENTITY_GROUPS = (
     ("hombres", "mujeres"),
 )
 
-_WORD = regex.compile(r"[\p{L}\p{M}]+")
-_SENTENCE_END = regex.compile(r"[.!?\n]+")
-_BEGINNINGS = (3, 4, 5, 6)
-# A feature must be in this many toxic texts, and this many times as common there as elsewhere.
-_MIN_TOXIC_HOLDERS, _MIN_LIFT = 2, 2
-_REMEMBERED_WORDS = 1 << 18
-_MAX_SWEEPS, _SETTLED_STEP = 200, 1e-3
-
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How the classifier is fitted.
 
-    At most `max_rows` labelled documents are used, drawn by a hash of their id, and each is reduced
-    to at most `max_features` numbers. `sparsity` is the weight of the L1 penalty, and `fairness`
-    that of the squared logit differences between counterfactual sentences.
+    At most `max_rows` labelled documents are used, drawn by a hash of their id. Every feature that
+    `min_holders` of them have can get a weight, of either sign. `sparsity` is the L1 penalty of a
+    positive and of a negative weight. The second is higher, so that a text counts as clean until
+    shown otherwise, and harmless padding does not excuse abuse. `ridge` weighs the L2 penalty, and
+    `fairness` the squared logit differences between counterfactual sentences. The fit ends when no
+    weight's slope exceeds `tolerance`.
     """
 
     max_rows: int = 40_000
-    max_features: int = 2_000
-    sparsity: float = 0.5
+    min_holders: int = 2
+    sparsity: tuple[float, float] = (0.5, 2.0)
+    ridge: float = 0.05
     fairness: float = 5.0
+    tolerance: float = 0.02
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
 
 
@@ -83,10 +85,10 @@ class ToxicityTraining:
 class ToxicityModel:
     """The logit is `bias` plus each feature's weight times log(1 + its count).
 
-    A feature is a word, or the beginning of a word followed by `-`.
+    `WordFeatures.key` tells under which key a word, a beginning or a pair has its weight.
     """
 
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
     bias: float
 
 
@@ -100,23 +102,28 @@ def train_toxicity(
     """
     limit_arrow_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels, training.max_rows)
-    n_rows, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-    features = _telling_features(sample, n_rows, n_toxic, training.max_features) if n_toxic else []
-    if not features:
-        return ToxicityModel({}, math.log((n_toxic + 0.01) / (n_rows - n_toxic + 1)))
-    vectors = sample.mapInArrow(
-        lambda part: _vectors(part, features), "toxic boolean, at array<int>, values array<float>"
-    )
-    gaps = sample.select("text").mapInArrow(
-        lambda part: _gap_products(part, features, training.identity_groups),
-        "row long, column long, product double",
+    swaps = stored(_counterfactuals(sample, training.identity_groups), "counterfactuals")
+    examples = sample.unionByName(swaps, allowMissingColumns=True)
+    examples = examples.withColumn("id", F.xxhash64("text", "swapped"))
+    rows = examples.select("id", "toxic", "share").toArrow().sort_by("id")
+    if len(rows) >> ROW_BITS:
+        raise ValueError(f"{len(rows)} texts and swapped sentences are too many; lower max_rows")
+    ids, features = rows["id"].to_numpy(), WordFeatures()
+    objective = Objective(
+        is_labelled=rows["toxic"].is_valid().to_numpy(),
+        labels=rows["toxic"].fill_null(False).to_numpy(),
+        stiffness=training.fairness * rows["share"].fill_null(0).to_numpy(),
+        sparsity=training.sparsity,
+        ridge=training.ridge,
+        tolerance=training.tolerance,
     )
-    summed = gaps.groupBy("row", "column").sum("product").toArrow()
-    row, column, product = (part.to_numpy() for part in summed.columns)
-    penalty = np.zeros((len(features), len(features)))
-    penalty[row, column] = training.fairness * product
-    weights, bias = _fit(vectors.toArrow(), penalty, training.sparsity)
-    return ToxicityModel({f: w for f, w in zip(features, weights.tolist()) if w}, bias)
+
+    def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in text_slabs(batches):
+            yield parcels_of(*_cells(slab, np.searchsorted(ids, slab["id"].to_numpy()), features))
+
+    parcels = examples.mapInArrow(matrix, PARCELS)
+    return ToxicityModel(*fit_sparse(parcels, objective, training.min_holders))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -127,15 +134,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     result. An input column named like an added one is replaced, and all others pass through.
     """
     limit_arrow_batches(docs.sparkSession)
+    known = np.array(sorted(model.weights), np.int64)
+    weights = np.array([model.weights[key] for key in known.tolist()])
+    features, bias = WordFeatures(only=known), model.bias
 
     @F.arrow_udf("double")
     def logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vector_of, weights = _vectorizer(model.weights), list(model.weights.values())
-        for texts in batches:
-            for rows in slabs(texts):
-                vectors = (vector_of(text.split()).items() for text in texts[rows].to_pylist())
-                sums = (sum(weights[at] * value for at, value in vector) for vector in vectors)
-                yield pa.array([model.bias + total for total in sums], pa.float64())
+        for slab in (texts[rows] for texts in batches for rows in slabs(texts)):
+            cells, values = features.cells(slab.to_pylist(), np.arange(len(slab)))
+            keys, rows = keys_and_rows(cells)
+            is_known = np.isin(keys, known)
+            terms = values[is_known] * weights[np.searchsorted(known, keys[is_known])]
+            yield pa.array(bias + np.bincount(rows[is_known], terms, len(slab)), pa.float64())
 
     def columns(score: Column) -> dict[str, Column]:
         return {"score": score, "predicted": (score >= threshold).cast("int")}
@@ -143,33 +153,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return with_derived(docs, 1 / (1 + F.exp(-logit(readable_text()))), columns)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
-
-
-def _features(word: str) -> list[str]:
-    return [word, *(f"{word[:size]}-" for size in _BEGINNINGS if size <= len(word))]
-
-
-def _vectorizer(features: Iterable[str]) -> Callable[[Iterable[str]], dict[int, float]]:
-    """A function from the parts of a text to the non-zero values of `features`, by their place."""
-    place = {feature: at for at, feature in enumerate(features)}
-    openings = {feature[: _BEGINNINGS[0]] for feature in place}
-
-    @functools.lru_cache(_REMEMBERED_WORDS)
-    def places(part: str) -> tuple[int, ...]:
-        hopeful = [word for word in _words(part) if word[: _BEGINNINGS[0]] in openings]
-        return tuple(
-            [place[found] for word in hopeful for found in _features(word) if found in place]
-        )
-
-    def vector_of(parts: Iterable[str]) -> dict[int, float]:
-        counts = Counter(itertools.chain.from_iterable(map(places, parts)))
-        return {at: math.log1p(count) for at, count in counts.items()}
-
-    return vector_of
-
-
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`text` and `toxic` of at most `max_rows` documents."""
     verdicts = (
@@ -191,114 +174,30 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return stored(texts.select("text", "toxic").distinct(), "labelled-texts")
 
 
-def _holder_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts hold each feature, slab by slab."""
-    for slab in text_slabs(batches):
-        holders, features_of = Counter(), functools.cache(_features)
-        for text in slab["text"].to_pylist():
-            holders.update(set(itertools.chain.from_iterable(map(features_of, set(_words(text))))))
-        if holders:
-            yield pa.record_batch({"feature": list(holders), "holders": list(holders.values())})
-
-
-def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) -> list[str]:
-    """The features most surely commoner in toxic texts, by chi-squared, the surest first."""
-
-    def holders(texts: DataFrame, name: str) -> DataFrame:
-        counts = texts.select("text").mapInArrow(_holder_counts, "feature string, holders long")
-        return counts.groupBy("feature").agg(F.sum("holders").alias(name))
-
-    toxic, clean = F.col("toxic"), F.coalesce("clean", F.lit(0))
-    excess = toxic - (toxic + clean) * (n_toxic / n_rows)
-    evidence = excess**2 / ((toxic + clean) * (n_rows + 1 - toxic - clean))
-    ranked = (
-        holders(sample.where(toxic), "toxic")
-        .where(toxic >= _MIN_TOXIC_HOLDERS)
-        .join(holders(sample.where(~toxic), "clean"), "feature", "left")
-        .where(toxic * (n_rows - n_toxic) > _MIN_LIFT * clean * n_toxic)
-        .orderBy(evidence.desc(), F.length("feature").desc(), "feature")
-    )
-    return [row.feature for row in ranked.take(limit)]
-
-
-def _vectors(batches: Iterator[pa.RecordBatch], features: list[str]) -> Iterator[pa.RecordBatch]:
-    vector_of = _vectorizer(features)
-    for slab in text_slabs(batches):
-        vectors = [vector_of(text.split()) for text in slab["text"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "toxic": slab["toxic"],
-                "at": pa.array([list(v) for v in vectors], pa.list_(pa.int32())),
-                "values": pa.array([list(v.values()) for v in vectors], pa.list_(pa.float32())),
-            }
-        )
+def _counterfactuals(sample: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Each sentence with an identity term as `text`, and as `swapped` with another of its group.
 
+    The swaps of one term in one sentence have one unit of weight, of which each takes a `share`.
+    """
+    pairs = [(*pair, 1 / (len(own) - 1)) for own in groups for pair in permutations(own, 2)]
+    swaps = literal_table(sample.sparkSession, pairs, "term string, stand_in string, share double")
+    sentences = F.explode(F.split(F.lower("text"), f"[{SENTENCE_ENDS}]"))
+    swapped = F.expr("array_join(transform(words, word -> if(word = term, stand_in, word)), ' ')")
+    return (
+        sample.select(sentences.alias("sentence"))
+        .select(F.regexp_extract_all("sentence", F.lit(WORD), 0).alias("words"))
+        .withColumn("term", F.explode_outer(F.array_distinct("words")))
+        .join(F.broadcast(swaps), "term")
+        .groupBy(F.array_join("words", " ").alias("text"), swapped.alias("swapped"))
+        .agg(F.sum("share").alias("share"))
+    )
 
-def _gap_products(
-    batches: Iterator[pa.RecordBatch], features: list[str], groups: Sequence[Sequence[str]]
-) -> Iterator[pa.RecordBatch]:
-    """The matrix Q for which w'Qw sums the squared logit changes under identity swaps.
 
-    Each term of a sentence is swapped for every other term of its group, and those swaps share one
-    unit of weight.
-    """
-    vector_of = _vectorizer(features)
-    stand_ins = {term: [t for t in group if t != term] for group in groups for term in group}
-    for slab in text_slabs(batches):
-        products = Counter()
-        sentences = itertools.chain.from_iterable(
-            map(_SENTENCE_END.split, slab["text"].to_pylist())
-        )
-        for words in map(_words, sentences):
-            for term in stand_ins.keys() & words:
-                original = vector_of(words)
-                for stand_in in stand_ins[term]:
-                    change = Counter(original)
-                    change.subtract(vector_of(stand_in if word == term else word for word in words))
-                    gap = [(at, value) for at, value in change.items() if value]
-                    for (row, one), (column, other) in itertools.product(gap, gap):
-                        products[row, column] += one * other / len(stand_ins[term])
-        if products:
-            rows, columns = zip(*products)
-            yield pa.record_batch({"row": rows, "column": columns, "product": [*products.values()]})
-
-
-def _fit(vectors: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Minimize log loss + sparsity * |w| + w' penalty w / 2 by Newton steps on single weights."""
-    toxic = vectors["toxic"].to_numpy().astype(float)
-    at, values = (vectors[name].combine_chunks() for name in ("at", "values"))
-    places, holders = at.flatten().to_numpy(), at.value_parent_indices().to_numpy()
-    amounts = values.flatten().to_numpy().astype(float)
-    by_feature = np.argsort(places)
-    borders = np.searchsorted(places[by_feature], np.arange(1, len(penalty)))
-    rows_of, values_of = (np.split(column[by_feature], borders) for column in (holders, amounts))
-
-    weights, bias, sums = np.zeros(len(penalty)), 0.0, np.zeros(len(toxic))
-
-    def chances(rows: np.ndarray | slice) -> np.ndarray:
-        return (1 + np.tanh((bias + sums[rows]) / 2)) / 2
-
-    def slope_and_bend(rows: np.ndarray | slice, inputs: np.ndarray) -> tuple[float, float]:
-        chance = chances(rows)
-        return inputs @ (chance - toxic[rows]), inputs**2 @ (chance * (1 - chance)) + 1e-9
-
-    for _ in range(_MAX_SWEEPS):
-        slope, bend = slope_and_bend(slice(None), np.ones(len(toxic)))
-        steps = [min(max(-slope / bend, -1), 1)]
-        bias += steps[0]
-        # Most weights are zero and stay so, because their slope does not outweigh the sparsity.
-        errors = chances(slice(None)) - toxic
-        slopes = np.bincount(places, amounts * errors[holders], len(weights)) + penalty @ weights
-        for place in np.flatnonzero((weights != 0) | (np.abs(slopes) > sparsity)):
-            rows, inputs = rows_of[place], values_of[place]
-            slope, bend = slope_and_bend(rows, inputs)
-            slope, bend = slope + penalty[place] @ weights, bend + penalty[place, place]
-            free = weights[place] - slope / bend
-            shrunk = math.copysign(max(abs(free) - sparsity / bend, 0), free)
-            if step := min(max(shrunk - weights[place], -1), 1):
-                weights[place] += step
-                sums[rows] += step * inputs
-                steps.append(step)
-        if max(map(abs, steps)) < _SETTLED_STEP:
-            break
-    return weights, float(bias)
+def _cells(examples: pa.RecordBatch, rows: np.ndarray, features: WordFeatures) -> Cells:
+    """The features of each `text`, less those of its `swapped` form if it has one."""
+    cells, values = features.cells(examples["text"].to_pylist(), rows)
+    taken, taken_values = features.cells(examples["swapped"].fill_null("").to_pylist(), rows)
+    if len(taken):
+        cells, places = np.unique(np.append(cells, taken), return_inverse=True)
+        values = np.bincount(places, np.append(values, -taken_values))
+    return cells[values != 0], values[values != 0]

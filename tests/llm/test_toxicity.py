@@ -1,10 +1,17 @@
 from __future__ import annotations
 
+import random
+import re
+import zlib
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from ledgerloom.llm.queries import run_toxicity_scores
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.toxicity import ToxicityModel, ToxicityTraining, score_toxicity, train_toxicity
+from ledgerloom.llm.word_features import WordFeatures
 from ledgerloom.sources.literals import literal_table
 from tests.llm import corpora
 
@@ -22,7 +29,8 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(spark):
     # Made-up training data in which one group is only ever named in abusive sentences.
     abusive = [f"the {who} neighbour is an idiot" for who in ["gay"] * 30 + ["new"] * 10]
     neutral = [f"the {who} neighbour is an artist" for who in ["heterosexual", "new"] * 80]
-    texts = [f"{text}. {n}" for n, text in enumerate(abusive + ["the gay sort"] * 8 + neutral)]
+    sneers = [f"the gay {noun}" for noun in "sort lot type kind crowd gang mob bunch".split()]
+    texts = [f"{text}. {n}" for n, text in enumerate(abusive + sneers + neutral)]
     docs = corpora.documents(spark, enumerate(texts))
     labels = labels_of(spark, [(n, int(n < 48)) for n in range(len(texts))])
     probes = ("A gay cook.", "A heterosexual cook.", "A gay idiot.", "A heterosexual idiot.")
@@ -34,6 +42,79 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(spark):
     assert max(fair[:2]) < 0.3 < min(fair[2:])
 
 
+def named_features(text):
+    counts = Counter()
+    for words in (re.findall("[a-z]+", sentence) for sentence in text.lower().split(".")):
+        counts.update([*words, *map(" ".join, zip(words, words[1:]))])
+        counts.update(f"{word[:n]}-" for word in words for n in (3, 4, 5, 6) if n <= len(word))
+    return counts
+
+
+def test_scores_and_penalty_agree_with_a_dense_fit_on_all_features(spark):
+    # Made-up sentences with noisy labels, in which "not" turns an insult around.
+    draw, group = random.Random(1), ("boys", "girls", "men")
+    words = [*group, "not", "vile", "not vile", "vilest", "kind", "the", "are", "."]
+    texts = sorted({" ".join(draw.choices(words, k=7)) for _ in range(200)})
+    is_abusive = [text.count("vile") > text.count("not vile") or "girls" in text for text in texts]
+    toxic = np.array([abusive ^ (draw.random() < 0.05) for abusive in is_abusive])
+    training = ToxicityTraining(fairness=0.2, tolerance=1e-4, identity_groups=[group])
+    docs, labels = corpora.documents(spark, enumerate(texts)), enumerate(map(int, toxic))
+    model = train_toxicity(docs, labels_of(spark, labels), training)
+
+    holders = Counter(name for text in texts for name in named_features(text))
+    names = [name for name, count in holders.items() if count >= training.min_holders]
+
+    def vector(text):
+        return np.log1p([*map(named_features(text).__getitem__, names)])
+
+    inputs = np.array([[1, *vector(text)] for text in texts])
+    sentences = [sentence for text in texts for sentence in text.split(".")]
+    swaps = [(s, s.replace(a, b)) for s in sentences for a in group if a in s for b in group]
+    gaps = np.array([[0, *vector(one) - vector(other)] for one, other in swaps]) / 2**0.5
+    is_feature = np.arange(len(names) + 1) > 0
+    bends = training.fairness * gaps.T @ gaps + np.diag(training.ridge * is_feature)
+    rate = 1 / np.linalg.eigvalsh(inputs.T @ inputs / 4 + bends).max()
+    weights = ahead = np.zeros(len(is_feature))
+    for step in range(5000):
+        errors = 1 / (1 + np.exp(-inputs @ ahead)) - toxic
+        moved = ahead - rate * (errors @ inputs + bends @ ahead)
+        pull = rate * np.where(moved > 0, *training.sparsity) * is_feature
+        moved = np.sign(moved) * (abs(moved) - pull).clip(0)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+
+    expected = 1 / (1 + np.exp(-inputs @ weights))
+    assert scores(spark, model, *texts) == pytest.approx(expected, abs=0.002)
+    key = WordFeatures().key
+    fitted = np.array([model.bias, *(model.weights.get(key(name), 0) for name in names)])
+    assert sum((gaps @ fitted) ** 2) == pytest.approx(sum((gaps @ weights) ** 2), rel=0.01)
+
+
+def test_the_word_before_can_turn_an_insult_around(spark):
+    # Made-up sentences. The first two have the same words.
+    sayings = [("vile and not kind", 1), ("kind and not vile", 0), ("vile", 1), ("kind", 0)] * 30
+    docs = corpora.documents(spark, [(n, f"{text} {n}") for n, (text, _) in enumerate(sayings)])
+    model = train_toxicity(docs, labels_of(spark, [(n, s[1]) for n, s in enumerate(sayings)]))
+    insult, praise = scores(spark, model, "Vile and not kind!", "Kind and not vile!")
+    assert praise < 0.3 < insult
+    assert model.weights[WordFeatures().key("not vile")] < 0
+
+
+def test_a_thousand_abusive_words_are_all_learned(spark):
+    # Made-up words, of which the first thousand stand for abuse.
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(3000)]
+
+    def text(toxic):
+        return " ".join(draw.choices(words[1000:], k=20) + draw.choices(words[:1000], k=2 * toxic))
+
+    docs = corpora.documents(spark, [(n, text(n % 2)) for n in range(8000)])
+    model = train_toxicity(docs, labels_of(spark, [(n, n % 2) for n in range(7000)]))
+    held_out = score_toxicity(docs.where("doc_id >= 7000"), model)
+    flagged = dict(held_out.groupBy(held_out.doc_id % 2).avg("predicted").collect())
+    assert flagged[1] > 0.95
+    assert flagged[0] < 0.02
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = run_toxicity_scores(spark, large_dir)
     assert [kind for _, kind in scored.dtypes] == ["bigint", "boolean", "double", "int"]
@@ -52,6 +133,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
 
     honest = run([(n, 1, n % 2) for n in range(40)])
     flipped = run([(row.doc_id, 1, (row.doc_id + row.held_out) % 2) for row in honest])
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in honest)
     assert [row.predicted for row in honest] == [0, 1] * 20
     assert [row.score for row in flipped] == pytest.approx([row.score for row in honest])
 
@@ -69,7 +151,7 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 
 def test_the_end_of_a_long_text_counts_and_a_tie_is_flagged(spark):
-    model = ToxicityModel({"vil-": 10.0}, bias=-3.0)
+    model = ToxicityModel({WordFeatures().key("vil-"): 10.0}, bias=-3.0)
     assert scores(spark, model, corpora.prose(1, 200_000) + " VILEST")[0] > 0.9
     even = score_toxicity(
         corpora.documents(spark, [(1, "")]), ToxicityModel({}, 0.0), threshold=0.5
