@@ -11,12 +11,15 @@ Candidates are never listed as pairs:
 2. The band buckets that have the same smallest document, their leader, form one cell.
 3. A cell is dealt into blocks of bounded size, each with the leader, and each block is clustered.
    That settles every cell of one block, and joins up a large group of near copies in linear time.
-4. Where a cell of several blocks still holds several components, the members outside its largest
-   component are compared with all the rest, tile by tile. So no candidate link is lost.
+4. Where a cell of several blocks still holds several components, as pages from one template do, its
+   members are regrouped by their rarest shared shingles. That is the prefix filter of Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection" (2008), which loses no link. Only those
+   who can still reach the threshold are then compared, tile by tile.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -25,14 +28,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import list_array, place_weights, run_starts, text_slabs, window_hashes
 from ledgerloom.llm.frames import BY_HASH, ROW_KEY, stored, text_bytes, text_key, with_findings
 from ledgerloom.llm.tiles import TILE, in_tiles, merge_labels
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.skew import with_group_aggregates
+from ledgerloom.operators.skew import join_in_used_lanes, with_group_aggregates
 
 _UNIVERSE_BITS = 20
 _SHINGLES_AT_ONCE = 512
@@ -61,6 +64,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError(f"unusable settings: {self}")
 
+    @property
+    def threshold_fraction(self) -> tuple[int, int]:
+        """The threshold as a part of a whole, so that a tie can be told exactly."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6).as_integer_ratio()
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the text's distinct shingles."""
         words = text.lower().split()
@@ -113,8 +121,9 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     near_links = _links(_blocks(members), candidates, settings)
     links = _equal_set_links(linkable, originals).union(near_links)
     components = stored(connected_components(links, "one", "other"), "components")
-    tiles = _unsettled_tiles(members, components, settings)
-    if tiles is not None:
+    unsettled = stored(_unsettled(members, components), "unsettled")
+    if not unsettled.isEmpty():
+        tiles = _tiles(_rare_shingle_cells(unsettled, candidates, settings), settings)
         merged = connected_components(_links(tiles, candidates, settings), "one", "other")
         components = _relabelled(components, merged)
 
@@ -171,8 +180,8 @@ def _originals(sketches: DataFrame) -> DataFrame:
 
 def _equal_set_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     copied = originals.where(F.col("copies") > 1).select("set_key", F.col("doc_id").alias("other"))
-    # A join of two plain tables, so adaptive execution splits a large group of copies.
-    return sketches.join(copied, "set_key").select(F.col("doc_id").alias("one"), "other")
+    copies = join_in_used_lanes(sketches, copied, ["set_key"], "doc_id", "inner")
+    return copies.select(F.col("doc_id").alias("one"), "other")
 
 
 def _cell_members(originals: DataFrame, settings: MinHash) -> DataFrame:
@@ -200,36 +209,97 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.withColumns(dict.fromkeys(TILE, F.col("block")))
 
 
-def _unsettled_tiles(
-    members: DataFrame, components: DataFrame, settings: MinHash
-) -> DataFrame | None:
-    """Tiles in which a cell's strays, those outside its main component, meet all its members."""
+def _is_mixed() -> Column:
+    return (F.min("label") < F.max("label")).alias("is_mixed")
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of cells with several blocks and components, their own being their `label`."""
     labelled = (
         members.where(F.col("blocks") > 1)
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("leader", *ROW_KEY, "weight", F.coalesce("component", "doc_id").alias("label"))
+        .withColumn("label", F.coalesce("component", "doc_id"))
+    )
+    mixed = with_group_aggregates(labelled, ["leader"], [_is_mixed()], "doc_id", F.col("is_mixed"))
+    return mixed.select(*ROW_KEY, "label").distinct()
+
+
+def _rare_shingle_cells(unsettled: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """New cells, in one of which every similar pair meets, with its smaller member `leading`.
+
+    A pair meets at its rarest common shingle. All else that it has in common is among the shingles
+    `left` from there on, so each of the two needs enough of those.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(batch: pa.Array) -> pa.Array:
+        return list_array([settings.shingles(text).view(np.int64) for text in batch.to_pylist()])
+
+    sets = texts.join(unsettled.hint(BY_HASH), list(ROW_KEY))
+    sets = stored(sets.select(*unsettled.columns, shingles_of("text").alias("set")), "shingle-sets")
+    held = sets.selectExpr("* EXCEPT (set)", "bigint(size(set)) AS size", "explode(set) AS shingle")
+    holders = F.count("*").alias("holders")
+    shared = with_group_aggregates(held, ["shingle"], [holders], "doc_id", F.col("holders") > 1)
+
+    (part, whole), size, left = settings.threshold_fraction, F.col("size"), F.col("left")
+
+    def suffices_with(partner_size: Column) -> Column:
+        return (whole + part) * left >= part * (size + partner_size)
+
+    commonest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("holders"), "shingle")
+    ranked = shared.withColumn("left", F.row_number().over(commonest_first).cast("long"))
+    rare = stored(ranked.where(whole * left >= part * size), "rare-shingles")
+    leads = suffices_with(size)
+    aggregates = [
+        _is_mixed(),
+        F.min(F.when(leads, F.col("doc_id"))).alias("leader"),
+        F.min(F.when(leads, size)).alias("smallest"),
+    ]
+    is_open = F.col("is_mixed") & F.isnotnull("leader")
+    cells = (
+        with_group_aggregates(rare, ["shingle"], aggregates, "doc_id", is_open)
+        .where(suffices_with(F.col("smallest")))
+        .groupBy("leader", *unsettled.columns, (size + _MEMBER_WEIGHT).alias("weight"))
+        .agg(F.bool_or(leads).alias("leading"))
     )
-    labelled = stored(labelled, "labelled-members")
-    main = F.max(F.struct("weight", "label"))
+    return stored(cells, "rare-shingle-cells")
+
+
+def _tiles(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Tiles for a cell's pairs that have a leading member and a stray, one not in its main label.
+
+    The blocks of a cell are numbered by kind: main and leading, stray and leading, other strays,
+    other main members. Each kind then has one range of partners.
+    """
+    main = F.max(F.struct("weight", "led", "label"))
+    main_others = main["weight"] - main["led"]
+    stray_others = F.sum("weight") - F.sum("led") - main_others
+    weights = [main["led"], F.sum("led") - main["led"], stray_others, main_others]
+    blocks = (F.ceil(weight / settings.block_shingles) for weight in weights)
     cells = (
-        labelled.groupBy("leader", "label")
-        .agg(F.sum("weight").alias("weight"))
+        members.groupBy("leader", "label")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(weight * int(leading))").alias("led"))
         .groupBy("leader")
         .agg(
+            _is_mixed(),
             main["label"].alias("main"),
-            F.ceil(main["weight"] / settings.block_shingles).alias("main_blocks"),
-            F.ceil((F.sum("weight") - main["weight"]) / settings.block_shingles).alias("strays"),
+            F.array(*itertools.accumulate(blocks, initial=F.lit(0))).alias("borders"),
+            (F.sum("weight") <= settings.block_shingles).alias("is_small"),
         )
-        .where(F.col("strays") > 0)
+        .where("is_mixed")
     )
-    cells = stored(cells, "unsettled-cells")
-    if cells.isEmpty():
-        return None
-    is_main, strays, mains = F.col("label") == F.col("main"), F.col("strays"), F.col("main_blocks")
+    kind = F.expr("if(leading, int(label <> main), 2 + int(label = main))")
+
+    def border(by_kind: list[int], in_small_cell: int) -> Column:
+        own = F.col("borders")[F.lit(by_kind)[kind]]
+        return F.when(F.col("is_small"), in_small_cell).otherwise(own)
+
+    first, end = border([0, 1, 2, 3], 0), border([1, 2, 3, 4], 1)
     return in_tiles(
-        labelled.join(cells, "leader"),
-        block=F.when(is_main, strays + _dealt(mains)).otherwise(_dealt(strays)),
-        partners=F.when(is_main, strays).otherwise(strays + mains),
+        join_in_used_lanes(members, cells, ["leader"], "doc_id", "inner"),
+        block=first + _dealt(end - first),
+        partners_from=border([1, 0, 0, 1], 0),
+        partners_to=border([3, 4, 2, 2], 1),
     )
 
 
@@ -239,16 +309,15 @@ def _links(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     def cluster(tile: pa.Table) -> pa.Table:
         labels = tile["label"].to_numpy()
         sets = [settings.shingles(text) for text in tile["text"].to_pylist()]
-        merged = _clustered(sets, labels.copy(), Fraction(str(settings.threshold)))
+        merged = _clustered(sets, labels.copy(), *settings.threshold_fraction)
         return pa.table({"one": labels[merged != labels], "other": merged[merged != labels]})
 
     filled = tiles.join(texts, list(ROW_KEY)).select("leader", *TILE, "label", "text")
     return filled.groupBy("leader", *TILE).applyInArrow(cluster, "one long, other long")
 
 
-def _clustered(sets: list[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _clustered(sets: list[np.ndarray], labels: np.ndarray, part: int, whole: int) -> np.ndarray:
     """`labels` after merging those of similar sets. Sets of one label are not compared."""
-    part, whole = threshold.limit_denominator(10**6).as_integer_ratio()
     sizes = np.array([len(shingles) for shingles in sets])
     _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = [own[holders[own] > 1] for own in np.split(codes, np.cumsum(sizes)[:-1])]

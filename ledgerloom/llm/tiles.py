@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 TILE = ("low_block", "high_block")
 
 
-def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each member to the tiles that pair its `block` with each of the first `partners`."""
-    paired = members.select(
-        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    )
+def in_tiles(
+    members: DataFrame, block: Column, partners_from: Column | int, partners_to: Column
+) -> DataFrame:
+    """Copy each member to the tiles that pair its `block` with a range of blocks, less its end."""
+    first, last = F.lit(partners_from), partners_to - 1
+    partner = F.explode(F.when(first <= last, F.sequence(first, last)))
+    paired = members.select("*", block.alias("block"), partner.alias("partner"))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return paired.withColumns(dict(zip(TILE, (low, high)))).drop("partner")
 

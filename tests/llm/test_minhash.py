@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerloom.llm import minhash
 from ledgerloom.llm.minhash import CirculantSignature, MinHash, group_near_duplicates
 from ledgerloom.llm.queries import run_near_duplicate_documents
 from tests.llm import corpora
@@ -68,6 +69,33 @@ def test_links_between_blocks_of_a_crowded_cell_are_found(spark):
     assert {row["doc_id"]: row["component_id"] for row in found} == {n: n % 40 for n in range(80)}
 
 
+def test_pages_from_one_template_are_not_paired_up_but_their_twins_are(spark, monkeypatch):
+    tile_rows, tiles_of = [], minhash._tiles
+
+    def counted(members, settings):
+        tiles = tiles_of(members, settings)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(minhash, "_tiles", counted)
+    pages = [f"{corpora.prose(0, 200)} {corpora.prose(seed, 40)}" for seed in range(1, 1001)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[:25])]))
+    settings = MinHash(shingle_words=2, block_shingles=20_000)
+    found = group_near_duplicates(corpora.documents(spark, rows), settings).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n % 1000 for n in range(1025)}
+    assert tile_rows[0] <= 2 * 25
+
+
+def test_rare_shingles_alone_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_blocks", lambda m, blocks=minhash._blocks: blocks(m).limit(0))
+    draw, template = random.Random(3), corpora.prose(0, 60).split()
+    pages = [template[n % 9 :] + draw.choices("abc", k=draw.randrange(12)) for n in range(60)]
+    rows = [(n, edited(" ".join(page), draw.randrange(5), draw)) for n, page in enumerate(pages)]
+    settings = MinHash(shingle_words=2, bands=12, band_rows=1, block_shingles=1_500)
+    found = corpora.collected(group_near_duplicates(corpora.documents(spark, rows), settings))
+    assert corpora.in_order(found, *COLUMNS) == by_all_pairs(rows, 2)
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "a b c d e f"), (3, "p q r s"), (4, "p q r s t")]
     found = group_near_duplicates(corpora.documents(spark, rows), MinHash(shingle_words=2))
