@@ -6,15 +6,14 @@ order, and entered in the inverted lists of the first few. Two vectors in a list
 their descriptions share enough pivots, and the exact cosine decides.
 
 Only the pivots come from a sample; every vector is indexed. Equal vectors are indexed once, with
-their count. A long list is compared tile by tile, and a tile reports counts and clusters, not
-pairs.
+their count. A long list is split by its members' further pivots where that leaves fewer pairs. What
+stays long is compared tile by tile, and a tile reports counts and clusters, not pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import list_array
-from ledgerloom.llm.frames import hash_sample, stored, with_findings
+from ledgerloom.llm.frames import stored, with_findings
+from ledgerloom.llm.pivots import PivotIndex, fit_pivots, nearest_pivots, unit_rows
 from ledgerloom.llm.tiles import TILE, in_tiles, merge_labels
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.skew import join_in_used_lanes
 
 _ROWS_AT_ONCE = 256
 _TILE_REPORT = "vector_key string, first_id long, label long, n_links long"
-
-
-@dataclass(frozen=True)
-class PivotIndex:
-    """What counts as a near duplicate, and how candidates are found.
-
-    A description has `depth` pivots, and the first `lists` of them list the vector. Candidates
-    share a list and at least `min_shared` pivots. For n distinct vectors the pivots are picked from
-    a sample of 4 * sqrt(n), but of at most `max_pivots` vectors and `max_pivot_bytes`, which bounds
-    what is collected and broadcast. `block_rows` bounds what one task holds.
-    """
-
-    threshold: float = 0.95
-    depth: int = 12
-    lists: int = 4
-    min_shared: int = 3
-    max_pivots: int = 16_384
-    max_pivot_bytes: int = 64 << 20
-    block_rows: int = 2048
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not 1 <= self.lists <= self.depth <= 255:
-            raise ValueError(f"unusable settings: {self}")
+_LIST = ("pivot", "further")
+# The further pivot of a list that is not split.
+_WHOLE_LIST = -1
 
 
 def group_similar_vectors(rows: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -79,12 +59,13 @@ def group_similar_vectors(rows: DataFrame, index: PivotIndex = PivotIndex()) ->
     vectors = stored(vectors, "vectors")
     reports = stored(_search(vectors, index), "vector-links")
 
-    copies = keyed.join(vectors.where(F.col("copies") > 1), "vector_key")
+    copied = vectors.where(F.col("copies") > 1)
+    copies = join_in_used_lanes(keyed, copied, ["vector_key"], "vec_id", "inner")
     links = reports.select("first_id", "label").union(copies.select("vec_id", "first_id"))
     components = connected_components(links, "first_id", "label")
     link_counts = (
         reports.select("vector_key", "n_links")
-        .union(vectors.where(F.col("copies") > 1).select("vector_key", F.col("copies") - 1))
+        .union(copied.select("vector_key", F.col("copies") - 1))
         .groupBy("vector_key")
         .agg(F.sum("n_links").alias("n_links"))
     )
@@ -117,68 +98,54 @@ def _fingerprint() -> Column:
 
 def _search(vectors: DataFrame, index: PivotIndex) -> DataFrame:
     """Per tile and vector with links there: how many, and the `label` of its cluster there."""
-    pivots = vectors.sparkSession.sparkContext.broadcast(_pick_pivots(vectors, index))
+    centre, pivots, index = fit_pivots(vectors, index)
+    shared = vectors.sparkSession.sparkContext.broadcast((centre, pivots))
 
     @F.arrow_udf("array<int>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                yield _nearest(batch[start : start + _ROWS_AT_ONCE], pivots.value, index.depth)
+                yield nearest_pivots(batch.slice(start, _ROWS_AT_ONCE), *shared.value, index.depth)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, index)
 
     described = stored(vectors.withColumn("pivots", describe("embedding")), "descriptions")
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
-    # One row per pivot, so at most `max_pivots`.
-    lengths = F.broadcast(postings.groupBy("pivot").count().where(F.col("count") > 1))
     blocks = F.ceil(F.col("count") / index.block_rows)
     tiles = in_tiles(
-        postings.join(lengths, "pivot").withColumn("dimensions", F.size("embedding")),
+        _postings(described, index).withColumn("dimensions", F.size("embedding")),
         block=F.pmod(F.xxhash64("vector_key"), blocks),
-        partners=blocks,
+        partners_from=0,
+        partners_to=blocks,
     )
-    return tiles.groupBy("pivot", "dimensions", *TILE).applyInArrow(compare, _TILE_REPORT)
+    return tiles.groupBy(*_LIST, "dimensions", *TILE).applyInArrow(compare, _TILE_REPORT)
 
 
-def _pick_pivots(vectors: DataFrame, index: PivotIndex) -> np.ndarray:
-    """Unit vectors from a bounded sample, at least three times the linking angle apart.
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each vector once for each list that it shares, with that list's `count` of members.
 
-    Without that distance a large group of near copies would bring many pivots of its own, which its
-    members would then rank by chance.
+    Candidates share further pivots, so splitting a list by those loses none of them.
     """
-    count, dimensions = vectors.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
-    if not count:
-        return np.ones((1, 1))
-    wanted = min(4 * math.isqrt(count), index.max_pivots, index.max_pivot_bytes // (8 * dimensions))
-    usual = vectors.where(F.size("embedding") == dimensions)
-    sample = hash_sample(usual, "vector_key", max(wanted, 1)).toArrow()["embedding"]
-    pivots = _unit_rows(sample.combine_chunks(), dimensions)
-    closest = math.cos(min(3 * math.acos(index.threshold), math.pi / 3))
-    picked = 1
-    for candidate in pivots[1:]:
-        if (pivots[:picked] @ candidate).max() < closest:
-            pivots[picked] = candidate
-            picked += 1
-    return pivots[:picked]
-
-
-def _unit_rows(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """The vectors as rows of length 1. One of another size is cut, or filled up with zeros."""
-    fitted = pc.list_slice(vectors, 0, dimensions, return_fixed_size_list=True)
-    matrix = fitted.flatten().fill_null(0).to_numpy().astype(np.float64).reshape(-1, dimensions)
-    tiny = np.finfo(np.float64).smallest_subnormal
-    # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True).clip(min=tiny)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=tiny)
-
-
-def _nearest(vectors: pa.ListArray, pivots: np.ndarray, depth: int) -> pa.ListArray:
-    """The numbers of each vector's `depth` nearest pivots, the nearest first."""
-    distance = -(_unit_rows(vectors, pivots.shape[1]) @ pivots.T)
-    nearest = np.argpartition(distance, min(depth, len(pivots)) - 1, axis=1)[:, :depth]
-    order = np.take_along_axis(distance, nearest, axis=1).argsort(axis=1)
-    return list_array(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
+    count = F.col("count")
+    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.lists)))
+    # One row per pivot, so at most `max_pivots`.
+    lengths = stored(postings.groupBy("pivot").count().where(count > 1), "list-lengths")
+
+    def unsplit(lists: DataFrame) -> DataFrame:
+        return postings.join(F.broadcast(lists), "pivot").withColumn("further", F.lit(_WHOLE_LIST))
+
+    # In a shorter list, the tiles copy a member less often than a split would.
+    long = lengths.where(count > index.depth * index.block_rows)
+    if min(index.min_shared, index.depth) < 2 or long.isEmpty():
+        return unsplit(lengths)
+    refined = postings.join(F.broadcast(long), "pivot", "left_semi").withColumn(
+        "further", F.explode(F.array_remove("pivots", F.col("pivot")))
+    )
+    parts = stored(refined.groupBy(*_LIST).count().where(count > 1), "split-lengths")
+    pairs = parts.groupBy("pivot").agg(F.sum(count**2).alias("pairs"))
+    split = F.broadcast(long.join(pairs, "pivot").where(F.col("pairs") < count**2).select("pivot"))
+    in_parts = join_in_used_lanes(refined.join(split, "pivot"), parts, _LIST, "vector_key", "inner")
+    return unsplit(lengths.join(split, "pivot", "left_anti")).unionByName(in_parts)
 
 
 def _inverted(descriptions: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -189,24 +156,27 @@ def _inverted(descriptions: np.ndarray, n_pivots: int) -> np.ndarray:
 
 
 def _compare(tile: pa.Table, index: PivotIndex) -> pa.Table:
-    pivot, dimensions, low, high = (tile[key][0].as_py() for key in ("pivot", "dimensions", *TILE))
+    pivot, further, low, high = (tile[key][0].as_py() for key in (*_LIST, *TILE))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    units = _unit_rows(tile["embedding"].combine_chunks(), dimensions)
+    units = unit_rows(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
     copies, labels = tile["copies"].to_numpy(), tile["first_id"].to_numpy().copy()
     seen, codes = np.unique(pc.list_flatten(tile["pivots"]).to_numpy(), return_inverse=True)
     described = codes.reshape(len(tile), -1)
     listed = described[:, : index.lists]
     by_pivot = _inverted(described[right], len(seen))
-    # A pair that shares several lists is counted in the one with the lowest number.
+    # A pair that shares several lists is counted in the one with the lowest numbers.
     by_lower_list = _inverted(listed[right], len(seen))
     by_lower_list[seen >= pivot] = 0
+    by_lower_further = by_pivot * ((seen < further) & (seen != pivot))[:, None]
 
     n_links = np.zeros(len(tile), np.int64)
     for start in range(0, len(left), _ROWS_AT_ONCE):
         strip = left[start : start + _ROWS_AT_ONCE]
-        shared = by_pivot[described[strip]].sum(axis=1, dtype=np.uint8)
+        shared = by_pivot[described[strip]].sum(axis=1, dtype=np.uint16)
         wanted = shared >= min(index.min_shared, described.shape[1])
         wanted &= ~by_lower_list[listed[strip]].any(axis=1)
+        if further != _WHOLE_LIST:
+            wanted &= ~by_lower_further[described[strip]].any(axis=1)
         if low == high:
             wanted &= strip[:, None] < right
         is_candidate = wanted.any(axis=0)

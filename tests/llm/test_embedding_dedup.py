@@ -3,8 +3,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
-from ledgerloom.llm.embedding_dedup import PivotIndex, group_similar_vectors
+from ledgerloom.llm import embedding_dedup
+from ledgerloom.llm.embedding_dedup import group_similar_vectors
+from ledgerloom.llm.pivots import PivotIndex
 from ledgerloom.llm.queries import run_near_duplicate_vectors
 from ledgerloom.sources.literals import literal_table
 from tests.llm import corpora
@@ -57,6 +60,60 @@ def test_a_large_group_is_counted_exactly_across_tiles(spark):
     assert corpora.in_order(found, *COLUMNS) == corpora.in_order(expected)
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """For each search, how many pairs meet in its lists."""
+    totals, postings_of = [], embedding_dedup._postings
+
+    def counted(described, index):
+        postings = postings_of(described, index)
+        totals.append(postings.selectExpr("sum(count - 1) / 2").first()[0])
+        return postings
+
+    monkeypatch.setattr(embedding_dedup, "_postings", counted)
+    return totals
+
+
+@pytest.mark.parametrize("mean_cosine", [0.7, 0.85])
+def test_vectors_that_share_a_direction_are_not_all_compared(spark, compared_pairs, mean_cosine):
+    random = np.random.default_rng(3)
+    for size in (5000, 10_000):
+        own = unit(random.normal(size=(size, 63)))
+        twins = turned(own[:500], 1 - 0.0499 / (1 - mean_cosine), random)
+        apart = np.vstack([own, twins]) * math.sqrt(1 - mean_cosine)
+        vectors = np.insert(apart, 0, math.sqrt(mean_cosine), axis=1)
+        rows = sorted(group(spark, enumerate(vectors.tolist())), key=lambda row: row["vec_id"])
+        found = np.array([row["n_links"] for row in rows[:1000]])
+        expected = (vectors[:1000] @ vectors.T >= 0.95).sum(axis=1) - 1
+        assert (found <= expected).all()
+        assert found.sum() >= 0.9 * expected.sum()
+        assert compared_pairs[-1] < 0.2 * len(vectors) ** 2 / 2
+    assert compared_pairs[1] < 3 * compared_pairs[0]
+
+
+def test_splitting_long_lists_compares_fewer_pairs_and_finds_the_same(spark, compared_pairs):
+    random = np.random.default_rng(4)
+    base = unit(random.normal(size=(500, 64)))
+    rows = list(enumerate(np.vstack([base, turned(base[:200], 0.97, random)]).tolist()))
+    narrow = {"depth": 3, "lists": 2, "min_shared": 2, "recall": 0, "max_pivots": 30}
+    whole, split = (group(spark, rows, PivotIndex(**narrow, block_rows=n)) for n in (1000, 14))
+    assert corpora.in_order(split, *COLUMNS) == corpora.in_order(whole, *COLUMNS)
+    assert any(row["n_links"] for row in split)
+    assert compared_pairs[1] < 0.6 * compared_pairs[0]
+
+
+def test_the_job_agrees_with_comparing_all_vectors(spark, tmp_path):
+    random = np.random.default_rng(5)
+    base = unit(random.normal(size=(400, 64)))
+    near = turned(base[:100], 0.99, random)
+    vectors = random.permutation(np.vstack([base, near, near[:20]])).astype(np.float32)
+    links = true_links(vectors.astype(float))
+    root = corpora.smallest_reachable(np.argwhere(links).tolist())
+    folder = corpora.write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))
+    expected = [(n, own.sum(), root(n), root(n) == n) for n, own in enumerate(links)]
+    assert sorted(run_near_duplicate_vectors(spark, folder).collect()) == expected
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [
