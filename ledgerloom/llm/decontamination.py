@@ -1,9 +1,12 @@
 """Find and remove benchmark text in training documents.
 
-The benchmark's normalized word windows are hashed and broadcast. Documents are scanned where they
-lie: each window is looked up by its hash, a hit is verified word by word, and only hits and counts
-are shuffled. A benchmark too large for one broadcast is cut into shards that are scanned for in
-turn. Only built-in functions are used.
+The benchmark's distinct normalized word windows are hashed and broadcast. Documents are scanned
+where they lie: each window is looked up by its hash, a hit is verified word by word, and only hits
+and counts are shuffled. A benchmark too large for one broadcast is cut into shards that are scanned
+for in turn. Only built-in functions are used.
+
+Many items may share a prompt. So a window carries just a key for its list of items, its `owners`,
+and the lists are united afterwards, once for each combination of keys that any document has.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import ROW_KEY, stored, text_key, with_derived, with_findings
+from ledgerloom.operators.skew import join_in_used_lanes
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -49,9 +53,9 @@ def find_contamination(
     text_bytes = F.octet_length(F.array_join("words", ""))
     size = windows.agg(F.sum(_ROW_BYTES + _WORD_BYTES * F.size("words") + text_bytes)).first()[0]
     shards = math.ceil((size or 1) / max_broadcast_bytes)
-    shard = F.pmod(F.xxhash64("words", "item_id"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("words"), F.lit(shards))
     found = [stored(_hits(docs, windows.where(shard == n)), "hits") for n in range(shards)]
-    findings = found[0] if shards == 1 else _united(functools.reduce(DataFrame.union, found))
+    united = found[0] if shards == 1 else _united(functools.reduce(DataFrame.union, found))
 
     def columns(hits: Column) -> dict[str, Column]:
         n_hit = F.size(hits["hit_words"]).cast("long")
@@ -59,11 +63,11 @@ def find_contamination(
             "n_words": hits["n_words"],
             "n_hit": n_hit,
             "hit_words": hits["hit_words"],
-            "item_ids": hits["item_ids"],
+            "item_ids": F.coalesce(hits["item_ids"], F.array()),
             "contaminated": n_hit > 0,
         }
 
-    return with_findings(docs, findings, columns)
+    return with_findings(docs, _with_items(united, windows), columns)
 
 
 def drop_contaminated(judged: DataFrame) -> DataFrame:
@@ -93,19 +97,20 @@ def _words() -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct `words` of each item's windows."""
+    """The distinct windows' `words`, each with its `item_ids` and their key, `owners`."""
     items = benchmark.select("item_id", _words().alias("all")).where(F.size("all") > 0)
     last_start = F.greatest(F.size("all") - window_words + 1, F.lit(1))
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-    words = F.slice("all", F.col("start"), window_words)
-    return starts.select("item_id", words.alias("words")).distinct()
+    words = F.slice("all", F.col("start"), window_words).alias("words")
+    windows = starts.groupBy(words).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return windows.withColumn("owners", F.xxhash64("item_ids"))
 
 
 def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every document's `n_words`, and its `hit_words` and `item_ids` among `windows`."""
+    """Every document's `n_words`, and its `hit_words` and `hit_owners` among `windows`."""
     # Which widths to try at a word. Most words open no short item, so those cost next to nothing.
     openings = windows.select(F.get("words", 0).alias("word"), F.size("words").alias("width"))
-    hashed = windows.withColumn("window_hash", F.xxhash64("words"))
+    hashed = windows.select("words", "owners", F.xxhash64("words").alias("window_hash"))
     places = docs.select("doc_id", text_key(), _words().alias("all")).select(
         "*", F.posexplode_outer("all").alias("start", "word")
     )
@@ -124,15 +129,29 @@ def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     covered = F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["width"] - 1))
     return hits.groupBy(*ROW_KEY, "n_words").agg(
         _sorted_union(covered).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("owners")).alias("hit_owners"),
     )
 
 
 def _united(hits: DataFrame) -> DataFrame:
     """One row per document from the rows of several shards."""
-    lists = (_sorted_union(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids"))
+    names = ("hit_words", "hit_owners")
+    lists = (_sorted_union(F.collect_list(name)).alias(name) for name in names)
     return hits.groupBy(*ROW_KEY, "n_words").agg(*lists)
 
 
+def _with_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Replace `hit_owners` by the `item_ids` that they stand for, null if there are none."""
+    keyed = hits.withColumn("combination", F.md5(F.col("hit_owners").cast("string")))
+    wanted = keyed.select("combination", F.explode("hit_owners").alias("owners")).distinct()
+    lists = windows.select("owners", "item_ids").dropDuplicates(["owners"])
+    united = (
+        join_in_used_lanes(wanted, lists, ["owners"], "combination", "inner")
+        .groupBy("combination")
+        .agg(_sorted_union(F.collect_list("item_ids")).alias("item_ids"))
+    )
+    return join_in_used_lanes(keyed.drop("hit_owners"), united, ["combination"], "doc_id")
+
+
 def _sorted_union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(arrays)))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
@@ -53,6 +54,17 @@ def test_agrees_with_trying_each_window(spark, max_broadcast_bytes):
     corpora.assert_clashing_kept(corpora.collected(found))
 
 
+def test_a_prompt_that_all_items_share_is_broadcast_once(spark):
+    prompt = corpora.prose(0, 12)
+    items = [(n, f"{prompt} question{n}") for n in range(300)]
+    rows = [(n, f"{prompt} question{n % 3 - 1} {corpora.prose(n, 5)}") for n in range(1, 100)]
+    assert decontamination._windows(benchmark(spark, items), 10).count() == 3 + 300
+    found = find_contamination(corpora.documents(spark, rows), benchmark(spark, items))
+    expected = corpora.in_order(by_trying_each_window(rows, items, 10))
+    assert corpora.in_order(corpora.collected(found), *COLUMNS) == expected
+    assert "Python" not in corpora.plan_of(found)
+
+
 def test_spans_or_documents_are_removed(spark):
     long_text = corpora.prose(1, 100_000)
     rows = [
