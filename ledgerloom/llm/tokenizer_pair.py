@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import json
-from collections.abc import Iterator, Sequence
+import re
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +29,10 @@ DEFAULT_BYTE_BPE = "byte_bpe_50k.json"
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECE_SPACE = "\u2581"
+_SPACE_BETWEEN_WORDS = re.compile(" (?<=[^ ] )(?=.)", re.DOTALL)
+_REMEMBERED_WORDS = 1 << 18
+
+Encode = Callable[[str], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -68,21 +75,33 @@ def encode_twice(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     @F.arrow_udf("a_ids array<int>, b_ids array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        a, b = encoders.value
+        encode_b = _piece_encoder(b, spellings.value[1])
         for texts in batches:
             for rows in slabs(texts):
-                yield _encode(texts[rows].to_pylist(), *encoders.value, spellings.value)
+                yield _encode(texts[rows].to_pylist(), a.encode_to_numpy, encode_b, spellings.value)
 
     return with_derived(docs, encode(readable_text()), fields("a_ids", "b_ids"))
 
 
-def _encode(
-    texts: list[str], a: tiktoken.Encoding, b: SentencePieceProcessor, spellings: Sequence[pa.Array]
-) -> pa.StructArray:
+def _piece_encoder(model: SentencePieceProcessor, pieces: pa.BinaryArray) -> Encode:
+    """If no piece reaches from one word into the next, words are encoded alone and remembered."""
+    if pc.any(pc.match_substring_regex(pieces, "[^ ] ")).as_py():
+        return lambda text: np.array(model.encode(text), np.int32)
+
+    @functools.lru_cache(_REMEMBERED_WORDS)
+    def packed_ids(word: str) -> bytes:
+        return array("i", model.encode(word)).tobytes()
+
+    def encode(text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(packed_ids, _SPACE_BETWEEN_WORDS.split(text))), np.int32)
+
+    return encode
+
+
+def _encode(texts: list[str], a: Encode, b: Encode, spellings: Sequence[pa.Array]) -> pa.Array:
     spaced = [text and f" {text}" for text in texts]
-    sides = (
-        list_array([a.encode_to_numpy(text).view(np.int32) for text in spaced]),
-        pa.array(b.encode(texts, num_threads=1), pa.list_(pa.int32())),
-    )
+    sides = list_array([a(text).view(np.int32) for text in spaced]), list_array([*map(b, texts)])
     expected, is_faithful = pa.array(spaced, pa.binary()), True
     for ids, tokens in zip(sides, spellings):
         spelled = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
