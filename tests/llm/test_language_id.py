@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -18,17 +20,33 @@ def trained(spark, rows, **options):
     return train_language_model(literal_table(spark, rows, "lang string, text string"), **options)
 
 
-def test_posteriors_agree_with_unhashed_naive_bayes(spark):
-    def grams(text):
-        padded = f" {text} "
-        return [padded[at : at + n] for n in (1, 2, 3, 4) for at in range(len(padded) - n + 1)]
+def grams(text):
+    padded = f" {text} "
+    return [padded[at : at + n] for n in (1, 2, 3, 4) for at in range(len(padded) - n + 1)]
+
+
+def joint(lang, text, lessons=LESSONS):
+    own = [lesson for label, lesson in lessons if label == lang]
+    counts = Counter(gram for lesson in own for gram in grams(lesson))
+    chances = ((counts[gram] + 0.1) / (counts.total() + 0.1 * 2**18) for gram in grams(text))
+    return len(own) * math.prod(chances)
 
-    def joint(lang, text):
-        own = [lesson for label, lesson in LESSONS if label == lang]
-        counts = Counter(gram for lesson in own for gram in grams(lesson))
-        chances = ((counts[gram] + 0.1) / (counts.total() + 0.1 * 2**18) for gram in grams(text))
-        return len(own) * math.prod(chances)
 
+def test_the_job_agrees_with_naive_bayes_on_the_texts_not_held_out(spark, tmp_path):
+    draw, letters = random.Random(1), {"aa": "abc", "bb": "bcd"}
+    langs = draw.choices(list(letters), k=40)
+    rows = [(n, "".join(draw.choices(letters[lang], k=3)), lang) for n, lang in enumerate(langs)]
+    held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(40)]
+    lessons = [(lang, text) for n, text, lang in rows if not held_out[n]]
+    found = sorted(run_languages(spark, corpora.write_corpus(tmp_path, documents=rows)).collect())
+    assert [row.held_out for row in found] == held_out
+    for row, (_, text, _) in zip(found, rows):
+        joints = {lang: joint(lang, text, lessons) for lang in letters}
+        assert row.lang_pred == max(joints, key=joints.get)
+        assert row.score == pytest.approx(max(joints.values()) / sum(joints.values()), rel=1e-3)
+
+
+def test_posteriors_agree_with_unhashed_naive_bayes(spark):
     model = trained(spark, [*LESSONS, (None, "the"), ("fr", None), ("fr", "123")])
     assert model.languages == ("de", "en", "ru")
     joints = [joint(lang, "e kat") for lang in model.languages]
