@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination
 from ledgerloom.llm.frames import in_own_columns
 from ledgerloom.llm.line_dedup import dedup_lines
-from ledgerloom.llm.minhash import group_near_duplicates, one_of_each_group
+from ledgerloom.llm.minhash import MinHash, group_near_duplicates, one_of_each_group
 from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
@@ -35,8 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat earlier ones, and the documents that lose all their lines.
 
-    `n_chars` follows the new text. A null or blank text had no lines to lose, and stays. Of equal
-    lines the one with the smallest id stays, and repeated rows are treated alike.
+    `n_chars`, if there is such a column, follows the new text. A null or blank text had no lines to
+    lose, and stays. Of equal lines the one with the smallest id stays, and repeated rows are
+    treated alike.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -44,16 +45,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         return dedup_lines(rows).where((removed == 0) | (removed < F.col("n_lines")))
 
     cleaned = in_own_columns(docs, clean)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    if kind := dict(docs.dtypes).get("n_chars"):
+        return cleaned.withColumn("n_chars", F.length("text").cast(kind))
+    return cleaned
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: MinHash = MinHash()
+) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles.
 
-    Of repeated rows one stays. Documents without words or without an id are copies of nothing, and
+    That allows one changed word in about 45; `settings` with two-word shingles allow one in 18. Of
+    repeated rows one stays. Documents without words or without an id are copies of nothing, and
     stay.
     """
-    return in_own_columns(docs, lambda rows: one_of_each_group(group_near_duplicates(rows)))
+    return in_own_columns(
+        docs, lambda rows: one_of_each_group(group_near_duplicates(rows, settings))
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

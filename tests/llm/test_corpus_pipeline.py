@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from ledgerloom.llm.minhash import MinHash
 from ledgerloom.llm.tables import read_table
 from tests.llm import corpora
+from tests.llm.test_minhash import by_all_pairs
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 EXTRA = (*corpora.CLASHING, "score", "predicted", "n_lines", "kept", "n_rows", "contaminated")
@@ -51,5 +53,22 @@ def test_each_stage_removes_its_own_cases(spark, planted, out):
     assert {row[name] for row in tokenized for name in EXTRA} == {"mine"}
 
 
+def test_copies_with_an_edit_in_every_line_pass_line_dedup_and_go_next(spark):
+    def text(seed, words_per_line, ending):
+        lines = (corpora.prose(10 * seed + n, words_per_line) for n in range(4))
+        return "\n".join(f"{line} {ending}" for line in lines)
+
+    sizes = [*[(n, 80) for n in range(5)], *[(n, 25) for n in range(5, 10)]]
+    rows = list(enumerate(text(*size, ending) for ending in ("first", "copy") for size in sizes))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, corpora.documents(spark, rows), "")
+    assert sorted(cleaned.collect()) == rows
+    for width, n_dropped in ((5, 5), (2, 10)):
+        docs, settings = corpora.documents(spark, rows), MinHash(shingle_words=width)
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "", settings).collect()
+        expected = {doc_id for doc_id, *_, is_kept in by_all_pairs(rows, width) if is_kept}
+        assert {row.doc_id for row in kept} == expected
+        assert len(expected) == len(rows) - n_dropped
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)).collect() == []
