@@ -17,7 +17,7 @@ from ledgerloom.llm.prefix_trie import build_prefix_trie
 from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.substring_dedup import remove_repeated_passages, single_spaced
 from ledgerloom.llm.tables import read_table
-from ledgerloom.llm.token_alignment import align_tokens, count_links, spelled_groups
+from ledgerloom.llm.token_alignment import align_tokens, count_links
 from ledgerloom.llm.token_counts import count_tokens, line_sections
 from ledgerloom.llm.tokenizer_pair import TokenizerPair, encode_twice
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
@@ -115,9 +115,9 @@ def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align every text's byte-level and SentencePiece tokens, and digest the groups."""
     pair = TokenizerPair.load(spark)
     encoded = encode_twice(read_table(spark, data_dir, "documents"), pair)
-    encoded = stored(encoded.select("doc_id", "a_ids", "b_ids"), "token-ids")
-    aligned = align_tokens(encoded, pair, count_links(encoded, pair))
-    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    encoded = stored(encoded.select("doc_id", "a_packed", "b_packed"), "token-ids")
+    aligned = align_tokens(encoded, pair, count_links(encoded, pair), details=["groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     figures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return aligned.select("doc_id", *figures, digest.alias("groups_sha256"))
 

@@ -11,7 +11,7 @@ vocabularies bound their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,20 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerloom.llm.batches import runs_of_size
+from ledgerloom.llm.batches import slabs
 from ledgerloom.llm.frames import fields, limit_arrow_batches, stored, with_derived, with_findings
-from ledgerloom.llm.tokenizer_pair import TokenizerPair
+from ledgerloom.llm.tokenizer_pair import TokenizerPair, unpacked
 from ledgerloom.operators.skew import join_group_values
 
-_TOKENS_AT_ONCE = 1 << 18
+_SLAB_BYTES = 1 << 19
 _STEPS_PER_RUNNER = 64
-_SCORES = ("n_best", "count_sum")
-_ALIGNMENT = """
-    n_a long, n_b long, n_groups long, n_links long, a_cuts array<int>, b_cuts array<int>,
-    b_from array<int>, b_to array<int>
-"""
+_SIZES, _SCORES = ("n_a", "n_b", "n_groups", "n_links"), ("n_best", "count_sum")
+_LINK_LISTS = ("a_ids", "b_ids", "b_from", "b_to")
 
 TokenSizes = tuple[np.ndarray, np.ndarray]
 
@@ -98,10 +94,10 @@ def count_links(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in _slabs(batch["a_ids"], batch["b_ids"], sizes):
+            for slab in _slabs(batch["a_packed"], batch["b_packed"], sizes):
                 yield pa.record_batch(pc.value_counts(slab.id_pairs()).flatten(), ["pair", "count"])
 
-    partial = encoded.select("a_ids", "b_ids").mapInArrow(count, "pair long, count long")
+    partial = encoded.select("a_packed", "b_packed").mapInArrow(count, "pair long, count long")
     counts = partial.groupBy(
         F.shiftright("pair", 32).cast("int").alias("a_id"),
         F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("b_id"),
@@ -111,66 +107,61 @@ def count_links(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 
 def align_tokens(
-    encoded: DataFrame, pair: TokenizerPair, counts: DataFrame, max_broadcast_pairs: int = 4_000_000
+    encoded: DataFrame,
+    pair: TokenizerPair,
+    counts: DataFrame,
+    details: Sequence[str] = (*_LINK_LISTS, "a_cuts", "b_cuts"),
+    max_broadcast_pairs: int = 4_000_000,
 ) -> DataFrame:
     """Add to the rows of `encode_twice` their alignment, scored by the result of `count_links`.
 
-    Group g has the tokens of A from `a_cuts[g - 1]` up to `a_cuts[g]`, and those of B by `b_cuts`.
-    Token i of A is linked with the tokens of B from `b_from[i]` up to `b_to[i]`. Places start at 0,
-    and ranges leave out their end. `n_a`, `n_b`, `n_groups` and `n_links` count these. `n_best`
-    counts the links whose pair `is_best`, ties included, and `count_sum` adds up the links' counts;
-    a pair that `counts` lacks adds nothing.
+    `n_a`, `n_b`, `n_groups` and `n_links` are its sizes. `n_best` counts the links whose pair
+    `is_best`, ties included, and `count_sum` adds up the links' counts; a pair that `counts` lacks
+    adds nothing. These `details` can be had, with places from 0 and ranges without their end:
+
+    - `a_ids`, `b_ids`: the tokens.
+    - `a_cuts`, `b_cuts`: group g has the tokens of A from `a_cuts[g - 1]` up to `a_cuts[g]`.
+    - `b_from`, `b_to`: token i of A is linked with those of B from `b_from[i]` up to `b_to[i]`.
+    - `groups`: the groups' ids as text, in the form `a1,a2|b1;a3|b2,b3`.
 
     Up to `max_broadcast_pairs` counts, at 17 bytes each, are sent to the texts. With more, each
-    text's distinct pairs are joined to them.
+    text's distinct pairs are joined to them, for which the ids and ranges are added in any case.
 
-    A row without tokens gets zeros and empty lists. Every row is returned, whatever its id; an
+    A row without tokens gets zeros and empty details. Every row is returned, whatever its id; an
     empty table gives an empty result. An input column named like an added one is replaced, and all
     others pass through.
     """
-    spark, sizes, result = encoded.sparkSession, pair.token_sizes(), StructType.fromDDL(_ALIGNMENT)
+    spark, sizes, lookup = encoded.sparkSession, pair.token_sizes(), None
     limit_arrow_batches(spark)
-    lookup = None
     if counts.count() <= max_broadcast_pairs:
         id_pair = (F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")).alias("pair")
         table = counts.select(id_pair, "is_best", "count").toArrow().sort_by("pair")
         lookup = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
-        for name in _SCORES:
-            result.add(name, "long")
+    else:
+        details = list(dict.fromkeys([*details, *_LINK_LISTS]))
+    kinds = dict.fromkeys([*_SIZES, *_SCORES] if lookup else _SIZES, "long")
+    kinds |= {name: "string" if name == "groups" else "array<int>" for name in details}
 
-    @F.arrow_udf(result)
+    @F.arrow_udf(", ".join(map(" ".join, kinds.items())))
     def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a_ids, b_ids in batches:
-            for slab in _slabs(a_ids, b_ids, sizes):
+        for a_packed, b_packed in batches:
+            for slab in _slabs(a_packed, b_packed, sizes):
                 scores = slab.scores(*lookup.value) if lookup else []
-                yield pa.StructArray.from_arrays([*slab.per_text(), *scores], result.names)
+                columns = [*slab.sizes(), *scores, *(getattr(slab, name)() for name in details)]
+                yield pa.StructArray.from_arrays(columns, list(kinds))
 
-    aligned = with_derived(encoded, align("a_ids", "b_ids"), fields(*result.names))
+    aligned = with_derived(encoded, align("a_packed", "b_packed"), fields(*kinds))
     return aligned if lookup else _with_joined_scores(aligned, counts)
 
 
-def spelled_groups() -> Column:
-    """The groups of a row of `align_tokens` as text, such as `a1,a2|b1;a3|b2,b3` with ids."""
-
-    def groups(ids: pa.ListArray, cuts: pa.ListArray) -> pa.StringArray:
-        ends = cuts.flatten().to_numpy() + np.repeat(_borders(ids)[:-1], np.diff(_borders(cuts)))
-        return pc.binary_join(_lists(np.append(0, ends), ids.flatten().cast(pa.string())), ",")
-
-    @F.arrow_udf("string")
-    def spell(a_ids: pa.Array, a_cuts: pa.Array, b_ids: pa.Array, b_cuts: pa.Array) -> pa.Array:
-        both = pc.binary_join_element_wise(groups(a_ids, a_cuts), groups(b_ids, b_cuts), "|")
-        return pc.binary_join(_lists(_borders(a_cuts), both), ";")
-
-    return spell("a_ids", "a_cuts", "b_ids", "b_cuts")
-
-
 class _Slab:
     """Several texts aligned as one. Each ends where both sides end, so no link joins two."""
 
-    def __init__(self, a_ids: pa.ListArray, b_ids: pa.ListArray, sizes: TokenSizes) -> None:
-        self._a_ids, self._b_ids = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
-        self._a_borders, self._b_borders = _borders(a_ids), _borders(b_ids)
+    def __init__(self, a_packed: pa.Array, b_packed: pa.Array, sizes: TokenSizes) -> None:
+        self._a_ids, self._a_borders = unpacked(a_packed, len(sizes[0]))
+        self._b_ids, self._b_borders = unpacked(b_packed, len(sizes[1]))
         self._found = intersect(np.cumsum(sizes[0][self._a_ids]), np.cumsum(sizes[1][self._b_ids]))
+        self._group_borders = np.searchsorted(self._found.a_cuts, self._a_borders, "right")
         self._link_borders = np.searchsorted(self._found.a_links, self._a_borders)
 
     def id_pairs(self) -> np.ndarray:
@@ -178,24 +169,36 @@ class _Slab:
         a_ids = self._a_ids[self._found.a_links].astype(np.int64)
         return a_ids << 32 | self._b_ids[self._found.b_links]
 
-    def per_text(self) -> list[pa.Array]:
-        a_cuts, b_cuts, a_links, b_links = self._found
-        a_borders, b_borders = self._a_borders, self._b_borders
-        group_borders = np.searchsorted(a_cuts, a_borders, "right")
-        overlaps = np.bincount(a_links)
-        b_to = b_links[np.cumsum(overlaps) - 1] + 1
-
-        def within_text(places: np.ndarray, borders: np.ndarray, origins: np.ndarray) -> pa.Array:
-            own = places - np.repeat(origins[:-1], np.diff(borders))
-            return _lists(borders, own.astype(np.int32))
-
-        return [
-            *map(np.diff, (a_borders, b_borders, group_borders, self._link_borders)),
-            within_text(a_cuts, group_borders, a_borders),
-            within_text(b_cuts, group_borders, b_borders),
-            within_text(b_to - overlaps, a_borders, b_borders),
-            within_text(b_to, a_borders, b_borders),
-        ]
+    def sizes(self) -> np.ndarray:
+        return np.diff([self._a_borders, self._b_borders, self._group_borders, self._link_borders])
+
+    def a_ids(self) -> pa.Array:
+        return _lists(self._a_borders, self._a_ids.astype(np.int32))
+
+    def b_ids(self) -> pa.Array:
+        return _lists(self._b_borders, self._b_ids.astype(np.int32))
+
+    def a_cuts(self) -> pa.Array:
+        return _within_texts(self._found.a_cuts, self._group_borders, self._a_borders)
+
+    def b_cuts(self) -> pa.Array:
+        return _within_texts(self._found.b_cuts, self._group_borders, self._b_borders)
+
+    def b_from(self) -> pa.Array:
+        firsts = self._found.b_links[np.diff(self._found.a_links, prepend=-1) > 0]
+        return _within_texts(firsts, self._a_borders, self._b_borders)
+
+    def b_to(self) -> pa.Array:
+        lasts = self._found.b_links[np.diff(self._found.a_links, append=len(self._a_ids)) > 0]
+        return _within_texts(lasts + 1, self._a_borders, self._b_borders)
+
+    def groups(self) -> pa.Array:
+        sides = (
+            pc.binary_join(_lists(np.append(0, cuts), pa.array(ids).cast(pa.string())), ",")
+            for ids, cuts in ((self._a_ids, self._found.a_cuts), (self._b_ids, self._found.b_cuts))
+        )
+        both = pc.binary_join_element_wise(*sides, "|")
+        return pc.binary_join(_lists(self._group_borders, both), ";")
 
     def scores(self, known_pairs: np.ndarray, *figures: np.ndarray) -> Iterator[np.ndarray]:
         """Each of the sorted `known_pairs`' `figures`, summed over each text's links."""
@@ -210,14 +213,14 @@ class _Slab:
             yield np.diff(so_far[self._link_borders])
 
 
-def _slabs(a_ids: pa.ListArray, b_ids: pa.ListArray, sizes: TokenSizes) -> Iterator[_Slab]:
-    for rows in runs_of_size(np.diff(_borders(a_ids)) + 1, _TOKENS_AT_ONCE):
-        yield _Slab(a_ids[rows], b_ids[rows], sizes)
+def _slabs(a_packed: pa.Array, b_packed: pa.Array, sizes: TokenSizes) -> Iterator[_Slab]:
+    return (_Slab(a_packed[rows], b_packed[rows], sizes) for rows in slabs(a_packed, _SLAB_BYTES))
 
 
-def _borders(lists: pa.ListArray) -> np.ndarray:
-    """Where each list starts among the flattened values, and where the last one ends."""
-    return np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+def _within_texts(places: np.ndarray, borders: np.ndarray, origins: np.ndarray) -> pa.Array:
+    """A list of `places` between each two `borders`, counted from its own text's origin."""
+    own = places - np.repeat(origins[:-1], np.diff(borders))
+    return _lists(borders, own.astype(np.int32))
 
 
 def _lists(borders: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
@@ -226,7 +229,7 @@ def _lists(borders: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 def _with_joined_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Score the links by a join, in lanes because a few pairs make up much of any corpus."""
-    key = {"doc_id": F.col("doc_id"), "ids_key": F.xxhash64("a_ids", "b_ids")}
+    key = {"doc_id": F.col("doc_id"), "ids_key": F.xxhash64("a_packed", "b_packed")}
 
     def links_of(a_id: Column, place: Column) -> Column:
         return F.transform(

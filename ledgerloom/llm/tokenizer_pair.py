@@ -30,7 +30,7 @@ DEFAULT_BYTE_BPE = "byte_bpe_50k.json"
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PIECE_SPACE = "\u2581"
 _SPACE_BETWEEN_WORDS = re.compile(" (?<=[^ ] )(?=.)", re.DOTALL)
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 1 << 17
 
 Encode = Callable[[str], np.ndarray]
 
@@ -63,7 +63,9 @@ class TokenizerPair:
 
 
 def encode_twice(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Add `a_ids` and `b_ids`, which both spell a space and then the text, to `docs`.
+    """Add `a_packed` and `b_packed`, whose ids both spell a space and then the text, to `docs`.
+
+    The ids are packed into bytes, which Spark stores and reads in far less memory than arrays.
 
     Special tokens' strings are plain text. Both lists are empty if the text is null or empty, or if
     either tokenizer changes it, as B does a literal U+2581. Texts of any length are encoded whole,
@@ -73,7 +75,7 @@ def encode_twice(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     encoders, spellings = pair.encoders, pair.spellings
 
-    @F.arrow_udf("a_ids array<int>, b_ids array<int>")
+    @F.arrow_udf("a_packed binary, b_packed binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         a, b = encoders.value
         encode_b = _piece_encoder(b, spellings.value[1])
@@ -81,7 +83,13 @@ def encode_twice(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
             for rows in slabs(texts):
                 yield _encode(texts[rows].to_pylist(), a.encode_to_numpy, encode_b, spellings.value)
 
-    return with_derived(docs, encode(readable_text()), fields("a_ids", "b_ids"))
+    return with_derived(docs, encode(readable_text()), fields("a_packed", "b_packed"))
+
+
+def unpacked(packed: pa.BinaryArray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several texts in a row, and the places at which the texts start and end."""
+    kind, texts = np.min_scalar_type(vocabulary_size), packed.fill_null(b"").to_pylist()
+    return np.frombuffer(b"".join(texts), kind), np.cumsum([0, *map(len, texts)]) // kind.itemsize
 
 
 def _piece_encoder(model: SentencePieceProcessor, pieces: pa.BinaryArray) -> Encode:
@@ -101,13 +109,18 @@ def _piece_encoder(model: SentencePieceProcessor, pieces: pa.BinaryArray) -> Enc
 
 def _encode(texts: list[str], a: Encode, b: Encode, spellings: Sequence[pa.Array]) -> pa.Array:
     spaced = [text and f" {text}" for text in texts]
-    sides = list_array([a(text).view(np.int32) for text in spaced]), list_array([*map(b, texts)])
-    expected, is_faithful = pa.array(spaced, pa.binary()), True
-    for ids, tokens in zip(sides, spellings):
+    sides = [([*map(a, spaced)], spellings[0]), ([*map(b, texts)], spellings[1])]
+    expected, is_faithful = pa.array(spaced, pa.binary()), np.ones(len(texts), bool)
+    for encoded, tokens in sides:
+        ids = list_array(encoded)
         spelled = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-        is_faithful = pc.and_(is_faithful, pc.equal(pc.binary_join(spelled, b""), expected))
-    kept = [pc.if_else(is_faithful, ids, pa.scalar([], ids.type)) for ids in sides]
-    return pa.StructArray.from_arrays(kept, ["a_ids", "b_ids"])
+        is_faithful &= np.asarray(pc.equal(pc.binary_join(spelled, b""), expected))
+
+    def packed(encoded: list[np.ndarray], tokens: pa.Array) -> pa.Array:
+        kind = np.min_scalar_type(len(tokens))
+        return pc.if_else(is_faithful, [ids.astype(kind).tobytes() for ids in encoded], b"")
+
+    return pa.StructArray.from_arrays([packed(*side) for side in sides], ["a_packed", "b_packed"])
 
 
 def _byte_ranks(tokenizer: dict) -> dict[bytes, int]:

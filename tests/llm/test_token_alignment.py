@@ -100,7 +100,8 @@ def test_ranges_and_scores_whether_counts_are_broadcast_or_joined(
 ):
     docs = corpora.with_clashing(corpora.documents(spark, hard_rows()), "a_ids", "n_best", "a_id")
     encoded = encode_twice(docs, pair)
-    aligned = align_tokens(encoded, pair, count_links(encoded, pair), max_broadcast_pairs)
+    counts = count_links(encoded, pair)
+    aligned = align_tokens(encoded, pair, counts, max_broadcast_pairs=max_broadcast_pairs)
     found = corpora.collected(aligned)
     expected = (row[:-1] for row in expected_rows(hard_rows(), byte_by_byte))
     assert corpora.in_order(found, *FIGURES) == corpora.in_order(expected)
