@@ -41,6 +41,7 @@ _UNIVERSE_BITS = 20
 _SHINGLES_AT_ONCE = 512
 # What a member costs a block beyond its shingles, so that blocks of short texts are bounded too.
 _MEMBER_WEIGHT = 200
+_SHINGLE_SET = "doc_id long, text_key long, label long, set array<long>"
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -231,12 +232,13 @@ def _rare_shingle_cells(unsettled: DataFrame, texts: DataFrame, settings: MinHas
     `left` from there on, so each of the two needs enough of those.
     """
 
-    @F.arrow_udf("array<long>")
-    def shingles_of(batch: pa.Array) -> pa.Array:
-        return list_array([settings.shingles(text).view(np.int64) for text in batch.to_pylist()])
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in text_slabs(batches):
+            own = [settings.shingles(text).view(np.int64) for text in slab["text"].to_pylist()]
+            yield slab.drop_columns("text").append_column("set", list_array(own))
 
-    sets = texts.join(unsettled.hint(BY_HASH), list(ROW_KEY))
-    sets = stored(sets.select(*unsettled.columns, shingles_of("text").alias("set")), "shingle-sets")
+    members = texts.join(unsettled, list(ROW_KEY))
+    sets = stored(members.mapInArrow(with_sets, _SHINGLE_SET), "shingle-sets")
     held = sets.selectExpr("* EXCEPT (set)", "bigint(size(set)) AS size", "explode(set) AS shingle")
     holders = F.count("*").alias("holders")
     shared = with_group_aggregates(held, ["shingle"], [holders], "doc_id", F.col("holders") > 1)
