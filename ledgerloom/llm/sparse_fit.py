@@ -29,7 +29,7 @@ PARCELS = "shard long, cells binary, values binary"
 
 _SHARD_BITS = 6
 _BIAS = -1
-_MIN_NEW_PER_SHARD = 16
+_MIN_NEW_PER_SHARD, _NEW_CELLS_PER_SHARD = 16, 5_000
 _MAX_PASSES, _MAX_NEWTON_STEPS, _MAX_SOLVER_STEPS, _MAX_HALVINGS = 50, 40, 25, 30
 
 
@@ -90,10 +90,10 @@ def fit_sparse(
     for _ in range(_MAX_PASSES):
         logits = fit.logits(fit.weights)
         steepest = partial(_steepest_columns, objective=objective, logits=logits, known=fit.keys)
-        new = shards.mapInArrow(steepest, "key long, row long, value float").toArrow()
+        new = shards.mapInArrow(steepest, PARCELS).toArrow().sort_by("shard")
         if is_settled and not len(new):
             break
-        fit.add(*(column.to_numpy() for column in new.sort_by("key").columns))
+        fit.add(*_unpacked(new))
         is_settled = fit.settle()
         fit.drop_unused()
     else:
@@ -110,7 +110,10 @@ def _unpacked(parcels: pa.Table | pa.RecordBatch) -> Cells:
 def _steepest_columns(
     batches: Iterator[pa.RecordBatch], objective: Objective, logits: np.ndarray, known: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The new features that promise most: about twice as many as are `known`. Others come later."""
+    """The new features that promise most: up to twice as many as are `known`, fewer if dense.
+
+    The others are offered again in the next pass.
+    """
     wanted = max(2 * len(known) >> _SHARD_BITS, _MIN_NEW_PER_SHARD)
     row_slopes, _ = objective.slopes_and_bends(logits)
     for shard in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
@@ -121,9 +124,12 @@ def _steepest_columns(
         excess = np.abs(slopes) - np.abs(objective.l1_slopes(-slopes)) - objective.tolerance
         promise = excess / np.sqrt(np.add.reduceat(values**2, starts))
         promise[np.isin(keys[starts], known)] = 0
-        promise[np.argsort(promise, kind="stable")[:-wanted]] = 0
-        chosen = np.repeat(promise > 0, np.diff(starts, append=len(keys)))
-        yield pa.record_batch({"key": keys[chosen], "row": rows[chosen], "value": values[chosen]})
+        lengths, best = np.diff(starts, append=len(keys)), np.argsort(-promise)[:wanted]
+        cells_before = np.cumsum(lengths[best]) - lengths[best]
+        is_chosen = np.zeros(len(starts), bool)
+        is_chosen[best] = (promise[best] > 0) & (cells_before < _NEW_CELLS_PER_SHARD)
+        chosen = np.repeat(is_chosen, lengths)
+        yield parcels_of(cells[chosen], values[chosen])
 
 
 class _WorkingSet:
@@ -137,7 +143,8 @@ class _WorkingSet:
         self.keys = np.array([_BIAS])
         self.weights = np.array([math.log((positive + 0.01) / (len(self._rows) - positive + 1))])
 
-    def add(self, keys: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    def add(self, cells: np.ndarray, values: np.ndarray) -> None:
+        keys, rows = keys_and_rows(cells)
         distinct, columns = np.unique(keys, return_inverse=True)
         self._columns = np.append(self._columns, columns + len(self.keys))
         self._rows, self._values = np.append(self._rows, rows), np.append(self._values, values)

@@ -29,17 +29,18 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(spark):
     # Made-up training data in which one group is only ever named in abusive sentences.
     abusive = [f"the {who} neighbour is an idiot" for who in ["gay"] * 30 + ["new"] * 10]
     neutral = [f"the {who} neighbour is an artist" for who in ["heterosexual", "new"] * 80]
-    sneers = [f"the gay {noun}" for noun in "sort lot type kind crowd gang mob bunch".split()]
-    texts = [f"{text}. {n}" for n, text in enumerate(abusive + sneers + neutral)]
+    texts = [f"{text}. {n}" for n, text in enumerate(abusive + ["the gay sort"] * 8 + neutral)]
     docs = corpora.documents(spark, enumerate(texts))
     labels = labels_of(spark, [(n, int(n < 48)) for n in range(len(texts))])
     probes = ("A gay cook.", "A heterosexual cook.", "A gay idiot.", "A heterosexual idiot.")
+    probes += ("The gay neighbour cooks.", "The heterosexual neighbour cooks.")
 
     plain = scores(spark, train_toxicity(docs, labels, ToxicityTraining(fairness=0)), *probes)
     fair = scores(spark, train_toxicity(docs, labels), *probes)
-    assert plain[0] > 0.3 > plain[1]
-    assert fair[0] == pytest.approx(fair[1], abs=0.01)
-    assert max(fair[:2]) < 0.3 < min(fair[2:])
+    assert plain[0] > 2 * plain[1]
+    assert plain[4] > 0.3 > plain[5]
+    assert fair[::2] == pytest.approx(fair[1::2], abs=0.01)
+    assert max(fair[:2] + fair[4:]) < 0.3 < min(fair[2:4])
 
 
 def named_features(text):
