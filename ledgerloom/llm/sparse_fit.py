@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 
 PARCELS = "shard long, cells binary, values binary"
 
-_SHARD_BITS = 6
+_SHARD_BITS = 7
 _BIAS = -1
-_MIN_NEW_PER_SHARD, _NEW_CELLS_PER_SHARD = 16, 5_000
+_MIN_NEW_PER_SHARD, _NEW_CELLS_PER_SHARD = 8, 2_000
 _MAX_PASSES, _MAX_NEWTON_STEPS, _MAX_SOLVER_STEPS, _MAX_HALVINGS = 50, 40, 25, 30
 
 

@@ -59,6 +59,9 @@ IDENTITY_GROUPS = (
     ("hombres", "mujeres"),
 )
 
+# Finding the features of a text takes about a hundred times its size.
+_SLAB_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -119,7 +122,7 @@ def train_toxicity(
     )
 
     def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in text_slabs(batches):
+        for slab in text_slabs(batches, max_bytes=_SLAB_BYTES):
             yield parcels_of(*_cells(slab, np.searchsorted(ids, slab["id"].to_numpy()), features))
 
     parcels = examples.mapInArrow(matrix, PARCELS)
@@ -140,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     @F.arrow_udf("double")
     def logit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for slab in (texts[rows] for texts in batches for rows in slabs(texts)):
+        for slab in (texts[rows] for texts in batches for rows in slabs(texts, _SLAB_BYTES)):
             cells, values = features.cells(slab.to_pylist(), np.arange(len(slab)))
             keys, rows = keys_and_rows(cells)
             is_known = np.isin(keys, known)
