@@ -9,10 +9,12 @@ Guestrin, "Blitz", 2015). No number of features is set beforehand.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.batches import run_starts
-from ledgerloom.llm.frames import stored
 from ledgerloom.llm.word_features import Cells, keys_and_rows
+from ledgerloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 PARCELS = "shard long, cells binary, values binary"
 
-_SHARD_BITS = 7
+# A shard is kept in many small parcels, because large rows make an executor's heap grow.
+_SHARD_BITS, _PARCEL_BITS = 6, 12
 _BIAS = -1
-_MIN_NEW_PER_SHARD, _NEW_CELLS_PER_SHARD = 8, 2_000
+_MIN_NEW_PER_SHARD, _NEW_CELLS_PER_SHARD = 16, 5_000
 _MAX_PASSES, _MAX_NEWTON_STEPS, _MAX_SOLVER_STEPS, _MAX_HALVINGS = 50, 40, 25, 30
 
 
@@ -61,10 +64,10 @@ class Objective(NamedTuple):
         return slopes, np.where(self.is_labelled, chances * (1 - chances), self.stiffness)
 
 
-def parcels_of(cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Sorted cells of the feature matrix as rows of `PARCELS`, one for each shard."""
+def parcels_of(cells: np.ndarray, values: np.ndarray, bits: int = _SHARD_BITS) -> pa.RecordBatch:
+    """Sorted cells of the feature matrix as rows of `PARCELS`, cut by their first `bits`."""
     shards = (cells >> 64 - _SHARD_BITS).view(np.int64)
-    starts = run_starts(shards)
+    starts = run_starts(cells >> 64 - bits)
     packed = (
         pa.array([part.tobytes() for part in np.split(column, starts)[1:]], pa.binary())
         for column in (cells, values.astype(np.float32))
@@ -77,15 +80,16 @@ def fit_sparse(
 ) -> tuple[dict[int, float], float]:
     """The non-zero weights by key, and the bias. A feature needs `min_holders` labelled rows."""
 
-    def gather(own: pa.Table) -> pa.Table:
-        cells, values = _unpacked(own)
-        order = np.argsort(cells)
-        keys, rows = keys_and_rows(cells[order])
-        column = np.cumsum(np.diff(keys, prepend=keys[:1]) > 0)
-        kept = order[np.bincount(column, objective.is_labelled[rows])[column] >= min_holders]
-        return pa.table(parcels_of(cells[kept], values[kept]))
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, values in _by_shard(batches):
+            order = np.argsort(cells)
+            keys, rows = keys_and_rows(cells[order])
+            column = np.cumsum(np.diff(keys, prepend=keys[:1]) > 0)
+            kept = order[np.bincount(column, objective.is_labelled[rows])[column] >= min_holders]
+            yield parcels_of(cells[kept], values[kept], _PARCEL_BITS)
 
-    shards = stored(parcels.groupBy("shard").applyInArrow(gather, PARCELS), "feature-matrix")
+    in_order = parcels.repartition("shard").sortWithinPartitions("shard")
+    shards = materialize(in_order.mapInArrow(gather, PARCELS))
     fit, is_settled = _WorkingSet(objective), False
     for _ in range(_MAX_PASSES):
         logits = fit.logits(fit.weights)
@@ -93,7 +97,7 @@ def fit_sparse(
         new = shards.mapInArrow(steepest, PARCELS).toArrow().sort_by("shard")
         if is_settled and not len(new):
             break
-        fit.add(*_unpacked(new))
+        fit.add(*_unpacked(new.to_pylist()))
         is_settled = fit.settle()
         fit.drop_unused()
     else:
@@ -102,8 +106,13 @@ def fit_sparse(
     return weights, weights.pop(_BIAS)
 
 
-def _unpacked(parcels: pa.Table | pa.RecordBatch) -> Cells:
-    cells, values = (b"".join(parcels[name].to_pylist()) for name in ("cells", "values"))
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Cells]:
+    parcels = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    return (_unpacked([*own]) for _, own in itertools.groupby(parcels, itemgetter("shard")))
+
+
+def _unpacked(parcels: list[dict]) -> Cells:
+    cells, values = (b"".join(map(itemgetter(name), parcels)) for name in ("cells", "values"))
     return np.frombuffer(cells, np.uint64), np.frombuffer(values, np.float32)
 
 
@@ -116,8 +125,7 @@ def _steepest_columns(
     """
     wanted = max(2 * len(known) >> _SHARD_BITS, _MIN_NEW_PER_SHARD)
     row_slopes, _ = objective.slopes_and_bends(logits)
-    for shard in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-        cells, values = _unpacked(shard)
+    for cells, values in _by_shard(batches):
         keys, rows = keys_and_rows(cells)
         starts = run_starts(keys)
         slopes = np.add.reduceat(values * row_slopes[rows], starts)
