@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.ingest.documents import ABSENT, CORRUPT, PARSED, current_documents, with_status
 from ledgerloom.ingest.roster import admit_roster
 from ledgerloom.model import FiscalYears
-from ledgerloom.operators.narrowing import without_ids
-from ledgerloom.sources.outputs import quarantine, read_quarantine, write_summary, write_table
-from ledgerloom.sources.parquet_table import ParquetTable
+from ledgerloom.sources.outputs import write_summary, write_table
+from ledgerloom.sources.parquet_table import ParquetTable, replace_by_value
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.workspace import materialize, new_folder
 
 _DOCUMENT_SCHEMA = f"ticker string, {SCHEMAS['raw_documents']}"
-_CORRUPT_DOCUMENTS = "corrupt_documents"
 
 
 def raw_table(spark: SparkSession, output_dir: str) -> ParquetTable:
@@ -26,20 +24,32 @@ def raw_table(spark: SparkSession, output_dir: str) -> ParquetTable:
     return ParquetTable(spark, f"{output_dir}/raw_documents", _DOCUMENT_SCHEMA, ["ticker"])
 
 
+def _tables_by_status(spark: SparkSession, output_dir: str) -> dict[str, ParquetTable]:
+    set_aside = f"{output_dir}/quarantine/corrupt_documents"
+    return {
+        PARSED: raw_table(spark, output_dir),
+        CORRUPT: ParquetTable(spark, set_aside, _DOCUMENT_SCHEMA, ["ticker"]),
+    }
+
+
 def landed_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """The raw table's documents and the quarantined ones, each with its `status`."""
-    parsed = raw_table(spark, output_dir).read().withColumn("status", F.lit(PARSED))
-    corrupt = read_quarantine(spark, output_dir, _CORRUPT_DOCUMENTS, parsed.schema)
+    parsed, corrupt = (
+        table.read().withColumn("status", F.lit(status))
+        for status, table in _tables_by_status(spark, output_dir).items()
+    )
     return parsed.unionByName(corrupt)
 
 
 def land_documents(landings: DataFrame, companies: DataFrame, output_dir: str) -> DataFrame:
-    """Quarantine the companies' corrupt documents, store the others and read all back."""
-    current = current_documents(landings, companies)
-    corrupt = with_status(current).where(F.col("status") == CORRUPT)
-    set_aside = quarantine(corrupt, output_dir, _CORRUPT_DOCUMENTS).select("landing_id")
-    raw_table(landings.sparkSession, output_dir).replace(without_ids(current, set_aside))
-    return landed_documents(landings.sparkSession, output_dir)
+    """Quarantine the companies' corrupt documents, store the others and read all back.
+
+    One pass over the payloads writes both tables.
+    """
+    spark = landings.sparkSession
+    paths = {status: table.path for status, table in _tables_by_status(spark, output_dir).items()}
+    replace_by_value(with_status(current_documents(landings, companies)), "status", paths)
+    return landed_documents(spark, output_dir)
 
 
 def company_outcomes(companies: DataFrame, documents: DataFrame) -> DataFrame:

@@ -16,11 +16,6 @@ def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(_as_lookup(materialize(ids)), ids.columns, "left_semi")
 
 
-def without_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The wide `rows` whose number is not in the one column of `stored_ids`."""
-    return rows.join(_as_lookup(stored_ids), stored_ids.columns, "left_anti")
-
-
 def _as_lookup(ids: DataFrame) -> DataFrame:
     """Up to `MAX_BROADCAST_IDS`, the ids go to the rows, which are filtered as they are read.
 

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def write_table(
@@ -30,12 +29,6 @@ def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return write_table(rows, output_dir, f"quarantine/{name}")
 
 
-def read_quarantine(
-    spark: SparkSession, output_dir: str, name: str, schema: StructType
-) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{output_dir}/quarantine/{name}")
-
-
 def write_summary(summary: DataFrame, output_dir: str, name: str) -> None:
     """Write a run's summary as JSON, replacing the last run's."""
     summary.write.json(f"{output_dir}/{name}", mode="overwrite", ignoreNullFields=False)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,27 @@ def finish_switch(files: Files, path: str) -> None:
         files.move(f"{path}.work/next", path)
 
 
+def replace_by_value(rows: DataFrame, column: str, paths: Mapping[str, str]) -> None:
+    """Deal `rows` to several tables in one pass. `paths` names a table for each value of `column`.
+
+    The values are plain words and are not stored. A table that gets no rows becomes empty, and none
+    is replaced before all rows are written.
+    """
+    spark, first = rows.sparkSession, next(iter(paths.values()))
+    files, staged = Files(spark, first), f"{first}.work/dealt-{uuid.uuid4().hex}"
+    rows.write.parquet(staged, partitionBy=column)
+    shares = {f"{column}={value}": path for value, path in paths.items()}
+    written = {name for name in files.names_in(staged) if name.startswith(f"{column}=")}
+    if homeless := written.difference(shares):
+        raise ValueError(f"no table is named for {sorted(homeless)}")
+    for share, path in shares.items():
+        if share not in written:
+            rows.drop(column).limit(0).write.parquet(f"{staged}/{share}")
+        files.make_folder(f"{path}.work")
+        replace_folder(files, path, partial(files.move, f"{staged}/{share}"))
+    files.delete(staged)
+
+
 class ParquetTable:
     """A table at `path` whose `key` is unique and never null.
 
