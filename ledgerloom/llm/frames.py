@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,18 @@ _SAMPLE_MARGIN = 100
 
 Columns = Callable[[Column], Mapping[str, Column]]
 
+# Per session with writes under way, the value of the release setting that each of them found.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
+
+def work_folder_name(spark: SparkSession) -> str:
+    """The folder, within the shared one, for all of this application's intermediate tables.
+
+    Results are read lazily from these tables, so it may be dropped once the application has ended.
+    """
+    return f"work-{spark.sparkContext.applicationId}"
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, which cuts their lineage.
@@ -30,12 +44,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     needs the disk of its largest step and not that of all its steps together.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    with _releasing_shuffle_files(spark):
+        return materialize_as_table(rows, new_folder(spark, f"{work_folder_name(spark)}/{purpose}"))
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Where the writes of several threads overlap, the last to end restores the session's value."""
+    with _settings_lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLE_FILES))
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
-        return materialize_as_table(rows, new_folder(spark, purpose))
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+        with _settings_lock:
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
