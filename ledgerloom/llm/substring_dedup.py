@@ -1,6 +1,7 @@
 """Remove passages that an earlier document already holds, with automata of repeated phrases.
 
 1. Every window of words is hashed, and equal hashes meet to find the first document with each.
+   In a large corpus they travel there in several steps, from coarse ranges of hashes to fine ones.
 2. Recurring windows that follow each other, there and in the later document, are merged into a
    passage, whose words are read from the first document.
 3. Documents are cut into shards. Each shard gets the passages that its hashes pointed to, compiles
@@ -15,15 +16,15 @@ So no automaton grows with the corpus, and a document passes through two at most
 from __future__ import annotations
 
 import itertools
-import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import run_starts, slabs, text_slabs, window_hashes
@@ -33,11 +34,12 @@ from ledgerloom.operators.skew import shuffle_partitions
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 # How much text is hashed at once, and how much text a bucket of hashes stands for.
 _SLAB_BYTES = _BUCKET_BYTES = 4 << 20
-_MIN_BUCKETS_PER_PARTITION = 4
+_MIN_BUCKETS_PER_TASK, _MAX_BUCKETS_PER_TASK = 4, 16
 # An automaton tries the first words of its phrases one by one, so small shards are faster.
 _SHARD_BYTES = 128 << 10
 # Passages are cut at every so many windows, so that the bits of one long describe them.
 _STRETCH = 64
+_PARCEL = "bucket long, has_arrived boolean, parcel binary"
 _RESULT = "text binary, n_words long, n_removed long, spans array<struct<start: int, length: int>>"
 _SPAN = pa.struct({"start": pa.int32(), "length": pa.int32()})
 _ARROW_RESULT = pa.struct(
@@ -79,13 +81,61 @@ class Windows(NamedTuple):
         return cls(*(own.T.ravel().view(kind) for own, kind in zip(np.split(planes, ends), kinds)))
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
+class Route(NamedTuple):
+    """The way of a hash to its bucket, whose number has `steps` digits to the base `fan_out`.
+
+    Each step takes one more leading digit from the hash and keeps the sender's other digits. So the
+    buckets are about equally full after every step, and none has over `fan_out` receivers.
+    """
+
+    fan_out: int
+    steps: int
+
+    @classmethod
+    def to(cls, buckets: int, max_fan_out: int) -> Route:
+        """The shortest route to at least so many `buckets`."""
+        if max_fan_out < 2:
+            raise ValueError(f"max_fan_out must be at least 2, not {max_fan_out}")
+        steps = next(n for n in itertools.count(1) if max_fan_out**n >= buckets)
+        return cls(next(n for n in itertools.count(2) if n**steps >= buckets), steps)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.steps
+
+    def send(self, held: Windows, sender: int, step: int) -> pa.RecordBatch:
+        """The parcels in which the bucket `sender` passes its windows on, in a `step` from 1.
+
+        Only the first occurrence of a hash travels, so a passage in a third of all documents floods
+        no bucket. The others stay, with a copy of that first one, in a parcel that `has_arrived`.
+        """
+        windows, recurring, firsts = held.with_firsts()
+        distinct = windows.at(np.delete(np.arange(len(held.hash)), recurring[recurring != firsts]))
+        lanes = self.fan_out ** (self.steps - step)
+        digits = distinct.hash // np.uint64(2**64 // self.buckets + 1) // np.uint64(lanes)
+        starts = run_starts(digits)
+        receivers = [leading * lanes + sender % lanes for leading in digits[starts].tolist()]
+        parts = [*np.hsplit(distinct.packed(), starts[1:]), windows.at(recurring).packed()]
+        parcels = pa.record_batch(
+            {
+                "bucket": [*receivers, sender],
+                "has_arrived": [False] * len(receivers) + [True],
+                "parcel": [part.tobytes() for part in parts],
+            }
+        )
+        return parcels if len(recurring) else parcels[:-1]
+
+
+def remove_repeated_passages(
+    docs: DataFrame, window_words: int = 13, max_fan_out: int = 1024
+) -> DataFrame:
     """Cut repeats from `text`, and add `n_words`, `n_removed` and `removed_spans`, to `docs`.
 
     Words are separated by ASCII white space and compared as written. A word goes, with the white
     space behind it, if it lies in a run of `window_words` words that a document with a smaller
     `doc_id` also has. All is judged on the input. `removed_spans` has the `start`, from 0, and the
-    `length` of each run of removed words.
+    `length` of each run of removed words. `max_fan_out` changes only the plan: by default hashes
+    are shuffled once for up to 4 GiB of text, twice for up to 4 TiB and three times for 4 PiB.
 
     A null text stays null and has no words. Texts of any length are read whole, and repeats within
     one document alone stay. Rows that share an id remove nothing from each other. A row with a null
@@ -93,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     empty result. An input column named like an added one is replaced, and all others pass through.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    passages = stored(_passages(_recurring_windows(texts, window_words), window_words), "passages")
+    windows = _recurring_windows(texts, window_words, max_fan_out)
+    passages = stored(_passages(windows, window_words), "passages")
     phrases = stored(_phrases(texts, passages, window_words), "phrases")
     findings = (
         passages.join(phrases, ["source_id", "passage"])
@@ -126,53 +177,56 @@ def single_spaced(text: str) -> Column:
     )
 
 
-def _recurring_windows(texts: DataFrame, width: int) -> DataFrame:
+def _recurring_windows(texts: DataFrame, width: int, max_fan_out: int) -> DataFrame:
     """For each window of `doc_id` that is not new, an earlier `source_id` and its `start` there.
 
     `shift` is how much later the window starts in `doc_id`. A window that `doc_id` has several
     times is listed at least once, but not always for each occurrence.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _BUCKET_BYTES, _MIN_BUCKETS_PER_PARTITION * shuffle_partitions(texts))
+    partitions = shuffle_partitions(texts)
+    route = Route.to(max(size // _BUCKET_BYTES, _MIN_BUCKETS_PER_TASK * partitions), max_fan_out)
+    tasks = max(partitions, route.buckets // _MAX_BUCKETS_PER_TASK)
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(tasks, "bucket").groupBy("bucket")
+
     # The order makes a task that is run again cut the same slabs, and so send the same parcels.
-    parcels = texts.sortWithinPartitions("doc_id", text_key()).select("doc_id", text_bytes())
-    return (
-        parcels.mapInArrow(
-            lambda part: _parcels(part, width, buckets), "bucket long, parcel binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc_id long, source_id long, start int, shift int")
-    )
+    ordered = texts.sortWithinPartitions("doc_id", text_key()).select("doc_id", text_bytes())
+    parcels = ordered.mapInArrow(lambda part: _parcels(part, width, route), _PARCEL)
+    for step in range(2, route.steps + 1):
+        parcels = by_bucket(parcels).applyInArrow(_relay(route, step), _PARCEL)
+    repeat = "doc_id long, source_id long, start int, shift int"
+    return by_bucket(parcels).applyInArrow(_repeats_in_bucket, repeat)
 
 
 def _parcels(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
-    """The windows of each slab, packed by bucket.
-
-    Only a slab's first occurrence of a hash goes to the bucket of that hash, so a passage in a
-    third of all documents floods none. The others go, with that first one, to a bucket picked for
-    the slab.
-    """
+    """The windows of each slab on their first step, which starts at a bucket picked for it."""
     for slab in text_slabs(batches, max_bytes=_SLAB_BYTES):
         hashes = [window_hashes(text.split(), width) for text in slab["text"].to_pylist()]
         counts = [len(own) for own in hashes]
         if not any(counts):
             continue
-        windows, recurring, firsts = Windows(
+        windows = Windows(
             np.concatenate(hashes),
             np.repeat(slab["doc_id"].to_numpy(), counts),
             np.concatenate([np.arange(count, dtype=np.int32) for count in counts]),
-        ).with_firsts()
-        distinct = windows.at(np.delete(np.arange(sum(counts)), recurring[recurring != firsts]))
-        home = distinct.hash // np.uint64(math.ceil(2**64 / buckets))
-        starts = run_starts(home)
-        parts = [*np.hsplit(distinct.packed(), starts[1:]), windows.at(recurring).packed()]
-        own_bucket = hash((slab["doc_id"][0].as_py(), sum(counts))) % buckets
-        parcels = pa.record_batch(
-            {"bucket": [*home[starts].tolist(), own_bucket], "parcel": [p.tobytes() for p in parts]}
         )
-        yield parcels if len(recurring) else parcels[:-1]
+        yield route.send(windows, hash((slab["doc_id"][0].as_py(), sum(counts))) % route.buckets, 1)
+
+
+def _relay(route: Route, step: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(bucket: pa.Table) -> pa.Table:
+        arrived = bucket.filter(bucket["has_arrived"])
+        if len(arrived) == len(bucket):
+            return bucket
+        under_way = bucket["parcel"].filter(pc.invert(bucket["has_arrived"])).to_pylist()
+        sent = route.send(Windows.unpacked(under_way), bucket["bucket"][0].as_py(), step)
+        return pa.concat_tables([arrived, pa.table(sent).cast(bucket.schema)])
+
+    return pass_on
 
 
 def _repeats_in_bucket(bucket: pa.Table) -> pa.Table:

@@ -3,10 +3,18 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from ledgerloom.llm import substring_dedup
 from ledgerloom.llm.queries import run_repeated_passages
-from ledgerloom.llm.substring_dedup import PhraseAutomaton, _parcels, remove_repeated_passages
+from ledgerloom.llm.substring_dedup import (
+    PhraseAutomaton,
+    Route,
+    _parcels,
+    _relay,
+    remove_repeated_passages,
+)
 from tests.llm import corpora
 
 
@@ -44,10 +52,10 @@ def test_agrees_with_listing_all_windows(spark, width, vocabulary):
     ) == corpora.in_order(by_all_windows(rows, width))
 
 
-def assert_agrees_with_all_windows(docs, rows, width):
+def assert_agrees_with_all_windows(docs, rows, width, **settings):
     assert corpora.in_order(
         (row["doc_id"], row["n_words"], row["n_removed"], row["text"].encode().split())
-        for row in corpora.collected(remove_repeated_passages(docs, width))
+        for row in corpora.collected(remove_repeated_passages(docs, width, **settings))
     ) == corpora.in_order(by_all_windows(rows, width))
 
 
@@ -59,8 +67,8 @@ def test_part_of_a_passage_goes_again_when_the_source_is_in_another_slab(spark):
     assert_agrees_with_all_windows(docs, rows, 13)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_excerpts_go_however_the_documents_are_partitioned(spark, partitions):
+@pytest.mark.parametrize(("partitions", "max_fan_out"), [(1, 1024), (7, 1024), (7, 4), (7, 2)])
+def test_excerpts_go_however_documents_are_partitioned_and_routed(spark, partitions, max_fan_out):
     draw = random.Random(0)
     sources = [corpora.prose(seed, 200).split() for seed in range(20)]
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(sources)]
@@ -68,7 +76,8 @@ def test_excerpts_go_however_the_documents_are_partitioned(spark, partitions):
         words, starts = draw.choice(sources), draw.choices(range(190), k=5)
         excerpts = [" ".join(words[start : start + draw.randint(10, 90)]) for start in starts]
         rows.append((doc_id, " x ".join(excerpts)))
-    assert_agrees_with_all_windows(corpora.documents(spark, rows).repartition(partitions), rows, 13)
+    docs = corpora.documents(spark, rows).repartition(partitions)
+    assert_agrees_with_all_windows(docs, rows, 13, max_fan_out=max_fan_out)
 
 
 @pytest.mark.parametrize(
@@ -110,11 +119,39 @@ def test_a_common_passage_does_not_flood_one_bucket():
         for start in range(0, 20_000, 100)
     ]
     load = [0] * 50
-    for parcel in pa.Table.from_batches(_parcels(iter(slabs), 13, len(load))).to_pylist():
+    for parcel in pa.Table.from_batches(_parcels(iter(slabs), 13, Route(len(load), 1))).to_pylist():
         load[parcel["bucket"]] += len(parcel["parcel"])
     assert max(load) < 0.1 * sum(load)
 
 
+@pytest.mark.parametrize(("text_bytes", "steps"), [(2**32, 1), (10**12, 2), (10**14, 3)])
+def test_a_slab_makes_few_parcels_however_large_the_corpus(text_bytes, steps):
+    route = Route.to(text_bytes >> 22, 1024)
+    assert route.steps == steps
+    assert 1 <= route.buckets / (text_bytes >> 22) < 1.1
+    slab = pa.record_batch({"doc_id": [1], "text": [corpora.prose(1, 50_000).encode()]})
+    assert sum(map(len, _parcels(iter([slab]), 13, route))) == route.fan_out
+
+
+def test_every_step_fills_the_buckets_evenly_although_a_third_are_copies():
+    route = Route(fan_out=4, steps=3)
+    texts = [corpora.prose(n if n % 3 else 0, 200).encode() for n in range(1500)]
+    slabs = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
+    parcels = pa.Table.from_batches(_parcels(slabs, 13, route))
+    for step in range(1, route.steps + 1):
+        buckets = [parcels.filter(pc.field("bucket") == n) for n in range(route.buckets)]
+        loads = [bucket["parcel"].nbytes for bucket in buckets]
+        assert max(loads) < 2 * sum(loads) / route.buckets
+        if step < route.steps:
+            parcels = pa.concat_tables(map(_relay(route, step + 1), buckets))
+
+
+def test_the_tasks_grow_in_number_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_BUCKET_BYTES", 1)
+    docs = corpora.documents(spark, [(1, "a " * 800)])
+    assert ", 100), REPARTITION" in corpora.plan_of(substring_dedup._recurring_windows(docs, 3, 40))
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(corpora.documents(spark, [])).collect() == []
 
