@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.model import Fields
 from ledgerloom.operators.barrier import with_columns_once
 
 # Year, month and day with 4, 1-2 and 1-2 digits. The calendar has no year zero.
@@ -13,9 +14,9 @@ _DATE_SHAPE = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _TEXT_COLUMN = {"start_date": "period_start", "end_date": "period_end", "filed_date": "filed"}
 
 
-def valid_date(column: str) -> Column:
+def valid_date(column: str, field: Fields = F.col) -> Column:
     """The day that a text column names, else null. A bare cast would also accept `2021`."""
-    text = F.col(column)
+    text = field(column)
     return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
 
 
@@ -24,9 +25,9 @@ def with_dates(datapoints: DataFrame, *names: str) -> DataFrame:
     return with_columns_once(datapoints, {name: valid_date(_TEXT_COLUMN[name]) for name in names})
 
 
-def span_days() -> Column:
+def span_days(field: Fields = F.col) -> Column:
     """Days from `start_date` to `end_date`."""
-    return F.datediff("end_date", "start_date")
+    return F.datediff(field("end_date"), field("start_date"))
 
 
 def hour_number(timestamp: str) -> Column:

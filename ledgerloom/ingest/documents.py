@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,15 @@ def _parse(documents: DataFrame, **members: str) -> DataFrame:
 
     `from_json` stops after the first value and ignores whatever follows. So the payload is parsed
     as the first element of an array whose second is a seal, which the parser reaches only if the
-    payload is exactly one complete value. The seal is the payload's own hash, which it cannot hold.
+    payload is exactly one complete value. The seal is drawn at random, so no payload can hold it.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in {**members, "_seal": "string"}.items())
-    sealed = documents.withColumn("_seal", F.sha2("payload", 256))
-    framed = F.concat(F.lit("["), "payload", F.lit(', {"_seal": "'), "_seal", F.lit('"}]'))
+    seal = secrets.token_hex()
+    framed = F.concat(F.lit("["), "payload", F.lit(f', {{"_seal": "{seal}"}}]'))
     parsed = F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON)
-    document, seal = F.get("_parsed", 0), F.get("_parsed", 1)["_seal"]
-    is_sound = (F.size("_parsed") == 2) & document.isNotNull() & (seal == F.col("_seal"))
-    return with_columns_once(sealed, {"_parsed": parsed}).select(
+    document, is_sealed = F.get("_parsed", 0), F.get("_parsed", 1)["_seal"] == seal
+    is_sound = (F.size("_parsed") == 2) & document.isNotNull() & is_sealed
+    return with_columns_once(documents, {"_parsed": parsed}).select(
         *documents.columns,
         F.when(is_sound, PARSED).otherwise(CORRUPT).alias("status"),
         *[F.when(is_sound, document[name]).alias(name) for name in members],
@@ -87,14 +88,17 @@ def with_facts(documents: DataFrame) -> DataFrame:
     return _parse(documents, facts=FACTS_SCHEMA).drop("payload")
 
 
-def tagged_datapoints(
-    documents: DataFrame, taxonomy: str, units_by_tag: Mapping[str, Sequence[str]]
+def with_series(
+    documents: DataFrame, taxonomy: str, wanted: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Replace `payload` by its `status` and a row per datapoint of the given tags and units.
+    """Replace `payload` by `status` and `series`, the datapoints of each `wanted` tag and unit.
 
-    They become the field names of the parse schema, so the parser skips all other text without
-    building anything. Every document gives at least one row, and exactly one that `is_first`.
+    These distinct pairs become the field names of the parse schema, so the parser skips all other
+    text without building anything. A series that a document lacks is null.
     """
+    units_by_tag: dict[str, list[str]] = {}
+    for tag, unit in wanted:
+        units_by_tag.setdefault(tag, []).append(unit)
 
     def layout(name_of: Callable[[int, str], str]) -> str:
         def struct(kinds: Mapping[str, str]) -> str:
@@ -109,29 +113,11 @@ def tagged_datapoints(
     # Spark finds fields whatever their case, but `USD` is not `usd`. So they are taken by place.
     by_name = layout(lambda _, name: "`" + name.replace("`", "``") + "`")
     by_place = F.col("facts").cast(layout(lambda place, _: f"_{place}"))
-    series = [
-        (f"facts._0._{tag_place}._0._{unit_place}", tag, unit)
-        for tag_place, (tag, units) in enumerate(units_by_tag.items())
-        for unit_place, unit in enumerate(units)
-    ]
-    arrays, tags, units = zip((f"NULL::array<{_DATAPOINT}>", "", ""), *series)
-    carried = [*documents.drop("payload").columns, "status"]
-    return (
-        _parse(documents, facts=by_name)
-        .withColumn("facts", by_place)
-        .selectExpr(*carried, f"posexplode(array({', '.join(arrays)})) AS (series, points)")
-        .select(*carried, "series", F.posexplode_outer("points").alias("pos", "point"))
-        .select(
-            *carried,
-            (F.col("series") == 0).alias("is_first"),
-            F.lit(taxonomy).alias("taxonomy"),
-            F.lit(list(tags))[F.col("series")].alias("tag"),
-            F.lit(list(units))[F.col("series")].alias("unit"),
-            "pos",
-            "point.*",
-        )
-        .withColumnsRenamed(_PERIOD_NAMES)
-    )
+    places = {tag: place for place, tag in enumerate(units_by_tag)}
+    paths = (f"facts._0._{places[tag]}._0._{units_by_tag[tag].index(unit)}" for tag, unit in wanted)
+    series = F.expr(f"array({', '.join(paths)})").cast(f"array<array<{_DATAPOINT}>>")
+    parsed = _parse(documents, facts=by_name).drop("payload").withColumn("facts", by_place)
+    return with_columns_once(parsed, {"series": series}).drop("facts")
 
 
 def flatten_facts(parsed: DataFrame) -> DataFrame:

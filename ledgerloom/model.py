@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -35,6 +35,9 @@ FACT_COLUMNS = [*FACT_KEY, "value", "source_tag"]
 FIGURE = ["ticker", "tag", "start_date", "end_date"]
 PEER_GROUP = ["subsector", "fiscal_year"]
 
+# Finds a field by its name, so that one rule serves rows (`F.col`) and the structs of an array.
+Fields = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class FiscalYears:
@@ -50,8 +53,8 @@ class FiscalYears:
     def __iter__(self) -> Iterator[int]:
         return iter(range(self.start, self.end + 1))
 
-    def contain(self, column: str) -> Column:
-        return F.col(column).between(self.start, self.end)
+    def contain(self, column: str, field: Fields = F.col) -> Column:
+        return field(column).between(self.start, self.end)
 
     def as_array(self) -> Column:
         return F.sequence(F.lit(self.start), F.lit(self.end))

@@ -51,7 +51,8 @@ def normalize_changes(
     """
     newer = newer_landings(table, landings, companies)
     documents = with_ticker(with_ids(landings, newer.select("landing_id")))
-    return table.merge(normalize_documents(documents, tag_map, scope))
+    # A stream may deliver one landing twice in a batch.
+    return table.merge(normalize_documents(documents, tag_map, scope).dropDuplicates(["ticker"]))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import span_days, with_dates
-from ledgerloom.model import ANNUAL_FORM, FACT_KEY, FULL_YEAR_DAYS, USD, US_GAAP, FiscalYears
+from ledgerloom.model import (
+    ANNUAL_FORM,
+    FACT_KEY,
+    FULL_YEAR_DAYS,
+    US_GAAP,
+    USD,
+    Fields,
+    FiscalYears,
+)
 from ledgerloom.normalize.fallbacks import STANDARD_FALLBACKS, with_helpers
 from ledgerloom.operators.selection import Columns, first_per_group, latest_first, nulls_last
 from ledgerloom.sources.tables import InputTables
@@ -33,24 +41,26 @@ class AnnualScope:
     full_year_days: tuple[int, int] = FULL_YEAR_DAYS
 
     def covers_filing(self) -> Column:
-        is_annual = (F.col("taxonomy") == self.taxonomy) & (F.col("form") == self.form)
-        return is_annual & self.years.contain("fy")
+        return (F.col("taxonomy") == self.taxonomy) & self.covers_form_and_year()
 
-    def spans_full_year(self) -> Column:
-        return span_days().between(*self.full_year_days)
+    def covers_form_and_year(self, field: Fields = F.col) -> Column:
+        return (field("form") == self.form) & self.years.contain("fy", field)
 
-    def fits_item(self) -> Column:
+    def spans_full_year(self, field: Fields = F.col) -> Column:
+        return span_days(field).between(*self.full_year_days)
+
+    def fits_item(self, field: Fields = F.col) -> Column:
         """A balance needs no span; any other line item needs a full year."""
-        return F.col("is_instant") | self.spans_full_year()
+        return field("is_instant") | self.spans_full_year(field)
 
 
-def preference_within_tag() -> list[Column]:
-    return [latest_first("end_date"), *nulls_last("filed"), F.col("point_id")]
+def preference_within_tag(field: Fields = F.col) -> list[Column]:
+    return [latest_first("end_date", field), *nulls_last("filed", field), field("point_id")]
 
 
-def preference() -> list[Column]:
+def preference(field: Fields = F.col) -> list[Column]:
     """Ascending sort keys that put a line item's winning candidate first."""
-    return [F.col("priority"), *preference_within_tag()]
+    return [field("priority"), *preference_within_tag(field)]
 
 
 def mapped_datapoints(datapoints: DataFrame, tag_map: TagMap) -> DataFrame:
@@ -79,9 +89,9 @@ def annual_winners(
     return first_per_group(candidates, FACT_KEY, preference(), columns)
 
 
-def value_and_tag() -> list[Column]:
+def value_and_tag(field: Fields = F.col) -> list[Column]:
     """A datapoint's figure and tag under the names that facts use."""
-    return [F.col("val").alias("value"), F.col("tag").alias("source_tag")]
+    return [field("val").alias("value"), field("tag").alias("source_tag")]
 
 
 def resolve_annual(

@@ -1,4 +1,8 @@
-"""From raw company documents to complete annual statements."""
+"""From raw company documents to complete annual statements.
+
+All that a company filed lies in its one document. So the rules of `resolution` are applied to the
+arrays within that row, and nothing is exploded, sorted or shuffled.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import with_dates
+from ledgerloom.functions.dates import valid_date
 from ledgerloom.functions.provenance import MISSING
-from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, tagged_datapoints
+from ledgerloom.ingest.documents import LANDING_ORDER, PARSED, with_series
 from ledgerloom.model import FACT_COLUMNS, MONEY
-from ledgerloom.normalize.fallbacks import (
-    STANDARD_FALLBACKS,
-    Fallback,
-    apply_fallbacks,
-    with_helpers,
-)
+from ledgerloom.normalize.fallbacks import STANDARD_FALLBACKS, Fallback, with_helpers
 from ledgerloom.normalize.resolution import AnnualScope, preference, value_and_tag
-from ledgerloom.operators.selection import first_per_group
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.tag_map import TagMap
 
 NORMALIZED_SCHEMA = (
@@ -39,28 +38,20 @@ def normalize_documents(
     """Turn each company's document into one row of `NORMALIZED_SCHEMA`.
 
     A sound document, even an empty one, gets a fact for every year and line item: reported,
-    computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once, and only
-    its candidates are shuffled, once.
+    computed or `MISSING`. A corrupt one gets null `facts`. Each payload is parsed once.
     """
-    tags = with_helpers(tag_map, fallbacks)
-    # A ticker's candidates all come from one row, so one task can always take them again.
-    candidates = _candidates(documents, tags, scope).repartition("ticker")
-    document_year = [*_DOCUMENT, "fy"]
-    winners = first_per_group(
-        candidates, [*document_year, "line_item"], preference(), value_and_tag()
-    )
-    year_entry = F.when(F.isnotnull("fy"), F.struct("fy", "items"))
-    by_document = (
-        apply_fallbacks(winners, document_year, fallbacks)
-        .groupBy(*_DOCUMENT)
-        .agg(F.map_from_entries(F.collect_list(year_entry)).alias("years"))
-    )
-    every_year = F.transform(
-        scope.years.as_array(),
-        lambda year: complete_statements(F.col("years")[year], year, tag_map),
+    tags, years = with_helpers(tag_map, fallbacks), scope.years.as_array()
+    payloads = documents.select("ticker", *LANDING_ORDER, "payload")
+    offers = F.transform(tags.suppliers(), lambda item: _offer(F.col("series"), item, scope))
+    offered = with_columns_once(
+        with_series(payloads, scope.taxonomy, tags.series), {"offers": offers}
     )
-    facts = F.when(F.col("status") == PARSED, F.flatten(every_year))
-    return by_document.select(*_DOCUMENT, facts.alias("facts"))
+    items = F.transform(years, lambda year: _reported_items(F.col("offers"), year))
+    for rule in fallbacks:
+        items = F.transform(items, rule.fill)
+    statements = F.zip_with(items, years, lambda own, year: complete_statements(own, year, tag_map))
+    facts = F.when(F.col("status") == PARSED, F.flatten(statements))
+    return with_columns_once(offered, {"facts": facts}).select(*_DOCUMENT, "facts")
 
 
 def complete_statements(items: Column, year: Column, tag_map: TagMap) -> Column:
@@ -85,22 +76,40 @@ def statement_facts(normalized: DataFrame, *carried: str) -> DataFrame:
     return facts.select("statement_type", *FACT_COLUMNS, *carried)
 
 
-def _candidates(documents: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataFrame:
-    """The documents' annual candidates, and one row with a null `line_item` for every document.
+def _offer(series: Column, item: Column, scope: AnnualScope) -> Column:
+    """A `line_item` with its annual `candidates` of all years, from a document's `series`."""
 
-    That carries documents without candidates to the end, where a second parse would have to find
-    them.
-    """
-    payloads = documents.select("ticker", *LANDING_ORDER, "payload")
-    datapoints = tagged_datapoints(payloads, scope.taxonomy, tag_map.units_by_tag)
-    is_first = F.col("is_first")
-    annual = datapoints.where(is_first | scope.covers_filing()).withColumnRenamed("pos", "point_id")
-    priorities = tag_map.priorities(documents.sparkSession).withColumnsRenamed(
-        {"tag": "item_tag", "unit": "item_unit"}
-    )
-    supplies_item = (F.col("tag") == F.col("item_tag")) & (F.col("unit") == F.col("item_unit"))
-    return (
-        with_dates(annual, "start_date", "end_date")
-        .join(priorities, supplies_item & scope.fits_item(), "left")
-        .where(is_first | F.isnotnull("line_item"))
-    )
+    def under_tag(supplier: Column, priority: Column) -> Column:
+        def candidate(point: Column, place: Column) -> Column:
+            return F.struct(
+                *(point[name].alias(name) for name in ("fy", "filed", "val")),
+                valid_date("start", point.getField).alias("start_date"),
+                valid_date("end", point.getField).alias("end_date"),
+                item["is_instant"].alias("is_instant"),
+                supplier["tag"].alias("tag"),
+                priority.alias("priority"),
+                place.alias("point_id"),
+            )
+
+        points = F.coalesce(series[supplier["place"]], F.array())
+        annual = F.filter(points, lambda point: scope.covers_form_and_year(point.getField))
+        return F.transform(annual, candidate)
+
+    annual = F.flatten(F.transform(item["tags"], under_tag))
+    candidates = F.filter(annual, lambda candidate: scope.fits_item(candidate.getField))
+    return F.struct(item["line_item"].alias("line_item"), candidates.alias("candidates"))
+
+
+def _reported_items(offers: Column, year: Column) -> Column:
+    """A map of line item to the year's winning fact. A winner without a value leaves a gap."""
+
+    def ranked(candidate: Column) -> Column:
+        fact = F.struct(*value_and_tag(candidate.getField)).alias("fact")
+        return F.when(candidate["fy"] == year, F.struct(*preference(candidate.getField), fact))
+
+    def winner(offer: Column) -> Column:
+        best = F.array_min(F.transform(offer["candidates"], ranked))
+        return F.struct(offer["line_item"], best["fact"].alias("fact"))
+
+    winners = F.transform(offers, winner)
+    return F.map_from_entries(F.filter(winners, lambda own: own["fact"]["value"].isNotNull()))

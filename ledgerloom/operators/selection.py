@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.model import Fields
+
 Columns = Sequence[Column | str]
 
 _AFTER_EVERY_DAY = 2**31 - 1
@@ -40,11 +42,11 @@ def top_per_group(
     return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= limit)
 
 
-def latest_first(date: str) -> Column:
+def latest_first(date: str, field: Fields = F.col) -> Column:
     """An ascending sort key that puts the latest date first and null last."""
-    return F.coalesce(-F.unix_date(date), F.lit(_AFTER_EVERY_DAY))
+    return F.coalesce(-F.unix_date(field(date)), F.lit(_AFTER_EVERY_DAY))
 
 
-def nulls_last(column: str) -> list[Column]:
+def nulls_last(column: str, field: Fields = F.col) -> list[Column]:
     """Ascending sort keys that keep the column's order but put null last."""
-    return [F.isnull(column), F.col(column)]
+    return [F.isnull(field(column)), field(column)]

@@ -77,12 +77,9 @@ class TagMap:
         return sorted({tag for item in self for tag in item.tags})
 
     @property
-    def units_by_tag(self) -> dict[str, list[str]]:
-        """Each tag with the units in which any line item takes it."""
-        units = {}
-        for tag, unit in sorted({(tag, item.unit) for item in self for tag in item.tags}):
-            units.setdefault(tag, []).append(unit)
-        return units
+    def series(self) -> list[tuple[str, str]]:
+        """Each distinct tag and unit that any line item takes."""
+        return sorted({(tag, item.unit) for item in self for tag in item.tags})
 
     def where(self, keep: Callable[[LineItem], bool]) -> TagMap:
         return TagMap(tuple(filter(keep, self)))
@@ -104,6 +101,24 @@ class TagMap:
         schema = "array<struct<line_item: string, statement_type: string>>"
         return F.from_json(F.lit(json.dumps(entries)), schema)
 
+    def suppliers(self) -> Column:
+        """A constant array of `line_item, is_instant, tags`, the preferred tag first.
+
+        Each `tag` comes with its `place` in `series`.
+        """
+        places = {own: place for place, own in enumerate(self.series)}
+        entries = [
+            {
+                "line_item": item.name,
+                "is_instant": item.is_instant,
+                "tags": [{"tag": tag, "place": places[tag, item.unit]} for tag in item.tags],
+            }
+            for item in self
+        ]
+        tags = "array<struct<tag: string, place: int>>"
+        schema = f"array<struct<line_item: string, is_instant: boolean, tags: {tags}>>"
+        return F.from_json(F.lit(json.dumps(entries)), schema)
+
     def priorities(self, spark: SparkSession) -> DataFrame:
         """One row per line item and tag, marked for broadcast. Priority 0 is the preferred tag."""
         rows = [

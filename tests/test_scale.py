@@ -79,12 +79,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir, job):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(all_jobs()[job](spark, tiny_dir)))
 
 
-def test_normalization_parses_each_document_once(spark, tiny_dir):
+def test_normalization_parses_each_document_once_and_shuffles_nothing(spark, tiny_dir):
     tables = InputTables(spark, tiny_dir)
     documents = current_documents(tables.landings, roster_companies(tables.roster))
     plan = executed_plan(normalize_documents(documents, tables.tag_map))
     assert plan.count("from_json(") == 1
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search("Exchange hashpartitioning|Sort|Aggregate", plan)
     assert "MapType" not in plan
 
 

@@ -209,6 +209,15 @@ def test_an_older_document_cannot_undo_a_newer_corrupt_one(spark, deliver, out):
     assert rows_of(documents.corrupt_documents(spark, out).read(), "landing_id") == [(3,)]
 
 
+def test_a_document_delivered_twice_in_a_batch_is_stored_once(spark, deliver, out):
+    companies = frame(spark, "dim_company", [company("AAA")])
+    job = partial(
+        documents.normalize_landings, companies=companies, tag_map=TAG_MAP, output_dir=out
+    )
+    deliver(job, "raw_documents", [landing(1, "AAA", document([datapoint(1, 10)]), 2022)] * 2)
+    assert rows_of(normalized_table(spark, out).read(), "ticker", "landing_id") == [("AAA", 1)]
+
+
 def test_the_highest_row_id_wins_whenever_it_arrives(spark, deliver, out):
     companies = frame(spark, "dim_company", [company("AAA"), company("BBB", "Robots")])
     start = statement("AAA", 2023, total_revenue=100, gross_profit=50) + statement("BBB", 2020, x=1)
