@@ -243,3 +243,21 @@ def test_tags_and_units_that_differ_in_case_or_need_quoting_stay_apart(spark):
     documents = with_ticker(frame(spark, "raw_documents", [landing(1, "AAA", document(points))]))
     facts = statement_facts(normalize_documents(documents, TagMap(tuple(items)))).dropna()
     assert rows_of(facts, "line_item", "value") == [(f"item{n}", n) for n in range(4)]
+
+
+@pytest.mark.parametrize(
+    ("tags_by_item", "expected"),
+    [
+        ({"a": ("Sales", "Other", "Sales"), "b": ("Other", "Sales"), "c": ()}, [1, 2, None]),
+        ({"a": ("Unused", "Other")}, [2]),
+        ({"a": ()}, [None]),
+        ({}, []),
+    ],
+    ids=["shared and repeated tags", "an absent tag", "no tags", "no items"],
+)
+def test_documents_resolve_under_any_tag_map(spark, tags_by_item, expected):
+    items = (LineItem(name, "income_statement", tags) for name, tags in tags_by_item.items())
+    payload = document([datapoint(1, 1), datapoint(2, 2, tag="Other")])
+    documents = with_ticker(frame(spark, "raw_documents", [landing(1, "AAA", payload)]))
+    [row] = normalize_documents(documents, TagMap(tuple(items)), fallbacks=()).collect()
+    assert [fact.value for fact in row.facts if fact.fiscal_year == 2020] == expected
