@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 0) ->
         places = _suspects(firsts.where(F.col("chars") >= min_near_chars), max_edits)
         suspects = stored(_lines_at(texts, stored(places, "suspect-places")), "suspect-lines")
         near = stored(_near_repeats(suspects, max_edits), "near-repeats")
-        kept = firsts.join(near, list(_PLACE), "left_anti")
+        kept = firsts.join(near.hint(BY_HASH), list(_PLACE), "left_anti")
     findings = kept.groupBy(*ROW_KEY).agg(F.collect_list("line_no").alias("line_nos"))
 
     def rewritten(found: Column) -> Column:
@@ -136,7 +136,8 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     aggregates = [F.min("place").alias("earliest"), F.count("*").alias("holders")]
     shared = with_group_aggregates(variants, ["variant"], aggregates, "place", F.col("holders") > 1)
     pairs = shared.where(F.col("earliest") < F.col("place")).select("place", "earliest").distinct()
-    placed = lines.select(place, "line")
+    # Near copies compress so well that their files can look small enough to broadcast.
+    placed = lines.select(place, "line").hint("merge")
 
     @F.arrow_udf("boolean")
     def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:

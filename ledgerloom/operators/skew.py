@@ -70,7 +70,8 @@ def with_group_aggregates(
     A group's result is copied only to the lanes that its rows use, so this also suits tables in
     which most groups are tiny. The used lanes are noted in the bits of one long. Both sides of the
     join come straight from a shuffle, so adaptive execution splits a lane that is still too large.
-    Rows with a null key are left out.
+    Neither is broadcast: Spark estimates exploded rows at their size before exploding. Rows with a
+    null key are left out.
     """
     laned = with_lane(rows, spread_by, _BITS_IN_LONG)
     used_lanes = F.expr(f"bit_or(shiftleft(1L, {LANE}))").alias("_used")
@@ -79,7 +80,7 @@ def with_group_aggregates(
         groups = groups.where(having)
     in_use = F.filter(every_lane(rows, _BITS_IN_LONG), lambda lane: F.getbit("_used", lane) == 1)
     copies = groups.withColumn(LANE, F.explode(in_use)).drop("_used")
-    return laned.join(copies, [*keys, LANE]).drop(LANE)
+    return laned.join(copies.hint("merge"), [*keys, LANE]).drop(LANE)
 
 
 def with_previous(

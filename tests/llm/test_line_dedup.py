@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ledgerloom.llm import line_dedup
 from ledgerloom.llm.line_dedup import dedup_lines
 from ledgerloom.llm.queries import run_deduplicated_lines
 from tests.llm import corpora
@@ -85,3 +86,17 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(corpora.documents(spark, [])).collect() == []
+
+
+def test_no_lines_or_variants_are_broadcast(spark, monkeypatch):
+    steps, stored = [], line_dedup.stored
+
+    def noted(rows, purpose):
+        steps.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    result = dedup_lines(spark.range(10).selectExpr("id AS doc_id", "'page ' || id AS text"))
+    assert sorted(row.n_lines_removed for row in result.collect()) == [0] + [1] * 9
+    for rows in [*steps, result]:
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
