@@ -244,7 +244,7 @@ def _with_joined_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     # Repeated rows share a key, and so have several times the uses of one.
     sums = {"n_best": "uses * int(is_best)", "count_sum": "decimal(uses) * count"}
     findings = (
-        join_group_values(used, counts, ["a_id", "b_id"], spread_by="ids_key")
+        join_group_values(used, counts, ["a_id", "b_id"], spread_by="ids_key", size="count")
         .groupBy(*key, "n_links")
         .agg(*(F.expr(f"sum({sums[n]}) div (sum(uses) div n_links)").alias(n) for n in _SCORES))
     )

@@ -61,7 +61,7 @@ def _shared_elements(members: DataFrame, min_shared: int, min_percent: int) -> D
     shared = with_group_aggregates(members, _ELEMENT, [holders], "owner", F.col("holders") > 1)
     large_enough = sizes.where(F.col("size") >= min_shared)
     needed = F.greatest(F.ceil(F.col("size") * min_percent / 100), F.lit(min_shared))
-    sized = join_group_values(shared, large_enough, ["owner"], _ELEMENT[0], "inner")
+    sized = join_group_values(shared, large_enough, ["owner"], _ELEMENT[0], "inner", size="size")
     return sized.withColumn("needed", needed)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 LANE = "_lane"
 
 _BITS_IN_LONG = 64
+# Lanes meet in tasks by chance, so several small ones to a task even out better than one large one.
+_LANES_PER_TASK = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,14 +38,34 @@ def every_lane(rows: DataFrame, lanes: int | None = None) -> Column:
 
 
 def join_group_values(
-    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    per_group: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    size: str | None = None,
 ) -> DataFrame:
     """Join one row per group onto the group's many rows, which differ in `spread_by`.
 
-    Spark broadcasts the copies only if `per_group` is within its broadcast threshold.
+    A fixed number of lanes is shared out by group size, so only a few large groups are copied,
+    however many groups there are. The sizes are counted in a second pass over `rows`, unless `size`
+    names a column of `per_group` that roughly tells them. They affect no result.
     """
-    copies = per_group.withColumn(LANE, F.explode(every_lane(rows)))
-    return with_lane(rows, spread_by).join(copies, [*keys, LANE], how).drop(LANE)
+    if size:
+        sizes = per_group.select(*keys, F.col(size).alias("_size"))
+    else:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    share = F.try_divide("_size", sizes.agg(F.sum("_size")).scalar())
+    earned = F.ceil(share * _LANES_PER_TASK * shuffle_partitions(rows)).alias("_lanes")
+    large = F.broadcast(sizes.select(*keys, earned).where(F.col("_lanes") > 1))
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(large, list(keys), "left").withColumn(LANE, lane).drop("_lanes")
+
+    laned = dealt(rows, F.pmod(F.xxhash64(spread_by), lanes))
+    copies = dealt(per_group, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return laned.join(copies, [*keys, LANE], how).drop(LANE)
 
 
 def join_in_used_lanes(

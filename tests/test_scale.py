@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.catalog import all_jobs
 from ledgerloom.ingest.documents import current_documents
 from ledgerloom.ingest.roster import roster_companies
+from ledgerloom.model import MONEY
 from ledgerloom.normalize.statements import normalize_documents
 from ledgerloom.operators import narrowing, overlap
 from ledgerloom.operators.order_statistics import group_median, with_ranks
@@ -22,6 +23,7 @@ from ledgerloom.operators.skew import (
     with_group_aggregates,
     with_previous,
 )
+from ledgerloom.peers import standing
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import check_statement_rows
 from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, new_folder
@@ -139,6 +141,43 @@ def test_a_hot_group_can_use_more_than_64_tasks(spark):
         assert looked_up.toPandas().task.nunique() > 64
 
 
+def measured(result, operator, metric):
+    """Compute `result`, and give a metric of each such operator in its final plan."""
+    result.collect()
+    values, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == operator:
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting.extend(node.children().apply(n) for n in range(node.children().size()))
+    return values
+
+
+def most_rows_broadcast(result):
+    return max(measured(result, "BroadcastExchange", "numOutputRows"), default=0)
+
+
+@pytest.fixture
+def small_subsectors(spark):
+    """Made-up facts and companies: three line items in one year, for 400 subsectors of three."""
+    companies = spark.range(1200).selectExpr(
+        "string(id) AS ticker", "'Name' AS company_name", "string(id div 3) AS subsector"
+    )
+    items = "'total_revenue', 9000L, 'gross_profit', id, 'net_income', id % 7"
+    facts = spark.range(1200).selectExpr(
+        "string(id) AS ticker", "2020 AS fiscal_year", f"stack(3, {items}) AS (line_item, value)"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        yield facts.withColumn("value", F.col("value").cast(MONEY)), companies
+
+
+def test_median_shares_of_small_groups_are_not_multiplied(small_subsectors):
+    result = standing.common_size_statements(*small_subsectors, TAG_MAP)
+    assert measured(result, "Generate", "numOutputRows") == [400 * 3]
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
