@@ -178,6 +178,11 @@ def test_median_shares_of_small_groups_are_not_multiplied(small_subsectors):
     assert measured(result, "Generate", "numOutputRows") == [400 * 3]
 
 
+def test_spreads_of_small_groups_are_not_multiplied(small_subsectors):
+    result = standing.peer_outliers(*small_subsectors, limit=0.5)
+    assert max(measured(result, "Generate", "numOutputRows")) <= 400 * 2
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
