@@ -13,6 +13,7 @@ from ledgerloom.catalog import all_jobs
 from ledgerloom.ingest.documents import current_documents
 from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.model import MONEY
+from ledgerloom.models import anomalies
 from ledgerloom.normalize.statements import normalize_documents
 from ledgerloom.operators import narrowing, overlap
 from ledgerloom.operators.order_statistics import group_median, with_ranks
@@ -26,7 +27,7 @@ from ledgerloom.operators.skew import (
 from ledgerloom.peers import standing
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import check_statement_rows
-from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, new_folder
+from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, materialize, new_folder
 from tests.building import TAG_MAP
 
 # As on a cluster whose tables are all too large to broadcast or to coalesce.
@@ -183,6 +184,18 @@ def test_spreads_of_small_groups_are_not_multiplied(small_subsectors):
     assert max(measured(result, "Generate", "numOutputRows")) <= 400 * 2
 
 
+def test_peer_moments_of_small_groups_are_not_multiplied(small_subsectors, monkeypatch):
+    steps = []
+
+    def noted(rows):
+        steps.append(rows.select("*"))
+        return materialize(rows)
+
+    monkeypatch.setattr(anomalies, "materialize", noted)
+    assert anomalies.statement_anomaly_scores(*small_subsectors).count() == 1200
+    assert max(map(most_rows_broadcast, steps)) <= 400 * 4
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
