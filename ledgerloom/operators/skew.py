@@ -7,12 +7,14 @@ several lanes by a hash of its own identity, so a retried task deals it the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = "_lane"
+ROWS_PER_TASK = 250_000
 
 _BITS_IN_LONG = 64
 # Lanes meet in tasks by chance, so several small ones to a task even out better than one large one.
@@ -26,6 +28,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Enough tasks for about `ROWS_PER_TASK` each, and one per core at least.
+
+    Adaptive execution sizes tasks by compressed bytes, which can take twenty times that in a sort
+    or an aggregation. The rows are counted unless their `count` is given.
+    """
+    needed = math.ceil((rows.count() if count is None else count) / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def with_lane(rows: DataFrame, spread_by: str, lanes: int | None = None) -> DataFrame:
     """Deal `rows` into `lanes`, by default as many as the session has shuffle partitions."""
     lane = F.pmod(F.xxhash64(spread_by), F.lit(lanes or shuffle_partitions(rows)))

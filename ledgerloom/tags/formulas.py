@@ -1,19 +1,22 @@
 """Search the filings for sums and differences of two tags that reproduce a line item.
 
 Pairs of tags are never tried. For an item's value and one tag's, only one value of a second tag
-fits, and a join looks that value up in the same company-year.
+fits, and that value is looked up among the amounts of the same company-year.
+
+The more companies there are, the more formulas match a few times by chance. A small part of the
+company-years already tests those too often for them to pass, so they never meet the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import with_dates
-from ledgerloom.model import COMPANY_YEAR, FACT_KEY
+from ledgerloom.model import COMPANY_YEAR
 from ledgerloom.normalize.resolution import AnnualScope, preference_within_tag
 from ledgerloom.operators.selection import first_per_group
-from ledgerloom.operators.skew import join_group_values
+from ledgerloom.operators.skew import join_group_values, tasks_for
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
 from ledgerloom.workspace import materialize
@@ -21,6 +24,10 @@ from ledgerloom.workspace import materialize
 _KIND = ["is_instant", "unit"]
 _CASE = [*COMPANY_YEAR, *_KIND]
 _FORMULA = ["line_item", "tag_a", "operator", "tag_b"]
+_SUMS = "array<decimal(21,4)>"
+# Each part of the company-years is this many times the one before.
+_PART_GROWTH = 16
+_MIN_FIGURES_IN_PART = 2_000
 
 
 def discover_fallback_rules(
@@ -39,36 +46,72 @@ def discover_fallback_rules(
     priorities = tag_map.priorities(datapoints.sparkSession)
     figures = materialize(_figures(datapoints, tag_map, scope))
     mapped = figures.join(priorities, ["tag", *_KIND])
-    targets = first_per_group(
-        mapped, [*_CASE, "line_item"], ["priority"], [F.col("val").alias("target")]
+    targets = materialize(
+        first_per_group(mapped, [*_CASE, "line_item"], ["priority"], [F.col("val").alias("target")])
     )
-    a, b = (figures.withColumnsRenamed({"tag": f"tag_{side}", "val": side}) for side in "ab")
-
-    target, wanted = F.col("target"), F.col("target") - F.col("a")
-    needs = F.explode(F.create_map(F.lit("+"), wanted, F.lit("-"), -wanted)).alias("operator", "b")
-    is_in_order = F.when(F.col("operator") == "+", F.col("tag_a") < F.col("tag_b"))
+    inputs = figures.where(F.isnotnull("val"))
     formulas = (
-        a.where(F.col("a") != 0)
-        .join(targets.where(target != 0), _CASE)
-        .select(*_CASE, "line_item", "tag_a", needs)
-        .join(b.where(F.col("b") != 0), [*_CASE, "b"])
-        .where(is_in_order.otherwise(F.col("tag_a") != F.col("tag_b")))
+        _matches(inputs.where(F.col("val") != 0), targets.where(F.col("target") != 0))
         .groupBy(*_FORMULA, *_KIND)
         .agg(F.count("*").alias("matched"), F.count_distinct("ticker").alias("companies"))
         .where(F.col("companies") >= min_companies)
     )
+    uses = inputs.groupBy("tag", *_KIND).count()
     for side in ("tag_a", "tag_b"):
         own_tags = priorities.select("line_item", F.col("tag").alias(side))
         formulas = formulas.join(own_tags, ["line_item", side], "left_anti")
+        formulas = formulas.join(uses.toDF(side, *_KIND, f"{side}_uses"), [side, *_KIND])
+    formulas = materialize(formulas)
+
+    holds = 100 * F.col("matched") >= min_percent * F.col("tested")
+    for in_part in _growing_parts(inputs.count()):
+        refuted = _coverage(formulas, inputs.where(in_part), targets.where(in_part)).where(~holds)
+        formulas = materialize(formulas.join(refuted, _FORMULA, "left_anti"))
+    return _coverage(formulas, inputs, targets).where(holds)
+
+
+def _matches(inputs: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row for each company-year and formula that gives the item's value there."""
+    amounts = inputs.groupBy(*_CASE).agg(F.collect_set("val").alias("amounts"))
+    target, is_sum = F.col("target"), F.col("operator") == "+"
+    wanted = F.transform("amounts", lambda b: F.when(is_sum, target - b).otherwise(target + b))
+    fitting = (
+        targets.join(amounts, _CASE)
+        .withColumn("operator", F.explode(F.lit(["+", "-"])))
+        .withColumn("a", F.explode(F.array_intersect(wanted, F.col("amounts").cast(_SUMS))))
+        .withColumn("b", F.when(is_sum, target - F.col("a")).otherwise(F.col("a") - target))
+    )
+    for side in "ab":
+        tagged = inputs.withColumnsRenamed({"tag": f"tag_{side}", "val": side})
+        fitting = fitting.join(tagged.hint("merge"), [*_CASE, side])
+    is_in_order = F.when(is_sum, F.col("tag_a") < F.col("tag_b"))
+    return fitting.where(is_in_order.otherwise(F.col("tag_a") != F.col("tag_b")))
+
+
+def _growing_parts(figures: int) -> list[Column]:
+    """Conditions for ever larger parts of the company-years, short of all of them."""
+    parts, one_in = [], _PART_GROWTH
+    while figures >= one_in * _MIN_FIGURES_IN_PART:
+        parts.insert(0, F.xxhash64(*COMPANY_YEAR) % one_in == 0)
+        one_in *= _PART_GROWTH
+    return parts
+
 
-    is_test = (target != 0) & (F.col("a") != 0) & (F.col("b") != 0)
+def _coverage(formulas: DataFrame, inputs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each formula's `tested` and `gaps_filled`, sought only where its rarer tag has a value."""
+    a_is_rarer = F.col("tag_a_uses") <= F.col("tag_b_uses")
+    rarer = F.when(a_is_rarer, F.col("tag_a")).otherwise(F.col("tag_b"))
+    other = F.when(a_is_rarer, F.col("tag_b")).otherwise(F.col("tag_a"))
+    sided = formulas.withColumns({"tag": rarer, "other_tag": other})
+    others = inputs.withColumnsRenamed({"tag": "other_tag", "val": "other_val"})
+    target = F.col("target")
+    is_test = (target != 0) & (F.col("val") != 0) & (F.col("other_val") != 0)
     return (
-        join_group_values(a.dropna(), materialize(formulas), ["tag_a", *_KIND], "ticker", "inner")
-        .join(b.dropna(), [*_CASE, "tag_b"])
-        .join(targets.drop(*_KIND), FACT_KEY, "left")
+        join_group_values(inputs, sided, ["tag", *_KIND], "ticker", "inner")
+        .join(others.hint("merge"), [*_CASE, "other_tag"])
+        .join(targets, [*_CASE, "line_item"], "left")
         .groupBy(*_FORMULA, "matched", "companies")
         .agg(F.count_if(is_test).alias("tested"), F.count_if(target.isNull()).alias("gaps_filled"))
-        .where(100 * F.col("matched") >= min_percent * F.col("tested"))
         .select(*_FORMULA, "tested", "matched", "companies", "gaps_filled")
     )
 
@@ -76,6 +119,7 @@ def discover_fallback_rules(
 def _figures(datapoints: DataFrame, tag_map: TagMap, scope: AnnualScope) -> DataFrame:
     """Every tag's winner per company-year, once resolved as a balance and once as a flow."""
     filed = datapoints.where(scope.covers_filing() & F.col("unit").isin({i.unit for i in tag_map}))
+    filed = filed.repartition(tasks_for(filed), "ticker", "fy", "tag")
     candidates = (
         with_dates(filed.withColumnRenamed("fy", "fiscal_year"), "start_date", "end_date")
         .withColumn("is_instant", F.explode(F.lit([True, False])))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -25,10 +26,12 @@ from ledgerloom.operators.skew import (
     with_previous,
 )
 from ledgerloom.peers import standing
+from ledgerloom.plain_sql import plain_sql
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import check_statement_rows
 from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, materialize, new_folder
-from tests.building import TAG_MAP
+from tests.building import TAG_MAP, datapoint, write_inputs
+from tests.comparing import assert_matches_sql
 
 # As on a cluster whose tables are all too large to broadcast or to coalesce.
 LARGE_DATA = {
@@ -148,7 +151,7 @@ def measured(result, operator, metric):
     values, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
     while waiting:
         node = waiting.pop()
-        if node.nodeName() == operator:
+        if node.nodeName().endswith(operator):
             values.append(node.metrics().apply(metric).value())
         if node.nodeName().endswith("QueryStage"):
             waiting.append(node.plan())
@@ -196,6 +199,20 @@ def test_peer_moments_of_small_groups_are_not_multiplied(small_subsectors, monke
     assert max(map(most_rows_broadcast, steps)) <= 400 * 4
 
 
+def test_formulas_that_match_by_chance_do_not_meet_every_company(spark, tmp_path):
+    draw, points = random.Random(1), []
+    for number in range(900):
+        values = {f"T{n}": draw.randrange(100) for n in range(20)}
+        if number % 10:
+            values["Gross"] = values["T0"] - values["T1"]
+        for tag, value in values.items():
+            points.append(datapoint(len(points), value, ticker=f"C{number}", tag=tag))
+    folder = write_inputs(tmp_path, {"datapoints": points})
+    result = all_jobs()["discover_fallback_rules"](spark, folder)
+    assert max(measured(result, "Join", "numOutputRows")) <= 2 * len(points)
+    assert assert_matches_sql(result, plain_sql("tags/discover_fallback_rules"), folder) == 1
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
