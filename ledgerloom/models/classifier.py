@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import clip, ratio
@@ -36,6 +38,10 @@ _MIN_VARIANCE = 1e-12
 # Shares follow a t distribution with this many degrees of freedom, which tolerates an odd one.
 _DEGREES = 4
 _PREDICTED = "predicted_subsector"
+_STANDING = "struct<total: double, subsector: string>"
+_SUBSECTORS_PER_BLOCK = 64
+# Far more than the floating-point error of a log-probability.
+_NOISE = 1e-6
 
 
 def _company_examples(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -90,16 +96,47 @@ def fit_subsectors(training: DataFrame) -> DataFrame:
     )
 
 
-def _standing(subsector: Column) -> Column:
-    """A subsector's log-probability for the row's `shares`, up to a constant, with its name."""
+def _likeliest(spark: SparkSession, subsectors: list[Row]) -> Column:
+    """The best log-probability for the row's `shares`, up to a constant, with its subsector.
 
-    def log_density(share: Column, usual: Column) -> Column:
-        distance = (share - usual["centre"]) / usual["spread"]
-        return -F.log(usual["spread"]) - (_DEGREES + 1) / 2 * F.log1p(distance**2 / _DEGREES)
+    Subsectors are tried in blocks, from the largest down. A company skips a block in which not even
+    a perfect fit could reach its best so far. Of equally likely ones, the last name wins.
+    """
+    subsectors = sorted(subsectors, key=lambda row: row.subsector)
+    usual = [[(entry.centre, entry.spread) for entry in row.profile] for row in subsectors]
+    sizes = [row.companies for row in subsectors]
+    model = spark.sparkContext.broadcast(
+        ([row.subsector for row in subsectors], np.log(sizes), np.array(usual))
+    )
 
-    terms = F.array_compact(F.zip_with("shares", subsector["profile"], log_density))
-    total = F.aggregate(terms, F.log(subsector["companies"]), lambda so_far, term: so_far + term)
-    return F.struct(total.alias("total"), subsector["subsector"].alias("subsector"))
+    @F.arrow_udf(_STANDING)
+    def likeliest(listed: pa.Array) -> pa.Array:
+        names, priors, profiles = model.value
+        centres, spreads = profiles[..., :1], profiles[..., 1:]
+        peaks = -np.log(spreads)
+        shares = np.full((profiles.shape[1], len(listed)), np.nan)
+        for company, own in enumerate(listed.to_pylist()):
+            if own:
+                shares[: len(own), company] = own[: len(shares)]
+        known, shares = 1.0 - np.isnan(shares), np.nan_to_num(shares)
+        best, winners = np.full(len(listed), -np.inf), np.zeros(len(listed), np.int64)
+        by_size = np.argsort(-priors)
+        for block in np.array_split(by_size, math.ceil(len(names) / _SUBSECTORS_PER_BLOCK)):
+            ceiling = priors[block].max() + (known * peaks[block].max(axis=0)).sum(axis=0)
+            undecided = np.flatnonzero(ceiling + _NOISE >= best)
+            values, counted = shares.take(undecided, axis=1), known.take(undecided, axis=1)
+            top, winner = best[undecided], winners[undecided]
+            for number in block:
+                distance = counted * (values - centres[number]) / spreads[number]
+                misfit = (_DEGREES + 1) / 2 * np.log((1 + distance**2 / _DEGREES).prod(axis=0))
+                total = priors[number] + (counted * peaks[number]).sum(axis=0) - misfit
+                wins = (total > top) | ((total == top) & (number > winner))
+                top[wins], winner[wins] = total[wins], number
+            best[undecided], winners[undecided] = top, winner
+        fields = [pa.array(best), pa.array(names, pa.string()).take(winners)]
+        return pa.StructArray.from_arrays(fields, ["total", "subsector"])
+
+    return likeliest("shares")
 
 
 def predict_subsectors(examples: DataFrame, model: DataFrame, at_once: int = 20_000) -> DataFrame:
@@ -108,16 +145,12 @@ def predict_subsectors(examples: DataFrame, model: DataFrame, at_once: int = 20_
     The model is sent to the tasks in parts of about `at_once` subsectors, one pass for each.
     """
     parts = math.ceil(model.count() / at_once)
-    scored = examples.withColumn(
-        "best", F.lit(None).cast("struct<total: double, subsector: string>")
-    )
+    scored = examples.withColumn("best", F.lit(None).cast(_STANDING))
     for part in range(parts):
-        subsectors = model.where(F.pmod(F.xxhash64("subsector"), F.lit(parts)) == part)
-        listed = subsectors.agg(F.collect_list(F.struct("*"))).scalar()
-        best = F.greatest("best", F.array_max(F.transform("listed", _standing)))
-        scored = materialize(
-            scored.withColumn("listed", listed).withColumn("best", best).drop("listed")
-        )
+        in_part = F.pmod(F.xxhash64("subsector"), F.lit(parts)) == part
+        if subsectors := model.where(in_part).collect():
+            best = F.greatest("best", _likeliest(examples.sparkSession, subsectors))
+            scored = materialize(scored.withColumn("best", best))
     return scored.withColumn(_PREDICTED, F.col("best.subsector")).drop("best")
 
 

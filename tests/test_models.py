@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -110,6 +111,31 @@ def test_the_classifier_tells_hundreds_of_small_subsectors_apart(spark, out):
     assert predict_subsectors(newcomer, model, at_once=250).first().predicted_subsector == "S123"
 
 
+def test_thousands_of_subsectors_are_scored_exactly_and_quickly(spark):
+    def profiles(number, value):
+        return f"transform(sequence(1, 11), n -> {value.format(f'sin(n * ({number}))')})"
+
+    # Neighbouring subsectors are twins, so every choice is a tie that the later name must win.
+    entry = "named_struct('place', n - 1, 'centre', {}, 'spread', 0.2D + id div 2 % 3 / 10)"
+    model = spark.range(4_000).selectExpr(
+        "format_string('S%04d', id) AS subsector",
+        "1 + 2000 div (1 + id div 2) AS companies",
+        f"{profiles('id div 2', entry)} AS profile",
+    )
+    shares = profiles("id % 2000", "if(id % 13 = n OR id = 0, NULL, {} + cos(id * n) / 3)")
+    examples = spark.range(30_000).selectExpr("id", f"{shares} AS shares")
+    began = time.monotonic()
+    found = predict_subsectors(examples, model).where("id % 101 = 0").collect()
+    assert time.monotonic() - began < 60
+    rows = model.orderBy(F.desc("subsector")).collect()
+    _, centres, spreads = np.array([row.profile for row in rows]).transpose(2, 0, 1)
+    priors = np.log([row.companies for row in rows])
+    for row in found:
+        distances = (np.array(row.shares, float) - centres) / spreads
+        terms = -np.log(spreads) - 2.5 * np.log1p(distances**2 / 4)
+        assert row.predicted_subsector == rows[np.argmax(priors + np.nansum(terms, 1))].subsector
+
+
 @pytest.fixture(scope="module")
 def points(small_dir):
     table = duck(small_dir).sql(plain_sql("models/ratio_profiles")).df()
