@@ -12,7 +12,7 @@ from ledgerloom.functions.dates import hour_number
 from ledgerloom.model import FIGURE, MONEY
 from ledgerloom.normalize.amounts import figure_datapoints
 from ledgerloom.operators.narrowing import with_keys
-from ledgerloom.operators.skew import with_previous
+from ledgerloom.operators.skew import ROWS_PER_TASK, tasks_for, with_previous
 from ledgerloom.sources.parquet_table import ParquetTable, filer_group
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
@@ -20,6 +20,9 @@ from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
 from ledgerloom.workspace import cached, new_folder
 
 _SIGHTING = ["point_id", *FIGURE, "val", "received_at"]
+_SERIES = ["ticker", "tag"]
+_SERIES_BUCKETS = 2**16
+_MAX_FILES_PER_TASK = 32
 _FIGURE_SCHEMA = (
     f"point_id bigint, ticker string, tag string, start_date date, end_date date, val {MONEY}"
 )
@@ -38,7 +41,7 @@ def _sightings(spark: SparkSession, output_dir: str) -> ShelvedLog:
     to rest.
     """
     group = filer_group(spark, f"{output_dir}/sightings")
-    schema = f"{_FIGURE_SCHEMA}, received_at timestamp_ntz, figure bigint"
+    schema = f"{_FIGURE_SCHEMA}, received_at timestamp_ntz"
     shelf = F.concat_ws("_", F.year("end_date"), group)
     return ShelvedLog(spark, f"{output_dir}/sightings", schema, shelf)
 
@@ -55,16 +58,35 @@ def maintain_restatement_alerts(feed: DataFrame, output_dir: str) -> DataStreamW
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            history.append(arrived, batch_id, order=["figure"])
             shelves = arrived.agg(F.collect_set(history.shelf)).first()[0]
-            # Hashing after the aggregate gives this side a shuffle of its own, which adaptive
-            # execution needs to split a hot figure. A collision only adds rows that change nothing.
-            touched = arrived.select(*FIGURE).distinct().select(_figure_hash())
-            affected = with_keys(history.read(shelves), touched)
-            alerts.merge(_alert_changes(affected, batch_id), remove_if="withdrawn")
-
-    sightings = figure_datapoints(feed).select(*_SIGHTING, _figure_hash())
-    return for_each_batch(sightings, store, output_dir)
+            history.append(arrived, batch_id, FIGURE, gather=len(shelves) > _MAX_FILES_PER_TASK)
+            changes = _changes_by(arrived, history.read(shelves), batch_id)
+            alerts.merge(changes, remove_if="withdrawn")
+
+    return for_each_batch(figure_datapoints(feed).select(*_SIGHTING), store, output_dir)
+
+
+def _changes_by(arrived: DataFrame, history: DataFrame, batch_id: int) -> DataFrame:
+    """`_alert_changes` over what a batch touches of a `history` that already holds the batch.
+
+    A series, one filer's figures under one tag, goes to one task, so a single shuffle serves the
+    lookup, the dropping of copies and the ordering. Series that are too long for that are found by
+    counting in hash buckets, and are spread by figure and hour instead.
+    """
+    bucket, size = F.pmod(F.xxhash64(*_SERIES), F.lit(_SERIES_BUCKETS)), F.col("count")
+    sizes = history.groupBy(bucket.alias("bucket")).count()
+    too_large = F.collect_list(F.when(size > ROWS_PER_TASK, F.col("bucket")))
+    count, crowded = sizes.agg(F.sum(size), too_large).first()
+    is_long, tasks = bucket.isin(crowded), tasks_for(history, count or 0)
+    series = arrived.where(~is_long).select(*_SERIES).repartition(tasks, *_SERIES).distinct()
+    changes = _alert_changes(with_keys(history.where(~is_long), series.hint("merge")), batch_id)
+    if crowded:
+        # Hashing after the aggregate gives this side a shuffle of its own, which adaptive
+        # execution needs to split a hot figure. A collision only adds rows that change nothing.
+        touched = arrived.where(is_long).select(*FIGURE).distinct().select(_figure_hash())
+        affected = with_keys(history.where(is_long).select("*", _figure_hash()), touched)
+        changes = changes.unionByName(_alert_changes(affected, batch_id))
+    return changes
 
 
 def _figure_hash() -> Column:

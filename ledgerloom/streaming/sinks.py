@@ -52,10 +52,17 @@ class ShelvedLog:
         self._path = path
         self._schema = f"{schema}, shelf string, batch bigint"
 
-    def append(self, rows: DataFrame, batch_id: int, order: Iterable[str]) -> None:
-        """Store one batch's rows, in an `order` by which readers can skip parts of each file."""
+    def append(
+        self, rows: DataFrame, batch_id: int, order: Iterable[str], gather: bool = True
+    ) -> None:
+        """Store one batch's rows, in an `order` by which readers can skip parts of each file.
+
+        There is no need to `gather` them by shelf if each task holds only a few shelves already.
+        """
         shelved = rows.withColumns({"shelf": self.shelf, "batch": F.lit(batch_id)})
-        arranged = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "batch", *order)
+        if gather:
+            shelved = shelved.hint("rebalance", "shelf")
+        arranged = shelved.sortWithinPartitions("shelf", "batch", *order)
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, "overwrite", ["shelf", "batch"])
 

@@ -195,6 +195,29 @@ def test_a_late_row_can_withdraw_an_alert(spark, deliver, out):
     assert rows_of(table.read(), "point_id", "previous_point_id") == [(2, 1)]
 
 
+@pytest.mark.parametrize(("rows_per_task", "orderings"), [(1_000, 1), (10, 2)])
+def test_only_long_histories_are_shuffled_by_the_hour(
+    spark, deliver, out, monkeypatch, rows_per_task, orderings
+):
+    plans = []
+
+    def noted(table, rows, remove_if, merge=ParquetTable.merge):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return merge(table, rows, remove_if)
+
+    monkeypatch.setattr(ParquetTable, "merge", noted)
+    monkeypatch.setattr(alerts, "ROWS_PER_TASK", rows_per_task)
+    long = [datapoint(day, day // 10, received_at=on_day(day)) for day in range(1, 25)]
+    short = [datapoint(100 + day, day, ticker="BBB", received_at=on_day(day)) for day in (1, 2)]
+    job = partial(alerts.maintain_restatement_alerts, output_dir=out)
+    for start in (0, 1):
+        deliver(job, "datapoints", [*long, *short][start::2])
+    stored = alerts.restatement_alerts(spark, out).read()
+    assert rows_of(stored, "point_id", "previous_point_id") == [(10, 9), (102, 101), (20, 19)]
+    assert plans[-1].count("Window [lag(_ending") == orderings
+    assert plans[-1].count("Exchange hashpartitioning(_stretch") == orderings - 1
+
+
 def test_an_older_document_cannot_undo_a_newer_corrupt_one(spark, deliver, out):
     companies = frame(spark, "dim_company", [company("AAA"), company("BBB")])
     job = partial(
