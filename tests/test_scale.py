@@ -16,7 +16,7 @@ from ledgerloom.ingest.roster import roster_companies
 from ledgerloom.model import MONEY
 from ledgerloom.models import anomalies
 from ledgerloom.normalize.statements import normalize_documents
-from ledgerloom.operators import narrowing, overlap
+from ledgerloom.operators import narrowing, overlap, skew
 from ledgerloom.operators.order_statistics import group_median, with_ranks
 from ledgerloom.operators.overlap import overlapping_sets
 from ledgerloom.operators.skew import (
@@ -213,6 +213,15 @@ def test_formulas_that_match_by_chance_do_not_meet_every_company(spark, tmp_path
     assert assert_matches_sql(result, plain_sql("tags/discover_fallback_rules"), folder) == 1
 
 
+def test_ranking_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(30_000).selectExpr("id", "id div 30000 AS key", "id div 7 AS x")
+    found = with_ranks(rows, ["key"], "x", "id").withColumn("task", F.spark_partition_id())
+    found = found.toPandas()
+    assert found.task.value_counts().max() < 6_000
+    assert found.smaller.equals(found.x * 7)
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
