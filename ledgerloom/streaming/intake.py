@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.dates import valid_date, with_dates
 from ledgerloom.functions.id_sets import bit_of, word_of
 from ledgerloom.operators.selection import top_per_group
+from ledgerloom.operators.skew import tasks_for
 from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import InputTables
@@ -49,9 +50,9 @@ def _month_of(day: str) -> Column:
     return F.trunc(day, "month")
 
 
-def _days_in(batch: DataFrame, day: str) -> list[str]:
+def _days(day: str) -> Column:
     """The distinct days in a column, as text. The calendar bounds their number."""
-    return batch.agg(F.collect_set(F.col(day).cast("string"))).first()[0]
+    return F.collect_set(F.col(day).cast("string"))
 
 
 def _on_days(table: ShelvedLog, day: str, days: list[str]) -> DataFrame:
@@ -70,11 +71,18 @@ def unusable_datapoints(spark: SparkSession, output_dir: str) -> ShelvedLog:
     return clean_datapoints(spark, f"{output_dir}/quarantine")
 
 
-def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each new datapoint. An anti join would be moved ahead of dropping the copies."""
-    known = stored.select("point_id", F.lit(True).alias("known"))
-    distinct = top_per_group(batch, ["point_id"], ["received_at"], 1, "copy")
-    return distinct.join(known, "point_id", "left").where(F.isnull("known")).drop("known", "copy")
+def _not_yet_stored(batch: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """One copy of each new datapoint, in `tasks` that each hold a run of days or part of a day.
+
+    The stored ids travel with the batch and take the place of their copies, so that one shuffle
+    drops both kinds of repeat and leaves the rows ready to be written.
+    """
+    identity = ["received_date", "point_id"]
+    known = stored.select(*identity, F.lit(False).alias("is_new"))
+    offered = batch.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    ranged = offered.repartitionByRange(tasks, *identity)
+    firsts = top_per_group(ranged, identity, ["is_new"], 1, "copy")
+    return firsts.where("is_new").drop("is_new", "copy")
 
 
 def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -89,13 +97,14 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days = _days_in(batch, "received_date")
+        days, count = batch.agg(_days("received_date"), F.count("*")).first()
         checked = with_dates(batch, "start_date", "end_date").withColumn("status", status)
 
         def append(table: ShelvedLog, belongs: Column) -> None:
             earlier = _on_days(table, "received_date", days).where(F.col("batch") < batch_id)
-            fresh = _not_yet_stored(checked.where(belongs), earlier)
-            table.append(fresh, batch_id, order=["received_date"])
+            tasks = tasks_for(batch, count + earlier.count())
+            fresh = _not_yet_stored(checked.where(belongs), earlier, tasks)
+            table.append(fresh, batch_id, order=["received_date", "point_id"], gather=False)
 
         side_by_side(
             feed.sparkSession,
@@ -127,7 +136,8 @@ def monitor_activity(feed: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         receipts.append(merged(batch), batch_id, order=["week_start"])
-        touched = merged(_on_days(receipts, "week_start", _days_in(batch, "week_start")))
+        weeks = batch.agg(_days("week_start")).first()[0]
+        touched = merged(_on_days(receipts, "week_start", weeks))
         counts = touched.groupBy(*_WEEK_AND_FORM).agg(
             F.sum(F.bit_count("points")).alias("datapoint_count"),
             F.count_distinct("ticker", "accn").alias("filings"),

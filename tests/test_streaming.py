@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.normalize.incremental import normalized_table
@@ -159,6 +160,21 @@ def test_each_datapoint_is_stored_exactly_once(spark, deliver, out):
     assert rows_of(unusable, "point_id", "status") == [(2, "no_value"), (4, "bad_start")]
 
 
+def test_a_datapoint_is_shuffled_once_on_its_way_in(deliver, out, monkeypatch):
+    plans = []
+
+    def noted(writer, path, *arguments, write=DataFrameWriter.parquet, **options):
+        if path.startswith(out):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    job = partial(intake.ingest_datapoints, output_dir=out)
+    for point_id in (1, 2):
+        deliver(job, "datapoints", [datapoint(point_id, 1), datapoint(9, None)])
+    assert [plan.count("Exchange") for plan in plans] == [1] * 4
+
+
 def test_late_rows_count_in_their_own_week(spark, deliver, out):
     job = partial(intake.monitor_activity, output_dir=out)
     first = [datapoint(1, 1, received_at=on_day(21)), datapoint(2, 1, received_at=on_day(23))]
