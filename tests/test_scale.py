@@ -27,6 +27,7 @@ from ledgerloom.operators.skew import (
 )
 from ledgerloom.peers import standing
 from ledgerloom.plain_sql import plain_sql
+from ledgerloom.reports.semantic import company_screen, publish_semantic_layer
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.warehouse.admission import check_statement_rows
 from ledgerloom.workspace import CHECKPOINT_DIR_SETTING, materialize, new_folder
@@ -222,6 +223,22 @@ def test_ranking_takes_more_tasks_for_more_rows(spark, monkeypatch):
     assert found.smaller.equals(found.x * 7)
 
 
+def test_the_screen_does_not_multiply_the_medians_of_small_groups(spark, small_subsectors):
+    facts, companies = small_subsectors
+    revenue = facts.where("line_item = 'total_revenue'")
+    tenth = revenue.withColumn("value", (F.col("value") / 10).cast(MONEY))
+    facts = (
+        facts.union(tenth.withColumn("fiscal_year", F.lit(2019)))
+        .union(revenue.withColumn("line_item", F.lit("operating_cash_flow")))
+        .union(tenth.withColumn("line_item", F.lit("capital_expenditures")))
+    )
+    publish_semantic_layer(facts, companies)
+    result = company_screen(spark)
+    copies_of_medians, *_ = measured(result, "Generate", "numOutputRows")
+    assert copies_of_medians == 400
+    assert len(result.collect()) == 400
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
