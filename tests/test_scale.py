@@ -239,6 +239,11 @@ def test_the_screen_does_not_multiply_the_medians_of_small_groups(spark, small_s
     assert len(result.collect()) == 400
 
 
+def test_middle_margins_of_small_groups_are_not_multiplied(small_subsectors):
+    result = standing.peer_median_excluding_self(*small_subsectors)
+    assert max(measured(result, "Generate", "numOutputRows")) <= 400
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
