@@ -9,12 +9,16 @@ from ledgerloom.functions.dates import valid_date, with_dates
 from ledgerloom.functions.id_sets import bit_of, word_of
 from ledgerloom.model import FIGURE, US_GAAP
 from ledgerloom.normalize.amounts import figure_datapoints
+from ledgerloom.operators.skew import tasks_for
 from ledgerloom.sources.tables import InputTables
 
 
 def restated_values(datapoints: DataFrame) -> DataFrame:
     """Figures whose latest filed value differs from the first. A change undone does not count."""
     filed = with_dates(figure_datapoints(datapoints), "filed_date").where(F.isnotnull("filed_date"))
+    # A figure is filed only a few times, so aggregating ahead of the shuffle would hold most of a
+    # split in memory and save little. This one shuffle serves both aggregations.
+    filed = filed.repartition(tasks_for(datapoints), *FIGURE)
     # The filing date and `point_id` as one number, which needs no sorting to aggregate.
     place = F.expr(f"unix_date(filed_date) * {2**64}BD + point_id")
     per_value = filed.groupBy(*FIGURE, "val").agg(

@@ -244,6 +244,15 @@ def test_middle_margins_of_small_groups_are_not_multiplied(small_subsectors):
     assert max(measured(result, "Generate", "numOutputRows")) <= 400
 
 
+def test_restatements_are_aggregated_only_in_tasks_sized_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    points = [datapoint(n, n, ticker=f"C{n // 2}") for n in range(2_000)]
+    result = all_jobs()["restated_values"](spark, write_inputs(tmp_path, {"datapoints": points}))
+    assert measured(result, "Exchange", "numPartitions") == [20]
+    assert "Aggregate" not in executed_plan(result).partition("Exchange")[2]
+    assert [row.difference for row in result.collect()] == [1] * 1_000
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
