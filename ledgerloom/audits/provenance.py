@@ -16,9 +16,10 @@ from ledgerloom.operators.order_statistics import group_quantile
 from ledgerloom.operators.reshape import spread
 from ledgerloom.operators.selection import top_per_group
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.workspace import materialize
+from ledgerloom.workspace import materialize, materialize_as_table, new_folder
 
 _BREAKDOWNS = ["line_item", "fiscal_year", "subsector"]
+_LEADING_DIGITS = 2
 
 
 def provenance_coverage(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -135,13 +136,31 @@ def audit_sample(facts: DataFrame, seed: str, per_stratum: int = 25) -> DataFram
     """A sample of each line item and kind of provenance, to check by hand against the filings.
 
     The draw is a hash of the seed and the fact's key, so it does not depend on the row order.
+    Draws are first counted by their leading digits, and only those that can be among a stratum's
+    smallest are sorted.
     """
     key = [F.col(name).cast("string") for name in FACT_KEY]
     drawn = facts.withColumns(
         {"provenance": provenance(), "draw": F.sha2(F.concat_ws("|", F.lit(seed), *key), 256)}
     )
     strata = ["line_item", "provenance"]
-    return top_per_group(drawn, strata, ["draw"], per_stratum, "sample_rank").drop("draw")
+    lead = F.substring("draw", 1, _LEADING_DIGITS)
+    so_far = F.sum("count").over(Window.partitionBy(*strata).orderBy("lead"))
+    cutoffs = (
+        drawn.groupBy(*strata, lead.alias("lead"))
+        .count()
+        .withColumn("is_enough", so_far >= per_stratum)
+        .where("is_enough")
+        .groupBy(*strata)
+        .agg(F.min("lead").alias("cutoff"))
+    )
+    cutoffs = materialize_as_table(cutoffs, new_folder(facts.sparkSession, "cutoffs"))
+    contenders = (
+        drawn.join(cutoffs, strata, "left")
+        .where(F.isnull("cutoff") | (lead <= F.col("cutoff")))
+        .select(*drawn.columns)
+    )
+    return top_per_group(contenders, strata, ["draw"], per_stratum, "sample_rank").drop("draw")
 
 
 def run_provenance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

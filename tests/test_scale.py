@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.audits import provenance
 from ledgerloom.catalog import all_jobs
 from ledgerloom.ingest.documents import current_documents
 from ledgerloom.ingest.roster import roster_companies
@@ -253,6 +255,24 @@ def test_restatements_are_aggregated_only_in_tasks_sized_by_rows(spark, tmp_path
     assert [row.difference for row in result.collect()] == [1] * 1_000
 
 
+def test_the_audit_sample_sorts_only_draws_that_can_win(spark, monkeypatch):
+    offered, top_per_group = [], provenance.top_per_group
+
+    def counted(rows, *arguments):
+        offered.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(provenance, "top_per_group", counted)
+    item = "if(id < 10, 'rare', 'usual') AS line_item"
+    facts = spark.range(50_000).selectExpr(
+        "string(id) AS ticker", "2020 AS fiscal_year", item, "1 AS value", "'Tag' AS source_tag"
+    )
+    sample = provenance.audit_sample(facts, "seed").collect()
+    draws = {n: hashlib.sha256(f"seed|{n}|2020|usual".encode()).digest() for n in range(10, 50_000)}
+    assert {int(row.ticker) for row in sample} == {*range(10), *sorted(draws, key=draws.get)[:25]}
+    assert max(offered) < 500
+
+
 def test_a_few_common_elements_make_no_candidate_pairs(spark, monkeypatch):
     candidates, count_meetings = [], overlap._count_meetings
 
