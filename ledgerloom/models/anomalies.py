@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.model import COMPANY_YEAR, PEER_GROUP
 from ledgerloom.operators.order_statistics import descending_rank, with_ranks
-from ledgerloom.operators.reshape import company_years_with
-from ledgerloom.operators.skew import join_group_values
+from ledgerloom.operators.reshape import company_years_with, with_subsector
+from ledgerloom.operators.skew import join_group_values, tasks_for
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import STANDARD_ITEMS
 from ledgerloom.workspace import materialize
@@ -31,16 +31,17 @@ def statement_anomaly_scores(facts: DataFrame, companies: DataFrame) -> DataFram
     the company's other years and against the others in its subsector; each is null without enough
     to compare with. `anomaly_score` is their mean, and `most_unusual_item` says where to look.
     """
-    measures = _measures(materialize(_statements(facts).join(companies, "ticker", "left")))
-    peer_group, own_years = [*PEER_GROUP, "measure"], Window.partitionBy("ticker", "measure")
-    moments = [F.count("reading"), F.sum("reading"), F.sum(F.col("reading") ** 2)]
-    peers = measures.groupBy(*peer_group).agg(*moments).toDF(*peer_group, "n", "total", "squares")
-    history_z = _z_among_others(*[moment.over(own_years) for moment in moments], _MIN_OTHER_YEARS)
-    peer_z = _z_among_others(F.col("n"), F.col("total"), F.col("squares"), _MIN_PEERS)
+    statements = materialize(with_subsector(_statements(facts), companies, "left"))
+    peers = materialize(_peer_moments(statements))
+    compared = join_group_values(statements, peers, PEER_GROUP, spread_by="ticker", shuffle=True)
+    moments, own_years = _moments(), Window.partitionBy("ticker", "measure")
+    of_peers = F.col("moments")[F.col("measure")]
+    history_z = _z_among_others(*[m.over(own_years) for m in moments.values()], _MIN_OTHER_YEARS)
+    peer_z = _z_among_others(*[of_peers[name] for name in moments], _MIN_PEERS)
     z_scores = (
-        join_group_values(measures, peers, peer_group, spread_by="ticker")
-        .select(*measures.columns, peer_z.alias("peer_z"))
-        .repartition("ticker")
+        _measures(compared)
+        .select(*COMPANY_YEAR, "subsector", "measure", "reading", peer_z.alias("peer_z"))
+        .repartition(tasks_for(statements, statements.count() * len(_MEASURES)), "ticker")
         .withColumn("history_z", history_z)
     )
     scores = materialize(z_scores.groupBy(*COMPANY_YEAR, "subsector").agg(*_scores()))
@@ -66,10 +67,24 @@ def _measures(statements: DataFrame) -> DataFrame:
     shape = F.signum(amount) * F.log1p(F.abs(amount) / F.coalesce(size, F.lit(1.0)))
     reading = F.when(F.col("measure") < len(_AMOUNTS), shape).otherwise(F.log(size))
     numbered = F.posexplode(F.array_append("amounts", size)).alias("measure", "amount")
+    return statements.select("*", numbered).where(amount.isNotNull()).withColumn("reading", reading)
+
+
+def _moments() -> dict[str, Column]:
+    reading = F.col("reading")
+    return {"n": F.count(reading), "total": F.sum(reading), "squares": F.sum(reading**2)}
+
+
+def _peer_moments(statements: DataFrame) -> DataFrame:
+    """One row per peer group with its `moments` by measure, so a statement needs one lookup."""
+    moments = F.struct(*[moment.alias(name) for name, moment in _moments().items()])
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "moments")))
     return (
-        statements.select("*", numbered)
-        .where(amount.isNotNull())
-        .select(*COMPANY_YEAR, "subsector", "measure", reading.alias("reading"))
+        _measures(statements)
+        .groupBy(*PEER_GROUP, "measure")
+        .agg(moments.alias("moments"))
+        .groupBy(*PEER_GROUP)
+        .agg(by_measure.alias("moments"))
     )
 
 

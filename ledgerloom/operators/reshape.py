@@ -37,3 +37,11 @@ def every_company_year(facts: DataFrame, items: Sequence[str]) -> DataFrame:
 def company_years_with(facts: DataFrame, items: Sequence[str]) -> DataFrame:
     """`items` side by side, for the company-years that have a row for at least one of them."""
     return every_company_year(facts.where(F.col("line_item").isin(*items)), items)
+
+
+def with_subsector(years: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each company-year's `subsector`, each task holding only its own share of `companies`.
+
+    Spark would broadcast them by their size on disk, a small part of what they take in memory.
+    """
+    return years.join(companies.select("ticker", "subsector").hint("shuffle_hash"), "ticker", how)

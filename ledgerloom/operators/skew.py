@@ -56,12 +56,15 @@ def join_group_values(
     spread_by: str,
     how: str = "left",
     size: str | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join one row per group onto the group's many rows, which differ in `spread_by`.
 
     A fixed number of lanes is shared out by group size, so only a few large groups are copied,
     however many groups there are. The sizes are counted in a second pass over `rows`, unless `size`
     names a column of `per_group` that roughly tells them. They affect no result.
+
+    With `shuffle`, neither side is broadcast or sorted, and a task holds only its own groups.
     """
     if size:
         sizes = per_group.select(*keys, F.col(size).alias("_size"))
@@ -77,6 +80,8 @@ def join_group_values(
 
     laned = dealt(rows, F.pmod(F.xxhash64(spread_by), lanes))
     copies = dealt(per_group, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if shuffle:
+        copies = copies.hint("shuffle_hash")
     return laned.join(copies, [*keys, LANE], how).drop(LANE)
 
 

@@ -202,6 +202,25 @@ def test_peer_moments_of_small_groups_are_not_multiplied(small_subsectors, monke
     assert max(map(most_rows_broadcast, steps)) <= 400 * 4
 
 
+def noted_steps(module, monkeypatch):
+    """A list that gains each intermediate result which `module` materializes from now on."""
+    steps = []
+
+    def noted(rows):
+        steps.append(rows.select("*"))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    return steps
+
+
+def test_anomaly_scores_broadcast_neither_companies_nor_moments(small_subsectors, monkeypatch):
+    steps = noted_steps(anomalies, monkeypatch)
+    assert anomalies.statement_anomaly_scores(*small_subsectors).count() == 1200
+    assert max(map(most_rows_broadcast, steps)) == 0
+    assert max(measured(steps[-1], "Join", "numOutputRows")) == 1200
+
+
 def test_formulas_that_match_by_chance_do_not_meet_every_company(spark, tmp_path):
     draw, points = random.Random(1), []
     for number in range(900):
