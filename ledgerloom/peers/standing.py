@@ -11,7 +11,13 @@ from ledgerloom.functions.arithmetic import comparable_ratio, ratio
 from ledgerloom.functions.metrics import CORE_RATIOS, MARGINS, ratio_inputs, ratios
 from ledgerloom.model import BALANCE_SHEET, COMPANY_YEAR, FACT_KEY, PEER_GROUP
 from ledgerloom.operators.order_statistics import group_median, percent_rank, values_at, with_ranks
-from ledgerloom.operators.reshape import company_years_with, every_company_year, gather, spread
+from ledgerloom.operators.reshape import (
+    company_years_with,
+    every_company_year,
+    gather,
+    spread,
+    with_subsector,
+)
 from ledgerloom.operators.skew import join_group_values
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.tag_map import TagMap
@@ -25,8 +31,7 @@ def peer_ratios(facts: DataFrame, companies: DataFrame, names: Sequence[str]) ->
     """`ticker, fiscal_year, subsector, metric, ratio` for each named ratio that can be computed."""
     member = [*COMPANY_YEAR, "subsector"]
     return (
-        company_years_with(facts, ratio_inputs(names))
-        .join(companies, "ticker")
+        with_subsector(company_years_with(facts, ratio_inputs(names)), companies)
         .select(*member, *ratios(names, comparable_ratio))
         .select(*member, gather(names, "metric", "ratio"))
         .where(F.isnotnull("ratio"))
@@ -78,14 +83,19 @@ def peer_median_excluding_self(facts: DataFrame, companies: DataFrame) -> DataFr
     )
 
 
+def _with_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add its group's `figures` to each row. They tell the group's `row_count` too."""
+    figures = materialize(figures)
+    return join_group_values(rows, figures, keys, "ticker", size="row_count", shuffle=True)
+
+
 def with_robust_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the group's `peer_median` and `peer_mad`, the median distance from that median."""
     rows = materialize(rows)
-    medians = materialize(group_median(rows, keys, value, "peer_median").drop("row_count"))
-    centred = join_group_values(rows, medians, keys, spread_by="ticker")
+    centred = _with_group_figures(rows, group_median(rows, keys, value, "peer_median"), keys)
     distances = centred.withColumn("distance", F.abs(F.col(value) - F.col("peer_median")))
     spreads = group_median(distances, [*keys, "peer_median"], "distance", "peer_mad")
-    return join_group_values(rows, spreads, keys, spread_by="ticker")
+    return _with_group_figures(rows, spreads, keys)
 
 
 def peer_outliers(facts: DataFrame, companies: DataFrame, limit: float = 5.0) -> DataFrame:

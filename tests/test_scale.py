@@ -221,6 +221,19 @@ def test_anomaly_scores_broadcast_neither_companies_nor_moments(small_subsectors
     assert max(measured(steps[-1], "Join", "numOutputRows")) == 1200
 
 
+def test_outliers_broadcast_neither_companies_nor_margins(small_subsectors, monkeypatch):
+    steps = noted_steps(standing, monkeypatch)
+    result = standing.peer_outliers(*small_subsectors, limit=0.5)
+    assert max(map(most_rows_broadcast, [*steps, result])) == 0
+    assert sum(row.metric == "gross_margin" for row in result.collect()) == 400 * 2
+
+
+def test_medians_and_ranks_broadcast_nothing(spark):
+    rows = spark.range(1200).selectExpr("id", "id div 3 AS key", "sin(id) AS x")
+    assert most_rows_broadcast(group_median(rows, ["key"], "x", "median")) == 0
+    assert most_rows_broadcast(with_ranks(rows, ["key"], "x", "id")) == 0
+
+
 def test_formulas_that_match_by_chance_do_not_meet_every_company(spark, tmp_path):
     draw, points = random.Random(1), []
     for number in range(900):
