@@ -59,11 +59,8 @@ def peer_median_excluding_self(facts: DataFrame, companies: DataFrame) -> DataFr
     Leaving one value out moves the middle by at most one place, so the three values around the
     group's middle answer for all of its members.
     """
-    margins = materialize(
-        every_company_year(facts, ratio_inputs(["gross_margin"]))
-        .join(companies, "ticker")
-        .select(*COMPANY_YEAR, "subsector", *ratios(["gross_margin"]))
-    )
+    years = with_subsector(every_company_year(facts, ratio_inputs(["gross_margin"])), companies)
+    margins = materialize(years.select(*COMPANY_YEAR, "subsector", *ratios(["gross_margin"])))
     size, own = F.col("value_count"), F.col("gross_margin")
     centre = "value_count div 2"
     places = {"below": f"{centre} - 1", "centre": centre, "above": f"{centre} + 1"}
@@ -76,7 +73,7 @@ def peer_median_excluding_self(facts: DataFrame, companies: DataFrame) -> DataFr
         return F.when(own <= here, following).otherwise(here)
 
     median = (peer_at((peer_count - 1) / 2) + peer_at(peer_count / 2)) / 2
-    return join_group_values(margins, middles, PEER_GROUP, spread_by="ticker").select(
+    return _with_group_figures(margins, middles, PEER_GROUP).select(
         *margins.columns,
         peer_count.alias("peer_count"),
         F.when(peer_count > 0, median).alias("peer_median"),

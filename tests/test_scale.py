@@ -278,6 +278,14 @@ def test_middle_margins_of_small_groups_are_not_multiplied(small_subsectors):
     assert max(measured(result, "Generate", "numOutputRows")) <= 400
 
 
+def test_medians_of_others_give_no_task_all_companies_or_middles(small_subsectors, monkeypatch):
+    steps = noted_steps(standing, monkeypatch)
+    result = standing.peer_median_excluding_self(*small_subsectors)
+    assert max(map(most_rows_broadcast, [*steps, result])) == 0
+    medians = {int(row.ticker): row.peer_median for row in result.collect()}
+    assert medians == pytest.approx({n: (n // 3 * 9 + 3 - n) / 2 / 9000 for n in range(1200)})
+
+
 def test_restatements_are_aggregated_only_in_tasks_sized_by_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     points = [datapoint(n, n, ticker=f"C{n // 2}") for n in range(2_000)]
