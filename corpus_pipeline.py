@@ -19,6 +19,7 @@ from ledgerloom.llm.minhash import MinHash, group_near_duplicates, one_of_each_g
 from ledgerloom.llm.sentence_pieces import encode_pieces
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity
+from ledgerloom.operators.barrier import with_columns_once
 from ledgerloom.workspace import materialize_as_table, new_folder
 
 
@@ -42,7 +43,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     def clean(rows: DataFrame) -> DataFrame:
         removed = F.col("n_lines_removed")
-        return dedup_lines(rows).where((removed == 0) | (removed < F.col("n_lines")))
+        stays = (removed == 0) | (removed < F.col("n_lines"))
+        # A plain filter would rewrite each text again, in a second Python worker for every task.
+        return with_columns_once(dedup_lines(rows), {"stays": stays}).where("stays")
 
     cleaned = in_own_columns(docs, clean)
     if kind := dict(docs.dtypes).get("n_chars"):

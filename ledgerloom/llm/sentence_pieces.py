@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _SLAB_BYTES = 8 << 20
+# Cutting texts and laying out their ids takes many times their size, so a slab is done in parts.
+_PART_BYTES = 1 << 18
 _TEXTS_AT_ONCE = 256
 
 
@@ -48,11 +50,11 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(model.value), Decoder(model.value)
-        for texts in batches:
-            for rows in slabs(texts, _SLAB_BYTES):
-                ids = encoder.ids(texts[rows])
+        for slab in (texts[rows] for texts in batches for rows in slabs(texts, _SLAB_BYTES)):
+            parts = [slab[rows] for rows in slabs(slab, _PART_BYTES)]
+            for ids, part in zip(encoder.ids_of_each(parts), parts):
                 decoded = pa.concat_arrays(list(decoder.texts(ids)))
-                same = pc.equal(decoded, texts[rows]).fill_null(True)
+                same = pc.equal(decoded, part).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     def columns(encoded: Column) -> dict[str, Column]:
@@ -126,17 +128,30 @@ class Encoder:
             self._is_cut[pair] = False
 
     def ids(self, texts: pa.StringArray) -> pa.ListArray:
-        stretches, first_of_text = self._stretches(texts.fill_null(""))
-        numbered = stretches.dictionary_encode()
+        return next(self.ids_of_each([texts]))
+
+    def ids_of_each(self, parts: Sequence[pa.StringArray]) -> Iterator[pa.ListArray]:
+        """`ids` for one part after the other. A stretch that they share is searched once."""
+        stretches, borders = zip(*(self._stretches(texts.fill_null("")) for texts in parts))
+        numbered = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+        del stretches
         order = pc.sort_indices(numbered.dictionary).to_numpy()
-        encoded = self._searched(numbered.dictionary.take(order).to_pylist())
-        in_place = encoded.take(np.argsort(order)).take(numbered.indices)
+        encoded = self._searched(numbered.dictionary.take(order)).take(np.argsort(order))
+        numbers = numbered.indices
+        for texts, first_of_text in zip(parts, borders):
+            own, numbers = numbers[: first_of_text[-1]], numbers[first_of_text[-1] :]
+            yield self._joined(encoded.take(own), first_of_text, texts.is_null())
+
+    def _joined(
+        self, in_place: pa.ListArray, first_of_text: np.ndarray, is_null: pa.BooleanArray
+    ) -> pa.ListArray:
+        """The ids of each text, from those of its stretches."""
         ids, offsets = in_place.values.to_numpy(), in_place.offsets.to_numpy()[first_of_text]
         # A run of unknown characters within one text has a single id.
         unknown = np.flatnonzero(ids == self._processor.unk_id())
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
         offsets = (offsets - np.searchsorted(surplus, offsets)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus), mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, surplus), mask=is_null)
 
     def _stretches(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """The stretches of all normalized texts, and where those of each text begin and end."""
@@ -150,9 +165,10 @@ class Encoder:
         stretches = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, raw)))
         return stretches, np.searchsorted(starts, borders)
 
-    def _searched(self, stretches: list[str]) -> pa.ListArray:
+    def _searched(self, stretches: pa.StringArray) -> pa.ListArray:
         ids, offsets = array("i"), array("i", [0])
-        for pieces in self._lattice.pieces_of_each(stretches):
+        parts = (stretches[rows].to_pylist() for rows in slabs(stretches, _PART_BYTES))
+        for pieces in self._lattice.pieces_of_each(itertools.chain.from_iterable(parts)):
             for piece in pieces:
                 if piece in self._id_of:
                     ids.append(self._id_of[piece])

@@ -70,5 +70,12 @@ def test_copies_with_an_edit_in_every_line_pass_line_dedup_and_go_next(spark):
         assert len(expected) == len(rows) - n_dropped
 
 
+def test_dropping_emptied_documents_takes_no_second_python_worker(spark):
+    rows = [(1, "first line"), (2, "first line"), (3, "first line\nanother one"), (4, None)]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, corpora.documents(spark, rows), "")
+    assert corpora.plan_of(cleaned).count("ArrowEvalPython") == 1
+    assert sorted(cleaned.collect()) == [(1, "first line"), (3, "another one"), (4, None)]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpora.write_corpus(tmp_path)).collect() == []

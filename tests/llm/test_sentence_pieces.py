@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from ledgerloom.llm.piece_lattice import PieceLattice
@@ -53,6 +55,36 @@ def test_unigram_model_gives_the_ids_of_sentencepiece():
     assert encoder.ids(pa.array(texts)).to_pylist() == processor.encode(texts)
 
 
+def test_parts_that_are_searched_together_keep_their_own_ids():
+    model, texts = hand_made_model("UNIGRAM"), random_texts("aabb x")
+    encoder, processor = Encoder(model), SentencePieceProcessor(model_proto=model)
+    for parts in ([[""], texts[:7], ["x"], ["x"], ["", ""], texts[7:], [""]], [[""], [""]]):
+        found = encoder.ids_of_each([pa.array(part) for part in parts])
+        assert [ids.to_pylist() for ids in found] == [processor.encode(part) for part in parts]
+
+
+def test_a_large_batch_is_encoded_in_little_working_memory(spark, monkeypatch):
+    tasks, arrow_udf = [], F.arrow_udf
+
+    def noted(task, kind):
+        tasks.append(task)
+        return arrow_udf(task, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda task: noted(task, kind))
+    encode_pieces(corpora.documents(spark, []))
+    texts = pa.array(["the quick brown fox jumps over the lazy dog " * 50] * 3000)
+    results = tasks[0](iter([texts[:1], texts]))
+    next(results)
+    tracemalloc.start()
+    try:
+        n_exact = sum(result.field("round_trip").true_count for result in results)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_exact == len(texts)
+    assert peak < 3 * texts.nbytes
+
+
 @pytest.mark.parametrize("merges", [False, True])
 def test_pieces_come_out_before_the_text_ends(merges):
     lattice = PieceLattice({"a": -3.0, "b": -3.0, "c": -3.0, "ab": -1.0, "abc": -2.0}, merges)
