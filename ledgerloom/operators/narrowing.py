@@ -24,14 +24,17 @@ def _as_lookup(ids: DataFrame) -> DataFrame:
     return ids.hint("broadcast" if ids.count() <= MAX_BROADCAST_IDS else "shuffle_hash")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, tasks: int | None = None) -> DataFrame:
     """The `rows` that match one of the distinct, non-null `keys` in all its columns.
 
     Up to `MAX_LISTED_KEYS`, the keys also become constant filters, by which a scan skips files and
-    row groups.
+    row groups. With `tasks`, the result lies in that many partitions, dealt by the keys.
     """
     listed = keys.take(MAX_LISTED_KEYS + 1)
     if len(listed) <= MAX_LISTED_KEYS:
         for name in keys.columns:
             rows = rows.where(F.col(name).isin({key[name] for key in listed}))
+    if tasks:
+        # A join would replace a bare repartition by a shuffle of the session's own width.
+        keys = keys.repartition(tasks, *keys.columns).distinct().hint("merge")
     return rows.join(keys, keys.columns, "left_semi")

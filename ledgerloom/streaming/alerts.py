@@ -17,7 +17,7 @@ from ledgerloom.sources.parquet_table import ParquetTable, filer_group
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
-from ledgerloom.workspace import cached, new_folder
+from ledgerloom.workspace import cached, materialize, new_folder
 
 _SIGHTING = ["point_id", *FIGURE, "val", "received_at"]
 _SERIES = ["ticker", "tag"]
@@ -59,32 +59,39 @@ def maintain_restatement_alerts(feed: DataFrame, output_dir: str) -> DataStreamW
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             shelves = arrived.agg(F.collect_set(history.shelf)).first()[0]
+            earlier = history.read(shelves).where(F.col("batch") < batch_id)
             history.append(arrived, batch_id, FIGURE, gather=len(shelves) > _MAX_FILES_PER_TASK)
-            changes = _changes_by(arrived, history.read(shelves), batch_id)
-            alerts.merge(changes, remove_if="withdrawn")
+            alerts.merge(_changes_by(arrived, earlier, batch_id), remove_if="withdrawn")
 
     return for_each_batch(figure_datapoints(feed).select(*_SIGHTING), store, output_dir)
 
 
-def _changes_by(arrived: DataFrame, history: DataFrame, batch_id: int) -> DataFrame:
-    """`_alert_changes` over what a batch touches of a `history` that already holds the batch.
+def _changes_by(arrived: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """`_alert_changes` over a batch and what it touches of the `earlier` sightings.
 
     A series, one filer's figures under one tag, goes to one task, so a single shuffle serves the
     lookup, the dropping of copies and the ordering. Series that are too long for that are found by
     counting in hash buckets, and are spread by figure and hour instead.
     """
-    bucket, size = F.pmod(F.xxhash64(*_SERIES), F.lit(_SERIES_BUCKETS)), F.col("count")
-    sizes = history.groupBy(bucket.alias("bucket")).count()
+    arrived = arrived.withColumn("batch", F.lit(batch_id))
+    series = materialize(arrived.groupBy(*_SERIES).count())
+    counted = series.unionByName(earlier.select(*_SERIES, F.lit(1).alias("count")))
+    bucket, size = F.pmod(F.xxhash64(*_SERIES), F.lit(_SERIES_BUCKETS)), F.col("size")
+    sizes = counted.groupBy(bucket.alias("bucket")).agg(F.sum("count").alias("size"))
     too_large = F.collect_list(F.when(size > ROWS_PER_TASK, F.col("bucket")))
     count, crowded = sizes.agg(F.sum(size), too_large).first()
-    is_long, tasks = bucket.isin(crowded), tasks_for(history, count or 0)
-    series = arrived.where(~is_long).select(*_SERIES).repartition(tasks, *_SERIES).distinct()
-    changes = _alert_changes(with_keys(history.where(~is_long), series.hint("merge")), batch_id)
+    is_long, tasks = bucket.isin(crowded), tasks_for(earlier, count or 0)
+    # Both sides are dealt to the same tasks, so their union needs no further shuffle.
+    known = with_keys(earlier.where(~is_long), series.where(~is_long).select(*_SERIES), tasks)
+    added = arrived.where(~is_long).dropna(subset=_SERIES).repartition(tasks, *_SERIES)
+    changes = _alert_changes(known.unionByName(added), batch_id)
     if crowded:
         # Hashing after the aggregate gives this side a shuffle of its own, which adaptive
         # execution needs to split a hot figure. A collision only adds rows that change nothing.
-        touched = arrived.where(is_long).select(*FIGURE).distinct().select(_figure_hash())
-        affected = with_keys(history.where(is_long).select("*", _figure_hash()), touched)
+        added = arrived.where(is_long)
+        touched = materialize(added.select(*FIGURE).distinct().select(_figure_hash()))
+        known = with_keys(earlier.where(is_long).select("*", _figure_hash()), touched)
+        affected = known.drop("figure").unionByName(added)
         changes = changes.unionByName(_alert_changes(affected, batch_id))
     return changes
 

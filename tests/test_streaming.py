@@ -17,7 +17,7 @@ from ledgerloom.sources.parquet_table import ParquetTable
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming import alerts, documents, figures, intake, overdue
 from ledgerloom.streaming.replay import BATCH_BYTES_SETTING, replay
-from ledgerloom.streaming.sinks import for_each_batch
+from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
 from ledgerloom.streaming.statements import ContinuousLoad
 from tests.building import (
     TAG_MAP,
@@ -234,6 +234,38 @@ def test_only_long_histories_are_shuffled_by_the_hour(
     assert plans[-1].count("Exchange hashpartitioning(_stretch") == orderings - 1
 
 
+def test_alerts_do_not_read_a_batch_back_from_the_history(spark, deliver, out, monkeypatch):
+    job = partial(alerts.maintain_restatement_alerts, output_dir=out)
+    deliver(job, "datapoints", [datapoint(1, 10)])
+    plans = []
+
+    def spoiled(log, rows, batch_id, *arguments, append=ShelvedLog.append, **options):
+        append(log, rows, batch_id, *arguments, **options)
+        spoil(out, f"batch={batch_id}")
+
+    def noted(table, rows, remove_if, merge=ParquetTable.merge):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return merge(table, rows, remove_if)
+
+    monkeypatch.setattr(ShelvedLog, "append", spoiled)
+    monkeypatch.setattr(ParquetTable, "merge", noted)
+    deliver(job, "datapoints", [datapoint(2, 20)], crash=True)
+    stored = alerts.restatement_alerts(spark, out).read()
+    assert rows_of(stored, "point_id", "previous_point_id") == [(2, 1)]
+    # One shuffle each for the earlier rows, the batch's series and the batch.
+    assert [plan.count("Exchange") for plan in plans] == [3, 3]
+
+
+def test_copies_and_incomplete_datapoints_raise_no_alert(spark, deliver, out):
+    job = partial(alerts.maintain_restatement_alerts, output_dir=out)
+    nameless = [datapoint(n, n, **{["ticker", "tag"][n % 2]: None}) for n in range(10, 16)]
+    deliver(job, "datapoints", [datapoint(3, None), datapoint(4, 4, period_end=None)])
+    deliver(job, "datapoints", [datapoint(1, 10), datapoint(1, 10), *nameless[:4]])
+    deliver(job, "datapoints", [datapoint(1, 10), datapoint(2, 20), datapoint(2, 20), *nameless])
+    stored = alerts.restatement_alerts(spark, out).read()
+    assert rows_of(stored, "point_id", "previous_point_id") == [(2, 1)]
+
+
 def test_an_older_document_cannot_undo_a_newer_corrupt_one(spark, deliver, out):
     companies = frame(spark, "dim_company", [company("AAA"), company("BBB")])
     job = partial(
