Find the unusable rows of stream_ingest_datapoints in the first pass

Symptom: Every batch was read in full five to seven times: once for its days and size, then by the range sample and the shuffle of each of the two tables.
Evidence: On 6.0M datapoints the quarantine's writes read 14.1M rows to store 55,434, and Spark cannot prune the columns of a micro-batch.
Fix: One pass now notes the batch's days and size and keeps its unusable rows, and the quarantine is written from those alone.
Effect: at 1 GB of input CPU 2126 -> 1793 s, shuffle 3.55 -> 3.55 GB, spill 0.05 -> 0.00 GB, read 5.78 -> 3.93 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 9117 -> 7766 s, shuffle 20.85 -> 20.85 GB, spill 19.48 -> 19.48 GB, read 32.94 -> 22.07 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1208 -> 1174 MB; with hot keys, at 1 GB of input CPU 2071 -> 1638 s, shuffle 3.67 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.03 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 906 -> 252 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,7 +22,7 @@ from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming.replay import replay
 from ledgerloom.streaming.sinks import ShelvedLog, for_each_batch
-from ledgerloom.workspace import new_folder, side_by_side
+from ledgerloom.workspace import materialize, new_folder, side_by_side
 
 CLEAN = "clean"
 LATE_AFTER_DAYS = 7
@@ -97,19 +97,24 @@ def ingest_datapoints(feed: DataFrame, output_dir: str) -> DataStreamWriter:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        days, count = batch.agg(_days("received_date"), F.count("*")).first()
         checked = with_dates(batch, "start_date", "end_date").withColumn("status", status)
-
-        def append(table: ShelvedLog, belongs: Column) -> None:
+        is_clean, seen = F.col("status") == CLEAN, Observation()
+        # Every pass over a batch reads all of its columns, so the one that sets the unusable rows
+        # apart also notes the batch's days and size.
+        extent = [_days("received_date").alias("days"), F.count("*").alias("count")]
+        faulty = materialize(checked.observe(seen, *extent).where(~is_clean))
+        days, count = seen.get["days"], seen.get["count"]
+
+        def append(table: ShelvedLog, rows: DataFrame) -> None:
             earlier = _on_days(table, "received_date", days).where(F.col("batch") < batch_id)
             tasks = tasks_for(batch, count + earlier.count())
-            fresh = _not_yet_stored(checked.where(belongs), earlier, tasks)
+            fresh = _not_yet_stored(rows, earlier, tasks)
             table.append(fresh, batch_id, order=["received_date", "point_id"], gather=False)
 
         side_by_side(
             feed.sparkSession,
-            lambda: append(clean, F.col("status") == CLEAN),
-            lambda: append(unusable, F.col("status") != CLEAN),
+            lambda: append(clean, checked.where(is_clean)),
+            lambda: append(unusable, faulty),
         )
 
     return for_each_batch(feed.withColumn("received_date", _received_date()), store, output_dir)

@@ -175,6 +175,30 @@ def test_a_datapoint_is_shuffled_once_on_its_way_in(deliver, out, monkeypatch):
     assert [plan.count("Exchange") for plan in plans] == [1] * 4
 
 
+def test_the_intake_reads_a_batch_at_most_three_times(spark, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+    rows = [datapoint(n, n % 5 or None) for n in range(20)]
+    frame(spark, "datapoints", rows).coalesce(1).write.parquet(inbox)
+    feed = spark.readStream.schema(SCHEMAS["datapoints"]).parquet(inbox)
+    query = intake.ingest_datapoints(feed, out).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # A stream counts a row each time that it is read.
+    assert 0 < sum(batch.numInputRows for batch in query.recentProgress) <= 3 * len(rows)
+    assert intake.clean_datapoints(spark, out).read().count() == 16
+    assert intake.unusable_datapoints(spark, out).read().count() == 4
+
+
+def test_the_intake_takes_empty_unusable_and_odd_batches(spark, deliver, out):
+    job = partial(intake.ingest_datapoints, output_dir=out)
+    unusable = [datapoint(1, None), datapoint(1, None), datapoint(2, 1, period_end=None)]
+    odd = [datapoint(1, 1), datapoint(3, 1, ticker=None), datapoint(4, 1, received_at=None)]
+    for rows in ([], unusable, [*unusable, *odd]):
+        deliver(job, "datapoints", rows)
+    assert rows_of(intake.clean_datapoints(spark, out).read(), "point_id") == [(1,), (3,), (4,)]
+    set_aside = intake.unusable_datapoints(spark, out).read()
+    assert rows_of(set_aside, "point_id", "status") == [(1, "no_value"), (2, "bad_end")]
+
+
 def test_late_rows_count_in_their_own_week(spark, deliver, out):
     job = partial(intake.monitor_activity, output_dir=out)
     first = [datapoint(1, 1, received_at=on_day(21)), datapoint(2, 1, received_at=on_day(23))]
