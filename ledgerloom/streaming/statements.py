@@ -22,7 +22,7 @@ from ledgerloom.streaming.sinks import BatchLog, for_each_batch
 from ledgerloom.tag_map import TagMap
 from ledgerloom.warehouse.admission import as_facts, check_statement_rows
 from ledgerloom.warehouse.constraints import blanks_as_null
-from ledgerloom.workspace import cached, new_folder
+from ledgerloom.workspace import cached, materialize, new_folder
 
 _MEMBER = [*PEER_GROUP, "ticker"]
 _MARGINS_SCHEMA = (
@@ -69,25 +69,34 @@ class ContinuousLoad:
         with cached(check_statement_rows(batch, self._companies, self._tag_map)) as checked:
             self.rejected.append(checked.where(F.isnotnull("reason")), batch_id)
             sound = as_facts(checked.where(F.isnull("reason")))
-            touched = sound.select(*COMPANY_YEAR).distinct()
-            # Well-formed years lie in 2000..2100, which bounds this list.
-            in_years = F.col("fiscal_year").isin(sound.agg(F.collect_set("fiscal_year")).first()[0])
-            self._upsert_facts(sound, with_keys(self.facts.read_for_update(near=sound), touched))
-            facts = with_keys(self.facts.read_for_update(near=sound), touched)
-            groups = self.margins.merge(self._margins_of(facts)).select(*PEER_GROUP).distinct()
-        members = with_keys(self.margins.read().where(in_years), groups)
+            touched = materialize(sound.select(*COMPANY_YEAR).distinct())
+            stored = materialize(self._stored_facts(touched))
+            changes = self._upsert_facts(sound, stored)
+        facts = stored.join(changes, FACT_KEY, "left_anti").unionByName(changes)
+        groups = self.margins.merge(self._margins_of(facts)).select(*PEER_GROUP).distinct()
+        # Well-formed years lie in 2000..2100, which bounds this list.
+        in_years = F.col("fiscal_year").isin(touched.agg(F.collect_set("fiscal_year")).first()[0])
+        members = materialize(with_keys(self.margins.read().where(in_years), groups))
         self.medians.merge(subsector_medians(members))
 
-    def _upsert_facts(self, sound: DataFrame, stored: DataFrame) -> None:
+    def _stored_facts(self, touched: DataFrame) -> DataFrame:
+        """The facts of the `touched` company-years that can outrank a row or enter a margin."""
+        matters = F.isnotnull("row_id") | F.col("line_item").isin(*ratio_inputs(MARGINS))
+        facts = self.facts.read_for_update(near=touched).where(matters)
+        return with_keys(facts.drop("source_tag"), touched)
+
+    def _upsert_facts(self, sound: DataFrame, stored: DataFrame) -> DataFrame:
+        """Store the rows that outrank their `stored` facts, and return them in the same columns."""
         latest = last_per_group(sound, FACT_KEY, ["row_id"], ["value", "source_tag", "row_id"])
         rivals = stored.where(F.isnotnull("row_id")).select(
             *FACT_KEY, F.col("row_id").alias("rival")
         )
         is_newer = F.isnull("rival") | (F.col("row_id") > F.col("rival"))
-        self.facts.merge(latest.join(rivals, FACT_KEY, "left").where(is_newer))
+        newer = latest.join(rivals, FACT_KEY, "left").where(is_newer)
+        return self.facts.merge(newer).select(*stored.columns)
 
     def _margins_of(self, facts: DataFrame) -> DataFrame:
-        """The margins of `facts`, which must be whole company-years."""
+        """The margins of `facts`, which must hold all margin inputs of their company-years."""
         members = every_company_year(facts, ratio_inputs(MARGINS)).join(self._companies, "ticker")
         return members.select(*PEER_GROUP, "ticker", *ratios(MARGINS))
 

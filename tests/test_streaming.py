@@ -325,6 +325,35 @@ def test_the_highest_row_id_wins_whenever_it_arrives(spark, deliver, out):
     assert rows_of(load.rejected.read(), "row_id", "reason") == [(10, "value: number")]
 
 
+def test_margins_and_medians_do_not_scan_the_stored_tables_again(spark, deliver, out, monkeypatch):
+    load = ContinuousLoad(frame(spark, "dim_company", [company("AAA")]), TAG_MAP, out)
+    load.start_from(frame(spark, "fact_financials", statement("AAA", 2023, gross_profit=50)))
+    scanned = {}
+
+    def noted(table, rows, merge=ParquetTable.merge):
+        scanned[table] = rows.inputFiles()
+        return merge(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "merge", noted)
+    deliver(load.writer, "statement_rows", [line(1, "200")])
+    assert scanned[load.margins] == scanned[load.medians] == []
+    assert rows_of(load.medians.read()) == [("Chips", 2023, 0.25, None, 1)]
+
+
+def test_medians_follow_null_repeated_outranked_and_rejected_rows(spark, deliver, out):
+    companies = frame(spark, "dim_company", [company("AAA"), company("BBB")])
+    start = statement("AAA", 2023, total_revenue=100, gross_profit=50, net_income=10)
+    load = ContinuousLoad(companies, TAG_MAP, out)
+    load.start_from(frame(spark, "fact_financials", start * 2))
+    assets = {"ticker": "BBB", "line_item": "total_assets"}
+    first = [line(5, "200"), line(6, None, line_item="net_income"), line(7, "3", **assets)]
+    outranked = [line(5, "400"), line(1, "9", line_item="net_income"), line(2, "4", **assets)]
+    for rows in (first * 2, outranked, [line(8, "1", ticker=None)]):
+        deliver(load.writer, "statement_rows", rows)
+        assert rows_of(load.medians.read()) == [("Chips", 2023, 0.25, None, 2)]
+    assert rows_of(load.facts.read().where("ticker = 'BBB'"), "value", "row_id") == [(3, 7)]
+
+
 def test_silence_opens_an_alert_and_late_rows_close_or_withdraw_it(spark, deliver, out):
     job = partial(overdue.watch_for_overdue_filers, output_dir=out)
     table = overdue.overdue_alerts(spark, out)
